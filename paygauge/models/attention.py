@@ -1,0 +1,110 @@
+"""A trainable encoder: one attention head that pools a text's piece vectors into its first position.
+
+With a zero query, attention is uniform and the encoder equals ``MeanEncoder``, so fine-tuning starts
+from exactly the given vectors and then moves both them and the query. This is a single attention step
+over pretrained input vectors, not a stack of transformer layers.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from paygauge.models.encoder import MeanEncoder, TextEncoder, TextFunction
+from paygauge.models.head import Weights
+from paygauge.models.training import FrozenText
+from paygauge.settings import digest
+from paygauge.sources.files import Location
+
+_TEXTS_PER_PRODUCT = 256
+
+
+def _attend(vectors: np.ndarray, query: np.ndarray, pieces: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces that occur in a batch, and each text's attention to each of them."""
+    used, columns = np.unique(pieces.flatten().to_numpy(), return_inverse=True)
+    texts = np.repeat(np.arange(len(pieces)), pieces.value_lengths().to_numpy())
+    counts = np.bincount(texts * len(used) + columns, minlength=len(pieces) * len(used))
+    scores = vectors[used] @ query
+    attention = counts.reshape(len(pieces), len(used)) * np.exp(scores - scores.max())
+    return used, attention / attention.sum(axis=1, keepdims=True)
+
+
+@dataclass(frozen=True)
+class AttentionEncoder(TextEncoder):
+    """The fine-tuned encoder, as it is stored and used for scoring."""
+
+    kind: ClassVar[str] = "attention"
+
+    pieces: MeanEncoder
+    query: np.ndarray
+
+    @classmethod
+    def load(cls, folder: Location, max_length: int) -> AttentionEncoder:
+        return cls(MeanEncoder.load(folder, max_length), np.array((folder / "query.json").read_json()))
+
+    def save(self, folder: Location) -> None:
+        self.pieces.save(folder)
+        (folder / "query.json").write_json(self.query.tolist())
+
+    @property
+    def width(self) -> int:
+        return self.pieces.width
+
+    @property
+    def name(self) -> str:
+        return f"{self.kind}-{digest(self.pieces.name, self.query.tolist())}"
+
+    def embedder(self) -> TextFunction:
+        cut = self.pieces.tokenizer.cutter(self.pieces.max_length)
+        vectors = self.pieces.vectors.astype(np.float64)
+
+        def embed(texts: pa.Array) -> np.ndarray:
+            pieces, embeddings = cut(texts), np.empty((len(texts), self.width), np.float32)
+            for start in range(0, len(texts), _TEXTS_PER_PRODUCT):
+                used, attention = _attend(vectors, self.query, pieces.slice(start, _TEXTS_PER_PRODUCT))
+                embeddings[start : start + _TEXTS_PER_PRODUCT] = attention @ vectors[used]
+            return embeddings
+
+        return embed
+
+
+class TunedText(FrozenText):
+    """The text side of the model when the encoder is trained too: texts are kept as piece indices."""
+
+    encoder: MeanEncoder
+
+    def initial_weights(self) -> Weights:
+        return {"vectors": self.encoder.vectors, "query": np.zeros(self.encoder.width)}
+
+    def save_trained(self, weights: Weights, folder: Location) -> None:
+        pieces = replace(self.encoder, vectors=weights["vectors"].astype(np.float32))
+        AttentionEncoder(pieces, weights["query"]).save(folder)
+
+    def load_trained(self, folder: Location) -> TextEncoder:
+        return AttentionEncoder.load(folder, self.encoder.max_length)
+
+    def with_input(self, rows: DataFrame) -> DataFrame:
+        cut = self.encoder.tokenizer.with_pieces(rows, self.encoder.max_length, as_ids=False)
+        return cut.withColumnRenamed("pieces", "input")
+
+    @staticmethod
+    def forward(weights: Weights, inputs: pa.Array) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+        query = weights["query"]
+        used, attention = _attend(weights["vectors"], query, inputs)
+        vectors = weights["vectors"][used]
+
+        def backward(by_prediction: np.ndarray) -> Weights:
+            direction = weights["out_weight"][: len(query)]
+            values = vectors @ direction
+            by_value = by_prediction @ attention
+            by_score = by_value * values - (by_prediction * (attention @ values)) @ attention
+            by_vector = np.zeros_like(weights["vectors"])
+            by_vector[used] = np.outer(by_value, direction) + np.outer(by_score, query)
+            return {"vectors": by_vector, "query": by_score @ vectors}
+
+        return attention @ vectors, backward
