@@ -110,8 +110,7 @@ def _check_set(spark: SparkSession, path: str) -> dict[str, object]:
 
 def quarantine_invalid(rows: DataFrame, folder: str) -> DataFrame:
     """In one pass, write each row by split under ``outcome=valid`` or, with its errors, ``outcome=quarantine``."""
-    checked = with_errors(rows).withColumn("outcome", F.expr("IF(valid, 'valid', 'quarantine')"))
-    return write_and_read(checked, folder, partition_by=["outcome", "split"]).drop("outcome")
+    return write_and_read(with_errors(rows), folder, outcome="IF(valid, 'valid', 'quarantine')", set="split")
 
 
 @dataclass(frozen=True)

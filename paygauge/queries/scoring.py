@@ -35,7 +35,7 @@ def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store model-ready examples by split: token ids, attention mask, category indicators and log salary."""
     tables = Tables(spark, data_dir)
     built = examples.build_examples(tables.read_spread("split_rows"), Tokenizer.from_table(tables.read("word_pieces")))
-    return write_and_read(built, scratch_folder(spark, "examples"), partition_by=["split"])
+    return write_and_read(built, scratch_folder(spark, "examples"), set="split")
 
 
 def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:

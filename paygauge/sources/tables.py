@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +44,12 @@ def read_stream(spark: SparkSession, table: str, inbox: str, files_per_batch: in
     return reader.parquet(inbox)
 
 
-def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as Parquet, replacing earlier output, and continue from the stored copy."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+def write_and_read(rows: DataFrame, path: str, **subfolders: str) -> DataFrame:
+    """Store rows as Parquet, replacing earlier output, and continue from the stored copy.
+
+    ``subfolders`` partitions the files by SQL expressions. The columns themselves stay in the files,
+    since a folder name cannot tell empty text from null.
+    """
+    stored = rows.selectExpr("*", *(f"{value} AS `{name}`" for name, value in subfolders.items()))
+    stored.write.parquet(path, mode="overwrite", partitionBy=list(subfolders) or None)
+    return rows.sparkSession.read.schema(stored.schema).parquet(path).drop(*subfolders)
