@@ -54,18 +54,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor.
+
+    Spark forgets how a checkpoint is partitioned. If adaptive execution found the result small enough for
+    one partition, saying so again spares later aggregates and windows their shuffles.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    return stored.coalesce(1) if is_one_partition(stored) else stored
+
+
+def is_one_partition(stored: DataFrame) -> bool:
+    return stored.rdd.getNumPartitions() == 1
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan too small to do so itself, ahead of heavy work on each row.
 
-    A scan with more splits than there are cores is returned as it is, so large inputs are not shuffled.
+    A scan with a split for every core is returned as it is, so large inputs are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -94,4 +94,8 @@ def concat_text(title: Column, description: Column) -> Column:
 
 
 def _without(words: Column, unwanted: Sequence[str]) -> Column:
-    return F.filter(words, lambda word: ~word.isin(*unwanted)) if unwanted else words
+    """One SQL list becomes a hash set in the plan, and is far quicker to build than a literal per word."""
+    if not unwanted:
+        return words
+    literals = (f"'{word}'" if word.isalnum() else f"string(X'{word.encode().hex()}')" for word in unwanted)
+    return F.call_function("filter", words, F.expr(f"word -> word NOT IN ({', '.join(literals)})"))

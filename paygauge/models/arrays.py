@@ -29,6 +29,19 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def pack(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a float32 matrix as binary values, which Spark copies whole and not number by number."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix[0].nbytes
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())])
+
+
+def unpack(packed: pa.BinaryArray | pa.LargeBinaryArray) -> np.ndarray:
+    """The matrix of a non-empty ``pack`` column."""
+    row_bytes = packed[0].as_buffer().size
+    values = np.frombuffer(packed.buffers()[2], np.float32, len(packed) * row_bytes // 4, packed.offset * row_bytes)
+    return values.reshape(len(packed), -1)
+
+
 def to_slots(codes: Sequence[pa.Array | pa.ChunkedArray], widths: Sequence[int]) -> np.ndarray:
     """For each row, the places of its three ones in the feature vector."""
     return np.column_stack([column.to_numpy() for column in codes]) + first_slots(widths)
@@ -36,8 +49,8 @@ def to_slots(codes: Sequence[pa.Array | pa.ChunkedArray], widths: Sequence[int])
 
 def indicators(slots: np.ndarray, width: int) -> np.ndarray:
     """The feature vectors of ``to_slots``."""
-    features = np.zeros((len(slots), width))
-    np.put_along_axis(features, slots, 1.0, axis=1)
+    features = np.zeros((len(slots), width), np.float32)
+    features[np.arange(len(slots))[:, None], slots] = 1
     return features
 
 

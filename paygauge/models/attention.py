@@ -26,12 +26,13 @@ _TEXTS_PER_PRODUCT = 256
 
 def _attend(vectors: np.ndarray, query: np.ndarray, pieces: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The pieces that occur in a batch, and each text's attention to each of them."""
-    used, columns = np.unique(pieces.flatten().to_numpy(), return_inverse=True)
+    distinct = pieces.flatten().dictionary_encode()
+    used, columns = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
     texts = np.repeat(np.arange(len(pieces)), pieces.value_lengths().to_numpy())
-    counts = np.bincount(texts * len(used) + columns, minlength=len(pieces) * len(used))
-    scores = vectors[used] @ query
-    attention = counts.reshape(len(pieces), len(used)) * np.exp(scores - scores.max())
-    return used, attention / attention.sum(axis=1, keepdims=True)
+    counts = np.bincount(texts * len(used) + columns, minlength=len(pieces) * len(used)).reshape(len(pieces), -1)
+    scores = (vectors[used] @ query).astype(np.float64)
+    attention = counts * np.exp(scores - scores.max())
+    return used, (attention / attention.sum(axis=1, keepdims=True)).astype(vectors.dtype)
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ class TunedText(FrozenText):
             by_value = by_prediction @ attention
             by_score = by_value * values - (by_prediction * (attention @ values)) @ attention
             by_vector = np.zeros_like(weights["vectors"])
-            by_vector[used] = np.outer(by_value, direction) + np.outer(by_score, query)
+            by_vector[used] = np.column_stack([by_value, by_score]) @ np.stack([direction, query])
             return {"vectors": by_vector, "query": by_score @ vectors}
 
         return attention @ vectors, backward

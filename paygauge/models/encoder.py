@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paygauge.cluster import collect_bounded, ship_package
 from paygauge.functions.text import concat_text
-from paygauge.models.arrays import to_lists, to_matrix
+from paygauge.models.arrays import pack, to_lists, to_matrix
 from paygauge.models.tokenizer import MAX_PIECES, Tokenizer
 from paygauge.settings import digest
 from paygauge.sources.files import Location
@@ -64,13 +64,14 @@ class TextEncoder(ABC):
         ship_package(spark)
         return spark.sparkContext.broadcast(self)
 
-    def embed(self, rows: DataFrame) -> DataFrame:
-        """Add ``embedding``."""
+    def embed(self, rows: DataFrame, packed: bool = False) -> DataFrame:
+        """Add ``embedding``, as an array of floats or ``packed`` into a binary value."""
         shared = self.broadcast(rows.sparkSession)
+        data_type, to_column = ("BINARY", pack) if packed else ("ARRAY<FLOAT>", to_lists)
 
-        @F.arrow_udf("ARRAY<FLOAT>")
+        @F.arrow_udf(data_type)
         def embed_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(to_lists, map(once_per_text(shared.value.embedder()), batches))
+            return map(to_column, map(once_per_text(shared.value.embedder()), batches))
 
         return rows.withColumn("embedding", embed_text(model_text()))
 

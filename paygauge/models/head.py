@@ -75,15 +75,15 @@ class Head(AdditiveRegressor):
     def load(cls, folder: Location, epoch: int | None = None) -> Head:
         return cls.read(Tables(folder.spark, folder.path).read("head_checkpoints"), epoch)
 
-    def save(self, folder: Location) -> None:
-        """Add this checkpoint to the folder's ``head_checkpoints`` table."""
+    def save(self, folder: Location, name: str = "checkpoint") -> None:
+        """Store this checkpoint in the folder's ``head_checkpoints`` table, replacing the one of that name."""
         columns = {"epoch": pa.array([self.epoch], pa.int64())}
-        for name in WEIGHT_NAMES:
-            values = self.weights[name].astype(np.float32)
+        for column in WEIGHT_NAMES:
+            values = self.weights[column].astype(np.float32)
             cell = to_lists(values) if values.ndim == 2 else pa.array(values.ravel())
-            columns[name] = pa.ListArray.from_arrays([0, len(cell)], cell) if values.ndim else cell
+            columns[column] = pa.ListArray.from_arrays([0, len(cell)], cell) if values.ndim else cell
         table = Tables(folder.spark, folder.path).location("head_checkpoints")
-        (table / f"epoch-{self.epoch}.parquet").write_parquet(pa.table(columns))
+        (table / f"{name}.parquet").write_parquet(pa.table(columns))
 
     def require_shape(self, text_width: int, widths: Sequence[int], hidden: int | None = None) -> None:
         """Raise unless the weights fit the encoder, the vocabulary and, if given, the hidden size."""

@@ -12,7 +12,7 @@ from paygauge.models.attention import AttentionEncoder
 from paygauge.models.encoder import MeanEncoder, TextEncoder
 from paygauge.models.head import Head
 from paygauge.models.linear import LinearRegressor
-from paygauge.models.pretrained import PretrainedEncoder
+from paygauge.models.pretrained import MODEL_FILE, PretrainedEncoder
 from paygauge.models.trees import TreeRegressor
 from paygauge.settings import DataSettings
 from paygauge.sources.files import Location
@@ -62,3 +62,18 @@ class SalaryModel:
         """Add ``prediction``, on the scale the model learned, and ``estimate``, in the base currency."""
         scored = self.regressor.predict(rows, self.encoder, self.data.widths)
         return scored.withColumn("estimate", from_target(F.col("prediction"), self.data.log_target))
+
+
+def open_encoder(folder: Location, data: DataSettings) -> TextEncoder:
+    """The ONNX transformer in a folder if there is one, else the mean encoder of its ``word_pieces``."""
+    encoder = PretrainedEncoder if (folder / MODEL_FILE).exists() else MeanEncoder
+    return encoder.load(folder, data.max_length)
+
+
+def open_model(folder: Location, data: DataSettings, epoch: int | None = None) -> SalaryModel:
+    """A saved model, which brings its own settings, or else the model in a folder of tables."""
+    if not (folder / DESCRIPTION_FILE).exists():
+        return SalaryModel.from_tables(Tables(folder.spark, folder.path), data, epoch)
+    if epoch is not None:
+        raise ValueError("a saved model holds a single checkpoint, so no epoch can be chosen")
+    return SalaryModel.load(folder)

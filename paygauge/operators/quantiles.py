@@ -38,14 +38,12 @@ def rank_values(
 
 def quantile(value: str, q: Fraction) -> Column:
     """Aggregate over ``rank_values``: the value at position ``(total - 1) * q``, found in integers."""
-    below, above = _neighbour(value, q, upper=False), _neighbour(value, q, upper=True)
-    share = F.expr(f"(max(total) - 1) * {q.numerator} % {q.denominator} / {q.denominator}")
-    return F.when(below == above, below).otherwise(below + (above - below) * share)
+    return F.expr(_interpolated(value, q))
 
 
 def mean_value(value: str) -> Column:
     """Aggregate over ``rank_values``: the mean of the original rows."""
-    return F.sum(F.col(value) * F.col("copies")) / F.sum("copies")
+    return F.expr(f"sum({value} * copies) / sum(copies)")
 
 
 def ranked_bin(bins: int) -> Column:
@@ -57,10 +55,15 @@ def ranked_bin(bins: int) -> Column:
     return F.expr(f"IF(position = 0, 0, CAST((position * {bins} - 1) DIV (total - 1) AS INT))")
 
 
-def _neighbour(value: str, q: Fraction, upper: bool) -> Column:
+def _neighbour(value: str, q: Fraction, upper: bool) -> str:
     carry = q.denominator - 1 if upper else 0
-    wanted = f"((total - 1) * {q.numerator} + {carry}) DIV {q.denominator}"
-    return F.expr(f"max(`{value}`) FILTER (WHERE position <= {wanted})")
+    return f"max({value}) FILTER (WHERE position <= ((total - 1) * {q.numerator} + {carry}) DIV {q.denominator})"
+
+
+def _interpolated(value: str, q: Fraction) -> str:
+    below, above = _neighbour(value, q, upper=False), _neighbour(value, q, upper=True)
+    share = f"(max(total) - 1) * {q.numerator} % {q.denominator} / {q.denominator}"
+    return f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * ({share}))"
 
 
 @dataclass(frozen=True)
@@ -79,9 +82,9 @@ class QuantileBins:
         summary = bin_summary(rank_values(rows, value, weight=weight), value, bins).first()
         return cls(*summary) if summary else cls([], [], [])
 
-    def bin_of(self, value: Column) -> Column:
+    def bin_of(self, value: str) -> Column:
         """The zero-based bin of one of the fitted values."""
-        return sum(((value > ceiling).cast("int") for ceiling in self.ceilings), F.lit(0))
+        return F.expr(" + ".join(["0", *(f"int({value} > double('{ceiling}'))" for ceiling in self.ceilings)]))
 
     def require_usable_as_strata(self) -> None:
         """Raise if two edges are equal or a bin holds a single row, which no split can share out."""
@@ -94,10 +97,12 @@ class QuantileBins:
 def bin_summary(ranked: DataFrame, value: str, bins: int) -> DataFrame:
     """The fields of ``QuantileBins`` as one row of arrays, or no row for empty ``rank_values``."""
     levels = [Fraction(k, bins) for k in range(bins + 1)]
-    sizes = [F.expr(f"sum(IF(_bin = {number}, copies, 0))") for number in range(bins)]
-    summary = ranked.withColumn("_bin", ranked_bin(bins)).agg(
-        F.array(*(quantile(value, q) for q in levels)).alias("edges"),
-        F.array(*sizes).alias("sizes"),
-        F.array(*(_neighbour(value, q, upper=False) for q in levels[1:-1])).alias("ceilings"),
+    arrays = {
+        "edges": [_interpolated(value, q) for q in levels],
+        "sizes": [f"sum(IF(_bin = {number}, copies, 0))" for number in range(bins)],
+        "ceilings": [_neighbour(value, q, upper=False) for q in levels[1:-1]],
+    }
+    summary = ranked.withColumn("_bin", ranked_bin(bins)).selectExpr(
+        *(f"array({', '.join(items)}) AS {name}" for name, items in arrays.items())
     )
     return summary.where("sizes[0] > 0")

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paygauge.cluster import checkpoint
+from paygauge.cluster import checkpoint, is_one_partition
 
 _BLOCKS_PER_PARTITION = 8
 
@@ -36,15 +36,17 @@ def rank_sorted(
     ``order``; aggregate equal ones into a weight first. The blocks are Spark's range partitions, which
     balance any distribution. Their bounds come from a sample, so they are frozen by a checkpoint.
     """
-    ranges = rows.repartitionByRange(*by, *order)
-    blocks = checkpoint(ranges.withColumns({"_group": group_key(by), "_block": F.spark_partition_id()}))
-    return _rank_blocks(blocks, order, weight)
+    stored = checkpoint(rows.withColumn("_group", group_key(by)))
+    if is_one_partition(stored):
+        return _rank_groups(stored, order, weight).drop("_group")
+    ranges = stored.repartitionByRange(*by, *order)
+    return _rank_blocks(checkpoint(ranges.withColumn("_block", F.spark_partition_id())), order, weight)
 
 
 def rank_drawn(
     rows: DataFrame, order: Sequence[str], by: Sequence[str], weight: str | None = None
 ) -> DataFrame:
-    """``rank_sorted`` for an order that begins with a ``random_draw``.
+    """``rank_sorted`` for rows that are cheap to read again and an order that begins with a ``random_draw``.
 
     Draws are uniform, so their leading bits make even blocks without sampling or a checkpoint.
     """
@@ -55,22 +57,22 @@ def rank_drawn(
 
 
 def _rank_blocks(blocks: DataFrame, order: Sequence[str], weight: str | None) -> DataFrame:
-    size = F.col(weight) if weight else F.lit(1)
-    group = Window.partitionBy("_group")
-    starts = (
-        blocks.groupBy("_group", "_block")
-        .agg(F.sum(size).alias("_size"))
-        .select(
-            "_group",
-            "_block",
-            (F.sum("_size").over(group.orderBy("_block")) - F.col("_size")).alias("_start"),
-            F.sum("_size").over(group).alias("total"),
-        )
-    )
-    block = Window.partitionBy("_group", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = blocks.groupBy("_group", "_block").agg(F.expr(f"sum({weight or 1}) AS _size"))
+    starts = _rank_groups(sizes, ["_block"], "_size").withColumnRenamed("position", "_start")
     return (
-        blocks.withColumn("position", F.sum(size).over(block) - size)
+        blocks.withColumn("position", _earlier_rows("_group, _block", order, weight))
         .join(starts, ["_group", "_block"])
-        .withColumn("position", F.col("_start") + F.col("position"))
-        .drop("_group", "_block", "_start")
+        .withColumn("position", F.expr("_start + position"))
+        .drop("_group", "_block", "_size", "_start")
     )
+
+
+def _rank_groups(rows: DataFrame, order: Sequence[str], weight: str | None) -> DataFrame:
+    """The plain window, for groups that are known to be small."""
+    total = F.expr(f"sum({weight or 1}) OVER (PARTITION BY _group)")
+    return rows.withColumns({"position": _earlier_rows("_group", order, weight), "total": total})
+
+
+def _earlier_rows(partition: str, order: Sequence[str], weight: str | None) -> Column:
+    window = f"PARTITION BY {partition} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    return F.expr(f"sum({weight or 1}) OVER ({window}) - {weight or 1}")

@@ -90,7 +90,7 @@ def split_by_salary(rows: DataFrame, key: Sequence[str], settings: SplitSettings
     bins = QuantileBins.fit(draws, "salary", settings.bins, weight="copies")
     if settings.strict:
         bins.require_usable_as_strata()
-    stratum = bins.bin_of(F.col("salary"))
+    stratum = bins.bin_of("salary")
     fractions = [settings.holdout_fraction, settings.test_fraction]
     cuts = _find_cuts(draws.withColumn("_stratum", stratum), fractions)
     parts = _assign_parts(drawn.withColumn("_stratum", stratum), cuts)
@@ -112,7 +112,7 @@ def _cut_positions(draws: DataFrame, held_fractions: Sequence[float]) -> DataFra
     """``(_stratum, cut)``: the position in each stratum at which each later part begins."""
     sizes = draws.groupBy("_stratum").agg(F.sum("copies").alias("size"))
     strata = rank_sorted(sizes, ["_stratum"], by=["size"])
-    strata_by_size = dict(sizes.groupBy("size").count().collect())
+    strata_by_size = dict(strata.groupBy("size").count().collect())
     quotas = pa.Table.from_pylist(
         [asdict(quota) for quota in share_places(strata_by_size, held_fractions)],
         pa.schema({"size": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "cuts": pa.list_(pa.int64())}),
@@ -150,8 +150,6 @@ def _assign_parts(drawn: DataFrame, cuts: DataFrame) -> DataFrame:
 
 
 def _number_copies(copies: DataFrame) -> DataFrame:
-    """Number identical rows from 0. The line numbers that order them are frozen, so retries agree."""
-    lines = checkpoint(
-        copies.select("_stratum", "_draw", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("line"))
-    )
+    """Number identical rows from 0. Ranking stores the line numbers that order them, so retries agree."""
+    lines = copies.selectExpr("_stratum", "_draw", "struct(*) AS row", "monotonically_increasing_id() AS line")
     return rank_sorted(lines, ["line"], by=["_stratum", "_draw"]).selectExpr("row.*", "position AS _copy")

@@ -12,49 +12,41 @@ CHECKED_FIELDS = (*FEATURES, *TEXTS, "salary")
 # Spark's own cast would also accept Java literals such as 1d and 0x1p3.
 _NUMBER = r"(?i)\A\s*(?:[+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:e[+-]?[0-9]+)?|inf|infinity)|nan)\s*\z"
 
-
-def field_fails(name: str) -> Column:
-    """Whether a field is null or empty text; white space alone is not empty."""
-    value = F.col(name)
-    return value.isNull() | (value == "") if name in TEXTS else value.isNull()
+# A field fails if it is null or empty text; white space alone is not empty.
+_FAILS = {name: f"coalesce({name}, '') = ''" if name in TEXTS else f"{name} IS NULL" for name in CHECKED_FIELDS}
+_ANY_FAILS = " OR ".join(_FAILS.values())
 
 
 def is_valid() -> Column:
     """Whether no field fails."""
-    valid = F.lit(True)
-    for name in CHECKED_FIELDS:
-        valid &= ~field_fails(name)
-    return valid
+    return F.expr(f"NOT ({_ANY_FAILS})")
 
 
 def with_errors(rows: DataFrame) -> DataFrame:
     """Add ``errors``, the names of the failing fields, and ``valid``."""
-    errors = F.array_compact(F.array(*(F.when(field_fails(name), name) for name in CHECKED_FIELDS)))
-    return rows.withColumns({"errors": errors, "valid": is_valid()})
+    names = ", ".join(f"IF({fails}, '{name}', NULL)" for name, fails in _FAILS.items())
+    return rows.withColumns({"errors": F.expr(f"array_compact(array({names}))"), "valid": is_valid()})
 
 
-def failure_counts() -> list[Column]:
-    """The aggregates ``row_count``, ``invalid_rows`` and one ``bad_<field>`` per checked field."""
-    return [
-        F.count("*").alias("row_count"),
-        F.count_if(~is_valid()).alias("invalid_rows"),
-        *(F.count_if(field_fails(name)).alias(f"bad_{name}") for name in CHECKED_FIELDS),
-    ]
+def count_failures(rows: DataFrame) -> DataFrame:
+    """One row of ``row_count``, ``invalid_rows`` and a ``bad_<field>`` per checked field."""
+    by_field = (f"count_if({fails}) AS bad_{name}" for name, fails in _FAILS.items())
+    return rows.selectExpr("count(*) AS row_count", f"count_if({_ANY_FAILS}) AS invalid_rows", *by_field)
 
 
 def typed_fields(text_rows: DataFrame) -> DataFrame:
-    """Give the checked fields of all-text rows their types.
+    """The checked fields of all-text rows, with their types.
 
     A missing column or a value of the wrong type becomes null and so fails validation. Tools that hold
     codes as floats write ``3.0``, which counts as an integer; ``3.5`` does not.
     """
     present = set(text_rows.columns)
-    typed = {}
+    fields = []
     for name in CHECKED_FIELDS:
-        value = F.col(name) if name in present else F.lit(None).cast("string")
+        value = name if name in present else "string(NULL)"
         if name not in TEXTS:
-            value = F.when(value.rlike(_NUMBER), value.try_cast("double"))
+            value = f"IF({value} RLIKE r'{_NUMBER}', try_cast({value} AS DOUBLE), NULL)"
         if name in FEATURES:
-            value = F.when(value % 1 == 0, value.try_cast("bigint"))
-        typed[name] = value
-    return text_rows.withColumns(typed)
+            value = f"IF({value} % 1 = 0, try_cast({value} AS BIGINT), NULL)"
+        fields.append(f"{value} AS {name}")
+    return text_rows.selectExpr(*fields)

@@ -6,14 +6,12 @@ import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from paygauge import schemas
 from paygauge.models.encoder import MeanEncoder, TextEncoder
 from paygauge.models.training import FrozenText
 from paygauge.operators.examples import labelled
 from paygauge.plans.evaluate import evaluate
-from paygauge.plans.prepare import prepare
+from paygauge.plans.prepare import number_rows, prepare
 from paygauge.plans.stages import run_stage
 from paygauge.plans.train import train
 from paygauge.settings import Settings
@@ -23,19 +21,6 @@ from paygauge.sources.tables import Tables
 from paygauge.sources.tracking import Experiment
 from paygauge.sources.vocabulary import Vocabulary
 
-_NUMBERED = f"row_id BIGINT, {schemas.CLEAN}, split STRING"
-
-
-def number_rows(sets: DataFrame, version: object, folder: Location) -> DataFrame:
-    """The rows of the CSV sets with a ``row_id`` that follows their lines.
-
-    Training shards and shuffles by that id. It is stored, and kept while ``version`` stays the same,
-    so that retried tasks and resumed runs see the same ids.
-    """
-    numbered = sets.withColumn("row_id", F.monotonically_increasing_id()).select(schemas.column_names(_NUMBERED))
-    run_stage(folder, version, lambda: numbered.write.parquet(folder.path, mode="overwrite"))
-    return folder.spark.read.schema(_NUMBERED).parquet(folder.path)
-
 
 def build_model(
     tables: Tables,

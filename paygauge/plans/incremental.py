@@ -11,7 +11,7 @@ from paygauge import schemas
 from paygauge.operators.cleaning import Cleaner
 from paygauge.operators.history import RUN
 from paygauge.operators.snapshot import RoleLinks, published, snapshot
-from paygauge.sources.stored import AppendTable, KeyedTable, newest
+from paygauge.sources.stored import AppendTable, KeyedTable, UniqueTable, newest
 
 # Orders the versions of a posting. The first copy has nulls here, so any fetch is newer.
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -45,7 +45,7 @@ class PostingStore:
     """The newest known version of every posting."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, schemas.TABLES["vacancy_updates"], ["id"], FETCH_ORDER)
+        self.table = UniqueTable(spark, path, schemas.TABLES["vacancy_updates"], ["id"], FETCH_ORDER)
 
     def start_from(self, postings: DataFrame) -> None:
         """Store the first copy of the postings, unless that has been done."""
@@ -94,10 +94,10 @@ class RunHistory:
     """The current value of every logged metric step, and every run's settings."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.metrics = KeyedTable(
+        self.metrics = UniqueTable(
             spark, f"{folder}/metrics", schemas.TABLES["run_metrics"], [*RUN, "metric", "step"], ["logged_at", "value"]
         )
-        self.params = KeyedTable(spark, f"{folder}/params", schemas.TABLES["run_params"], [*RUN, "name"])
+        self.params = UniqueTable(spark, f"{folder}/params", schemas.TABLES["run_params"], [*RUN, "name"])
 
     def merge_metrics(self, run_metrics: DataFrame) -> None:
         """The latest entry wins, and at the same instant the greatest value, with NaN highest and null lowest."""

@@ -15,18 +15,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paygauge import schemas
+from paygauge.cluster import shared_folder
 from paygauge.operators.cleaning import Cleaner, require_convertible
 from paygauge.operators.snapshot import RoleLinks, snapshot
 from paygauge.operators.splitting import split_by_salary
-from paygauge.operators.validation import CHECKED_FIELDS, failure_counts, is_valid, typed_fields, with_errors
+from paygauge.operators.validation import CHECKED_FIELDS, count_failures, is_valid, typed_fields, with_errors
 from paygauge.plans.stages import run_stage
-from paygauge.settings import Settings, SplitSettings
+from paygauge.settings import Settings, SplitSettings, digest
 from paygauge.sources.csv_files import read_csv, read_csv_as_text, set_paths, write_csv, write_sets
 from paygauge.sources.files import Location
 from paygauge.sources.sqlite_files import read_sqlite
 from paygauge.sources.tables import Tables, write_and_read
 
 _COUNTS = ("row_count", "invalid_rows", *(f"bad_{name}" for name in CHECKED_FIELDS))
+_NUMBERED = f"row_id BIGINT, {schemas.CLEAN}, split STRING"
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +60,27 @@ def read_sets(spark: SparkSession, sets_folder: str) -> DataFrame:
     return reduce(DataFrame.union, sets)
 
 
+def number_rows(sets: DataFrame, version: object, folder: Location) -> DataFrame:
+    """The rows of the CSV sets with a ``row_id`` that follows their lines.
+
+    Training shards and shuffles by that id. It is stored, and kept while ``version`` stays the same,
+    so that retried tasks and resumed runs see the same ids.
+    """
+    numbered = sets.withColumn("row_id", F.monotonically_increasing_id()).select(schemas.column_names(_NUMBERED))
+    run_stage(folder, version, lambda: numbered.write.parquet(folder.path, mode="overwrite"))
+    return folder.spark.read.schema(_NUMBERED).parquet(folder.path)
+
+
+def read_prepared_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows to train or test on: the folder's ``split_rows`` table if it has one, else its three CSV sets."""
+    tables = Tables(spark, path)
+    if tables.location("split_rows").exists():
+        return tables.read_spread("split_rows")
+    version = tables.folder.version()
+    numbered = Location(spark, shared_folder(spark)) / f"paygauge/numbered-{digest(version)}"
+    return number_rows(read_sets(spark, path), version, numbered)
+
+
 def preprocess(spark: SparkSession, raw_path: str, cleaner: Cleaner, clean_path: str) -> dict[str, int]:
     """Turn the raw stage into the clean stage, counting the rows and columns of both on the way."""
     raw = read_raw(spark, raw_path)
@@ -99,7 +122,7 @@ def validate(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 def _check_set(spark: SparkSession, path: str) -> dict[str, object]:
     try:
         rows = read_csv_as_text(spark, path)
-        counts = typed_fields(rows).agg(*failure_counts()).first().asDict()
+        counts = count_failures(typed_fields(rows)).first().asDict()
     except (AnalysisException, Py4JJavaError) as error:
         if isinstance(error, Py4JJavaError) and "FAILED_READ_FILE" not in str(error):
             raise

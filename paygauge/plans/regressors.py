@@ -52,15 +52,15 @@ def tune_output_layer(
     """
     spark, head = examples.sparkSession, model.regressor
     train, val = train_and_val_products(examples, model.encoder, model.data.widths, head.hidden_units)
-    state = TrainingState.fresh({"layer": np.append(head.weights["out_bias"], head.weights["out_weight"])})
-    layer = state.weights["layer"]
+    state = TrainingState.fresh({"layer": np.append(head.weights["out_bias"], head.weights["out_weight"])}, np.float64)
+    layer = state.weights()["layer"]
 
     def mse(products: np.ndarray) -> float | None:
         return max(0.0, squared_error_sum(products, layer)) / products[0, 0] if products[0, 0] else None
 
     curve = []
     for step in range(1, settings.epochs + 1) if train[0, 0] else ():
-        state.apply({"layer": 2 * train[:-1] @ np.append(layer, -1.0) / train[0, 0]}, settings)
+        state.step(2 * train[:-1] @ np.append(layer, -1.0) / train[0, 0], settings)
         curve.append({"step": step, "rate": learning_rate(settings, step), "train_mse": mse(train), "val_mse": mse(val)})
     tuned = Head.from_values(head.epoch, head.weights | {"out_bias": layer[0], "out_weight": layer[1:]})
     replace(model, regressor=tuned).save(Location(spark, model_path))

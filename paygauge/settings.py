@@ -104,8 +104,8 @@ class RegressorSettings:
     """The regressor to fit in place of the neural model. Only tree ensembles use the other values."""
 
     model: str = "linear"
-    trees: int = 30
-    max_depth: int = 7
+    trees: int = 20
+    max_depth: int = 6
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:

@@ -11,10 +11,10 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paygauge.schemas import column_names
 from paygauge.sources.files import Location
 
 # How far a writer has got: a micro-batch number or an ISO date.
@@ -27,7 +27,6 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.schema = schema
-        self.columns = column_names(schema)
         self._root = Location(spark, path)
         self._manifests = self._root / "_manifests"
 
@@ -67,7 +66,7 @@ class AppendTable:
     def _write(self, rows: DataFrame) -> dict:
         folder = f"load-{uuid.uuid4().hex}"
         location = self._root / folder
-        rows.to(self._scan([]).schema).write.parquet(location.path)
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(location.path)
         return {"folder": folder, "bytes": location.size()}
 
     def _commit(self, previous: dict, loads: list[dict], position: Position | None = None) -> None:
@@ -98,18 +97,13 @@ class KeyedTable(AppendTable):
         self.key = list(key)
         self.version = list(version)
 
-    def upsert(self, rows: DataFrame, position: Position | None = None) -> None:
-        """Merge rows of any age into a table of one row per key."""
-        self.replace(newest(rows, self.key, self.version), position)
-
     def replace(self, rows: DataFrame, position: Position | None = None) -> None:
         """Merge a delivery that holds, for each of its keys, all rows of a single version."""
         self.append(rows, position)
         loads = self._manifest()["loads"]
         if len(loads) > self.MAX_LOADS:
-            # The first load is rewritten only once the changes outweigh it, so that cost is amortized.
-            outweighed = sum(load["bytes"] for load in loads[1:]) > loads[0]["bytes"]
-            self.compact(skip=0 if outweighed else 1)
+            # The first load is rewritten only when the changes come to half its size, so that cost is amortized.
+            self.compact(skip=0 if _changes_are_large(loads) else 1)
 
     def compact(self, skip: int = 0) -> None:
         """Fold all loads but the first ``skip`` into one. A table of one load reads as a plain scan."""
@@ -125,20 +119,48 @@ class KeyedTable(AppendTable):
         """The current rows. The large first load meets only the changed keys, in a single anti join."""
         if len(loads) <= 1:
             return self._scan(loads)
-        base, *later = (self._stamped(load, number) for number, load in enumerate(loads))
-        changes = reduce(DataFrame.union, later)
-        latest = changes.groupBy(F.col("_key").alias("_changed")).agg(F.max("_stamp").alias("_latest"))
-        stored = base.groupBy("_key").agg(F.max("_stamp").alias("_stamp"))
-        winners = latest.join(stored, F.expr("_key = _changed AND _stamp > _latest"), "left_anti")
-        unchanged = base.join(latest, F.expr("_key = _changed AND _stamp < _latest"), "left_anti")
-        changed = changes.join(
-            winners if self.version else latest, F.expr("_key = _changed AND _stamp = _latest"), "left_semi"
+        base, changes = self._stamped(loads[:1]), self._stamped(loads[1:], first_number=1)
+        latest = self._latest_stamps(changes).alias("latest")
+        unchanged = base.alias("own").join(latest, self._same_key_and_stamp("<"), "left_anti")
+        if self.version:
+            # A late delivery can be older than what the first load holds.
+            latest = latest.join(self._latest_stamps(base).alias("own"), self._same_key_and_stamp(">"), "left_anti")
+        changed = changes.alias("own").join(latest, self._same_key_and_stamp("="), "left_semi")
+        return unchanged.union(changed).drop("_stamp")
+
+    def _stamped(self, loads: Sequence[dict], first_number: int = 0) -> DataFrame:
+        """The rows of some loads with a ``_stamp`` that orders them by version and then by load."""
+        stamp = f"struct({', '.join(self.version)}, {{}} AS load)" if self.version else "{}"
+        scans = (
+            self._scan([load]).withColumn("_stamp", F.expr(stamp.format(number)))
+            for number, load in enumerate(loads, first_number)
         )
-        return unchanged.union(changed).select(self.columns)
+        return reduce(DataFrame.union, scans)
+
+    def _latest_stamps(self, stamped: DataFrame) -> DataFrame:
+        return stamped.groupBy(self.key).agg(F.expr("max(_stamp) AS _stamp"))
+
+    def _same_key_and_stamp(self, comparison: str) -> Column:
+        same_key = " AND ".join(f"own.{name} <=> latest.{name}" for name in self.key)
+        return F.expr(f"{same_key} AND own._stamp {comparison} latest._stamp")
+
+
+class UniqueTable(KeyedTable):
+    """A ``KeyedTable`` of one row per key."""
+
+    def upsert(self, rows: DataFrame, position: Position | None = None) -> None:
+        """Merge a delivery that may hold several versions or copies of a key."""
+        self.replace(newest(rows, self.key, self.version), position)
+
+    def _resolve(self, loads: Sequence[dict]) -> DataFrame:
+        if _changes_are_large(loads):
+            # Little is gained by sparing the first load its shuffle, so one shuffle replaces the joins.
+            return newest(self._stamped(loads), self.key, ["_stamp"]).drop("_stamp")
+        return super()._resolve(loads)
+
 
-    def _stamped(self, load: dict, number: int) -> DataFrame:
-        stamp = ", ".join([*self.version, f"{number} AS load"])
-        return self._scan([load]).selectExpr("*", f"struct({', '.join(self.key)}) _key", f"struct({stamp}) _stamp")
+def _changes_are_large(loads: Sequence[dict]) -> bool:
+    return len(loads) > 1 and 2 * sum(load["bytes"] for load in loads[1:]) > loads[0]["bytes"]
 
 
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from paygauge.operators.snapshot import RoleLinks, published, salaried, with_dat
 from paygauge.operators.validation import with_errors
 from paygauge.plans.incremental import FETCH_ORDER
 from paygauge.settings import CleaningSettings
-from paygauge.sources.stored import AppendTable, KeyedTable, newest
+from paygauge.sources.stored import AppendTable, KeyedTable, UniqueTable, newest
 from paygauge.streaming.job import StreamJob
 
 
@@ -108,7 +108,7 @@ class EstimateStream(StreamJob):
         self.estimator = estimator
         self.links = links
         schema = "id BIGINT, fetched_at TIMESTAMP, fetch_id BIGINT, roles_scored INT, estimate DOUBLE"
-        self.estimates = KeyedTable(spark, f"{folder}/estimates", schema, ["id"], FETCH_ORDER)
+        self.estimates = UniqueTable(spark, f"{folder}/estimates", schema, ["id"], FETCH_ORDER)
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         return updates.writeStream.foreachBatch(self._merge)
@@ -134,7 +134,7 @@ class DailyIntakeStream(StreamJob):
             "date DATE, postings BIGINT, missing BIGINT, unconvertible BIGINT, out_of_range BIGINT, "
             "in_range BIGINT, mean_salary DOUBLE"
         )
-        self.days = KeyedTable(spark, f"{folder}/days", schema, ["date"])
+        self.days = UniqueTable(spark, f"{folder}/days", schema, ["date"])
 
     def writer(self, postings: DataFrame) -> DataStreamWriter:
         days = (

@@ -10,7 +10,7 @@ from paygauge import schemas
 from paygauge.functions.dates import utc_day
 from paygauge.functions.metrics import error_measures, is_scored
 from paygauge.operators.history import RUN, best_step
-from paygauge.sources.stored import KeyedTable
+from paygauge.sources.stored import UniqueTable
 from paygauge.streaming.job import StreamJob
 
 
@@ -22,7 +22,7 @@ class EvaluationStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "run STRING, day DATE, row_count BIGINT, mse DOUBLE, r2 DOUBLE, rmse DOUBLE, mae DOUBLE"
-        self.measures = KeyedTable(spark, f"{folder}/measures", schema, ["run", "day"])
+        self.measures = UniqueTable(spark, f"{folder}/measures", schema, ["run", "day"])
 
     def writer(self, scored_rows: DataFrame) -> DataStreamWriter:
         day = utc_day(F.col("scored_at")).alias("day")
@@ -44,11 +44,11 @@ class BestEpochStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.losses = KeyedTable(
+        self.losses = UniqueTable(
             spark, f"{folder}/losses", schemas.TABLES["run_metrics"], [*RUN, "step"], ["logged_at", "value"]
         )
         schema = "experiment STRING, run STRING, last_epoch INT, best_epoch INT, best_val_loss DOUBLE"
-        self.standings = KeyedTable(spark, f"{folder}/standings", schema, RUN)
+        self.standings = UniqueTable(spark, f"{folder}/standings", schema, RUN)
 
     def writer(self, run_metrics: DataFrame) -> DataStreamWriter:
         return run_metrics.where("metric = 'val_loss'").writeStream.foreachBatch(self._merge)

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Building small frames, and comparing results with each other and with DuckDB's."""
 
 from __future__ import annotations
 
@@ -6,12 +6,29 @@ import math
 from collections.abc import Iterable
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from paygauge.schemas import TABLES
 
 
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A frame of the given schema, or with the schema of the table of that name."""
+    return spark.createDataFrame(arrow_table(rows, TABLES.get(schema, schema)))
+
+
+def r2_of(scored: pd.DataFrame, prediction: str = "prediction") -> float:
+    return 1 - ((scored[prediction] - scored["label"]) ** 2).mean(skipna=False) / scored["label"].var(ddof=0)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:

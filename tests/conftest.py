@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -21,7 +22,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
+            # Thousands of tiny jobs spend their time on compiling and on describing plans, not on rows.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "10000",
+            "spark.sql.ui.explainMode": "simple",
             # Tiny inputs must still span several partitions, and no result may depend on the zone.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -56,3 +61,11 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def unmounted(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[Path], str]:
+    """Gives a temporary path an address that only Hadoop can resolve, like one in HDFS or an object store."""
+    base = tmp_path_factory.getbasetemp()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./shared", base.as_uri())
+    return lambda path: f"viewfs://tests/shared/{path.relative_to(base)}"

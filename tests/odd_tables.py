@@ -8,12 +8,10 @@ import random
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from paygauge.schemas import TABLES
+from tests.compare import arrow_table
 
 GROWING = ("vacancy", "vacancy_roles", "vacancy_updates", "split_rows", "scored_rows", "run_metrics", "run_params")
 
@@ -49,9 +47,7 @@ _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf]
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
-        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows, TABLES[name]), folder / f"{name}.parquet")
     return str(folder)
 
 
