@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from paygauge.cluster import ship_package
@@ -15,7 +16,8 @@ from paygauge.functions.categories import first_slots
 
 _MAX_COLLECTED_BYTES = 32 << 20
 _MIN_SLICE_LENGTH = 4096
-_SLICES = "start BIGINT, values BINARY"
+_MIN_LANE_PARTITIONS = 64
+_SLICES = "lane BIGINT, start BIGINT, values BINARY"
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -62,37 +64,39 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up the vectors of ``length`` numbers that ``summarize`` makes of each partition.
 
-    The vectors are cut into slices and each slice is summed by a different task, so that only the
-    total is collected. If ``partitions`` proves that all vectors together are small, they are
-    collected as they are, which saves the shuffle.
+    The vectors are cut into slices, the partitions are dealt into lanes, and each slice of each lane is
+    summed by one task. Only a sum per lane is collected, and there are as many lanes as fit a fixed number
+    of bytes. If ``partitions`` is known to be no more than that, the shuffle is not needed.
     """
     spark = rows.sparkSession
     ship_package(spark)
     step = max(_MIN_SLICE_LENGTH, math.ceil(length / spark.sparkContext.defaultParallelism))
+    lanes = max(1, _MAX_COLLECTED_BYTES // (8 * length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = summarize(batches).astype(np.float64, copy=False).ravel()
+        lane = TaskContext.get().partitionId() // _MIN_LANE_PARTITIONS % lanes
         for start in range(0, length, step):
-            yield _slice(start, vector[start : start + step])
+            yield _slice(lane, start, vector[start : start + step])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, values in _add_slices(batches).items():
-            yield _slice(start, values)
+            yield _slice(0, start, values)
 
     slices = rows.mapInArrow(cut, _SLICES)
-    if partitions is None or partitions * length * 8 > _MAX_COLLECTED_BYTES:
-        slices = slices.repartition("start").mapInArrow(add, _SLICES)
+    if partitions is None or partitions > lanes:
+        slices = slices.repartition("lane", "start").mapInArrow(add, _SLICES)
     total = np.zeros(length)
     for start, values in _add_slices(slices.toArrow().to_batches()).items():
         total[start : start + step] = values
     return total
 
 
-def _slice(start: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"start": [start], "values": [values.tobytes()]})
+def _slice(lane: int, start: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"lane": [lane], "start": [start], "values": [values.tobytes()]})
 
 
-def _add_slices(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+def _add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for start, values in zip(batch["start"].to_pylist(), batch["values"]):

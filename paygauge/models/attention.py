@@ -77,7 +77,10 @@ class AttentionEncoder(TextEncoder):
 class TunedText(FrozenText):
     """The text side of the model when the encoder is trained too: texts are kept as piece indices."""
 
-    encoder: MeanEncoder
+    def __init__(self, encoder: TextEncoder) -> None:
+        if not isinstance(encoder, MeanEncoder):
+            raise ValueError("only an encoder made of word_pieces can be fine-tuned")
+        super().__init__(encoder)
 
     def initial_weights(self) -> Weights:
         return {"vectors": self.encoder.vectors, "query": np.zeros(self.encoder.width)}

@@ -49,3 +49,11 @@ def predict_all(
             yield to_lists(text_terms(texts) + category_terms)
 
     return rows.withColumn("predictions", predict(model_text(), *FEATURES))
+
+
+def predict_each(
+    rows: DataFrame, encoder: TextEncoder, regressors: Sequence[AdditiveRegressor], widths: Sequence[int]
+) -> DataFrame:
+    """``predict_all`` in long form: each row once per regressor, with its ``number`` and ``prediction``."""
+    scored = predict_all(rows, encoder, regressors, widths)
+    return scored.select(*rows.columns, F.posexplode("predictions").alias("number", "prediction"))

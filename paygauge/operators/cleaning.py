@@ -80,10 +80,13 @@ class Cleaner:
         """Clean the texts and encode the labels of postings, leaving their salary as it is."""
         return encode_categories(clean_texts(postings, self.stop_words), self.vocabulary, POSTING_FEATURES)
 
-    def clean_postings(self, postings: DataFrame, links: RoleLinks) -> DataFrame:
-        """Clean rows straight from postings, whose other columns are kept.
+    def clean_priced(self, priced: DataFrame, links: RoleLinks) -> DataFrame:
+        """Clean rows from postings whose salary is converted already; their other columns are kept.
 
         The links are attached last, so a posting is cleaned once however many roles it has.
         """
-        cleaned = self.clean_fields(plausible_salaries(postings, self.settings))
-        return encode_categories(links.attach(cleaned), self.vocabulary, ["role"])
+        return encode_categories(links.attach(self.clean_fields(priced)), self.vocabulary, ["role"])
+
+    def clean_postings(self, postings: DataFrame, links: RoleLinks) -> DataFrame:
+        """Clean rows straight from source postings, without a raw stage in between."""
+        return self.clean_priced(plausible_salaries(postings, self.settings), links)

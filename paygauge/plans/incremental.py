@@ -49,7 +49,7 @@ class PostingStore:
 
     def start_from(self, postings: DataFrame) -> None:
         """Store the first copy of the postings, unless that has been done."""
-        self.table.replace(_as_first_copy(postings), position=0)
+        self.table.append(_as_first_copy(postings), position=0)
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a delivery of fetches. Its age and repeats of it do not matter."""
@@ -72,22 +72,22 @@ class CleanStore:
 
     def start_from(self, postings: DataFrame) -> None:
         """Store the clean rows of the first copy of the postings, unless that has been done."""
-        self.table.replace(self._clean(_as_first_copy(postings)), position=0)
+        self.table.append(self._clean(_as_first_copy(postings), self.links), position=0)
 
     def refresh(self, updates: DataFrame) -> None:
         """Clean only the fetched postings, which may enter the stage, change or leave it."""
         latest = newest(updates, ["id"], FETCH_ORDER)
         # A row without a salary marks each fetch. It supersedes the rows of a posting that no longer qualifies.
         marks = latest.select("id", *FETCH_ORDER)
-        self.table.replace(self._clean(latest).unionByName(marks, allowMissingColumns=True))
+        self.table.append(self._clean(latest, self.links.of(updates)).unionByName(marks, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The clean rows, and whether each was ``refreshed``."""
         rows = self.table.read().where("salary IS NOT NULL")
         return rows.selectExpr(*schemas.column_names(schemas.CLEAN), "fetch_id IS NOT NULL AS refreshed")
 
-    def _clean(self, postings: DataFrame) -> DataFrame:
-        return self.cleaner.clean_postings(published(postings, self.cutoff), self.links)
+    def _clean(self, postings: DataFrame, links: RoleLinks) -> DataFrame:
+        return self.cleaner.clean_postings(published(postings, self.cutoff), links)
 
 
 class RunHistory:

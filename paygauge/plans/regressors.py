@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paygauge.models.encoder import TextEncoder
@@ -16,8 +15,9 @@ from paygauge.models.optimizer import TrainingState, learning_rate
 from paygauge.models.trees import TreeRegressor
 from paygauge.settings import DataSettings, RegressorSettings, TrainingSettings
 from paygauge.sources.files import Location
+from paygauge.sources.tables import small_table
 
-_TUNING_CURVE = pa.schema({"step": pa.int32(), "rate": pa.float64(), "train_mse": pa.float64(), "val_mse": pa.float64()})
+_TUNING_CURVE = "step INT, rate DOUBLE, train_mse DOUBLE, val_mse DOUBLE"
 
 
 def fit_regressor(
@@ -51,6 +51,8 @@ def tune_output_layer(
     linear in inputs that do not change, so one pass over the rows yields every step's exact gradient.
     """
     spark, head = examples.sparkSession, model.regressor
+    if not isinstance(head, Head):
+        raise ValueError("only a neural model has an output layer to tune")
     train, val = train_and_val_products(examples, model.encoder, model.data.widths, head.hidden_units)
     state = TrainingState.fresh({"layer": np.append(head.weights["out_bias"], head.weights["out_weight"])}, np.float64)
     layer = state.weights()["layer"]
@@ -61,7 +63,7 @@ def tune_output_layer(
     curve = []
     for step in range(1, settings.epochs + 1) if train[0, 0] else ():
         state.step(2 * train[:-1] @ np.append(layer, -1.0) / train[0, 0], settings)
-        curve.append({"step": step, "rate": learning_rate(settings, step), "train_mse": mse(train), "val_mse": mse(val)})
+        curve.append((step, learning_rate(settings, step), mse(train), mse(val)))
     tuned = Head.from_values(head.epoch, head.weights | {"out_bias": layer[0], "out_weight": layer[1:]})
     replace(model, regressor=tuned).save(Location(spark, model_path))
-    return spark.createDataFrame(pa.Table.from_pylist(curve, _TUNING_CURVE))
+    return small_table(spark, curve, _TUNING_CURVE)

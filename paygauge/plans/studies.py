@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,25 +14,16 @@ from paygauge.functions.metrics import error_measures, mse, r2, squared_error
 from paygauge.models.encoder import TextEncoder
 from paygauge.models.head import Head
 from paygauge.models.linear import INPUT_CHOICES, fit_ridge, sum_products, train_and_val_products
-from paygauge.models.scoring import predict_all
+from paygauge.models.scoring import predict_all, predict_each
 from paygauge.operators.batching import batch_loss_weight
 from paygauge.operators.cleaning import Cleaner
 from paygauge.operators.examples import labelled
 from paygauge.operators.ranking import random_draw
 from paygauge.operators.snapshot import RoleLinks, published
 from paygauge.settings import DEFAULT_SEED, DataSettings
-from paygauge.sources.tables import write_and_read
+from paygauge.sources.tables import small_table, write_and_read
 
-_VALIDATION_CURVE = pa.schema(
-    {
-        "epoch": pa.int64(),
-        "row_count": pa.int64(),
-        "val_loss": pa.float64(),
-        "mse": pa.float64(),
-        "r2_score": pa.float64(),
-        "is_best": pa.bool_(),
-    }
-)
+_VALIDATION_CURVE = "epoch BIGINT, row_count BIGINT, val_loss DOUBLE, mse DOUBLE, r2_score DOUBLE, is_best BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -55,9 +45,8 @@ def ablate_inputs(examples: DataFrame, encoder: TextEncoder, data: DataSettings
     """Test predictions of three ridge models, whose ``inputs`` are the categories, the text and both."""
     train, val = train_and_val_products(examples, encoder, data.widths)
     regressors = [fit_ridge(train, encoder.width, val, inputs) for inputs in INPUT_CHOICES]
-    scored = predict_all(examples.where("split = 'test'"), encoder, regressors, data.widths)
-    by_inputs = F.explode(F.map_from_arrays(F.lit(list(INPUT_CHOICES)), "predictions")).alias("inputs", "prediction")
-    return scored.select("row_id", "label", by_inputs).select("inputs", "row_id", "label", "prediction")
+    scored = predict_each(examples.where("split = 'test'"), encoder, regressors, data.widths)
+    return scored.select(F.lit(list(INPUT_CHOICES))[F.col("number")].alias("inputs"), "row_id", "label", "prediction")
 
 
 def cross_validate(
@@ -97,7 +86,11 @@ def backtest(
 
 
 def validation_curve(
-    examples: DataFrame, encoder: TextEncoder, heads: Sequence[Head], batch_size: int, data: DataSettings = DataSettings()
+    examples: DataFrame,
+    encoder: TextEncoder,
+    heads: Sequence[Head],
+    batch_size: int,
+    data: DataSettings = DataSettings(),
 ) -> DataFrame:
     """The validation measures of every checkpoint, from one pass, and which one ``is_best``."""
     for head in heads:
@@ -105,15 +98,9 @@ def validation_curve(
     val = examples.where("split = 'val'")
     row_count = val.count()
     weight = batch_loss_weight(val, row_count, [F.col("row_id")], batch_size)
-    measured = (
-        predict_all(val, encoder, heads, data.widths)
-        .select("label", weight.alias("weight"), F.posexplode("predictions").alias("number", "prediction"))
-        .groupBy("number")
-        .agg(F.sum(squared_error() * F.col("weight")).alias("val_loss"), mse().alias("mse"), r2().alias("r2_score"))
-        .collect()
-    )
-    curve = [{"epoch": head.epoch, "row_count": row_count, "is_best": False} for head in heads]
-    best = min(measured, key=lambda row: (row.val_loss, heads[row.number].epoch), default=None)
-    for row in measured:
-        curve[row.number].update(row.asDict(), is_best=row is best)
-    return examples.sparkSession.createDataFrame(pa.Table.from_pylist(curve, _VALIDATION_CURVE))
+    by_head = predict_each(val, encoder, heads, data.widths).groupBy("number")
+    measured = by_head.agg(F.sum(squared_error() * weight), mse(), r2()).collect()
+    measures = {heads[number].epoch: values for number, *values in measured}
+    best = min(measures, key=lambda epoch: (measures[epoch][0], epoch), default=None)
+    curve = [(head.epoch, row_count, *measures.get(head.epoch, [None] * 3), head.epoch == best) for head in heads]
+    return small_table(examples.sparkSession, curve, _VALIDATION_CURVE)

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygauge.cluster import scratch_folder
-from paygauge.functions.lookups import constant
 from paygauge.models.attention import TunedText
 from paygauge.models.linear import category_effects
 from paygauge.models.model import SalaryModel
-from paygauge.models.scoring import predict_all
+from paygauge.models.scoring import predict_all, predict_each
 from paygauge.models.training import FrozenText
 from paygauge.operators.cleaning import Cleaner
 from paygauge.operators.examples import labelled
@@ -62,16 +61,15 @@ def training_config_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     examples, encoder = defaults.examples(tables), defaults.encoder(tables)
     runs = search(examples, FrozenText(encoder), _experiment(spark, "search"))
-    described = constant(
-        [{"optimizer": run.settings.optimizer, "schedule": run.settings.lr_scheduler, "val_loss": run.val_loss} for run in runs],
-        "ARRAY<STRUCT<optimizer: STRING, schedule: STRING, val_loss: DOUBLE>>",
-    )
-    heads = [run.model.regressor for run in runs]
-    return (
-        predict_all(examples.where("split = 'val'"), encoder, heads, SETTINGS.data.widths)
-        .select("row_id", "label", F.posexplode("predictions").alias("number", "prediction"))
-        .withColumn("run", described[F.col("number")])
-        .selectExpr("run.optimizer", "run.schedule", "row_id", "label", "prediction", "run.val_loss", "number = 0 AS chosen")
+    heads, number = [run.model.regressor for run in runs], F.col("number")
+    return predict_each(examples.where("split = 'val'"), encoder, heads, SETTINGS.data.widths).select(
+        F.lit([run.settings.optimizer for run in runs])[number].alias("optimizer"),
+        F.lit([run.settings.lr_scheduler for run in runs])[number].alias("schedule"),
+        "row_id",
+        "label",
+        "prediction",
+        F.lit([run.val_loss for run in runs])[number].alias("val_loss"),
+        (number == 0).alias("chosen"),
     )
 
 

@@ -44,8 +44,8 @@ def split_shared_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train set in full batches, reshuffled for every epoch."""
-    training = SETTINGS.training
-    return batching.training_batches(_set(spark, data_dir, "train"), training.epochs, training.batch_size, training.seed)
+    rows, training = _set(spark, data_dir, "train"), SETTINGS.training
+    return batching.training_batches(rows, training.epochs, training.batch_size, training.seed)
 
 
 def validation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ def validation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test set in the shuffled batches over which the test loss is averaged."""
-    training = SETTINGS.training
-    return batching.shuffled_batches(_set(spark, data_dir, "test"), training.batch_size, training.seed)
+    rows, training = _set(spark, data_dir, "test"), SETTINGS.training
+    return batching.shuffled_batches(rows, training.batch_size, training.seed)
 
 
 def _set(spark: SparkSession, data_dir: str, split: str) -> DataFrame:

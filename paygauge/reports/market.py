@@ -10,30 +10,32 @@ import datetime as dt
 from collections.abc import Sequence
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.functions.lookups import constant, look_up
 from paygauge.functions.salary import in_range
 from paygauge.functions.text import clean_words
-from paygauge.operators.cleaning import convert_salaries, encode_categories, plausible_salaries
+from paygauge.operators.cleaning import convert_salaries, encode_categories
 from paygauge.operators.quantiles import MEDIAN, bin_summary, mean_value, quantile, rank_values
 from paygauge.operators.snapshot import RoleLinks, published, salaried
 from paygauge.settings import CleaningSettings
+from paygauge.sources.tables import small_table
 from paygauge.sources.vocabulary import Vocabulary
 
 DECILES = 10
 # A quantile sketch is off by at most one row in this many.
-SKETCH_ACCURACY = 10_000
+DECILE_ACCURACY = 10_000
+BAND_ACCURACY = 1_000
 
 
 def salary_deciles(priced: DataFrame, links: RoleLinks) -> DataFrame:
     """The exact edges and clean row count of each salary decile, for postings with plausible salaries."""
     ranked = rank_values(links.with_row_count(priced), "salary", weight="row_count")
-    bins = bin_summary(ranked, "salary", DECILES).select("edges", F.posexplode("sizes").alias("salary_bin", "row_count"))
-    return bins.selectExpr(
-        "salary_bin", "edges[salary_bin] AS lower_edge", "edges[salary_bin + 1] AS upper_edge", "row_count"
+    return (
+        bin_summary(ranked, "salary", DECILES)
+        .selectExpr("edges", "posexplode(sizes) AS (bin, row_count)")
+        .selectExpr("bin AS salary_bin", "edges[bin] AS lower_edge", "edges[bin + 1] AS upper_edge", "row_count")
     )
 
 
@@ -41,7 +43,7 @@ def approx_salary_deciles(priced: DataFrame, links: RoleLinks) -> DataFrame:
     """The inner decile edges from a sketch, whose size does not depend on the number of distinct salaries."""
     levels = [decile / DECILES for decile in range(1, DECILES)]
     sketch = links.attach_ids(priced.select("id", "salary")).agg(
-        F.percentile_approx("salary", levels, SKETCH_ACCURACY).alias("edges"), F.count("*").alias("row_count")
+        F.percentile_approx("salary", levels, DECILE_ACCURACY).alias("edges"), F.count("*").alias("row_count")
     )
     edges = sketch.select(F.posexplode("edges").alias("number", "edge"), "row_count")
     return edges.selectExpr("number + 1 AS decile", "edge", "row_count")
@@ -69,7 +71,7 @@ def salary_by_role_experience(priced: DataFrame, links: RoleLinks, vocabulary: V
 
 def monthly_pay_bands(priced: DataFrame, links: RoleLinks, vocabulary: Vocabulary) -> DataFrame:
     """Sketched 10th, 50th and 90th percentiles of pay per month and role."""
-    band = F.percentile_approx("salary", [0.1, 0.5, 0.9], SKETCH_ACCURACY)
+    band = F.percentile_approx("salary", [0.1, 0.5, 0.9], BAND_ACCURACY)
     return (
         _per_role(priced, links, vocabulary)
         .groupBy(F.trunc("date", "month").alias("month"), "role")
@@ -138,7 +140,7 @@ def cutoff_comparison(
         mean_value("salary").alias("mean_salary"),
         quantile("salary", MEDIAN).alias("median_salary"),
     )
-    listed = postings.sparkSession.createDataFrame(pa.table({"number": range(len(cutoffs)), "cutoff": cutoffs}))
+    listed = small_table(postings.sparkSession, enumerate(cutoffs), "number INT, cutoff DATE")
     return (
         listed.join(groups, "number", "left")
         .groupBy("cutoff")

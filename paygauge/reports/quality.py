@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,17 +15,18 @@ from paygauge.operators.columns import compute_once, stack
 from paygauge.operators.snapshot import RoleLinks, published, salaried, with_date
 from paygauge.schemas import FEATURES, TEXTS
 from paygauge.settings import CleaningSettings
+from paygauge.sources.tables import small_table
 from paygauge.sources.vocabulary import Vocabulary
 
 
 def vocabulary_codes(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     """Every label with its ``code``, its feature's ``width`` and its ``slot`` in the feature vector."""
     rows = [
-        {"feature": feature, "label": label, "code": code, "width": width, "slot": first + code}
+        (feature, label, code, width, first + code)
         for feature, width, first in zip(FEATURES, vocabulary.widths, first_slots(vocabulary.widths))
         for label, code in vocabulary.codes(feature).items()
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows), "feature STRING, label STRING, code INT, width INT, slot INT")
+    return small_table(spark, rows, "feature STRING, label STRING, code INT, width INT, slot INT")
 
 
 def vocabulary_coverage(postings: DataFrame, links: RoleLinks, vocabulary: Vocabulary, cutoff: dt.date) -> DataFrame:
@@ -46,11 +46,15 @@ def vocabulary_coverage(postings: DataFrame, links: RoleLinks, vocabulary: Vocab
             for feature in FEATURES
         )
     )
-    listed = vocabulary_codes(postings.sparkSession, vocabulary).selectExpr("feature", "label", "code", "0L AS row_count")
+    listed = vocabulary_codes(postings.sparkSession, vocabulary).withColumn("row_count", F.lit(0))
     return (
         occurring.unionByName(listed, allowMissingColumns=True)
         .groupBy("feature", "label")
-        .agg(F.max("code").alias("code"), F.sum("row_count").alias("row_count"), F.count_if("postings").alias("postings"))
+        .agg(
+            F.max("code").alias("code"),
+            F.sum("row_count").alias("row_count"),
+            F.count_if("postings").alias("postings"),
+        )
     )
 
 
@@ -96,7 +100,9 @@ def stage_counts(postings: DataFrame, links: RoleLinks, cleaner: Cleaner, cutoff
     )
 
 
-def rejected_postings(postings: DataFrame, cutoff: dt.date, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
+def rejected_postings(
+    postings: DataFrame, cutoff: dt.date, settings: CleaningSettings = CleaningSettings()
+) -> DataFrame:
     """The postings that give no clean row, with the first ``reason`` that applies."""
     reason = (
         F.when(F.col("date").isNull(), "bad_date")

@@ -36,7 +36,8 @@ def learning_curves(run_metrics: DataFrame) -> DataFrame:
     epochs = (
         metrics_by_step(run_metrics, EPOCH_METRICS)
         .selectExpr(*RUN, "step AS epoch", *(f"{metric}.value AS {metric}" for metric in EPOCH_METRICS))
-        .withColumns({"stretch": F.shiftright("epoch", 16), "loss": F.when(is_finite(F.col("val_loss")), F.col("val_loss"))})
+        .withColumn("stretch", F.shiftright("epoch", 16))
+        .withColumn("loss", F.when(is_finite(F.col("val_loss")), F.col("val_loss")))
     )
     earlier_stretches = Window.partitionBy(*RUN).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     earlier_epochs = Window.partitionBy(*RUN, "stretch").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)

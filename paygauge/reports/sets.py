@@ -56,7 +56,9 @@ def shared_postings(rows: DataFrame) -> DataFrame:
     )
 
 
-def token_length_profile(rows: DataFrame, tokenizer: Tokenizer, lengths: Sequence[int] = (64, 128, 256, 512)) -> DataFrame:
+def token_length_profile(
+    rows: DataFrame, tokenizer: Tokenizer, lengths: Sequence[int] = (64, 128, 256, 512)
+) -> DataFrame:
     """What each candidate ``max_length`` cuts off, pads and keeps as unknown. Texts are tokenized once, whole."""
     rooms = [length - 2 for length in lengths]
     unknown = tokenizer.id_of(UNKNOWN)

@@ -20,36 +20,49 @@ from paygauge.sources.files import Location
 # How far a writer has got: a micro-batch number or an ISO date.
 Position = int | str
 
+MAX_LOADS = 32
+
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows.
+
+    Beyond ``max_loads`` loads the recent, small ones are folded into one, so that a long-running stream
+    does not pile up files. With None, no load is ever rewritten.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_loads: int | None = MAX_LOADS) -> None:
         self.spark = spark
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
+        self.max_loads = max_loads
         self._root = Location(spark, path)
-        self._manifests = self._root / "_manifests"
+        self._last_seen = {"number": 0, "loads": [], "position": None}
 
     @property
     def position(self) -> Position | None:
         """The position given with the last load that had one."""
         return self._manifest()["position"]
 
-    def has_reached(self, position: Position | None) -> bool:
-        reached = None if position is None else self.position
-        return reached is not None and reached >= position
-
     def append(self, rows: DataFrame, position: Position | None = None) -> None:
         """Add a load, unless the table has reached ``position`` already: a repeated delivery is ignored."""
-        if not self.has_reached(position):
-            manifest = self._manifest()
-            self._commit(manifest, [*manifest["loads"], self._write(rows)], position)
+        manifest = self._manifest()
+        if position is not None and manifest["position"] is not None and manifest["position"] >= position:
+            return
+        loads = [*manifest["loads"], self._write(rows)]
+        self._commit(manifest, loads, position)
+        if self.max_loads and len(loads) > self.max_loads:
+            # A load is rewritten only when the later ones come to half its size, so the cost is amortized.
+            due = (number for number in range(len(loads)) if _changes_are_large(loads[number:]))
+            self.compact(skip=next(due, len(loads)))
 
-    def read(self) -> DataFrame:
-        return self._scan(self._manifest()["loads"])
+    def compact(self, skip: int = 0) -> None:
+        """Fold all loads but the first ``skip`` into one. A table of one load reads as a plain scan."""
+        manifest = self._manifest()
+        kept, folded = manifest["loads"][:skip], manifest["loads"][skip:]
+        if len(folded) > 1:
+            self._commit(manifest, [*kept, self._write(self._resolve(folded))])
 
-    def read_last_load(self) -> DataFrame:
-        return self._scan(self._manifest()["loads"][-1:])
+    def read(self) -> DataFrame:
+        return self._resolve(self._manifest()["loads"])
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written loads. They can be deleted while nobody reads or writes the table."""
@@ -57,21 +70,28 @@ class AppendTable:
         loads = (name for name in self._root.names() if name.startswith("load-"))
         return [(self._root / name).path for name in loads if name not in used]
 
+    def _manifest_file(self, number: int) -> Location:
+        return self._root / f"_manifests/{number:012d}.json"
+
     def _manifest(self) -> dict:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "loads": [], "position": None}
-        return (self._manifests / names[-1]).read_json()
+        """The newest manifest. They are numbered without gaps, so doubling steps find it without a listing."""
+        number, step = self._last_seen["number"], 1
+        while step:
+            found = self._manifest_file(number + step).exists()
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > self._last_seen["number"]:
+            self._last_seen = self._manifest_file(number).read_json()
+        return self._last_seen
 
     def _write(self, rows: DataFrame) -> dict:
         folder = f"load-{uuid.uuid4().hex}"
         location = self._root / folder
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(location.path)
+        rows.to(self.schema).write.parquet(location.path)
         return {"folder": folder, "bytes": location.size()}
 
     def _commit(self, previous: dict, loads: list[dict], position: Position | None = None) -> None:
         number = previous["number"] + 1
-        target = self._manifests / f"{number:012d}.json"
+        target = self._manifest_file(number)
         if target.exists():
             raise RuntimeError(f"another writer changed {self._root.path}; run this delivery again")
         position = previous["position"] if position is None else position
@@ -80,16 +100,19 @@ class AppendTable:
     def _scan(self, loads: Sequence[dict]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*((self._root / load["folder"]).path for load in loads))
 
+    def _resolve(self, loads: Sequence[dict]) -> DataFrame:
+        """The rows that some consecutive loads amount to."""
+        return self._scan(loads)
+
 
 class KeyedTable(AppendTable):
     """A table in which the rows of a key's greatest ``version`` replace all its others.
 
-    A delivery costs its own size and not the table's: it is appended, and reading leaves out what it
-    superseded. Between equal versions the later load wins. Null is a key and the lowest version.
+    A load must hold, for each of its keys, all rows of a single version. It costs its own size and not
+    the table's, since it is only appended and reading leaves out what it superseded. Between equal
+    versions the later load wins. Null is a key like any other, and the lowest version.
     """
 
-    MAX_LOADS = 16
-
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], version: Sequence[str] = ()
     ) -> None:
@@ -97,26 +120,8 @@ class KeyedTable(AppendTable):
         self.key = list(key)
         self.version = list(version)
 
-    def replace(self, rows: DataFrame, position: Position | None = None) -> None:
-        """Merge a delivery that holds, for each of its keys, all rows of a single version."""
-        self.append(rows, position)
-        loads = self._manifest()["loads"]
-        if len(loads) > self.MAX_LOADS:
-            # The first load is rewritten only when the changes come to half its size, so that cost is amortized.
-            self.compact(skip=0 if _changes_are_large(loads) else 1)
-
-    def compact(self, skip: int = 0) -> None:
-        """Fold all loads but the first ``skip`` into one. A table of one load reads as a plain scan."""
-        manifest = self._manifest()
-        kept, folded = manifest["loads"][:skip], manifest["loads"][skip:]
-        if len(folded) > 1:
-            self._commit(manifest, [*kept, self._write(self._resolve(folded))])
-
-    def read(self) -> DataFrame:
-        return self._resolve(self._manifest()["loads"])
-
     def _resolve(self, loads: Sequence[dict]) -> DataFrame:
-        """The current rows. The large first load meets only the changed keys, in a single anti join."""
+        """The large first load meets only the changed keys, in a single anti join."""
         if len(loads) <= 1:
             return self._scan(loads)
         base, changes = self._stamped(loads[:1]), self._stamped(loads[1:], first_number=1)
@@ -150,7 +155,7 @@ class UniqueTable(KeyedTable):
 
     def upsert(self, rows: DataFrame, position: Position | None = None) -> None:
         """Merge a delivery that may hold several versions or copies of a key."""
-        self.replace(newest(rows, self.key, self.version), position)
+        self.append(newest(rows, self.key, self.version), position)
 
     def _resolve(self, loads: Sequence[dict]) -> DataFrame:
         if _changes_are_large(loads):
@@ -159,13 +164,13 @@ class UniqueTable(KeyedTable):
         return super()._resolve(loads)
 
 
-def _changes_are_large(loads: Sequence[dict]) -> bool:
-    return len(loads) > 1 and 2 * sum(load["bytes"] for load in loads[1:]) > loads[0]["bytes"]
-
-
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per key, of its greatest version. Spark keeps one per task first, so a hot key is no burden."""
     if not version:
         return rows.dropDuplicates(list(key))
     order = Window.partitionBy(*key).orderBy(*(F.desc(name) for name in version))
     return rows.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
+
+
+def _changes_are_large(loads: Sequence[dict]) -> bool:
+    return len(loads) > 1 and 2 * sum(load["bytes"] for load in loads[1:]) > loads[0]["bytes"]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from paygauge import schemas
 from paygauge.cluster import spread
@@ -53,3 +57,9 @@ def write_and_read(rows: DataFrame, path: str, **subfolders: str) -> DataFrame:
     stored = rows.selectExpr("*", *(f"{value} AS `{name}`" for name, value in subfolders.items()))
     stored.write.parquet(path, mode="overwrite", partitionBy=list(subfolders) or None)
     return rows.sparkSession.read.schema(stored.schema).parquet(path).drop(*subfolders)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Through Arrow they become part of the plan and need no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))

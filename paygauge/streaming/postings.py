@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paygauge import schemas
-from paygauge.operators.cleaning import Cleaner, convert_salaries, encode_categories
+from paygauge.cluster import spread
+from paygauge.operators.cleaning import Cleaner, convert_salaries
 from paygauge.operators.estimates import Estimator
 from paygauge.operators.snapshot import RoleLinks, published, salaried, with_date
 from paygauge.operators.validation import with_errors
@@ -47,55 +48,49 @@ class SnapshotStream(StreamJob):
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         self.arrivals.append(batch, position=batch_id)
-        touched = self.arrivals.read_last_load().select("id").distinct()
-        known = self.arrivals.read().join(touched, "id", "left_semi")
+        # Ids rise with time, so their range lets Parquet skip most of the history unread.
+        lowest, highest = batch.selectExpr("min(id)", "max(id)").first()
+        nearby = self.arrivals.read().where(F.col("id").between(lowest, highest))
+        known = nearby.join(batch.select("id").distinct(), "id", "left_semi")
         links = RoleLinks(known.where("is_link").selectExpr("id AS vacancy_id", "role_id"), self.job_role)
-        self.raw.replace(links.attach(known.where("NOT is_link").drop("role_id")), position=batch_id)
+        self.raw.append(links.attach(known.where("NOT is_link").drop("role_id")), position=batch_id)
 
 
 class CleanStream(StreamJob):
     """Clean, valid rows of every readable date, and a quarantine of what cannot be used.
 
-    Both are partitions of one Parquet sink, which commits each micro-batch exactly once.
+    A posting that states no salary, or an outlier, is nothing to repair and goes to neither.
     """
 
     sources = ("vacancy",)
-    _SCHEMA = (
-        f"{schemas.CLEAN}, date DATE, published_at STRING, salary_text STRING, reason STRING, "
-        "errors ARRAY<STRING>, outcome STRING"
-    )
 
     def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner, links: RoleLinks) -> None:
         super().__init__(spark, folder)
         self.cleaner = cleaner
         self.links = links
+        row = f"{schemas.CLEAN}, date DATE"
+        self.valid = AppendTable(spark, f"{folder}/valid", row)
+        details = "published_at STRING, salary_text STRING, reason STRING, errors ARRAY<STRING>"
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{row}, {details}")
 
     def writer(self, postings: DataFrame) -> DataStreamWriter:
-        # A posting without a salary, or with an outlier, is ordinary and is left out rather than quarantined.
-        kept = (
-            convert_salaries(with_date(postings), self.cleaner.settings)
-            .withColumn("reason", F.expr("IF(date IS NULL, 'bad_date', nullif(nullif(status, 'ok'), 'missing'))"))
-            .where("in_range OR reason IS NOT NULL")
-        )
-        linked = self.links.attach(self.cleaner.clean_fields(kept))
-        rows = (
-            with_errors(encode_categories(linked, self.cleaner.vocabulary, ["role"]))
-            .withColumn("reason", F.expr("coalesce(reason, IF(valid, NULL, 'invalid'))"))
-            .withColumn("outcome", F.expr("IF(reason IS NULL, 'valid', 'quarantine')"))
-            .select(schemas.column_names(self._SCHEMA))
-        )
-        return rows.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.folder}/rows")
+        reason = F.expr("CASE WHEN date IS NULL THEN 'bad_date' WHEN status NOT IN ('ok', 'missing') THEN status END")
+        judged = convert_salaries(with_date(postings), self.cleaner.settings).withColumn("reason", reason)
+        return judged.writeStream.foreachBatch(self._append)
 
     def read(self) -> DataFrame:
-        return self._read("valid").select(*schemas.column_names(schemas.CLEAN), "date")
-
-    def read_quarantine(self) -> DataFrame:
-        """The unusable rows, with their ``reason`` and failing fields."""
-        return self._read("quarantine")
+        return self.valid.read()
 
-    def _read(self, outcome: str) -> DataFrame:
-        rows = self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/rows")
-        return rows.where(F.col("outcome") == outcome).drop("outcome")
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        priced = spread(batch, "id").where("in_range AND reason IS NULL")
+        rows = with_errors(self.cleaner.clean_priced(priced, self.links.of(batch))).persist()
+        try:
+            self.valid.append(rows.where("valid"), position=batch_id)
+            invalid = rows.where("NOT valid").withColumn("reason", F.lit("invalid"))
+            rejected = batch.where("reason IS NOT NULL").select("id", "date", "published_at", "salary_text", "reason")
+            self.quarantine.append(invalid.unionByName(rejected, allowMissingColumns=True), position=batch_id)
+        finally:
+            rows.unpersist()
 
 
 class EstimateStream(StreamJob):
@@ -119,7 +114,7 @@ class EstimateStream(StreamJob):
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         latest = newest(batch, ["id"], FETCH_ORDER)
         estimates = self.estimator.estimate(latest, self.links.of(batch), keep=FETCH_ORDER)
-        self.estimates.replace(estimates, position=batch_id)
+        self.estimates.append(estimates, position=batch_id)
 
 
 class DailyIntakeStream(StreamJob):
@@ -149,7 +144,7 @@ class DailyIntakeStream(StreamJob):
                 F.expr("avg(IF(in_range, salary, NULL)) AS mean_salary"),
             )
         )
-        return days.writeStream.outputMode("update").foreachBatch(lambda changed, _: self.days.replace(changed))
+        return days.writeStream.outputMode("update").foreachBatch(lambda changed, _: self.days.append(changed))
 
     def read(self) -> DataFrame:
         return self.days.read()

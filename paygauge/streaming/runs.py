@@ -27,7 +27,7 @@ class EvaluationStream(StreamJob):
     def writer(self, scored_rows: DataFrame) -> DataStreamWriter:
         day = utc_day(F.col("scored_at")).alias("day")
         measures = scored_rows.where(is_scored()).groupBy("run", day).agg(*error_measures())
-        return measures.writeStream.outputMode("update").foreachBatch(lambda changed, _: self.measures.replace(changed))
+        return measures.writeStream.outputMode("update").foreachBatch(lambda changed, _: self.measures.append(changed))
 
     def read(self) -> DataFrame:
         return self.measures.read()
@@ -65,4 +65,4 @@ class BestEpochStream(StreamJob):
             .agg(F.max("step").alias("last_epoch"), best_step(F.col("value")).alias("best"))
             .selectExpr(*RUN, "last_epoch", "best.step AS best_epoch", "best.loss AS best_val_loss")
         )
-        self.standings.replace(standings, position=batch_id)
+        self.standings.append(standings, position=batch_id)

@@ -64,7 +64,7 @@ class OddTables:
         return {
             "vacancy": [crowded, *((number, *self._posting()) for number in self.ids[1:-30])],
             "vacancy_roles": [self._link() for _ in range(900)],
-            "job_role": [(1, "role 5"), (2, "role 5"), (3, "role 173"), (4, "Role 5"), (5, None), (6, ""), (7, "role 0")],
+            "job_role": list(enumerate(["role 5", "role 5", "role 173", "Role 5", None, "", "role 0"], start=1)),
             "vacancy_updates": self._repeated(
                 [(fetch, self._instant(), self._hot(self.ids[-90:]), *self._posting()) for fetch in range(-20, 160)]
             ),
@@ -132,7 +132,8 @@ class OddTables:
         run = self._hot(["large", "", "Large", "é", "z", "🚀"])
         label = self._mostly(self.random.randrange(24, 36) / 4, _ODD_NUMBERS, 0.95)
         prediction = self._mostly(self.random.randrange(96, 144) / 16, _ODD_NUMBERS, 0.95)
-        return run, self._hot(self.ids[:60]), self.random.randrange(-2, 9, 2), *self._codes(), label, prediction, self._instant()
+        example, batch = self._hot(self.ids[:60]), self.random.randrange(-2, 9, 2)
+        return run, example, batch, *self._codes(), label, prediction, self._instant()
 
     def _degenerate_runs(self) -> list[tuple]:
         pairs = [("single", 7.0, 7.5), ("broken", 7.0, math.nan), *(("flat", 7.1, 7 + n / 8) for n in range(7))]

@@ -40,6 +40,7 @@ CLEANED = {
     None: None,
 }
 
+MALFORMED = ["500- USD", "-500 USD", "1-2-3 USD", "1 000 USD", "500", "1d BYR", ""]
 SALARIES = {
     "1000 BYR": ("ok", 1000, True),
     "500-700 USD": ("ok", 1770, True),
@@ -52,7 +53,7 @@ SALARIES = {
     "1e999 BYR": ("ok", math.inf, False),
     "500 usd": ("unknown_currency", None, False),
     None: ("missing", None, False),
-    **dict.fromkeys(["500- USD", "-500 USD", "1-2-3 USD", "1 000 USD", "500", "1d BYR", ""], ("malformed", None, False)),
+    **dict.fromkeys(MALFORMED, ("malformed", None, False)),
 }
 
 FRAGMENTS = st.sampled_from(["<", ">", "\n", "http://", "HTTPS://", "qu", "ot", "QUOT", "The", "и", "Я", " "])
@@ -87,7 +88,8 @@ def test_any_stop_word_is_taken_literally(spark):
 
 
 def test_a_long_text_is_cleaned_to_its_end(spark):
-    (cleaned,) = evaluate(spark, lambda value: text.normalize_text(value, ["the"]), ["<b>The</b> word " * 50_000 + "end"])
+    html = "<b>The</b> word " * 50_000 + "end"
+    (cleaned,) = evaluate(spark, lambda value: text.normalize_text(value, ["the"]), [html])
     assert cleaned == "word " * 50_000 + "end"
 
 

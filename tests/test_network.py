@@ -91,10 +91,11 @@ def test_packed_rows_survive_slicing_and_picking():
     assert (unpack(pack(matrix)[1:].take([2, 0])) == matrix[[3, 1]]).all()
 
 
-@pytest.mark.parametrize("partitions", [7, None])
-def test_vectors_add_up_over_partitions(spark, partitions):
+@pytest.mark.parametrize(("partitions", "known"), [(7, True), (70, False)])
+def test_vectors_add_up_over_partitions(spark, partitions, known):
     def summarize(batches):
         return np.arange(20_001) * sum(len(batch) for batch in batches)
 
-    total = sum_over_partitions(spark.range(5, numPartitions=7), summarize, 20_001, partitions)
+    rows = spark.range(5, numPartitions=partitions)
+    total = sum_over_partitions(rows, summarize, 20_001, partitions if known else None)
     assert (total == np.arange(20_001) * 5).all()

@@ -91,6 +91,7 @@ def test_every_set_is_reported_whatever_is_wrong_with_the_others(spark, tmp_path
 
 def test_each_row_is_either_stored_by_split_or_quarantined(spark, odd_dir, tmp_path):
     prepare.quarantine_invalid(Tables(spark, odd_dir).read("split_rows"), str(tmp_path))
-    for folder, condition in {"outcome=valid/set=val": "valid AND split = 'val'", "outcome=quarantine": "NOT valid"}.items():
+    contents = {"outcome=valid/set=val": "valid AND split = 'val'", "outcome=quarantine": "NOT valid"}
+    for folder, condition in contents.items():
         stored = spark.read.parquet(f"{tmp_path}/{folder}").select("row_id", "split", "errors", "valid")
         assert_matches_sql(stored, f"FROM ({preparation_sql.ROW_ERRORS}) WHERE {condition}", odd_dir)

@@ -57,7 +57,8 @@ def test_category_effects_solve_the_penalized_least_squares(spark, odd_dir, matr
     first = {"intercept": 0, "experience": 1, "employment": 5, "role": 8}
     found = {first[row.feature] + row.code: row[2:] for row in fitting.fit_category_effects(spark, odd_dir).collect()}
     counts = design.sum(axis=0)
-    assert found == {slot: pytest.approx((counts[slot], math.exp(fitted[slot])), 1e-9) for slot in np.flatnonzero(counts)}
+    occurring = np.flatnonzero(counts)
+    assert found == {slot: pytest.approx((counts[slot], math.exp(fitted[slot])), 1e-9) for slot in occurring}
 
 
 def test_tuning_equals_adamw_over_all_rows(spark, odd_dir, matrices, tmp_path):
@@ -75,7 +76,8 @@ def test_tuning_equals_adamw_over_all_rows(spark, odd_dir, matrices, tmp_path):
         rate = 0.00001 + 0.00099 * (1 + math.cos(math.pi * (step - 1) / 20)) / 2
         gradient = 2 * (inputs @ layer - labels) @ inputs / len(labels)
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        layer = layer * (1 - 0.01 * rate) - rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        layer *= 1 - 0.01 * rate
+        layer -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         expected.append([step, rate, *(np.mean((x @ layer - y) ** 2) for x, y in sets)])
 
     curve = regressors.tune_output_layer(defaults.examples(Tables(spark, odd_dir)), stored, str(tmp_path))

@@ -70,7 +70,13 @@ def databases(tmp_path):
     folder = tmp_path / "data bases 100%"
     folder.mkdir()
     roles = [(-(2**63), ""), (2**63 - 1, None), *((key, name) for name, key, _ in awkward_rows(2000))]
-    for name, table, rows in [("a.db", "role", roles[:1500]), ("b#?.sqlite", "job_role", roles[1500:]), ("c.db", "role", []), ("d.db", "other", roles)]:
+    files = [
+        ("a.db", "role", roles[:1500]),
+        ("b#?.sqlite", "job_role", roles[1500:]),
+        ("c.db", "role", []),
+        ("d.db", "other", roles),
+    ]
+    for name, table, rows in files:
         with closing(sqlite3.connect(folder / name)) as database, database:
             database.execute(f"CREATE TABLE {table} (id INTEGER PRIMARY KEY, name TEXT)")
             database.executemany(f"INSERT INTO {table} VALUES (?, ?)", rows)

@@ -41,7 +41,10 @@ def assert_70_15_15(assigned):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 30) | st.integers(1, 10**15), st.integers(1, 9)), st.sampled_from([0, 0.1, 0.3, 1]))
+@given(
+    strata_by_size=st.dictionaries(st.integers(1, 30) | st.integers(1, 10**15), st.integers(1, 9)),
+    fraction=st.sampled_from([0, 0.1, 0.3, 1]),
+)
 def test_places_are_shared_by_largest_remainder(strata_by_size, fraction):
     quotas = share_places(strata_by_size, [fraction, 0.5])
     cuts = {(quota.size, number): quota.cuts for quota in quotas for number in range(quota.start, quota.stop)}
@@ -107,7 +110,8 @@ def test_strict_mode_refuses_degenerate_bins(spark, salaries, message):
 
 def test_stable_split_is_even_and_depends_on_the_id_alone(spark, large_sample_dir):
     assigned = sampling.approx_stable_split(spark, large_sample_dir)
-    assert_matches_sql(assigned.drop("split"), f"SELECT id, salary FROM ({postings_sql.BINNED_POSTINGS})", large_sample_dir)
+    expected = f"SELECT id, salary FROM ({postings_sql.BINNED_POSTINGS})"
+    assert_matches_sql(assigned.drop("split"), expected, large_sample_dir)
     rows = assigned.toPandas()
     tenths = [group for name in ("id", "salary") for _, group in rows.groupby(pd.qcut(rows[name], 10, labels=False))]
     for group in (rows, *tenths):

@@ -34,9 +34,9 @@ def test_a_position_is_stored_once(spark, tmp_path, unmounted):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = UniqueTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
     table.upsert(frame(spark, [(1, 1, "old")], SCHEMA))
-    failing = spark.range(4).selectExpr("int(id) AS key", "2 AS version", "IF(id = 3, raise_error('lost'), 'new') AS value")
+    failing = spark.range(4).selectExpr("int(id) key", "2 version", "IF(id = 3, raise_error('lost'), 'new') value")
     with pytest.raises(Exception, match="lost"):
-        table.replace(failing)
+        table.append(failing)
     assert tuples(table.read()) == [(1, 1, "old")]
     assert len(table.unused_folders()) == 1
 
@@ -45,11 +45,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 @pytest.mark.parametrize("first_keys", [5, 3000])
 def test_the_greatest_version_wins_through_compaction(spark, tmp_path, kind, rows_per_key, first_keys):
     table, pick, expected = kind(spark, str(tmp_path), SCHEMA, ["key"], ["version"]), random.Random(3), {}
-    table.MAX_LOADS = 3
+    table.max_loads = 3
     for load in range(6):
         keys = pick.sample([None, *range(-3, 8)], 7) if load else range(first_keys)
         rows = [(key, pick.choice([None, 1, 2, 3]), f"load {load}") for key in keys]
-        table.replace(frame(spark, rows * rows_per_key, SCHEMA).coalesce(1))
+        table.append(frame(spark, rows * rows_per_key, SCHEMA).coalesce(1))
         expected |= {row[0]: row for row in rows if (row[1] or 0) >= (expected.get(row[0], row)[1] or 0)}
         assert tuples(table.read()) == in_order([*expected.values()] * rows_per_key)
     table.compact()

@@ -100,16 +100,16 @@ def test_clean_stream_ends_with_the_valid_batch_rows(spark, odd_dir, inbox, fold
     assert_matches_sql(job.read(), f"FROM ({clean}) WHERE {preparation_sql.IS_VALID}", odd_dir)
 
 
-def test_clean_stream_quarantines_with_reasons(spark, odd_dir, inbox, folder):
+def test_clean_stream_quarantines_with_reasons(spark, odd_dir, folder, deliver_with_a_stop):
     tables = Tables(spark, odd_dir)
     links = RoleLinks(frame(spark, [(key, 1) for key in range(7)], "vacancy_roles"), tables.read("job_role"))
     job = CleanStream(spark, folder, Cleaner.from_tables(tables), links)
     salaries = {2: "a lot", 3: "900 GBP", 5: None, 6: "1 BYR"}
     others = [posting(key, salary=salary) for key, salary in salaries.items()]
-    inbox.deliver(job, vacancy=[posting(0), posting(1, published_at="May"), posting(4, title="The"), *others])
+    deliver_with_a_stop(job, vacancy=[posting(0), posting(1, published_at="May"), posting(4, title="The"), *others])
     assert tuples(job.read().select("id")) == [(0,)]
     reasons = {1: "bad_date", 2: "malformed", 3: "unknown_currency", 4: "invalid"}
-    assert dict(tuples(job.read_quarantine().select("id", "reason"))) == reasons
+    assert tuples(job.quarantine.read().select("id", "reason")) == list(reasons.items())
 
 
 def test_estimate_stream_keeps_the_newest_version(spark, odd_dir, inbox, folder):

@@ -44,8 +44,8 @@ def unbroken(spark, examples, text, tmp_path_factory):
     return train(examples, text, Experiment(spark, str(tmp_path_factory.mktemp("unbroken")), "pay"), SHORT)
 
 
-def batch_mean_loss(scored):
-    ordered = scored.sort_values("row_id", ignore_index=True)
+def batch_mean_loss(scored, order="row_id"):
+    ordered = scored.sort_values(order, ignore_index=True)
     return ((ordered["prediction"] - ordered["label"]) ** 2).groupby(ordered.index // 64).mean().mean()
 
 
@@ -154,8 +154,8 @@ def test_evaluation_logs_a_run_with_a_self_contained_model(spark, sample_dir, ex
     logged = dict(tuples(logs(experiment, "run_metrics").where("step = 0").select("metric", "value")))
     assert logged == {name: report[name] for name in ("test_loss", "r2", "rmse", "mae")}
     batched = examples.join(sampling.evaluation_batches(spark, sample_dir), "row_id")
-    losses = SalaryModel.load(run.folder / "model").score(batched).selectExpr("batch_no", "pow(prediction - label, 2) AS loss")
-    assert report.test_loss == pytest.approx(losses.toPandas().groupby("batch_no")["loss"].mean().mean())
+    scored = SalaryModel.load(run.folder / "model").score(batched).toPandas()
+    assert report.test_loss == pytest.approx(batch_mean_loss(scored, order="position"))
 
 
 def test_a_checkpoint_that_does_not_fit_the_settings_is_refused(spark, sample_dir, examples, experiment):
@@ -169,7 +169,8 @@ def test_a_checkpoint_that_does_not_fit_the_settings_is_refused(spark, sample_di
 def test_the_whole_job_predicts_the_test_set(spark, sample_dir):
     result = fitting.source_to_evaluated_model(spark, sample_dir)
     valid = f"FROM ({preparation_sql.CLEAN_ROWS}) WHERE {preparation_sql.IS_VALID}"
-    assert_matches_sql(result.select("id", "role_id", "label"), f"SELECT id, role_id, ln(1 + salary) AS label {valid}", sample_dir)
+    expected = f"SELECT id, role_id, ln(1 + salary) AS label {valid}"
+    assert_matches_sql(result.select("id", "role_id", "label"), expected, sample_dir)
     assert r2_of(result.where("split = 'test'").toPandas()) >= 0.25
 
 
