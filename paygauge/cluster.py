@@ -77,19 +77,25 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if they are few; otherwise they are joined by shuffle."""
-    return F.broadcast(rows) if rows.select().offset(MAX_BROADCAST_ROWS).isEmpty() else rows
+def collect_if_few(rows: DataFrame, limit: int) -> pa.Table | None:
+    """All rows if there are at most ``limit``, else None."""
+    table = rows.limit(limit + 1).toArrow()
+    return table if table.num_rows <= limit else None
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Fetch a word list, vocabulary or model, refusing one that is too large to send to every task."""
-    table = rows.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
+    table = collect_if_few(rows, limit)
+    if table is None:
         raise ValueError(f"expected at most {limit:,} {what}")
     return table
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if they are few; otherwise they are joined by shuffle."""
+    return rows if collect_if_few(rows, MAX_BROADCAST_ROWS) is None else F.broadcast(rows)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers, once per application."""
     context = spark.sparkContext

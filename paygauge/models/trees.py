@@ -61,6 +61,8 @@ class TreeRegressor:
         effects = fit_ridge(category_products(train, widths), text_width=0).effects.tolist()
         inputs = _with_features(train, encoder, widths, effects).select("features", "label").persist()
         try:
+            # MLlib would begin by filling the cache of a single partition while all other cores wait.
+            inputs.count()
             return cls(settings.model, effects, learner.fit(inputs))
         finally:
             inputs.unpersist()
@@ -87,7 +89,4 @@ def _with_features(
     table = constant(effects, "ARRAY<FLOAT>")
     levels = [table[F.col(feature) + first] for feature, first in zip(FEATURES, first_slots(widths))]
     levels.append(sum(levels))
-    # Declaring the width spares MLlib a job that only looks at the first row.
-    metadata = {"ml_attr": {"num_attrs": len(levels) + encoder.width}}
-    features = array_to_vector(F.concat(F.array(*levels), "embedding")).alias("features", metadata=metadata)
-    return encoder.embed(rows).select("*", features)
+    return encoder.embed(rows).withColumn("features", array_to_vector(F.concat(F.array(*levels), "embedding")))

@@ -50,18 +50,41 @@ def rank_drawn(
 
     Draws are uniform, so their leading bits make even blocks without sampling or a checkpoint.
     """
+    return _rank_blocks(_drawn_blocks(rows, order[0], by), order, weight)
+
+
+def find_drawn(rows: DataFrame, draw: str, by: Sequence[str], weight: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``rank_drawn`` that cover given positions, once for each such ``place``.
+
+    ``wanted`` lists each group's positions in ``places``. The block totals tell which blocks hold them,
+    and no other block is sorted.
+    """
+    blocks = _drawn_blocks(rows, draw, by)
+    places = wanted.select(group_key(by).alias("_group"), F.posexplode("places").alias("_number", "place"))
+    hits = _block_starts(blocks, weight).join(places, "_group").where("place >= _start AND place < _start + _size")
+    return (
+        blocks.join(hits, ["_group", "_block"])
+        .withColumn("position", F.col("_start") + _earlier_rows("_group, _block, _number", [draw], weight))
+        .where(f"place >= position AND place < position + {weight}")
+        .select(*rows.columns, "position", "place")
+    )
+
+
+def _drawn_blocks(rows: DataFrame, draw: str, by: Sequence[str]) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = (partitions * _BLOCKS_PER_PARTITION - 1).bit_length()
-    blocks = rows.withColumns({"_group": group_key(by), "_block": F.shiftright(order[0], 64 - bits)})
-    return _rank_blocks(blocks, order, weight)
+    return rows.withColumns({"_group": group_key(by), "_block": F.shiftright(draw, 64 - bits)})
 
 
-def _rank_blocks(blocks: DataFrame, order: Sequence[str], weight: str | None) -> DataFrame:
+def _block_starts(blocks: DataFrame, weight: str | None) -> DataFrame:
     sizes = blocks.groupBy("_group", "_block").agg(F.expr(f"sum({weight or 1}) AS _size"))
-    starts = _rank_groups(sizes, ["_block"], "_size").withColumnRenamed("position", "_start")
+    return _rank_groups(sizes, ["_block"], "_size").withColumnRenamed("position", "_start")
+
+
+def _rank_blocks(blocks: DataFrame, order: Sequence[str], weight: str | None) -> DataFrame:
     return (
         blocks.withColumn("position", _earlier_rows("_group, _block", order, weight))
-        .join(starts, ["_group", "_block"])
+        .join(_block_starts(blocks, weight), ["_group", "_block"])
         .withColumn("position", F.expr("_start + position"))
         .drop("_group", "_block", "_size", "_start")
     )

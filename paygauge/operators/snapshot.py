@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygauge import schemas
-from paygauge.cluster import broadcast_if_small
+from paygauge.cluster import broadcast_if_small, collect_if_few
 from paygauge.functions.categories import encode
 from paygauge.functions.dates import publication_date
 from paygauge.sources.tables import Tables
@@ -19,6 +20,7 @@ from paygauge.sources.vocabulary import Vocabulary
 # any beyond them holds under a thousandth of the links and takes the ordinary join.
 LINKS_PER_TASK = 20_000
 MAX_BROADCAST_POSTINGS = 1_000
+MAX_DELIVERY_IDS = 100_000
 
 
 class RoleLinks:
@@ -42,9 +44,16 @@ class RoleLinks:
         return dict(crowded.take(MAX_BROADCAST_POSTINGS))
 
     def of(self, postings: DataFrame) -> RoleLinks:
-        """Only the links of these postings, so that a small delivery does not shuffle all links."""
-        links = self.links.join(postings.select("id").distinct(), "id", "left_semi")
-        return RoleLinks(links.withColumnRenamed("id", "vacancy_id"), self._job_role)
+        """Narrowed to the links of these postings, so that a small delivery does not shuffle all links.
+
+        A delivery too large to broadcast gets all links, which the joins by id treat just the same.
+        """
+        ids = collect_if_few(postings.select("id"), MAX_DELIVERY_IDS)
+        if ids is None:
+            return self
+        wanted = F.broadcast(self.links.sparkSession.createDataFrame(ids))
+        links = self.links.where(F.col("id").between(*pc.min_max(ids["id"]).as_py().values()))
+        return RoleLinks(links.join(wanted, "id", "left_semi").withColumnRenamed("id", "vacancy_id"), self._job_role)
 
     def named(self) -> DataFrame:
         """Every link as ``(role_id, id, role)``; ``role`` is null if the link has no name."""

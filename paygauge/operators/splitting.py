@@ -9,18 +9,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.cluster import MAX_BROADCAST_ROWS, checkpoint
 from paygauge.operators.quantiles import QuantileBins
-from paygauge.operators.ranking import group_key, random_draw, rank_drawn, rank_sorted
+from paygauge.operators.ranking import find_drawn, group_key, random_draw, rank_sorted
 from paygauge.schemas import SPLITS
 from paygauge.settings import DEFAULT_SEED, SplitSettings
+from paygauge.sources.tables import small_table
+
+_QUOTAS = "size BIGINT, start BIGINT, stop BIGINT, places ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -109,31 +111,19 @@ def stable_split(key: str, settings: SplitSettings = SplitSettings()) -> Column:
 
 
 def _cut_positions(draws: DataFrame, held_fractions: Sequence[float]) -> DataFrame:
-    """``(_stratum, cut)``: the position in each stratum at which each later part begins."""
+    """Each ``_stratum`` with the ``places`` at which its later parts begin."""
     sizes = draws.groupBy("_stratum").agg(F.sum("copies").alias("size"))
     strata = rank_sorted(sizes, ["_stratum"], by=["size"])
-    strata_by_size = dict(strata.groupBy("size").count().collect())
-    quotas = pa.Table.from_pylist(
-        [asdict(quota) for quota in share_places(strata_by_size, held_fractions)],
-        pa.schema({"size": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "cuts": pa.list_(pa.int64())}),
-    )
-    return (
-        strata.join(draws.sparkSession.createDataFrame(quotas), "size")
-        .where("position >= start AND position < stop")
-        .select("_stratum", F.explode("cuts").alias("cut"))
-    )
+    quotas = share_places(dict(strata.groupBy("size").count().collect()), held_fractions)
+    by_size = small_table(draws.sparkSession, map(astuple, quotas), _QUOTAS)
+    return strata.join(by_size, "size").where("position >= start AND position < stop")
 
 
 def _find_cuts(draws: DataFrame, held_fractions: Sequence[float]) -> DataFrame:
     """``(_stratum, _cuts)``: for each cut the draw that it falls on, and how many of its copies precede it."""
-    ranked = rank_drawn(draws, ["_draw"], by=["_stratum"], weight="copies")
-    cut = F.struct(F.col("_draw").alias("draw"), (F.col("cut") - F.col("position")).alias("copy"))
-    return checkpoint(
-        ranked.join(_cut_positions(draws, held_fractions), "_stratum")
-        .where("cut >= position AND cut < position + copies")
-        .groupBy("_stratum")
-        .agg(F.collect_list(cut).alias("_cuts"))
-    )
+    found = find_drawn(draws, "_draw", ["_stratum"], "copies", _cut_positions(draws, held_fractions))
+    cuts = F.expr("collect_list(struct(_draw AS draw, place - position AS copy)) AS _cuts")
+    return checkpoint(found.groupBy("_stratum").agg(cuts))
 
 
 def _assign_parts(drawn: DataFrame, cuts: DataFrame) -> DataFrame:

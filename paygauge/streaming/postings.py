@@ -51,9 +51,9 @@ class SnapshotStream(StreamJob):
         # Ids rise with time, so their range lets Parquet skip most of the history unread.
         lowest, highest = batch.selectExpr("min(id)", "max(id)").first()
         nearby = self.arrivals.read().where(F.col("id").between(lowest, highest))
-        known = nearby.join(batch.select("id").distinct(), "id", "left_semi")
-        links = RoleLinks(known.where("is_link").selectExpr("id AS vacancy_id", "role_id"), self.job_role)
-        self.raw.append(links.attach(known.where("NOT is_link").drop("role_id")), position=batch_id)
+        touched = nearby.where("NOT is_link").drop("role_id").join(batch.select("id").distinct(), "id", "left_semi")
+        links = RoleLinks(nearby.where("is_link").selectExpr("id AS vacancy_id", "role_id"), self.job_role)
+        self.raw.append(links.of(batch).attach(touched), position=batch_id)
 
 
 class CleanStream(StreamJob):

@@ -27,8 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "10000",
             "spark.sql.ui.explainMode": "simple",
-            # Tiny inputs must still span several partitions, and no result may depend on the zone.
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            # No result may depend on the zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         }
     )
@@ -58,8 +57,22 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_tables(tmp_path_factory.mktemp("empty"), OddTables().build() | {name: [] for name in GROWING})
 
 
+@pytest.fixture
+def large_table_plans(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large tables: nothing shrinks to one partition or is broadcast unasked."""
+    options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    yield
+    for name in options:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three table folders; the odd one also runs the plans of large tables."""
+    if request.param == "odd":
+        request.getfixturevalue("large_table_plans")
     return request.getfixturevalue(f"{request.param}_dir")
 
 

@@ -15,6 +15,8 @@ from paygauge.operators.ranking import rank_sorted
 from paygauge.queries import monitoring, monitoring_sql, postings, postings_sql, preparation_sql, sampling, sampling_sql
 from tests.compare import frame, run_sql, tuples
 
+pytestmark = pytest.mark.usefixtures("large_table_plans")
+
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_positions_count_the_weight_of_earlier_rows(spark, partitions):

@@ -75,7 +75,7 @@ def test_holdout_by_role(spark, data_dir):
     assert_largest_remainder(Counter(row.role for row in rows), Counter(r.role for r in rows if not r.held_out), "0.3")
 
 
-def test_holdout_with_more_strata_than_may_be_broadcast(spark, monkeypatch):
+def test_holdout_with_more_strata_than_may_be_broadcast(spark, large_table_plans, monkeypatch):
     monkeypatch.setattr(splitting, "MAX_BROADCAST_ROWS", 10)
     rows = spark.range(1000).selectExpr("id", "IF(id < 333, NULL, string(id DIV 2)) AS name")
     held = stratified_holdout(rows, "name", ["id"], 0.1).collect()
@@ -89,12 +89,13 @@ def test_copies_of_a_single_row_are_shared_out(spark, count, sizes):
     assert (found["train"], found["val"], found["test"]) == sizes
 
 
-def test_membership_depends_on_the_seed_and_not_on_the_layout(spark):
+def test_membership_depends_on_the_seed_and_not_on_the_layout(spark, request):
     rows = spark.range(900).selectExpr("IF(id < 300, 0, id) AS key").selectExpr("key", "double(key) AS salary")
     first = split_by_salary(rows.coalesce(1), ["key"])
     assert_70_15_15(first)
-    assert tuples(split_by_salary(rows.orderBy(F.desc("key")).repartition(7), ["key"])) == tuples(first)
     assert tuples(split_by_salary(rows, ["key"], SplitSettings(seed=1))) != tuples(first)
+    request.getfixturevalue("large_table_plans")
+    assert tuples(split_by_salary(rows.orderBy(F.desc("key")).repartition(7), ["key"])) == tuples(first)
 
     members = first.where("key > 0").toPandas()
     place_in_bin = members.groupby("salary_bin")["key"].rank(pct=True)

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from paygauge.operators import snapshot
 from paygauge.operators.cleaning import Cleaner
 from paygauge.operators.snapshot import RoleLinks
 from paygauge.plans.incremental import CleanStore, PostingStore, RunHistory, SnapshotStore
@@ -96,3 +97,11 @@ def test_advancing_leaves_earlier_loads_untouched_and_can_be_repeated(spark, odd
     assert store.cutoff == CUTOFF
     assert {path: path.stat().st_mtime_ns for path in first_files} == first_files
     assert_matches_sql(store.read(), preparation_sql.ADVANCED_SNAPSHOT, odd_dir)
+
+
+def test_a_delivery_too_large_to_broadcast_gets_the_same_links(spark, odd_dir, monkeypatch):
+    tables = Tables(spark, odd_dir)
+    postings, links = tables.read("vacancy").select("id").where("id % 2 = 1"), RoleLinks.from_tables(tables)
+    narrowed = tuples(links.of(postings).attach(postings))
+    monkeypatch.setattr(snapshot, "MAX_DELIVERY_IDS", 3)
+    assert tuples(links.of(postings).attach(postings)) == narrowed
