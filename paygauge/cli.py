@@ -20,7 +20,7 @@ _OPTIONS = {
     "cutoff": {"help": "take postings published before this day (yyyy-mm-dd)", "type": dt.date.fromisoformat},
     "raw": {"help": "the raw stage, as written by ingest"},
     "clean": {"help": "the clean stage, as written by preprocess"},
-    "sets": {"help": "the folder written by split, or one that holds a split_rows table"},
+    "sets": {"help": "the folder written by split, or one with train, val and test CSV files or a split_rows table"},
     "train": {"help": "CSV file or folder of the train set"},
     "val": {"help": "CSV file or folder of the validation set"},
     "test": {"help": "CSV file or folder of the test set"},

@@ -22,6 +22,7 @@ from paygauge.plans import prepare as stages
 from paygauge.plans import train as training
 from paygauge.plans.estimate import estimate_missing
 from paygauge.plans.incremental import CleanStore, PostingStore, RunHistory, SnapshotStore
+from paygauge.plans.model_input import read_prepared_rows
 from paygauge.queries import fitting, monitoring, postings, preparation, sampling, scoring
 from paygauge.settings import Settings
 from paygauge.sources.files import Location
@@ -96,14 +97,14 @@ def prepare(spark: SparkSession, settings: Settings, *, tables: str, cutoff: dt.
 def examples(spark: SparkSession, settings: Settings, *, sets: str, encoder: str, output: str) -> None:
     """Write token ids, attention masks, category indicators and labels by split."""
     tokenizer = Tokenizer.from_table(Tables(spark, encoder).read("word_pieces"))
-    built = build_examples(stages.read_prepared_rows(spark, sets), tokenizer, settings.data)
+    built = build_examples(read_prepared_rows(spark, sets), tokenizer, settings.data)
     write_and_read(built, output, set="split")
 
 
 def embed(spark: SparkSession, settings: Settings, *, sets: str, encoder: str, output: str) -> None:
-    """Write the embedding of every prepared text."""
-    embedded = open_encoder(Location(spark, encoder), settings.data).embed(stages.read_prepared_rows(spark, sets))
-    write_and_read(embedded.select("row_id", "embedding"), output)
+    """Write the prepared rows with an embedding in place of their texts."""
+    embedded = open_encoder(Location(spark, encoder), settings.data).embed(read_prepared_rows(spark, sets))
+    write_and_read(embedded.drop("title", "description"), output)
 
 
 def train(
@@ -119,7 +120,7 @@ def train(
     finetune: bool = False,
 ) -> None:
     """Train the neural model and print its folder. The same command resumes a stopped run."""
-    rows = labelled(stages.read_prepared_rows(spark, sets), settings.data)
+    rows = labelled(read_prepared_rows(spark, sets), settings.data)
     text = (TunedText if finetune else FrozenText)(open_encoder(Location(spark, encoder), settings.data))
     start = Head.load(Location(spark, start_from)) if start_from else None
     runs = Experiment(spark, tracking, experiment)
@@ -128,7 +129,7 @@ def train(
 
 def search(spark: SparkSession, settings: Settings, *, sets: str, encoder: str, tracking: str, experiment: str) -> None:
     """Train under every optimizer and schedule, and print the folder of the best model."""
-    rows = labelled(stages.read_prepared_rows(spark, sets), settings.data)
+    rows = labelled(read_prepared_rows(spark, sets), settings.data)
     text = FrozenText(open_encoder(Location(spark, encoder), settings.data))
     runs = Experiment(spark, tracking, experiment)
     print(training.search(rows, text, runs, settings.training, settings.data)[0].model_folder.path)
@@ -136,7 +137,7 @@ def search(spark: SparkSession, settings: Settings, *, sets: str, encoder: str,
 
 def fit(spark: SparkSession, settings: Settings, *, sets: str, encoder: str, output: str) -> None:
     """Fit and save the linear model or tree ensemble that the settings name."""
-    rows = labelled(stages.read_prepared_rows(spark, sets), settings.data)
+    rows = labelled(read_prepared_rows(spark, sets), settings.data)
     text = open_encoder(Location(spark, encoder), settings.data)
     regressors.fit_regressor(rows, text, output, settings.regressor, settings.data)
 
@@ -146,7 +147,7 @@ def tune(
 ) -> None:
     """Refit only the output layer of a neural model, and save the result as a new model."""
     stored = open_model(Location(spark, model), settings.data, epoch)
-    rows = labelled(stages.read_prepared_rows(spark, sets), stored.data)
+    rows = labelled(read_prepared_rows(spark, sets), stored.data)
     regressors.tune_output_layer(rows, stored, output, settings.training).show(settings.training.epochs)
 
 
@@ -162,7 +163,7 @@ def evaluate(
 ) -> None:
     """Measure a model on the test set and log that as a new run."""
     stored = open_model(Location(spark, model), settings.data, epoch)
-    rows = labelled(stages.read_prepared_rows(spark, sets), stored.data)
+    rows = labelled(read_prepared_rows(spark, sets), stored.data)
     evaluation.evaluate(rows, stored, Experiment(spark, tracking, experiment).run(), settings.training).show()
 
 

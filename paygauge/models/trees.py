@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -76,11 +77,12 @@ class TreeRegressor:
     def load(cls, folder: Location) -> TreeRegressor:
         stored = (folder / "trees.json").read_json()
         _, _, model = _ENSEMBLES[stored["name"]]
-        return cls(stored["name"], stored["effects"], model.load((folder / "trees").path))
+        return cls(stored["name"], stored["effects"], model.load((folder / stored["folder"]).path))
 
     def save(self, folder: Location) -> None:
-        self.ensemble.write().overwrite().save((folder / "trees").path)
-        (folder / "trees.json").write_json({"name": self.name, "effects": self.effects})
+        stored = {"name": self.name, "effects": self.effects, "folder": f"trees-{uuid.uuid4().hex}"}
+        self.ensemble.save((folder / stored["folder"]).path)
+        (folder / "trees.json").write_json(stored)
 
 
 def _with_features(

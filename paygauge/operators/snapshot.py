@@ -59,14 +59,17 @@ class RoleLinks:
         """Every link as ``(role_id, id, role)``; ``role`` is null if the link has no name."""
         return self.links.join(self._names, "role_id", "left")
 
+    def coded(self, vocabulary: Vocabulary) -> DataFrame:
+        """Like ``named``, with the role's code in place of its name."""
+        return self.links.join(self._names.withColumn("role", encode("role", vocabulary)), "role_id", "left")
+
     def counts(self) -> DataFrame:
         """``(id, links)`` for every posting that has a link."""
         return self.links.groupBy("id").agg(F.count("*").alias("links"))
 
     def code_sets(self, vocabulary: Vocabulary) -> DataFrame:
         """``(id, roles)``: a posting's distinct role codes in order, at most as many as the vocabulary has."""
-        codes = F.collect_set(encode("role", vocabulary))
-        return self.named().groupBy("id").agg(F.sort_array(codes).alias("roles"))
+        return self.coded(vocabulary).groupBy("id").agg(F.sort_array(F.collect_set("role")).alias("roles"))
 
     def with_row_count(self, postings: DataFrame) -> DataFrame:
         """Add ``row_count``, the number of rows that ``attach`` would make of each posting."""

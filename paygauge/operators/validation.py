@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +36,19 @@ def count_failures(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS row_count", f"count_if({_ANY_FAILS}) AS invalid_rows", *by_field)
 
 
-def typed_fields(text_rows: DataFrame) -> DataFrame:
-    """The checked fields of all-text rows, with their types.
+def typed_fields(text_rows: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+    """The ``ids`` and the checked fields of all-text rows, with their types.
 
     A missing column or a value of the wrong type becomes null and so fails validation. Tools that hold
     codes as floats write ``3.0``, which counts as an integer; ``3.5`` does not.
     """
     present = set(text_rows.columns)
     fields = []
-    for name in CHECKED_FIELDS:
+    for name in (*ids, *CHECKED_FIELDS):
         value = name if name in present else "string(NULL)"
-        if name not in TEXTS:
+        if name in ids:
+            value = f"try_cast({value} AS BIGINT)"
+        elif name not in TEXTS:
             value = f"IF({value} RLIKE r'{_NUMBER}', try_cast({value} AS DOUBLE), NULL)"
         if name in FEATURES:
             value = f"IF({value} % 1 = 0, try_cast({value} AS BIGINT), NULL)"

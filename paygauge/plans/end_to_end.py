@@ -11,7 +11,8 @@ from paygauge.models.encoder import MeanEncoder, TextEncoder
 from paygauge.models.training import FrozenText
 from paygauge.operators.examples import labelled
 from paygauge.plans.evaluate import evaluate
-from paygauge.plans.prepare import number_rows, prepare
+from paygauge.plans.model_input import number_rows
+from paygauge.plans.prepare import prepare
 from paygauge.plans.stages import run_stage
 from paygauge.plans.train import train
 from paygauge.settings import Settings

@@ -25,7 +25,7 @@ class SnapshotStore:
     """A raw stage whose cutoff can move forward. Each row records the cutoff that it was ``added_at``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = AppendTable(spark, path, f"{schemas.RAW}, added_at DATE")
+        self.table = AppendTable(spark, path, f"{schemas.RAW}, added_at DATE", max_loads=None)
 
     @property
     def cutoff(self) -> dt.date | None:

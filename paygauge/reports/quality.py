@@ -74,8 +74,8 @@ def stage_counts(postings: DataFrame, links: RoleLinks, cleaner: Cleaner, cutoff
         (dated & F.col("in_range")).alias("clean"),
         (dated & complete).alias("complete"),
     )
-    coded = F.count(encode("role", cleaner.vocabulary))
-    link_counts = links.named().groupBy("id").agg(F.count("*").alias("links"), coded.alias("coded_links"))
+    by_posting = links.coded(cleaner.vocabulary).groupBy("id")
+    link_counts = by_posting.agg(F.count("*").alias("links"), F.count("role").alias("coded_links"))
 
     # Per stage: which postings reach it, and with how many rows each.
     stages = {

@@ -33,7 +33,7 @@ def learning_curves(run_metrics: DataFrame) -> DataFrame:
     The running minimum is taken within stretches of 2^16 steps and then across the stretches, so no
     window holds more than 2^16 rows however long a run is.
     """
-    epochs = (
+    epochs = checkpoint(
         metrics_by_step(run_metrics, EPOCH_METRICS)
         .selectExpr(*RUN, "step AS epoch", *(f"{metric}.value AS {metric}" for metric in EPOCH_METRICS))
         .withColumn("stretch", F.shiftright("epoch", 16))

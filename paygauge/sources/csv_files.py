@@ -6,12 +6,13 @@ per file instead, which gives the next stage its parallelism.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paygauge.schemas import SPLITS
-from paygauge.sources.files import Location
+from paygauge.sources.files import Location, replacing_writer
 
 ROWS_PER_FILE = 100_000
 
@@ -28,7 +29,7 @@ _WRITE_OPTIONS = _DIALECT | {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, replacing an earlier one."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    replacing_writer(rows, path).save(format="csv", **_WRITE_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = False) -> DataFrame:
@@ -53,9 +54,20 @@ def set_paths(folder: str) -> dict[str, str]:
     return {split: f"{folder}/split={split}" for split in SPLITS}
 
 
+def find_sets(folder: Location) -> dict[str, str]:
+    """The three sets in a folder: those of ``write_sets``, or single files with names like ``train_rows.csv``."""
+    names, paths = folder.names(), {}
+    for split in SPLITS:
+        found = [name for name in names if re.fullmatch(rf"split={split}|{split}([-_].*)?\.csv", name)]
+        if len(found) != 1:
+            raise ValueError(f"expected one {split} set in {folder.path}, found {len(found)}")
+        paths[split] = (folder / found[0]).path
+    return paths
+
+
 def write_sets(rows: DataFrame, folder: str) -> dict[str, str]:
     """Write one CSV set per value of ``split`` in a single pass, replacing all earlier sets."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy("split").csv(folder)
+    replacing_writer(rows, folder).save(format="csv", partitionBy="split", **_WRITE_OPTIONS)
     header = ",".join(name for name in rows.columns if name != "split") + "\n"
     paths = set_paths(folder)
     for path in paths.values():

@@ -1,15 +1,16 @@
-"""Small control files (markers, manifests, model weights) on any file system that Spark can reach."""
+"""Output folders and small control files (markers, manifests, weights) on any file system Spark can reach."""
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Location:
@@ -93,3 +94,19 @@ class Location:
         content = pa.BufferOutputStream()
         pq.write_table(table, content)
         self.write_bytes(content.getvalue().to_pybytes())
+
+
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output of this library at ``path``, and refuses to replace anything else.
+
+    An output folder is known by a hidden file beside it, which is written first and so also vouches for
+    a half-written folder.
+    """
+    folder = Location(rows.sparkSession, path)
+    parent, name = posixpath.split(folder.path)
+    claim = Location(rows.sparkSession, posixpath.join(parent, f".{name}.paygauge"))
+    if not claim.exists():
+        if folder.names():
+            raise FileExistsError(f"{path} holds files that paygauge did not write; choose a new folder")
+        claim.write_bytes(b"")
+    return rows.write.mode("overwrite").option("path", path)

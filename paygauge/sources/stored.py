@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,7 +46,7 @@ class AppendTable:
         manifest = self._manifest()
         if position is not None and manifest["position"] is not None and manifest["position"] >= position:
             return
-        loads = [*manifest["loads"], self._write(rows)]
+        loads = [*manifest["loads"], self._write(rows, manifest)]
         self._commit(manifest, loads, position)
         if self.max_loads and len(loads) > self.max_loads:
             # A load is rewritten only when the later ones come to half its size, so the cost is amortized.
@@ -59,10 +58,10 @@ class AppendTable:
         manifest = self._manifest()
         kept, folded = manifest["loads"][:skip], manifest["loads"][skip:]
         if len(folded) > 1:
-            self._commit(manifest, [*kept, self._write(self._resolve(folded))])
+            self._commit(manifest, [*kept, self._write(self._resolve(folded), manifest)])
 
     def read(self) -> DataFrame:
-        return self._resolve(self._manifest()["loads"])
+        return self._resolve(self._manifest()["loads"]).select(self.schema.names)
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written loads. They can be deleted while nobody reads or writes the table."""
@@ -83,10 +82,10 @@ class AppendTable:
             self._last_seen = self._manifest_file(number).read_json()
         return self._last_seen
 
-    def _write(self, rows: DataFrame) -> dict:
+    def _write(self, rows: DataFrame, previous: dict) -> dict:
         folder = f"load-{uuid.uuid4().hex}"
         location = self._root / folder
-        rows.to(self.schema).write.parquet(location.path)
+        rows.to(self.schema).selectExpr("*", f"{previous['number'] + 1}L AS _load").write.parquet(location.path)
         return {"folder": folder, "bytes": location.size()}
 
     def _commit(self, previous: dict, loads: list[dict], position: Position | None = None) -> None:
@@ -98,7 +97,8 @@ class AppendTable:
         target.write_json({"number": number, "loads": loads, "position": position})
 
     def _scan(self, loads: Sequence[dict]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*((self._root / load["folder"]).path for load in loads))
+        paths = ((self._root / load["folder"]).path for load in loads)
+        return self.spark.read.schema(StructType(list(self.schema)).add("_load", "long")).parquet(*paths)
 
     def _resolve(self, loads: Sequence[dict]) -> DataFrame:
         """The rows that some consecutive loads amount to."""
@@ -124,23 +124,19 @@ class KeyedTable(AppendTable):
         """The large first load meets only the changed keys, in a single anti join."""
         if len(loads) <= 1:
             return self._scan(loads)
-        base, changes = self._stamped(loads[:1]), self._stamped(loads[1:], first_number=1)
+        base, changes = self._stamped(loads[:1]), self._stamped(loads[1:])
         latest = self._latest_stamps(changes).alias("latest")
         unchanged = base.alias("own").join(latest, self._same_key_and_stamp("<"), "left_anti")
         if self.version:
             # A late delivery can be older than what the first load holds.
             latest = latest.join(self._latest_stamps(base).alias("own"), self._same_key_and_stamp(">"), "left_anti")
         changed = changes.alias("own").join(latest, self._same_key_and_stamp("="), "left_semi")
-        return unchanged.union(changed).drop("_stamp")
+        return unchanged.union(changed)
 
-    def _stamped(self, loads: Sequence[dict], first_number: int = 0) -> DataFrame:
+    def _stamped(self, loads: Sequence[dict]) -> DataFrame:
         """The rows of some loads with a ``_stamp`` that orders them by version and then by load."""
-        stamp = f"struct({', '.join(self.version)}, {{}} AS load)" if self.version else "{}"
-        scans = (
-            self._scan([load]).withColumn("_stamp", F.expr(stamp.format(number)))
-            for number, load in enumerate(loads, first_number)
-        )
-        return reduce(DataFrame.union, scans)
+        stamp = F.struct(*self.version, "_load") if self.version else F.col("_load")
+        return self._scan(loads).withColumn("_stamp", stamp)
 
     def _latest_stamps(self, stamped: DataFrame) -> DataFrame:
         return stamped.groupBy(self.key).agg(F.expr("max(_stamp) AS _stamp"))
@@ -160,7 +156,7 @@ class UniqueTable(KeyedTable):
     def _resolve(self, loads: Sequence[dict]) -> DataFrame:
         if _changes_are_large(loads):
             # Little is gained by sparing the first load its shuffle, so one shuffle replaces the joins.
-            return newest(self._stamped(loads), self.key, ["_stamp"]).drop("_stamp")
+            return newest(self._scan(loads), self.key, [*self.version, "_load"])
         return super()._resolve(loads)
 
 

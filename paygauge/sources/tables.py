@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from paygauge import schemas
 from paygauge.cluster import spread
-from paygauge.sources.files import Location
+from paygauge.sources.files import Location, replacing_writer
 
 
 class Tables:
@@ -55,7 +55,7 @@ def write_and_read(rows: DataFrame, path: str, **subfolders: str) -> DataFrame:
     since a folder name cannot tell empty text from null.
     """
     stored = rows.selectExpr("*", *(f"{value} AS `{name}`" for name, value in subfolders.items()))
-    stored.write.parquet(path, mode="overwrite", partitionBy=list(subfolders) or None)
+    replacing_writer(stored, path).save(format="parquet", partitionBy=list(subfolders) or None)
     return rows.sparkSession.read.schema(stored.schema).parquet(path).drop(*subfolders)
 
 

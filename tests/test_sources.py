@@ -56,6 +56,15 @@ def test_csv_with_windows_line_ends_is_read(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path), TEXT_ROWS)) == [("x", 1, "y")]
 
 
+@pytest.mark.parametrize("target", ["mine", "mine/notes.txt"])
+def test_files_that_are_not_earlier_output_are_never_replaced(spark, tmp_path, target):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), f"{tmp_path}/{target}")
+    assert (tmp_path / "mine/notes.txt").read_text() == "keep"
+
+
 def test_writing_sets_replaces_all_three(spark, tmp_path):
     schema = f"{TEXT_ROWS}, split STRING"
     write_sets(frame(spark, [("x", 1, "y", "val"), ("x", 2, "y", "test")], schema), f"{tmp_path}/sets")
