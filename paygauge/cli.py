@@ -61,7 +61,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(build_parser().parse_args(arguments))
     command, settings_file = options.pop("command"), options.pop("settings")
-    settings = Settings.from_toml(settings_file) if settings_file else Settings()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("paygauge").setLevel(logging.INFO)
-    return command(build_session(), settings, **options) or 0
+    try:
+        settings = Settings.from_toml(settings_file) if settings_file else Settings()
+        return command(build_session(), settings, **options) or 0
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"paygauge: {error}") from error

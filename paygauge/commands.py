@@ -258,7 +258,7 @@ def stream(
 def query(spark: SparkSession, settings: Settings, *, name: str, tables: str, output: str | None = None) -> None:
     """Run a report or job with its defaults, and write the result as Parquet or show its first rows."""
     if settings != Settings():
-        raise SystemExit("queries always use the default settings")
+        raise ValueError("queries always use the default settings")
     result = QUERIES[name](spark, tables)
     if output:
         write_and_read(result, output)
@@ -268,7 +268,7 @@ def query(spark: SparkSession, settings: Settings, *, name: str, tables: str, ou
 
 def _require_one(**options: object) -> None:
     if sum(value is not None for value in options.values()) != 1:
-        raise SystemExit("give " + " or else ".join(f"--{name}" for name in options))
+        raise ValueError("give " + " or else ".join(f"--{name}" for name in options))
 
 
 COMMANDS = (

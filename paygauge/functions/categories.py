@@ -25,8 +25,8 @@ def first_slots(widths: Sequence[int]) -> list[int]:
 
 def one_hot(code: Column, width: int) -> Column:
     """``width`` floats with a one at ``code``; null if the code is null or out of range."""
-    zero, one = F.lit(0.0).cast("float"), F.lit(1.0).cast("float")
-    vector = F.concat(F.array_repeat(zero, code), F.array(one), F.array_repeat(zero, width - 1 - code))
+    zero, one, before = F.expr("0F"), F.expr("1F"), code.try_cast("int")
+    vector = F.concat(F.array_repeat(zero, before), F.array(one), F.array_repeat(zero, width - 1 - before))
     return F.when(code.between(0, width - 1), vector)
 
 

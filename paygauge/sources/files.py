@@ -42,6 +42,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists():
@@ -97,16 +103,16 @@ class Location:
 
 
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output of this library at ``path``, and refuses to replace anything else.
+    """A writer that replaces an earlier result of the same kind at ``path``, and nothing else.
 
-    An output folder is known by a hidden file beside it, which is written first and so also vouches for
-    a half-written folder.
+    A hidden file beside the folder lists the result's columns. It is written first, so it also vouches for
+    a half-written folder. A mistyped path thus cannot destroy other data, or the job's own input.
     """
     folder = Location(rows.sparkSession, path)
     parent, name = posixpath.split(folder.path)
     claim = Location(rows.sparkSession, posixpath.join(parent, f".{name}.paygauge"))
-    if not claim.exists():
+    if not claim.exists() or claim.read_json() != rows.columns:
         if folder.names():
-            raise FileExistsError(f"{path} holds files that paygauge did not write; choose a new folder")
-        claim.write_bytes(b"")
+            raise FileExistsError(f"{path} holds something other than this job's output; choose a new folder")
+        claim.write_json(rows.columns)
     return rows.write.mode("overwrite").option("path", path)

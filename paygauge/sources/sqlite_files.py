@@ -24,6 +24,7 @@ from paygauge.sources.files import Location
 
 BYTES_PER_TASK = 64 << 20
 _ROWS_PER_BATCH = 5_000
+_DATABASE_NAME = r"\.(db|sqlite3?)$"
 
 # Source databases may call the table of role names "role".
 _STORED_NAMES = {"job_role": ("job_role", "role")}
@@ -100,8 +101,11 @@ def read_sqlite(
     ship_package(spark)
     schema = StructType.fromDDL(schemas.TABLES[table])
     scan = _Scan(_STORED_NAMES.get(table, (table,)), to_arrow_schema(schema), condition, parameters, bytes_per_task)
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{db,sqlite,sqlite3}")
-    location = Location(spark, path)
+    files, location = spark.read.format("binaryFile").load(path), Location(spark, path)
+    if location.is_folder():
+        files = files.where(files["path"].rlike(_DATABASE_NAME))
+    if files.select("path").isEmpty():
+        raise ValueError(f"there is no database file at {path}")
     if urlparse(location.uri).scheme != "file":
         return files.select("content").mapInArrow(scan.read_contents, schema)
     listing = files.selectExpr("_metadata.file_path AS path", "length")

@@ -38,10 +38,11 @@ class Tables:
 
 
 def read_stream(spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """Rows of ``table`` as their Parquet files appear in the ``inbox`` folder.
+    """Rows of ``table`` as their Parquet files appear in the ``inbox`` folder, which is created if need be.
 
     Spark would skip a file that is a week older than the newest one; here no file is too old.
     """
+    Location(spark, inbox).make_folder()
     reader = spark.readStream.schema(schemas.TABLES[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

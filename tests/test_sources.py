@@ -65,6 +65,14 @@ def test_files_that_are_not_earlier_output_are_never_replaced(spark, tmp_path, t
     assert (tmp_path / "mine/notes.txt").read_text() == "keep"
 
 
+def test_a_job_cannot_replace_its_own_input(spark, tmp_path):
+    write_csv(frame(spark, [("x", 1, "y")], TEXT_ROWS), str(tmp_path))
+    rows = read_csv(spark, str(tmp_path), TEXT_ROWS)
+    with pytest.raises(FileExistsError):
+        write_sets(rows.selectExpr("*", "'train' AS split"), str(tmp_path))
+    assert tuples(rows) == [("x", 1, "y")]
+
+
 def test_writing_sets_replaces_all_three(spark, tmp_path):
     schema = f"{TEXT_ROWS}, split STRING"
     write_sets(frame(spark, [("x", 1, "y", "val"), ("x", 2, "y", "test")], schema), f"{tmp_path}/sets")
@@ -105,6 +113,15 @@ def test_sqlite_files_are_read_from_a_file_system_that_is_not_mounted(spark, dat
     assert tuples(read_sqlite(spark, unmounted(folder), "job_role")) == in_order(roles)
 
 
+def test_a_named_database_needs_no_extension_but_a_folder_needs_a_database(spark, databases, tmp_path):
+    folder, _ = databases
+    (tmp_path / "backups").mkdir()
+    (tmp_path / "backups/roles.bak").write_bytes((folder / "a.db").read_bytes())
+    assert read_sqlite(spark, f"{tmp_path}/backups/roles.bak", "job_role").count() == 1500
+    with pytest.raises(ValueError, match="no database file"):
+        read_sqlite(spark, f"{tmp_path}/backups", "job_role")
+
+
 def test_control_files_can_be_replaced(spark, tmp_path):
     file = Location(spark, str(tmp_path)) / "new folder" / "state.json"
     file.write_json({"step": "один"})

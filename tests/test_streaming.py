@@ -27,12 +27,11 @@ from tests.compare import arrow_table, assert_matches_sql, frame, tuples
 class Inbox:
     def __init__(self, folder):
         self.folder = folder
-        for table in TABLES:
-            (folder / table).mkdir(parents=True)
 
     def deliver(self, job, **tables):
         """Add a file per table and let the job run until it has caught up."""
         for name, rows in tables.items():
+            (self.folder / name).mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(rows, TABLES[name]), self.folder / name / f"{uuid.uuid4().hex}.parquet")
         job.start(str(self.folder)).awaitTermination()
 
@@ -85,7 +84,8 @@ def test_snapshot_stream_ends_with_the_batch_snapshot(spark, odd_dir, inbox, fol
 
 def test_a_late_link_replaces_the_row_without_one(spark, inbox, folder, deliver_with_a_stop):
     job = SnapshotStream(spark, folder, frame(spark, [(7, "cook")], "job_role"), CUTOFF)
-    inbox.deliver(job, vacancy=[posting(1)], vacancy_roles=[(2, 7), (3, 7)])
+    inbox.deliver(job, vacancy=[posting(1)])
+    inbox.deliver(job, vacancy_roles=[(2, 7), (3, 7)])
     assert tuples(job.read().select("id", "role")) == [(1, None)]
     deliver_with_a_stop(job, vacancy=[posting(2)], vacancy_roles=[(1, 7), (1, 7)])
     assert tuples(job.read().select("id", "role")) == [(1, "cook"), (1, "cook"), (2, "cook")]
