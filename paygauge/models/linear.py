@@ -24,6 +24,7 @@ from paygauge.schemas import FEATURES
 from paygauge.sources.files import Location
 
 INPUT_CHOICES = ("categories", "text", "both")
+MAX_INPUTS = 4_096
 CATEGORY_PENALTY = 1.0
 # Multiples of the embedding's total variance, so that they suit an encoder of any scale.
 TEXT_PENALTIES = (0.1, 1.0, 3.0, 10.0, 30.0, 100.0)
@@ -71,6 +72,8 @@ def sum_products(
     """
     category_inputs = category_inputs or partial(indicators, width=sum(widths))
     size = encoder.width + category_inputs(np.zeros((1, len(widths)), int)).shape[1] + 2
+    if size > MAX_INPUTS:
+        raise ValueError(f"{size:,} inputs are more than the {MAX_INPUTS:,} whose products a task may hold")
     shared = encoder.broadcast(examples.sparkSession)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

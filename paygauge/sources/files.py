@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from contextlib import closing
 from functools import cached_property
 from typing import Any
 
@@ -12,6 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# Bytes cross to the JVM as text, which takes several times their size in memory.
+_CHUNK_BYTES = 4 << 20
+
 
 class Location:
     """A file or folder, accessed through Hadoop with the session's own configuration and credentials."""
@@ -63,20 +67,15 @@ class Location:
         return [self.uri, self.size(), self._system.getFileStatus(self._path).getModificationTime()]
 
     def read_bytes(self) -> bytes:
-        stream = self._system.open(self._path)
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
+        with closing(self._system.open(self._path)) as stream:
+            return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
 
     def write_bytes(self, content: bytes) -> None:
         """Write under a hidden name and rename, so that readers never see half a file."""
         draft = self._hadoop("Path")(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        with closing(self._system.create(draft)) as stream:
+            for start in range(0, len(content), _CHUNK_BYTES):
+                stream.write(content[start : start + _CHUNK_BYTES])
         if self.exists():
             self._replace_with(draft)
         elif not self._system.rename(draft, self._path):

@@ -69,7 +69,7 @@ def test_cleaning_examples(spark):
     assert evaluate(spark, lambda value: text.normalize_text(value, stop_words), CLEANED) == list(CLEANED.values())
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8)
 @given(st.lists(st.lists(FRAGMENTS | st.characters(codec="utf-8")).map("".join), min_size=15))
 def test_fused_cleaning_equals_the_rules_in_turn(spark, texts):
     def rule_by_rule(value):

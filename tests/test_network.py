@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from paygauge.models.arrays import pack, sum_over_partitions, unpack
@@ -31,7 +31,6 @@ def spell(word):
     return ["[UNK]"] if rest else found
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text("aaabя🚀#\t  ", max_size=20) | st.sampled_from(["a" * 100, "a" * 101])), st.integers(2, 9))
 def test_tokenizer_takes_the_longest_piece_from_the_left(texts, max_length):
     expected = [[PIECES.index(piece) for word in text.split(" ") for piece in spell(word)] for text in texts]

@@ -64,9 +64,11 @@ def assert_within_rank_error(values, q, estimate, share):
     assert (values <= estimate + tolerance).sum() >= q * len(values) - slack
 
 
-def test_sketched_salary_deciles(spark, large_sample_dir, empty_dir):
-    salaries = run_sql(f"SELECT salary FROM ({preparation_sql.CLEAN_ROWS})", large_sample_dir)["salary"]
-    edges = postings.approx_salary_deciles(spark, large_sample_dir).collect()
+@pytest.mark.parametrize("folder", ["odd_dir", "large_sample_dir"])
+def test_sketched_salary_deciles(spark, request, folder, empty_dir):
+    data_dir = request.getfixturevalue(folder)
+    salaries = run_sql(f"SELECT salary FROM ({preparation_sql.CLEAN_ROWS})", data_dir)["salary"]
+    edges = postings.approx_salary_deciles(spark, data_dir).collect()
     assert [(row.decile, row.row_count) for row in edges] == [(k, len(salaries)) for k in range(1, 10)]
     for row in edges:
         assert_within_rank_error(salaries, row.decile / 10, row.edge, 0.001)
@@ -82,24 +84,28 @@ def test_sketched_pay_bands(spark, data_dir):
             assert_within_rank_error(groups[row[:2]], q, estimate, 0.005)
 
 
-def test_sketched_error_quantiles(spark, large_sample_dir):
+@pytest.mark.parametrize("folder", ["odd_dir", "large_sample_dir"])
+def test_sketched_error_quantiles(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     sql = f"SELECT run, list(abs(error)) FROM ({monitoring_sql.USABLE_SCORES}) GROUP BY run"
-    errors = dict(tuples(run_sql(sql, large_sample_dir)))
-    found = monitoring.approx_error_quantiles(spark, large_sample_dir).collect()
+    errors = dict(tuples(run_sql(sql, data_dir)))
+    found = monitoring.approx_error_quantiles(spark, data_dir).collect()
     assert {row.run: row.row_count for row in found} == {run: len(values) for run, values in errors.items()}
     for row in found:
         for q, estimate in zip((0.5, 0.9, 0.99), row[2:]):
             assert_within_rank_error(errors[row.run], q, estimate, 0.002)
 
 
-def test_every_epoch_is_a_new_shuffle_in_full_batches(spark, sample_dir):
-    train = run_sql(f"SELECT row_id FROM ({sampling_sql.USABLE_ROWS}) WHERE split = 'train'", sample_dir)
-    layout = sampling.training_batches(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
+def test_every_epoch_is_a_new_shuffle_in_full_batches(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    train = run_sql(f"SELECT row_id FROM ({sampling_sql.USABLE_ROWS}) WHERE split = 'train'", data_dir)
+    layout = sampling.training_batches(spark, data_dir).toPandas()
     positions = layout.pivot(index="row_id", columns="epoch", values="position")
     assert positions.index.tolist() == sorted(train["row_id"].to_pylist())
     assert positions.columns.tolist() == list(range(1, 16))
     assert (np.sort(positions, axis=0).T == np.arange(len(train))).all()
-    assert np.abs(np.corrcoef(positions.reset_index().T) - np.eye(16)).max() < 0.15
+    assert np.abs(np.corrcoef(positions.reset_index().T) - np.eye(16)).max() < 4.5 / len(train) ** 0.5
     in_full_batch = layout["position"] < len(train) // 64 * 64
     assert layout["batch_no"].equals((layout["position"] // 64).where(in_full_batch))
 

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pandas as pd
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -40,7 +40,6 @@ def assert_70_15_15(assigned):
     assert_largest_remainder(sizes("val", "test"), sizes("val"), "0.5")
 
 
-@settings(deadline=None, database=None)
 @given(
     strata_by_size=st.dictionaries(st.integers(1, 30) | st.integers(1, 10**15), st.integers(1, 9)),
     fraction=st.sampled_from([0, 0.1, 0.3, 1]),

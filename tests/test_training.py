@@ -66,6 +66,15 @@ def test_training_predicts_the_validation_set(spark, request, query, folder, lea
     assert scored["val_loss"].unique() == pytest.approx([batch_mean_loss(scored)], rel=1e-6)
 
 
+@pytest.mark.parametrize("text_side", [FrozenText, TunedText])
+def test_a_signal_planted_among_odd_rows_is_learned(spark, odd_dir, tmp_path, unmounted, text_side):
+    tables = Tables(spark, odd_dir)
+    planted = defaults.examples(tables).withColumn("label", F.expr("7 + experience / 4 - employment / 5"))
+    experiment, settings = Experiment(spark, unmounted(tmp_path), "pay"), TrainingSettings(epochs=8, batch_size=8)
+    trained = train(planted, text_side(defaults.encoder(tables)), experiment, settings)
+    assert r2_of(trained.model.score(planted.where("split = 'test'")).toPandas()) > 0.5
+
+
 @pytest.mark.parametrize(("folder", "least"), [("sample_dir", 0.3), ("large_sample_dir", 0.6)])
 def test_continued_training_beats_the_stored_checkpoint(spark, request, folder, least):
     data_dir = request.getfixturevalue(folder)
