@@ -22,6 +22,7 @@ MAX_BROADCAST_ROWS = 100_000
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Writes by split keep one file open per set instead of sorting the texts first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ _ENSEMBLES = {
     "random_forest": (RandomForestRegressor, "numTrees", RandomForestRegressionModel),
     "boosted_trees": (GBTRegressor, "maxIter", GBTRegressionModel),
 }
+_MIN_PARTITIONS = 8
+_ROWS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,12 @@ class TreeRegressor:
             seed=settings.seed,
             **{size: settings.trees},
         )
-        effects = fit_ridge(category_products(train, widths), text_width=0).effects.tolist()
-        inputs = _with_features(train, encoder, widths, effects).select("features", "label").persist()
+        products = category_products(train, widths)
+        effects = fit_ridge(products, text_width=0).effects.tolist()
+        # MLlib draws its samples by partition and position, so both are made to follow from the row ids.
+        partitions = max(_MIN_PARTITIONS, math.ceil(products[0, 0] / _ROWS_PER_PARTITION))
+        ordered = train.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+        inputs = _with_features(ordered, encoder, widths, effects).select("features", "label").persist()
         try:
             # MLlib would begin by filling the cache of a single partition while all other cores wait.
             inputs.count()

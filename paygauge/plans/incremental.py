@@ -66,13 +66,15 @@ class CleanStore:
     def __init__(self, spark: SparkSession, path: str, cleaner: Cleaner, links: RoleLinks, cutoff: dt.date) -> None:
         schema = f"{schemas.CLEAN}, fetched_at TIMESTAMP, fetch_id BIGINT"
         self.table = KeyedTable(spark, path, schema, ["id"], FETCH_ORDER)
+        if self.table.position not in (None, cutoff.isoformat()):
+            raise ValueError(f"the clean stage at {path} has the cutoff {self.table.position}")
         self.cleaner = cleaner
         self.links = links
         self.cutoff = cutoff
 
     def start_from(self, postings: DataFrame) -> None:
         """Store the clean rows of the first copy of the postings, unless that has been done."""
-        self.table.append(self._clean(_as_first_copy(postings), self.links), position=0)
+        self.table.append(self._clean(_as_first_copy(postings), self.links), position=self.cutoff.isoformat())
 
     def refresh(self, updates: DataFrame) -> None:
         """Clean only the fetched postings, which may enter the stage, change or leave it."""

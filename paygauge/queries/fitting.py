@@ -21,12 +21,10 @@ from paygauge.plans.end_to_end import build_model
 from paygauge.plans.train import TrainedRun, search, train
 from paygauge.queries import defaults
 from paygauge.queries.defaults import CUTOFF, SETTINGS
-from paygauge.settings import DataSettings, RegressorSettings
+from paygauge.settings import DataSettings, RegressorSettings, TrainingSettings
 from paygauge.sources.tables import Tables
 from paygauge.sources.tracking import Experiment
 
-SHORT_TRAINING = replace(SETTINGS.training, epochs=5)
-
 
 def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the layers above a frozen encoder; gives the kept checkpoint's validation predictions."""
@@ -37,10 +35,15 @@ def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finetune_text_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``train_salary_model``, also training the piece vectors and the attention that pools them."""
+    """Like ``train_salary_model``, also training the piece vectors and the attention that pools them.
+
+    The upper layers are fitted first, so that the gradients of an untrained head do not distort the vectors.
+    """
     tables = Tables(spark, data_dir)
-    examples = defaults.examples(tables)
-    trained = train(examples, TunedText(defaults.encoder(tables)), _experiment(spark, "finetuning"), SHORT_TRAINING)
+    examples, encoder = defaults.examples(tables), defaults.encoder(tables)
+    experiment = _experiment(spark, "finetuning")
+    head = train(examples, FrozenText(encoder), experiment, _with_epochs(10)).model.regressor
+    trained = train(examples, TunedText(encoder), experiment, _with_epochs(3), start=head)
     return _validation_predictions(examples, trained)
 
 
@@ -49,7 +52,7 @@ def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     examples, stored = defaults.examples(tables), SalaryModel.from_tables(tables)
     experiment = _experiment(spark, "refresh")
-    trained = train(examples, FrozenText(stored.encoder), experiment, SHORT_TRAINING, start=stored.regressor)
+    trained = train(examples, FrozenText(stored.encoder), experiment, _with_epochs(5), start=stored.regressor)
     heads = [stored.regressor, trained.model.regressor]
     return predict_all(examples.where("split = 'test'"), stored.encoder, heads, stored.data.widths).selectExpr(
         "row_id", "label", "predictions[0] AS prediction_before", "predictions[1] AS prediction_after"
@@ -130,6 +133,10 @@ def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.backtest(postings, links, cleaner, defaults.encoder(tables), CUTOFF, output).predictions
 
 
+def _with_epochs(epochs: int) -> TrainingSettings:
+    return replace(SETTINGS.training, epochs=epochs)
+
+
 def _experiment(spark: SparkSession, name: str) -> Experiment:
     return Experiment(spark, scratch_folder(spark, "tracking"), name)
 

@@ -66,6 +66,7 @@ def test_strict_mode_stops_before_touching_the_clean_stage(spark, odd_dir, tmp_p
 
 
 def test_every_set_is_reported_whatever_is_wrong_with_the_others(spark, tmp_path):
+    # Made up for the test, and broken on purpose.
     files = {
         "lenient/a.csv": HEADER + 't,NaN,3.0,x,1e0,999," "\nt,-1,-2,,0,0,"two\nlines"\n',
         "wrong_types/a.csv": HEADER + "t,1d,3.5,x,NaN,three,d\n,1,1,x,1,inf,d\n",

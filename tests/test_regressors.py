@@ -98,6 +98,17 @@ def test_each_regressor_learns_a_planted_signal_and_ignores_test_labels(spark, o
     assert r2_of(model.score(honest.where("split = 'test'")).toPandas(), "estimate") > 0.6
 
 
+def test_a_forest_does_not_depend_on_the_order_of_the_rows(spark, odd_dir, tmp_path):
+    tables, settings = Tables(spark, odd_dir), RegressorSettings("random_forest", trees=2, max_depth=2)
+    examples, encoder = defaults.examples(tables), defaults.encoder(tables)
+
+    def predictions(rows):
+        model = regressors.fit_regressor(rows, encoder, str(tmp_path), settings)
+        return dict(model.score(examples).select("row_id", "prediction").collect())
+
+    assert predictions(examples.orderBy("salary").repartition(3)) == pytest.approx(predictions(examples))
+
+
 def test_a_fold_is_predicted_without_its_own_labels(spark, odd_dir, tmp_path):
     tables = Tables(spark, odd_dir)
     examples, encoder = defaults.examples(tables), defaults.encoder(tables)

@@ -83,6 +83,8 @@ def test_clean_store_does_not_depend_on_the_order_of_refreshes(spark, odd_dir, t
         store.refresh(delivery)
         store.table.compact()
     assert_matches_sql(store.read(), preparation_sql.REFRESHED_CLEAN_ROWS, odd_dir)
+    with pytest.raises(ValueError, match="has the cutoff 2025-01-01"):
+        CleanStore(spark, str(tmp_path), store.cleaner, store.links, dt.date(2025, 2, 1))
 
 
 def test_advancing_leaves_earlier_loads_untouched_and_can_be_repeated(spark, odd_dir, tmp_path):

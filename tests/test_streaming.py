@@ -73,6 +73,7 @@ def deliver_with_a_stop(request, inbox, monkeypatch):
 
 
 def posting(key, published_at="2024-05-05T10:00:00+0300", salary="900 BYR", title="cook"):
+    """A made-up posting."""
     return key, published_at, "soup", title, "full", "none", salary
 
 
