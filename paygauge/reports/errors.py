@@ -68,12 +68,22 @@ def error_by_salary_decile(scored_rows: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def worst_predictions(scored_rows: DataFrame, count: int = 20) -> DataFrame:
-    """Each run's ``count`` largest errors. Spark keeps that many per task before it gathers a run."""
-    distinct = scored_rows.where(is_scored()).select("run", "example_id", "label", "prediction").distinct()
-    order = Window.partitionBy("run").orderBy(F.desc("abs_error"), "example_id", "label", "prediction")
+    """Each run's ``count`` largest errors, with copies of a row counted once.
+
+    Removing the copies first would shuffle every row. So each task first keeps its own ``count`` largest
+    distinct errors of a run, among which the run's largest must be.
+    """
+    errors = scored_rows.where(is_scored()).select(
+        "run", "example_id", "label", "prediction", F.abs(money_error()).alias("abs_error")
+    )
+    order = (F.desc("abs_error"), "example_id", "label", "prediction")
     return (
-        distinct.withColumn("abs_error", F.abs(money_error()))
-        .withColumn("place", F.row_number().over(order))
+        errors.withColumn("task", F.spark_partition_id())
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("run", "task").orderBy(*order)))
+        .where(F.col("place") <= count)
+        .select(errors.columns)
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("run").orderBy(*order)))
         .where(F.col("place") <= count)
         .select(
             "run",
