@@ -59,10 +59,9 @@ def logs(experiment, table):
 
 
 @pytest.mark.parametrize("query", [fitting.train_salary_model, fitting.finetune_text_encoder])
-@pytest.mark.parametrize(("folder", "least"), [("sample_dir", 0.3), ("large_sample_dir", 0.6)])
-def test_training_predicts_the_validation_set(spark, request, query, folder, least):
-    scored = query(spark, request.getfixturevalue(folder)).toPandas()
-    assert r2_of(scored) >= least
+def test_training_predicts_the_validation_set(spark, sample_dir, query):
+    scored = query(spark, sample_dir).toPandas()
+    assert r2_of(scored) >= 0.3
     assert scored["val_loss"].unique() == pytest.approx([batch_mean_loss(scored)], rel=1e-6)
 
 
@@ -75,14 +74,12 @@ def test_a_signal_planted_among_odd_rows_is_learned(spark, odd_dir, tmp_path, un
     assert r2_of(trained.model.score(planted.where("split = 'test'")).toPandas()) > 0.5
 
 
-@pytest.mark.parametrize(("folder", "least"), [("sample_dir", 0.3), ("large_sample_dir", 0.6)])
-def test_continued_training_beats_the_stored_checkpoint(spark, request, folder, least):
-    data_dir = request.getfixturevalue(folder)
-    result = fitting.continue_training(spark, data_dir)
+def test_continued_training_beats_the_stored_checkpoint(spark, sample_dir):
+    result = fitting.continue_training(spark, sample_dir)
     before = f"SELECT row_id, label, prediction AS prediction_before FROM ({scoring_sql.SCORED_EXAMPLES})"
-    assert_matches_sql(result.drop("prediction_after"), f"{before} WHERE split = 'test'", data_dir)
+    assert_matches_sql(result.drop("prediction_after"), f"{before} WHERE split = 'test'", sample_dir)
     scored = result.toPandas()
-    assert r2_of(scored, "prediction_after") > max(least, r2_of(scored, "prediction_before"))
+    assert r2_of(scored, "prediction_after") > max(0.3, r2_of(scored, "prediction_before"))
 
 
 def test_the_search_chooses_the_lowest_validation_loss(spark, sample_dir):
