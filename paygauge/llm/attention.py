@@ -1,26 +1,27 @@
 """A small causal self-attention language model over subword ids, with its gradients, in NumPy.
 
-One attention head looks back over a window, with a learned bias for each distance. With a single head the key and
-value projections are redundant, so they are folded into ``query`` and ``from_context``. A hidden layer joins the
-result with the current token and predicts the *class* of the next one; within its class a token has its share of
-the training counts (Goodman, ICASSP 2001). So probabilities sum to one without a product over the vocabulary.
+One attention head looks back over a window, with a fixed bias against distance in place of position embeddings.
+With a single head the key and value projections are redundant, so they are folded into ``query`` and
+``from_context``. A hidden layer joins the result with the current token and predicts the *class* of the next one;
+within its class a token has its share of the training counts (Goodman, ICASSP 2001). So probabilities sum to one
+without a product over the whole vocabulary.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 
 from paygauge.llm.batches import Ragged, ranges
 
-Weights = dict[str, np.ndarray]
-
 # Bounds on exponents, which keep both softmaxes finite in float32 without a pass to find their maximum.
 _MAX_ATTENTION, _MAX_LOGIT = 30, 60
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.99, 1e-8
+_TOKENS_AT_ONCE = 200_000
+_EMBEDDING_DAMPING = 4
 
 
 @dataclass(frozen=True)
@@ -31,16 +32,19 @@ class ModelSettings:
     hidden: int = 16
     stride: int = 16
     classes: int = 64
-    batch_windows: int = 192
-    learning_rate: float = 0.01
-    embedding_rate: float = 0.7
+    batch_windows: int = 160
+    learning_rate: float = 0.02
+    embedding_rate: float = 0.3
     seed: int = 0
 
-    def shapes(self) -> dict[str, tuple[int, ...]]:
+    def __post_init__(self) -> None:
+        if self.width % 2:
+            raise ValueError("width must be even")
+
+    def shapes(self) -> dict[str, tuple[int, int]]:
         """The weights other than the embeddings."""
         return {
             "query": (self.width, self.width),
-            "distance_bias": (2 * self.stride,),
             "from_token": (self.width, self.hidden),
             "from_context": (self.width, self.hidden),
             "output": (self.hidden, self.classes),
@@ -60,20 +64,19 @@ class Windows:
     scored: np.ndarray
 
     @classmethod
-    def of(cls, documents: Ragged, boundary: int, stride: int) -> Windows:
-        spans = (documents.lengths // stride + 2) * stride
-        starts = np.cumsum(spans) - spans
-        stream = np.full(spans.sum() + 1, boundary, np.intp)
-        places = ranges(starts, documents.lengths)
-        stream[stride + 1 :][places] = documents.values
-        scored = np.zeros(spans.sum() - stride, bool)
-        scored[places] = scored[starts + documents.lengths] = True
-        return cls(*(flat.reshape(-1, stride) for flat in (stream[:-1], stream[stride + 1 :], scored)))
-
-    def batches(self, size: int) -> Iterator[Windows]:
-        for start in range(0, len(self.targets), size):
-            stop = start + size
-            yield Windows(self.inputs[start : stop + 1], self.targets[start:stop], self.scored[start:stop])
+    def batches(cls, documents: Ragged, boundary: int, settings: ModelSettings) -> Iterator[Windows]:
+        stride, size = settings.stride, settings.stride * settings.batch_windows
+        for part in documents.parts(_TOKENS_AT_ONCE):
+            spans = (part.lengths // stride + 2) * stride
+            starts = np.cumsum(spans) - spans
+            places = ranges(starts, part.lengths)
+            stream = np.full(spans.sum() + 1, boundary, np.intp)
+            targets, scored = stream[stride + 1 :], np.zeros(spans.sum() - stride, bool)
+            targets[places] = part.values
+            scored[places] = scored[starts + part.lengths] = True
+            for start in range(0, len(targets), size):
+                stop = min(start + size, len(targets))
+                yield cls(stream[start : stop + stride].reshape(-1, stride), targets[start:stop], scored[start:stop])
 
 
 class AttentionModel:
@@ -82,8 +85,8 @@ class AttentionModel:
     def __init__(self, settings: ModelSettings, classes: np.ndarray, log_shares: np.ndarray, table: np.ndarray) -> None:
         self.settings, self.classes, self.log_shares, self.table = settings, classes, log_shares, table
         self.boundary = len(classes) - 1
-        stride = settings.stride
-        self._distances = np.arange(stride, 2 * stride)[:, None] - np.arange(2 * stride)
+        distances = np.arange(settings.stride, 2 * settings.stride)[:, None] - np.arange(2 * settings.stride)
+        self.causal_mask = ((distances >= 0) / (1 + np.abs(distances))).astype(table.dtype)
 
     @classmethod
     def untrained(cls, settings: ModelSettings, counts: np.ndarray, kinds: np.ndarray) -> AttentionModel:
@@ -92,133 +95,139 @@ class AttentionModel:
         order = np.lexsort((-mass, kinds))
         classes = np.empty(len(counts), np.intp)
         classes[order] = (np.cumsum(mass[order]) - mass[order] / 2) * settings.classes
+        classes = classes.clip(max=settings.classes - 1)
         class_mass = np.bincount(classes, mass, settings.classes)
 
-        other_rows = -(-sum(np.prod(shape) for shape in settings.shapes().values()) // settings.width)
+        other_rows = math.ceil(sum(map(math.prod, settings.shapes().values())) / settings.width)
         random = np.random.default_rng(settings.seed)
         table = random.normal(0, settings.width**-0.5, (len(counts) + other_rows, settings.width)).astype(np.float32)
         model = cls(settings, classes, np.log(mass / class_mass[classes]).astype(np.float32), table)
-        weights = model.weights()
-        weights["distance_bias"][:] = -np.log1p(np.arange(2 * settings.stride))
-        weights["output"][:] = 0
-        weights["output"][0] = np.log(np.maximum(class_mass, 1e-9))
+        output = model.weights()["output"]
+        output[0], output[1:] = np.log(np.maximum(class_mass, 1e-9)), 0
         return model
 
     def with_table(self, table: np.ndarray) -> AttentionModel:
         return AttentionModel(self.settings, self.classes, self.log_shares, table)
 
-    def weights(self) -> Weights:
+    def weights(self) -> dict[str, np.ndarray]:
         """Views of the weights other than the embeddings."""
         views, rest = {}, self.table[self.boundary + 1 :].reshape(-1)
         for name, shape in self.settings.shapes().items():
-            views[name], rest = rest[: np.prod(shape)].reshape(shape), rest[np.prod(shape) :]
+            views[name], rest = rest[: math.prod(shape)].reshape(shape), rest[math.prod(shape) :]
         return views
 
     def token_log_probabilities(self, documents: Ragged) -> Ragged:
         """For each document, the natural logarithm of the probability of each token and then of its end."""
-        windows, weights = Windows.of(documents, self.boundary, self.settings.stride), self.weights()
-        batches = windows.batches(self.settings.batch_windows)
-        logs = np.concatenate([ForwardPass(self, weights, batch).log_probabilities() for batch in batches])
-        return Ragged.from_lengths(logs[windows.scored.ravel()], documents.lengths + 1)
+        weights, batches = self.weights(), Windows.batches(documents, self.boundary, self.settings)
+        logs = [ForwardPass(self, weights, batch).log_probabilities() for batch in batches]
+        return Ragged.from_lengths(np.concatenate(logs), documents.lengths + 1)
 
     def trained(self, documents: Ragged) -> AttentionModel:
-        """The model after one pass over all the tokens, at rates that fall to zero.
-
-        An embedding moves against its mean gradient in the batch, which touches no other row. The rest uses Adam.
-        """
-        model, settings = self.with_table(self.table.copy()), self.settings
-        weights = model.weights()
-        others = model.table[self.boundary + 1 :].reshape(-1)[: sum(values.size for values in weights.values())]
-        first, second = np.zeros_like(others), np.zeros_like(others)
-        batches = list(Windows.of(documents, self.boundary, settings.stride).batches(settings.batch_windows))
-        columns = np.tile(np.arange(settings.width), batches[0].inputs.size)
-        for step, batch in enumerate(batches, 1):
-            by_input, by_name = ForwardPass(model, weights, batch).gradients()
-            decay = 1 - (step - 1) / len(batches)
-            tokens = batch.inputs.ravel()
-            rates = np.float32(-decay * settings.embedding_rate) / (np.bincount(tokens)[tokens] + 4).astype(np.float32)
-            cells = np.repeat(tokens * settings.width, settings.width) + columns[: by_input.size]
-            np.add.at(model.table.reshape(-1), cells, (by_input * rates[:, None]).ravel())
-
-            gradient = np.concatenate([by_name[name].ravel() for name in weights], dtype=others.dtype)
-            first += (1 - _BETA_1) * (gradient - first)
-            second += (1 - _BETA_2) * (gradient * gradient - second)
-            rate = decay * settings.learning_rate / (1 - _BETA_1**step)
-            others -= rate * first / (np.sqrt(second / (1 - _BETA_2**step)) + _EPSILON)
-            weights["output"] /= np.maximum(np.abs(weights["output"]).sum(axis=0) / _MAX_LOGIT, 1)
+        """The model after one pass over all the tokens, at rates that fall to zero."""
+        model = self.with_table(self.table.copy())
+        weights, optimizer = model.weights(), _Optimizer(model)
+        total = left = len(documents.values) + len(documents)
+        for batch in Windows.batches(documents, self.boundary, self.settings):
+            optimizer.step(batch.inputs.ravel(), *ForwardPass(model, weights, batch).gradients(), left / total)
+            left -= int(np.count_nonzero(batch.scored))
         return model
 
-    def causal_mask(self, distance_bias: np.ndarray) -> np.ndarray:
-        """The factor on the attention from each scored place of a window to each place; 0 towards later ones."""
-        return np.exp(distance_bias - distance_bias.max())[self._distances] * (self._distances >= 0)
-
-    def sum_by_distance(self, per_pair: np.ndarray) -> np.ndarray:
-        visible = self._distances >= 0
-        return np.bincount(self._distances[visible], per_pair[visible])
-
 
 class ForwardPass:
     """The model applied to a batch of windows. Softmaxes stay unnormalized, and their totals divide smaller arrays."""
 
-    def __init__(self, model: AttentionModel, weights: Weights, batch: Windows) -> None:
+    def __init__(self, model: AttentionModel, weights: dict[str, np.ndarray], batch: Windows) -> None:
         self._model, self._weights, self._batch = model, weights, batch
-        count, stride = batch.targets.shape
         blocks = model.table.take(batch.inputs, axis=0)
-        self._windows = as_strided(blocks, (count, 2 * stride, blocks.shape[2]), blocks.strides, writeable=False)
-        self._tokens = blocks[1:].reshape(count * stride, -1)
-
-        self._queries = (self._tokens @ weights["query"]).reshape(count, stride, -1)
-        self._keys = np.ascontiguousarray(self._windows.mT)
-        self._attention = self._queries @ self._keys
-        np.clip(self._attention, -_MAX_ATTENTION, _MAX_ATTENTION, out=self._attention)
-        np.exp(self._attention, out=self._attention)
-        self._attention *= model.causal_mask(weights["distance_bias"])
-        self._attention_scale = 1 / _row_sums(self._attention.reshape(count * stride, -1))[:, None]
-        self._context = (self._attention @ self._windows).reshape(count * stride, -1) * self._attention_scale
-
-        self._hidden = np.tanh(self._tokens @ weights["from_token"] + self._context @ weights["from_context"])
+        self._shape = count, stride, width = blocks[1:].shape
+        self._windows = np.ndarray((count, 2 * stride, width), blocks.dtype, blocks, strides=blocks.strides)
+        self._tokens = blocks[1:].reshape(-1, width)
+
+        self._queries = (self._tokens @ weights["query"]).reshape(self._shape)
+        self._keys = self._windows.mT.copy()
+        attention = self._queries @ self._keys
+        np.exp(attention.clip(-_MAX_ATTENTION, _MAX_ATTENTION, out=attention), out=attention)
+        self._attention = np.multiply(attention, model.causal_mask, out=attention)
+        self._attention_totals = _row_sums(attention.reshape(-1, 2 * stride), width)
+        self._context = (attention @ self._windows).reshape(-1, width)
+        self._context /= self._attention_totals
+
+        self._hidden = self._tokens @ weights["from_token"]
+        self._hidden += self._context @ weights["from_context"]
+        np.tanh(self._hidden, out=self._hidden)
         # The first unit is constant, which makes the first row of the output weights their bias.
         self._hidden[:, 0] = 1
         self._odds = self._hidden @ weights["output"]
         np.exp(self._odds, out=self._odds)
-        self._totals = _row_sums(self._odds)
-        self._right = np.arange(0, self._odds.size, self._odds.shape[1]) + model.classes[batch.targets.ravel()]
+        self._totals = self._odds @ np.ones(self._odds.shape[1], blocks.dtype)
+        self._right = np.arange(0, self._odds.size, self._odds.shape[1]) + model.classes.take(batch.targets)
 
     def log_probabilities(self) -> np.ndarray:
-        of_class = np.log(self._odds.ravel()[self._right]) - np.log(self._totals)
-        return of_class + self._model.log_shares[self._batch.targets.ravel()]
+        """Of the scored targets."""
+        of_class = np.log(self._odds.take(self._right)) - np.log(self._totals)
+        return (of_class + self._model.log_shares.take(self._batch.targets))[self._batch.scored]
 
-    def gradients(self) -> tuple[np.ndarray, Weights]:
-        """Of the summed negative log probability, by each input's embedding and by the weights. Uses up the pass."""
-        weights, (count, stride) = self._weights, self._batch.targets.shape
+    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
+        """Of the summed negative log probability: by each input's embedding, and by the other weights in one vector.
+
+        This uses up the pass.
+        """
+        back = {name: values.T.copy() for name, values in self._weights.items()}
+        count, stride, width = self._shape
         self._odds.ravel()[self._right] -= self._totals
-        scale = (self._batch.scored.ravel() / self._totals)[:, None]
+        scale = (self._batch.scored / self._totals).repeat(self._hidden.shape[1]).reshape(self._hidden.shape)
         scaled_hidden = self._hidden * scale
-        d_hidden = (self._odds @ weights["output"].T.copy()) * (scale - scaled_hidden * self._hidden)
-
-        d_sum = (d_hidden @ weights["from_context"].T.copy()) * self._attention_scale
-        d_total = _row_sums(d_sum * self._context).reshape(count, stride, 1)
-        d_sum = d_sum.reshape(count, stride, -1)
-        d_scores = d_sum @ self._keys
-        d_scores -= d_total
+        by_output = scaled_hidden.T @ self._odds
+        d_hidden = self._odds @ back["output"]
+        scale -= np.multiply(scaled_hidden, self._hidden, out=scaled_hidden)
+        d_hidden *= scale
+
+        d_sums = d_hidden @ back["from_context"]
+        d_sums /= self._attention_totals
+        d_scores = d_sums.reshape(self._shape) @ self._keys
+        d_scores -= _row_sums(d_sums * self._context, 2 * stride).reshape(d_scores.shape)
         d_scores *= self._attention
-        d_queries = (d_scores @ self._windows).reshape(count * stride, -1)
-        d_windows = self._attention.mT @ d_sum
+        d_queries = (d_scores @ self._windows).reshape(-1, width)
+        d_windows = self._attention.mT @ d_sums.reshape(self._shape)
         d_windows += d_scores.mT @ self._queries
 
-        d_tokens = d_hidden @ weights["from_token"].T.copy() + d_queries @ weights["query"].T.copy()
-        d_blocks = np.zeros((count + 1, *d_sum.shape[1:]), d_sum.dtype)
-        np.add(d_tokens.reshape(d_sum.shape), d_windows[:, stride:], out=d_blocks[1:])
+        d_blocks = np.zeros((count + 1, stride, width), d_sums.dtype)
+        np.add(d_hidden @ back["from_token"], d_queries @ back["query"], out=d_blocks[1:].reshape(-1, width))
+        d_blocks[1:] += d_windows[:, stride:]
         d_blocks[:-1] += d_windows[:, :stride]
-        return d_blocks.reshape(-1, d_tokens.shape[1]), {
-            "query": self._tokens.T @ d_queries,
-            "distance_bias": self._model.sum_by_distance(d_scores.sum(axis=0)),
-            "from_token": self._tokens.T @ d_hidden,
-            "from_context": self._context.T @ d_hidden,
-            "output": scaled_hidden.T @ self._odds,
-        }
-
-
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """For short rows, a product is several times faster than ``sum``."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+        others = (self._tokens.T @ d_queries, self._tokens.T @ d_hidden, self._context.T @ d_hidden, by_output)
+        return d_blocks.reshape(-1, width), np.concatenate(others, axis=None)
+
+
+class _Optimizer:
+    """An embedding moves against its mean gradient in the batch, which touches no other row. The rest uses Adam."""
+
+    def __init__(self, model: AttentionModel) -> None:
+        self._settings, weights = model.settings, model.weights()
+        self._output = weights["output"]
+        self._others = model.table[model.boundary + 1 :].reshape(-1)[: sum(values.size for values in weights.values())]
+        self._first, self._second, self._steps = np.zeros_like(self._others), np.zeros_like(self._others), 0
+        self._uses = np.zeros(model.boundary + 1, np.float32)
+        # A complex number holds two weights, which halves the places that an update is scattered to.
+        self._pairs = model.table.view(np.complex64)
+        self._columns = np.tile(np.arange(self._pairs.shape[1]), (self._settings.batch_windows + 1) * self._settings.stride)
+
+    def step(self, tokens: np.ndarray, by_input: np.ndarray, by_others: np.ndarray, decay: float) -> None:
+        self._uses[tokens] = _EMBEDDING_DAMPING
+        np.add.at(self._uses, tokens, np.float32(1))
+        by_input *= (-decay * self._settings.embedding_rate / self._uses.take(tokens))[:, None]
+        places = (tokens * self._pairs.shape[1]).repeat(self._pairs.shape[1])
+        places += self._columns[: len(places)]
+        np.add.at(self._pairs.reshape(-1), places, by_input.view(np.complex64).ravel())
+
+        self._steps += 1
+        self._first += (1 - _BETA_1) * (by_others - self._first)
+        self._second += (1 - _BETA_2) * (by_others * by_others - self._second)
+        rate = decay * self._settings.learning_rate * math.sqrt(1 - _BETA_2**self._steps) / (1 - _BETA_1**self._steps)
+        self._others -= rate * self._first / (np.sqrt(self._second) + _EPSILON)
+        self._output /= np.maximum(np.abs(self._output).sum(axis=0) / _MAX_LOGIT, 1)
+
+
+def _row_sums(matrix: np.ndarray, copies: int) -> np.ndarray:
+    """Each row's sum, so many times over. For short rows this beats ``sum`` and broadcasting several times."""
+    return matrix @ np.ones((matrix.shape[1], copies), matrix.dtype)

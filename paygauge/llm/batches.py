@@ -28,13 +28,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 def stretches(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of ``texts`` with at most ``budget`` bytes each; a longer text comes alone."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    start = 0
-    while start < len(texts):
-        limit = budget + (ends[start - 1] if start else 0)
-        stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
-        yield slice(start, stop)
-        start = stop
+    return Ragged.from_binary(texts).stretches(budget)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, budget: int = SLICE_BYTES) -> Batches:
@@ -109,9 +103,18 @@ class Ragged:
         """For each value, the number of its list."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
-    def take(self, chosen: np.ndarray) -> Ragged:
-        lengths = self.lengths[chosen]
-        return Ragged.from_lengths(self.values[ranges(self.offsets[chosen], lengths)], lengths)
+    def stretches(self, budget: int) -> Iterator[slice]:
+        """Consecutive ranges of lists with at most ``budget`` values each; a longer list comes alone."""
+        start = 0
+        while start < len(self):
+            stop = max(start + 1, int(np.searchsorted(self.offsets, self.offsets[start] + budget, side="right")) - 1)
+            yield slice(start, stop)
+            start = stop
+
+    def parts(self, budget: int) -> Iterator[Ragged]:
+        for stretch in self.stretches(budget):
+            offsets = self.offsets[stretch.start : stretch.stop + 1]
+            yield Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
