@@ -91,16 +91,19 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
 
 @dataclass(frozen=True)
 class Cells:
-    """Where each leaf is kept: in ``parts`` consecutive cells from ``first`` on. Only a crowded leaf has several."""
+    """Where each leaf is kept: in ``parts`` consecutive cells from ``first`` on. Only a crowded leaf has several.
+
+    A cell belongs to one tree, so it holds no vector twice.
+    """
 
     sizes: np.ndarray
     first: np.ndarray
     parts: np.ndarray
 
     @classmethod
-    def of(cls, sizes: np.ndarray, cell_rows: int) -> Cells:
+    def of(cls, sizes: np.ndarray, leaves_per_tree: int, cell_rows: int) -> Cells:
         parts = np.where(sizes > 0, np.maximum(sizes // cell_rows, 1), 0)
-        return cls(sizes, (np.cumsum(sizes) - sizes) // cell_rows, parts)
+        return cls(sizes, (np.cumsum(sizes) - sizes) // cell_rows + np.arange(len(sizes)) // leaves_per_tree, parts)
 
 
 @dataclass(frozen=True)
@@ -124,7 +127,8 @@ class ForestIndex:
             leaves = (forest.leaves_of(_matrix(batch)).ravel() for batch in batches)
             return sum((np.bincount(some, minlength=forest.leaves) for some in leaves), np.zeros(forest.leaves))
 
-        cells = Cells.of(sum_over_partitions(vectors, count, forest.leaves).astype(np.int64), settings.cell_rows)
+        sizes = sum_over_partitions(vectors, count, forest.leaves).astype(np.int64)
+        cells = Cells.of(sizes, forest.leaves_per_tree, settings.cell_rows)
         return cls(vectors, vectors.sparkSession.sparkContext.broadcast((forest, cells)), settings)
 
     def leaves_for_recall(self, queries: DataFrame, k: int) -> int:
