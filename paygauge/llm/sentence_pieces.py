@@ -113,17 +113,16 @@ class PieceModel:
         """The texts, without the space that encoding put in front. Each byte that is not UTF-8 becomes U+FFFD."""
         if len(ids.values) and not 0 <= ids.values.min() <= ids.values.max() < self.size:
             raise ValueError(f"expected ids from 0 to {self.size - 1}")
-        visible = np.append(np.flatnonzero(self._is_visible[ids.values]), len(ids.values))
+        is_visible = self._is_visible[ids.values]
+        visible = np.append(np.flatnonzero(is_visible), len(ids.values))
         first = visible[np.searchsorted(visible, ids.offsets[:-1])]
         choices = ids.values.copy()
         choices[first[first < ids.offsets[1:]]] += self.size
         pieces = Ragged.from_binary(self._surfaces.take(choices))
-        texts = Ragged(pieces.values, pieces.offsets[ids.offsets]).to_binary()
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([text.translate(_ESCAPED_BYTES) for text in escaped])
+        # A character spelled in bytes does not continue across a control id.
+        cuts = np.union1d(ids.offsets, np.flatnonzero(~is_visible))
+        parts = Ragged.from_binary(_as_text(Ragged(pieces.values, pieces.offsets[cuts]).to_binary()))
+        return Ragged(parts.values, parts.offsets[np.searchsorted(cuts, ids.offsets)]).to_binary().view(pa.string())
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         """Words are cut further between characters that are neighbours in no piece, which leaves few long ones."""
@@ -162,6 +161,13 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _as_text(content: pa.BinaryArray) -> pa.StringArray:
+    try:
+        return content.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([part.decode(errors="surrogateescape").translate(_ESCAPED_BYTES) for part in content.to_pylist()])
+
+
 def _surface(library: SentencePieceProcessor, piece_id: int) -> bytes:
     piece = library.id_to_piece(piece_id)
     if library.is_byte(piece_id):
