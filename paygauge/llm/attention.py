@@ -17,8 +17,8 @@ import numpy as np
 
 from paygauge.llm.batches import Ragged, ranges
 
-# Bounds on exponents, which keep both softmaxes finite in float32 without a pass to find their maximum.
-_MAX_ATTENTION, _MAX_LOGIT = 30, 60
+# Within these bounds a softmax is accurate in float32 without a pass to find its maximum.
+_MAX_TOTAL, _MAX_LOGIT = 1e20, 60
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.99, 1e-8
 _TOKENS_AT_ONCE = 200_000
 _EMBEDDING_DAMPING = 4
@@ -141,26 +141,37 @@ class ForwardPass:
         blocks = model.table.take(batch.inputs, axis=0)
         self._shape = count, stride, width = blocks[1:].shape
         self._windows = np.ndarray((count, 2 * stride, width), blocks.dtype, blocks, strides=blocks.strides)
-        self._tokens = blocks[1:].reshape(-1, width)
+        # Products of parts this small stay in the processor's cache and spare BLAS from repacking them.
+        self._parts = stride, count, -1
+        self._tokens = blocks[1:].reshape(self._parts)
 
         self._queries = (self._tokens @ weights["query"]).reshape(self._shape)
         self._keys = self._windows.mT.copy()
-        attention = self._queries @ self._keys
-        np.exp(attention.clip(-_MAX_ATTENTION, _MAX_ATTENTION, out=attention), out=attention)
-        self._attention = np.multiply(attention, model.causal_mask, out=attention)
-        self._attention_totals = _row_sums(attention.reshape(-1, 2 * stride), width)
-        self._context = (attention @ self._windows).reshape(-1, width)
+        self._attention, self._attention_totals = self._attend(safely=False)
+        if not 1 / _MAX_TOTAL < self._attention_totals.min() <= self._attention_totals.max() < _MAX_TOTAL:
+            self._attention, self._attention_totals = self._attend(safely=True)
+        self._context = (self._attention @ self._windows).reshape(self._parts)
         self._context /= self._attention_totals
 
         self._hidden = self._tokens @ weights["from_token"]
         self._hidden += self._context @ weights["from_context"]
         np.tanh(self._hidden, out=self._hidden)
         # The first unit is constant, which makes the first row of the output weights their bias.
-        self._hidden[:, 0] = 1
-        self._odds = self._hidden @ weights["output"]
-        np.exp(self._odds, out=self._odds)
-        self._totals = self._odds @ np.ones(self._odds.shape[1], blocks.dtype)
-        self._right = np.arange(0, self._odds.size, self._odds.shape[1]) + model.classes.take(batch.targets)
+        self._hidden[..., 0] = 1
+        self._odds = self._hidden @ (weights["output"] / math.log(2))
+        np.exp2(self._odds, out=self._odds)
+        self._totals = (self._odds @ np.ones(model.settings.classes, blocks.dtype)).ravel()
+        self._right = np.arange(0, self._odds.size, model.settings.classes) + model.classes.take(batch.targets)
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def _attend(self, safely: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Masked attention and its totals. Only extreme scores need the slower way of lowering each row's peak."""
+        scores, mask = self._queries @ self._keys, self._model.causal_mask
+        if safely:
+            scores[:, mask == 0] = -np.inf
+            scores -= scores.max(axis=2, keepdims=True)
+        np.multiply(np.exp(scores, out=scores), mask, out=scores)
+        return scores, _row_sums(scores.reshape(self._parts), self._shape[2])
 
     def log_probabilities(self) -> np.ndarray:
         """Of the scored targets."""
@@ -175,28 +186,29 @@ class ForwardPass:
         back = {name: values.T.copy() for name, values in self._weights.items()}
         count, stride, width = self._shape
         self._odds.ravel()[self._right] -= self._totals
-        scale = (self._batch.scored / self._totals).repeat(self._hidden.shape[1]).reshape(self._hidden.shape)
+        scale = (self._batch.scored / self._totals).repeat(self._hidden.shape[2]).reshape(self._parts)
         scaled_hidden = self._hidden * scale
-        by_output = scaled_hidden.T @ self._odds
+        by_output = scaled_hidden.mT @ self._odds
         d_hidden = self._odds @ back["output"]
         scale -= np.multiply(scaled_hidden, self._hidden, out=scaled_hidden)
         d_hidden *= scale
+        del self._odds, self._hidden, scale, scaled_hidden
 
         d_sums = d_hidden @ back["from_context"]
         d_sums /= self._attention_totals
         d_scores = d_sums.reshape(self._shape) @ self._keys
         d_scores -= _row_sums(d_sums * self._context, 2 * stride).reshape(d_scores.shape)
         d_scores *= self._attention
-        d_queries = (d_scores @ self._windows).reshape(-1, width)
+        d_queries = (d_scores @ self._windows).reshape(self._parts)
         d_windows = self._attention.mT @ d_sums.reshape(self._shape)
         d_windows += d_scores.mT @ self._queries
 
         d_blocks = np.zeros((count + 1, stride, width), d_sums.dtype)
-        np.add(d_hidden @ back["from_token"], d_queries @ back["query"], out=d_blocks[1:].reshape(-1, width))
+        np.add(d_hidden @ back["from_token"], d_queries @ back["query"], out=d_blocks[1:].reshape(self._parts))
         d_blocks[1:] += d_windows[:, stride:]
         d_blocks[:-1] += d_windows[:, :stride]
-        others = (self._tokens.T @ d_queries, self._tokens.T @ d_hidden, self._context.T @ d_hidden, by_output)
-        return d_blocks.reshape(-1, width), np.concatenate(others, axis=None)
+        by_part = (self._tokens.mT @ d_queries, self._tokens.mT @ d_hidden, self._context.mT @ d_hidden, by_output)
+        return d_blocks.reshape(-1, width), np.hstack([part.reshape(stride, -1) for part in by_part]).sum(axis=0)
 
 
 class _Optimizer:
@@ -210,7 +222,8 @@ class _Optimizer:
         self._uses = np.zeros(model.boundary + 1, np.float32)
         # A complex number holds two weights, which halves the places that an update is scattered to.
         self._pairs = model.table.view(np.complex64)
-        self._columns = np.tile(np.arange(self._pairs.shape[1]), (self._settings.batch_windows + 1) * self._settings.stride)
+        most_inputs = (self._settings.batch_windows + 1) * self._settings.stride
+        self._columns = np.tile(np.arange(self._pairs.shape[1]), most_inputs)
 
     def step(self, tokens: np.ndarray, by_input: np.ndarray, by_others: np.ndarray, decay: float) -> None:
         self._uses[tokens] = _EMBEDDING_DAMPING
@@ -230,4 +243,4 @@ class _Optimizer:
 
 def _row_sums(matrix: np.ndarray, copies: int) -> np.ndarray:
     """Each row's sum, so many times over. For short rows this beats ``sum`` and broadcasting several times."""
-    return matrix @ np.ones((matrix.shape[1], copies), matrix.dtype)
+    return matrix @ np.ones((matrix.shape[-1], copies), matrix.dtype)

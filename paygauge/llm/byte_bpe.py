@@ -9,17 +9,23 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from paygauge.llm.batches import Ragged
+from paygauge.llm.merge_rounds import MergeTable
 from paygauge.llm.words import WordCache
 from paygauge.sources.files import Location
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _WORDS_PER_CALL = 64
+_SENTENCE_MARKS = b".,;:!?"
+_UNSUPPORTED_OPTIONS = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ſА-я]+\z"
 
 
 def share_tokenizer_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
@@ -31,14 +37,19 @@ def share_tokenizer_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 
 class ByteBpe:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, asking the library only for new words.
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, working on each distinct word only once.
 
-    Byte-level pre-tokenization always cuts where white space begins, so the stretches between such places can be
-    encoded on their own. A tokenizer for which that does not hold is refused.
+    Byte-level pre-tokenization always cuts where white space begins and where punctuation follows a letter, so the
+    stretches between such places can be encoded on their own. A tokenizer for which that does not hold is refused.
     """
 
     def __init__(self, content: bytes) -> None:
-        _require_cuts_at_white_space(json.loads(content))
+        definition = json.loads(content)
+        _require_cuts_at_white_space(definition)
+        ids = definition["model"]["vocab"]
+        pairs = enumerate(pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
+        self._merges = MergeTable({(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in pairs})
+        self._byte_ids = np.array([ids[character] for character in _byte_characters()], np.int32)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_padding()
@@ -46,15 +57,29 @@ class ByteBpe:
         self.tokens = [self._tokenizer.id_to_token(i) for i in range(self._tokenizer.get_vocab_size())]
         # An ordinary token has one character per byte.
         self._token_bytes = np.array([len(token) for token in self.tokens])
+        self._marks = set(_SENTENCE_MARKS)
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
-        self._cache = WordCache(self._encode_words)
+            self._marks -= set(added.content.encode())
+        self._cache = WordCache(self._encode_words, len(self.tokens))
 
     def encode(self, texts: pa.Array) -> Ragged:
         content = Ragged.from_binary(texts)
-        return self._cache.encode(content, _white_space_starts(content.values))
+        cuts, after_letter = _white_space_starts(content.values), (content.values[:-1] | 0x20) - np.uint8(ord("a")) < 26
+        for mark in self._marks:
+            cuts[1:] |= after_letter & (content.values[1:] == mark)
+        return self._cache.encode(content, cuts)
 
     def _encode_words(self, words: pa.Array) -> Ragged:
+        """A plain run of letters needs no further cutting, so only the file's merges are applied to it."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        letters, others = Ragged.from_binary(words.filter(plain)), pc.invert(plain)
+        merged = self._merges.merge(Ragged(self._byte_ids[letters.values], letters.offsets))
+        ids = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), plain, merged.to_binary())
+        ids = pc.replace_with_mask(ids, others, self._ask_library(words.filter(others)).to_binary())
+        return Ragged.from_binary(ids, np.int32)
+
+    def _ask_library(self, words: pa.Array) -> Ragged:
         """Words that would be cut apart anyway go to the library as one text, and their ids are parted by length."""
         content = Ragged.from_binary(words)
         begins_text = np.append(~_white_space_starts(content.values)[content.offsets[:-1]], True)
@@ -71,6 +96,13 @@ def load_byte_bpe(content: bytes) -> ByteBpe:
     return ByteBpe(content)
 
 
+def _byte_characters() -> list[str]:
+    """How tokens write each byte: a printable one as itself, and the others as further characters in order."""
+    alphabet = set(ByteLevel.alphabet())
+    stand_ins = iter(sorted(character for character in alphabet if ord(character) > 0xFF))
+    return [chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256)]
+
+
 def _white_space_starts(content: np.ndarray) -> np.ndarray:
     """Flags ASCII white space in UTF-8 that surely does not follow other white space."""
     is_space = (content == 0x20) | (content - np.uint8(0x09) <= 4)
@@ -89,5 +121,6 @@ def _require_cuts_at_white_space(definition: dict) -> None:
         token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
         for token in definition.get("added_tokens", [])
     )
-    if not plain or spanning or definition.get("normalizer") or definition["model"].get("dropout"):
-        raise ValueError("expected a byte-level BPE tokenizer without normalizer, prefix space or dropout")
+    options = map(definition["model"].get, _UNSUPPORTED_OPTIONS)
+    if not plain or spanning or definition.get("normalizer") or any(options):
+        raise ValueError("expected a plain byte-level BPE tokenizer without normalizer, prefix space or dropout")

@@ -13,6 +13,7 @@ from paygauge.llm.batches import Ragged, run_starts
 # A word needs a round per merge, so beyond this length the rounds would take quadratic time.
 MAX_ROUND_SYMBOLS = 512
 
+_SYMBOLS_AT_ONCE = 1 << 16
 _NO_MERGE = np.iinfo(np.int32).max
 _GONE = -1
 
@@ -29,6 +30,12 @@ class MergeTable:
 
     def merge(self, words: Ragged) -> Ragged:
         """Merge each non-empty word until no pair is left, always the lowest rank first and the leftmost of equals."""
+        if not len(words):
+            return words
+        parts = [self._merge_part(part) for part in words.parts(_SYMBOLS_AT_ONCE)]
+        return Ragged.from_lengths(*map(np.concatenate, zip(*((part.values, part.lengths) for part in parts))))
+
+    def _merge_part(self, words: Ragged) -> Ragged:
         merged = np.full(len(words.values), _GONE, np.int32)
         short = words.lengths <= MAX_ROUND_SYMBOLS
         places = np.flatnonzero(np.repeat(short, words.lengths))

@@ -89,7 +89,7 @@ class PieceModel:
         neighbours = {(ids.get(a, 0), ids.get(b, 0)) for piece in ids for a, b in pairwise(piece)}
         self._neighbours = pd.Index([a << 32 | b for a, b in neighbours], dtype=np.int64)
         self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, self.size)
 
         surfaces = [_surface(library, i) for i in range(self.size)]
         opening = [text if library.id_to_piece(i)[0] != _MARK else text[1:] for i, text in enumerate(surfaces)]
@@ -165,7 +165,8 @@ def _as_text(content: pa.BinaryArray) -> pa.StringArray:
     try:
         return content.cast(pa.string())
     except pa.ArrowInvalid:
-        return pa.array([part.decode(errors="surrogateescape").translate(_ESCAPED_BYTES) for part in content.to_pylist()])
+        escaped = (part.decode(errors="surrogateescape") for part in content.to_pylist())
+        return pa.array([part.translate(_ESCAPED_BYTES) for part in escaped])
 
 
 def _surface(library: SentencePieceProcessor, piece_id: int) -> bytes:

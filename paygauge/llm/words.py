@@ -8,10 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from paygauge.llm.batches import Ragged
+from paygauge.llm.batches import Ragged, ranges
 
-_MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_WORD_BYTES = 24
+_SLOT_BITS = 21
+_KEY_BYTES = 32
+_MAX_CACHED_IDS = 12
+_RECALLED_BYTES_AT_ONCE = 64 << 10
+_HASH_FACTORS = np.random.default_rng(0).integers(2**64, size=_KEY_BYTES // 8, dtype=np.uint64) | 1
+_PADDING_BY_LENGTH = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -31,35 +35,58 @@ def count_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
 
 
 class WordCache:
-    """Turns texts into token ids word by word, and remembers the ids of a bounded number of short words."""
+    """Turns texts into token ids word by word, and remembers the ids of short words in a table of fixed size.
 
-    def __init__(self, encode_words: Callable[[pa.Array], Ragged]) -> None:
+    A word has one slot, chosen by a hash, and replaces whatever was there. Slots hold the word's bytes, so a
+    collision costs time but never gives wrong ids.
+    """
+
+    def __init__(self, encode_words: Callable[[pa.Array], Ragged], vocabulary_size: int) -> None:
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._keys = np.zeros((1 << _SLOT_BITS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((len(self._keys), _MAX_CACHED_IDS), np.min_scalar_type(vocabulary_size))
+        self._counts = np.zeros(len(self._keys), np.uint8)
 
     def encode(self, texts: Ragged, cuts: np.ndarray) -> Ragged:
         """The int32 ids of UTF-8 ``texts``. ``cuts`` flags the bytes before which no token can continue."""
         bounds = np.append(cuts, True)
         bounds[texts.offsets] = True
-        offsets = np.flatnonzero(bounds)
-        words = Ragged(texts.values, offsets).to_binary().dictionary_encode()
-        ids = Ragged.from_binary(self._packed_ids(words.dictionary).take(words.indices), np.int32)
-        return Ragged(ids.values, ids.offsets[np.searchsorted(offsets, texts.offsets)])
-
-    def _packed_ids(self, words: pa.Array) -> pa.Array:
-        packed = pa.array(list(map(self._known.get, words.to_numpy(zero_copy_only=False))), pa.binary())
-        if not packed.null_count:
-            return packed
-        missing = packed.is_null()
-        new_words = words.filter(missing)
-        new_ids = self._encode_words(new_words.cast(pa.string())).to_binary()
-        self._remember(new_words, new_ids)
-        return pc.replace_with_mask(packed, missing, new_ids)
-
-    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
-        short = pc.less_equal(pc.binary_length(words), _MAX_CACHED_WORD_BYTES)
-        self._known.update(zip(*(column.filter(short).to_numpy(zero_copy_only=False) for column in (words, ids))))
-        # Frequent words arrive early, so the latest ones make room.
-        if len(self._known) > _MAX_CACHED_WORDS:
-            for _ in range(len(self._known) - _MAX_CACHED_WORDS * 3 // 4):
-                self._known.popitem()
+        words = Ragged(texts.values, np.flatnonzero(bounds))
+        if not len(words):
+            return Ragged(np.zeros(0, np.int32), texts.offsets)
+        known, counts = map(np.concatenate, zip(*map(self._recall, words.parts(_RECALLED_BYTES_AT_ONCE))))
+
+        missing = np.flatnonzero(counts == 0)
+        new_words = words.to_binary().take(missing).dictionary_encode()
+        new_ids = self._encode_words(new_words.dictionary.view(pa.string()))
+        self._remember(Ragged.from_binary(new_words.dictionary), new_ids)
+        added = Ragged.from_binary(new_ids.to_binary().take(new_words.indices), np.int32)
+
+        known_before = Ragged.from_lengths(known, counts).offsets
+        first_words = np.searchsorted(words.offsets, texts.offsets)
+        ids = np.insert(known.astype(np.int32), known_before[missing].repeat(added.lengths), added.values)
+        return Ragged(ids, known_before[first_words] + added.offsets[np.searchsorted(missing, first_words)])
+
+    def _recall(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words that are in the table, and how many each word has there."""
+        keys, slots = _keys_and_slots(words)
+        differs = (self._keys.take(slots, axis=0) != keys).view(np.uint32).ravel()
+        counts = self._counts.take(slots) * (differs == 0)
+        return self._ids.take(ranges(slots * _MAX_CACHED_IDS, counts.astype(np.intp))), counts
+
+    def _remember(self, words: Ragged, ids: Ragged) -> None:
+        keys, slots = _keys_and_slots(words)
+        short = np.flatnonzero((words.lengths < _KEY_BYTES) & (ids.lengths <= _MAX_CACHED_IDS))
+        filled, first = np.unique(slots[short], return_index=True)
+        chosen = short[first]
+        self._keys[filled], self._counts[filled] = keys[chosen], ids.lengths[chosen]
+        self._ids[filled] = ids.values.take(ids.offsets[chosen, None] + np.arange(_MAX_CACHED_IDS), mode="clip")
+
+
+def _keys_and_slots(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bytes, padded with FF, which UTF-8 never holds. Only a word that leaves room for one is cached."""
+    padded = np.append(words.values, np.zeros(_KEY_BYTES, np.uint8))
+    from_each_byte = np.ndarray(len(words.values), f"V{_KEY_BYTES}", padded, strides=1)
+    keys = from_each_byte[words.offsets[:-1]].view(np.uint64).reshape(-1, _KEY_BYTES // 8)
+    keys |= _PADDING_BY_LENGTH.take(words.lengths, axis=0, mode="clip")
+    return keys, ((keys ^ keys >> 32) @ _HASH_FACTORS >> 64 - _SLOT_BITS).view(np.intp)
