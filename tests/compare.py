@@ -29,10 +29,15 @@ def r2_of(scored: pd.DataFrame, prediction: str = "prediction") -> float:
     return 1 - ((scored[prediction] - scored["label"]) ** 2).mean(skipna=False) / scored["label"].var(ddof=0)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def batch_mean_loss(scored: pd.DataFrame, order: str = "row_id") -> float:
+    ordered = scored.sort_values(order, ignore_index=True)
+    return ((ordered["prediction"] - ordered["label"]) ** 2).groupby(ordered.index // 64).mean().mean()
+
+
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in tables:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return pa.table(database.sql(sql))
 
@@ -51,9 +56,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> None:
     """The same columns, types and multiset of rows, with floats equal to nine digits (float32: five)."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = result.toArrow(), run_sql(sql, data_dir, tables)
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for actual_row, expected_row in zip(tuples(actual), tuples(expected)):
