@@ -18,6 +18,7 @@ class ArticleReader:
     """A wrapper with the way to its article: the region with the most text that varies and is not links.
 
     Within the region everything is read except furniture, lists of links and notices that are the same on every page.
+    A notice in a bare paragraph that adjoins the article's own paragraphs counts as one of them.
     """
 
     def __init__(self, wrapper: Node) -> None:

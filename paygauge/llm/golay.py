@@ -82,7 +82,8 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
 @cache
 def _errors_by_syndrome() -> np.ndarray:
     """For each syndrome, the patterns of at most 4 bits that cause it, lightest first."""
-    patterns = [sum(1 << bit for bit in bits) for weight in range(5) for bits in combinations(range(_WORD_BITS), weight)]
+    choices = (bits for weight in range(5) for bits in combinations(range(_WORD_BITS), weight))
+    patterns = [sum(1 << bit for bit in bits) for bits in choices]
     errors = np.full((1 << _CHECK_BITS, _MOST_NEARBY), -1)
     found = [0] * len(errors)
     for pattern, syndrome in zip(patterns, _syndromes(np.array(patterns)).tolist()):

@@ -51,7 +51,8 @@ _IMPLIED_ENDS = {
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 
 # Every branch matches to the end of the page if it must, so nothing is ever scanned twice.
@@ -204,7 +205,7 @@ def _is_hidden(source: str) -> bool:
 
 @lru_cache(maxsize=4096)
 def _label(tag: str, source: str, in_article: bool) -> str:
-    """The kind, the tag and the first class or the id, without serial numbers. An article's own header is part of it."""
+    """The kind, the tag and the first class or the id, without serial numbers. An article's header is part of it."""
     attributes = _attributes(source)
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     kind = Kind.BOX if tag == "header" and in_article else _KINDS[tag]

@@ -7,7 +7,6 @@ raises the likelihood by more than a penalty (Lui, Lau and Baldwin, TACL 2014).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -42,7 +42,7 @@ def score_documents(
     ``held_out`` is null is learned from, a repeated row is learned from and returned each time, and with nothing to
     learn from all subwords are equally likely. Other columns are ignored, and no documents give no rows.
     """
-    texts = docs.select(*document_key(), whole_text().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    texts = docs.select(*document_key(), whole_text().alias("text"), held_out.eqNullSafe(True).alias("held_out"))
     corpus = SubwordCorpus(texts, tokenizer_file)
     scored = corpus.score(corpus.train(settings, shard_tokens))
     key = F.struct(*DOCUMENT_KEY)

@@ -48,7 +48,7 @@ class SearchSettings:
 def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """For each query the ``k`` found rows with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` found rows with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id, ties go
     to the smaller id, and with at most ``k`` candidates all are returned. A row takes no part if its id is null or
@@ -75,7 +75,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """By brute force over ``usable_vectors`` of one length, for at most ``MAX_EXACT_QUERIES``: the measure of recall."""
+    """The measure of recall: brute force over ``usable_vectors`` of one length, for a bounded number of queries."""
     shared = vectors.sparkSession.sparkContext.broadcast(collect_bounded(queries, MAX_EXACT_QUERIES, "exact queries"))
 
     def compare(batches: Batches) -> Batches:
@@ -188,7 +188,8 @@ class ForestIndex:
                     sent = batch.take(np.full(len(starts), row)).append_column("cell", pa.array(cell[starts]))
                     yield sent.append_column("leaves", by_cell.to_lists())
 
-        return map_batches(queries, route, queries.selectExpr("*", "0L AS cell", "array(0) AS leaves").schema.toNullable())
+        schema = queries.selectExpr("*", "0L AS cell", "array(0) AS leaves").schema.toNullable()
+        return map_batches(queries, route, schema)
 
 
 def _measure(vectors: DataFrame) -> tuple[int, int, float]:

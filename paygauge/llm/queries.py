@@ -54,7 +54,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards of nearly equal bytes, cut along language, source and length."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     assigned = assign_shards(_table(spark, data_dir, "documents"), shards=SHARDS, carry={"text_crc32": checksum})
-    return assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return assigned.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ def _halve(blocks: DataFrame, shard_bytes: float) -> DataFrame:
         "low": F.when(~left, F.col("middle")).otherwise(F.col("low")),
         "bytes_before": F.col("bytes_before") + F.when(~left, F.col("left_bytes")).otherwise(0),
     }
-    return blocks.join(F.broadcast(medians), "low", "left").withColumns(moved).select(blocks.drop("key", "block").columns)
+    halved = blocks.join(F.broadcast(medians), "low", "left").withColumns(moved)
+    return halved.select(blocks.drop("key", "block").columns)
 
 
 def _weighted_medians(blocks: DataFrame, shard_bytes: float) -> DataFrame:
@@ -172,6 +173,10 @@ def _weighted_medians(blocks: DataFrame, shard_bytes: float) -> DataFrame:
         .where(covers_place)
         .withColumn("median_goes_left", F.expr("start + weight / 2 <= wanted"))
         .selectExpr(
-            "low", "middle", "key AS median", "median_goes_left", "start + if(median_goes_left, weight, 0) AS left_bytes"
+            "low",
+            "middle",
+            "key AS median",
+            "median_goes_left",
+            "start + if(median_goes_left, weight, 0) AS left_bytes",
         )
     )

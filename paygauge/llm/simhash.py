@@ -128,7 +128,7 @@ def _tiled_entries(fingerprints: DataFrame, keys: FuzzyKeys, tile_rows: int) ->
     row, column = (f"pmod(xxhash64(fingerprint, '{side}'), {side})" for side in ("height", "width"))
     along_row = f"sequence({row} * width, ({row} + 1) * width - 1)"
     along_column = f"sequence({column}, height * width - 1, width)"
-    tiles = f"CASE WHEN height IS NULL THEN array(0L) ELSE array_union({along_row}, if(resident, {along_column}, array())) END"
+    tiles = f"if(height IS NULL, array(0L), array_union({along_row}, if(resident, {along_column}, array())))"
     return (
         _entries(fingerprints, keys)
         .join(crowded, "key", "left")
@@ -158,7 +158,7 @@ def _link_tiles(tiles: pa.RecordBatch, keys: FuzzyKeys) -> pa.RecordBatch:
 def _near_pairs(
     tiles: np.ndarray, prints: np.ndarray, seekers: np.ndarray, residents: np.ndarray, max_distance: int
 ) -> Iterator[np.ndarray]:
-    """The rows of near seekers and residents. Step ``n`` holds all seekers against the ``n``-th resident of their tile."""
+    """The rows of near seekers and residents. Step ``n`` holds each seeker against its tile's ``n``-th resident."""
     starts, stops = (np.searchsorted(tiles[residents], tiles[seekers], side) for side in ("left", "right"))
     busiest_first = np.argsort(starts - stops, kind="stable")
     seekers, starts, sizes = seekers[busiest_first], starts[busiest_first], (stops - starts)[busiest_first]

@@ -113,7 +113,8 @@ def _score_frequent(batches: Batches, frequent: pa.Table, ends: int) -> Batches:
             "n_known": pa.array(np.bincount(owners[known], minlength=size) + (ends > 0)),
             "log_counts": pa.array(np.bincount(owners, logs, size) + math.log10(ends + 1)),
         }
-        yield pa.record_batch({name: batch[name] for name in DOCUMENT_KEY} | {"word": pa.nulls(size, words.type)} | sums)
+        keys = {name: batch[name] for name in DOCUMENT_KEY}
+        yield pa.record_batch(keys | {"word": pa.nulls(size, words.type)} | sums)
 
         rare = np.flatnonzero((counts < 0)[texts.values])
         yield pa.record_batch(
