@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -152,3 +154,16 @@ def test_money_errors_undo_the_target_transform(spark, log_target):
     assert (measures.rmse, measures.mae, measures[-1]) == pytest.approx((math.sqrt(2.6), 1.4, 15))
     for name in ("mse", "r2"):
         assert measures[name] == pytest.approx(RegressionEvaluator(metricName=name).evaluate(scored))
+
+
+@settings(max_examples=10)
+@given(st.lists(st.text("<<>\n\ra $1\\", max_size=12), min_size=100, max_size=200))
+def test_tags_are_the_shortest_spans_within_a_line(spark, values):
+    rows = frame(spark, zip(values), "text STRING").select("text", text.strip_html(F.col("text")))
+    assert dict(rows.collect()) == {value: re.sub("<.*?>", "", value) for value in values}
+
+
+def test_a_million_unclosed_tags_are_cleaned_in_seconds(spark):
+    hostile, start = frame(spark, [("<" * 1_000_000 + "cook\n<b>soup",)], "text STRING"), time.monotonic()
+    assert hostile.select(text.normalize_text(F.col("text"), [])).first()[0] == "cook soup"
+    assert time.monotonic() - start < 30
