@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +18,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _CHUNK_BYTES = 4 << 20
 
 
+class FileEntry(NamedTuple):
+    location: Location
+    uri: str
+    size: int
+    modified: int
+
+
 class Location:
     """A file or folder, accessed through Hadoop with the session's own configuration and credentials."""
 
@@ -58,6 +66,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def files(self) -> Iterator[FileEntry]:
+        """This file, or every file below this folder, whatever its name; none if it does not exist."""
+        for status in self._system.listStatus(self._path) if self.exists() else ():
+            path = status.getPath()
+            location = Location(self.spark, path.toString())
+            if status.isDirectory():
+                yield from location.files()
+            else:
+                yield FileEntry(location, path.toUri().toString(), status.getLen(), status.getModificationTime())
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -66,8 +84,11 @@ class Location:
         """A cheap token that changes when the content is replaced or added to."""
         return [self.uri, self.size(), self._system.getFileStatus(self._path).getModificationTime()]
 
-    def read_bytes(self) -> bytes:
+    def read_bytes(self, count: int | None = None) -> bytes:
+        """The whole content, or just its first ``count`` bytes."""
         with closing(self._system.open(self._path)) as stream:
+            if count is not None:
+                return bytes(stream.readNBytes(count))
             return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
 
     def write_bytes(self, content: bytes) -> None:

@@ -1,7 +1,8 @@
 """Tables in SQLite files, read in parallel and without changing the files.
 
-On a mounted file system a large file is cut into rowid ranges, one per task. SQLite cannot open a file
-in HDFS or an object store, so there each task loads one whole file, which must be under 2 GB.
+Files are recognized by their header and tables by their name in any case. On a mounted file system a large table
+is cut into rowid ranges with equally many rows, one per task. SQLite cannot open a file in HDFS or an object store,
+so there each task loads one whole file, and a file over ``MAX_REMOTE_BYTES`` is refused.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,15 @@ from pyspark.sql.types import StructType
 
 from paygauge import schemas
 from paygauge.cluster import ship_package
-from paygauge.sources.files import Location
+from paygauge.sources.files import FileEntry, Location
+from paygauge.sources.tables import small_table
 
 BYTES_PER_TASK = 64 << 20
-_ROWS_PER_BATCH = 5_000
-_DATABASE_NAME = r"\.(db|sqlite3?)$"
+MAX_REMOTE_BYTES = 1 << 30
 
+_HEADER = b"SQLite format 3\x00"
+_ROWS_PER_BATCH = 5_000
+_RANGES = "path STRING, rows STRING"
 # Source databases may call the table of role names "role".
 _STORED_NAMES = {"job_role": ("job_role", "role")}
 
@@ -41,45 +45,41 @@ class _Scan:
     bytes_per_task: int
 
     def plan_ranges(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """At least one range, as a condition on its ``rows``, for each file that holds the table."""
         for file in _records(files):
+            with open(unquote(urlparse(file["path"]).path), "rb") as content:
+                if content.read(len(_HEADER)) != _HEADER:
+                    continue
             with _open_read_only(file["path"]) as database:
-                table = self._table_in(database)
-                ends = f"SELECT (SELECT min(rowid) FROM {table}), (SELECT max(rowid) FROM {table})"
-                low, high = database.execute(ends).fetchone() if table else (None, None)
-            if low is not None:
-                step = (high - low) // math.ceil(file["length"] / self.bytes_per_task) + 1
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"path": file["path"], "first": first, "last": min(first + step - 1, high)}
-                        for first in range(low, high + 1, step)
-                    ]
-                )
+                if table := self._table_in(database):
+                    ranges = _even_ranges(database, table, math.ceil(file["size"] / self.bytes_per_task))
+                    yield pa.record_batch({"path": [file["path"]] * len(ranges), "rows": ranges})
 
     def read_ranges(self, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _records(ranges):
             with _open_read_only(part["path"]) as database:
-                yield from self._fetch(database, f"rowid BETWEEN {part['first']} AND {part['last']}")
+                yield from self._fetch(database, part["rows"])
+
+    def find_in_contents(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"found": [True]}) for database in _load(files) if self._table_in(database))
 
     def read_contents(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _records(files):
-            with closing(sqlite3.connect(":memory:")) as database:
-                database.deserialize(file["content"])
+        for database in _load(files):
+            if self._table_in(database):
                 yield from self._fetch(database, "TRUE")
 
     def _table_in(self, database: sqlite3.Connection) -> str | None:
-        present = {name for (name,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
+        listed = database.execute("SELECT lower(name) FROM sqlite_master WHERE type IN ('table', 'view')")
+        present = {name for (name,) in listed}
         return next((name for name in self.names if name in present), None)
 
     def _fetch(self, database: sqlite3.Connection, rows: str) -> Iterator[pa.RecordBatch]:
-        table = self._table_in(database)
-        if table is None:
-            return
         # SQLite lets any column hold any type.
         columns = ", ".join(
             f"CAST({field.name} AS {'INTEGER' if pa.types.is_integer(field.type) else 'TEXT'})"
             for field in self.schema
         )
-        query = f"SELECT {columns} FROM {table} WHERE {rows} AND ({self.condition})"
+        query = f"SELECT {columns} FROM {self._table_in(database)} WHERE {rows} AND ({self.condition})"
         cursor = database.execute(query, self.parameters)
         while fetched := cursor.fetchmany(_ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*fetched)), schema=self.schema)
@@ -93,25 +93,75 @@ def read_sqlite(
     parameters: Sequence[object] = (),
     bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
-    """All rows of a source table in one database file, or in a folder of ``.db`` or ``.sqlite`` files.
+    """All rows of a source table in one database file, or in all database files below a folder.
 
-    Files without the table add nothing. ``condition`` is evaluated by SQLite, with ``?`` standing for
-    the ``parameters``, so that unwanted rows never leave the file.
+    Files without the table add nothing, but it is an error if no file has it. ``condition`` is evaluated by SQLite,
+    with ``?`` standing for the ``parameters``, so that unwanted rows never leave the file.
     """
     ship_package(spark)
     schema = StructType.fromDDL(schemas.TABLES[table])
     scan = _Scan(_STORED_NAMES.get(table, (table,)), to_arrow_schema(schema), condition, parameters, bytes_per_task)
-    files, location = spark.read.format("binaryFile").load(path), Location(spark, path)
-    if location.is_folder():
-        files = files.where(files["path"].rlike(_DATABASE_NAME))
-    if files.select("path").isEmpty():
-        raise ValueError(f"there is no database file at {path}")
-    if urlparse(location.uri).scheme != "file":
-        return files.select("content").mapInArrow(scan.read_contents, schema)
-    listing = files.selectExpr("_metadata.file_path AS path", "length")
-    ranges = listing.mapInArrow(scan.plan_ranges, "path STRING, first BIGINT, last BIGINT")
-    tasks = max(spark.sparkContext.defaultParallelism, location.size() // bytes_per_task)
-    return ranges.repartition(tasks).mapInArrow(scan.read_ranges, schema)
+    location = Location(spark, path)
+    read = _read_mounted if urlparse(location.uri).scheme == "file" else _read_remote
+    rows = read(location, list(location.files()), scan, schema)
+    if rows is None:
+        raise ValueError(f"no database file at {path} holds a table {' or '.join(scan.names)}")
+    return rows
+
+
+def _read_mounted(location: Location, files: list[FileEntry], scan: _Scan, schema: StructType) -> DataFrame | None:
+    spark = location.spark
+    listing = small_table(spark, [(file.uri, file.size) for file in files], "path STRING, size BIGINT")
+    ranges = listing.mapInArrow(scan.plan_ranges, _RANGES).collect()
+    if not ranges:
+        return None
+    tasks = max(spark.sparkContext.defaultParallelism, sum(file.size for file in files) // scan.bytes_per_task + 1)
+    numbered = small_table(spark, [(*part, number) for number, part in enumerate(ranges)], f"{_RANGES}, number INT")
+    return numbered.repartitionById(min(tasks, len(ranges)), "number").mapInArrow(scan.read_ranges, schema)
+
+
+def _read_remote(location: Location, files: list[FileEntry], scan: _Scan, schema: StructType) -> DataFrame | None:
+    root = location.uri
+    for file in files:
+        hidden = any(name.startswith(("_", ".")) for name in file.uri.removeprefix(root).split("/"))
+        if (hidden or file.size > MAX_REMOTE_BYTES) and file.location.read_bytes(len(_HEADER)) == _HEADER:
+            reason = "has a name that Spark skips" if hidden else f"is over {MAX_REMOTE_BYTES:,} bytes"
+            raise ValueError(f"{file.uri} {reason}; put it on a file system that every executor has mounted")
+    stored = location.spark.read.load(location.path, "binaryFile", recursiveFileLookup=True)
+    contents = stored.where(f"length <= {MAX_REMOTE_BYTES}").select("content")
+    if contents.mapInArrow(scan.find_in_contents, "found BOOLEAN").isEmpty():
+        return None
+    return contents.mapInArrow(scan.read_contents, schema)
+
+
+def _even_ranges(database: sqlite3.Connection, table: str, parts: int) -> list[str]:
+    """Conditions that cut a table into equally many rows, however its rowids lie. One without rowids stays whole."""
+    try:
+        starts = [database.execute(f"SELECT min(rowid) FROM {table}").fetchone()[0]]
+    except sqlite3.OperationalError as error:
+        if "no such column" not in str(error):
+            raise
+        return ["TRUE"]
+    if parts == 1 or starts[0] is None:
+        return ["TRUE"]
+    step = math.ceil(database.execute(f"SELECT count(*) FROM {table}").fetchone()[0] / parts)
+    ahead = f"SELECT rowid FROM {table} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET {step}"
+    while following := database.execute(ahead, starts[-1:]).fetchone():
+        starts.append(following[0])
+    ends = [f" AND rowid < {start}" for start in starts[1:]]
+    return [f"rowid >= {start}{end}" for start, end in zip(starts, [*ends, ""])]
+
+
+def _load(files: Iterator[pa.RecordBatch]) -> Iterator[sqlite3.Connection]:
+    for batch in files:
+        for value in batch["content"]:
+            content = bytearray(value.as_buffer())
+            if content.startswith(_HEADER):
+                # These two bytes may ask for a write-ahead log, which a database in memory cannot have.
+                content[18:20] = b"\x01\x01"
+                with closing(sqlite3.connect(":memory:")) as database:
+                    database.deserialize(content)
+                    yield database
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -113,13 +113,14 @@ def test_sqlite_files_are_read_from_a_file_system_that_is_not_mounted(spark, dat
     assert tuples(read_sqlite(spark, unmounted(folder), "job_role")) == in_order(roles)
 
 
-def test_a_named_database_needs_no_extension_but_a_folder_needs_a_database(spark, databases, tmp_path):
+def test_a_named_database_needs_no_extension_and_a_folder_needs_a_database(spark, databases, tmp_path):
     folder, _ = databases
     (tmp_path / "backups").mkdir()
-    (tmp_path / "backups/roles.bak").write_bytes((folder / "a.db").read_bytes())
-    assert read_sqlite(spark, f"{tmp_path}/backups/roles.bak", "job_role").count() == 1500
     with pytest.raises(ValueError, match="no database file"):
         read_sqlite(spark, f"{tmp_path}/backups", "job_role")
+    (tmp_path / "backups/roles.bak").write_bytes((folder / "a.db").read_bytes())
+    for path in ("backups", "backups/roles.bak"):
+        assert read_sqlite(spark, f"{tmp_path}/{path}", "job_role").count() == 1500
 
 
 def test_control_files_can_be_replaced(spark, tmp_path):
