@@ -17,25 +17,32 @@ from paygauge.operators.validation import with_errors
 from paygauge.plans.incremental import FETCH_ORDER
 from paygauge.settings import CleaningSettings
 from paygauge.sources.stored import AppendTable, KeyedTable, UniqueTable, newest
-from paygauge.streaming.job import StreamJob
+from paygauge.streaming.job import BUCKETS, StreamJob
+
+_NEIGHBOURING_IDS = 4096
 
 
 class SnapshotStream(StreamJob):
     """The raw stage, from separate streams of postings and role links.
 
     A link may follow its posting after any delay, so a stream-to-stream join would have to hold every
-    text in its state for ever. Arrivals are appended to a table instead, and each micro-batch replaces
-    the raw rows of just the postings that it touches.
+    text in its state for ever. Postings and links are instead stored apart, in ``buckets`` by id. Each
+    micro-batch reads the buckets that it touches and replaces the raw rows of just its own postings. Ids
+    rise with time and neighbours share a bucket, so fresh arrivals touch few.
     """
 
     sources = ("vacancy", "vacancy_roles")
 
-    def __init__(self, spark: SparkSession, folder: str, job_role: DataFrame, cutoff: dt.date) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, job_role: DataFrame, cutoff: dt.date, buckets: int = BUCKETS
+    ) -> None:
         super().__init__(spark, folder)
         self.job_role = job_role
         self.cutoff = cutoff
-        arrival = f"{schemas.TABLES['vacancy']}, date DATE, role_id BIGINT, is_link BOOLEAN"
-        self.arrivals = AppendTable(spark, f"{folder}/arrivals", arrival)
+        bucket = f"pmod(xxhash64(id DIV {_NEIGHBOURING_IDS}), {buckets})"
+        dated = f"{schemas.TABLES['vacancy']}, date DATE"
+        self.postings = AppendTable(spark, f"{folder}/postings", dated, bucket=bucket)
+        self.links = AppendTable(spark, f"{folder}/links", "id BIGINT, role_id BIGINT", bucket=bucket)
         self.raw = KeyedTable(spark, f"{folder}/raw", schemas.RAW, ["id"])
 
     def writer(self, postings: DataFrame, links: DataFrame) -> DataStreamWriter:
@@ -47,12 +54,11 @@ class SnapshotStream(StreamJob):
         return self.raw.read()
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.arrivals.append(batch, position=batch_id)
-        # Ids rise with time, so their range lets Parquet skip most of the history unread.
-        lowest, highest = batch.selectExpr("min(id)", "max(id)").first()
-        nearby = self.arrivals.read().where(F.col("id").between(lowest, highest))
-        touched = nearby.where("NOT is_link").drop("role_id").join(batch.select("id").distinct(), "id", "left_semi")
-        links = RoleLinks(nearby.where("is_link").selectExpr("id AS vacancy_id", "role_id"), self.job_role)
+        self.postings.append(batch.where("NOT is_link"), position=batch_id)
+        self.links.append(batch.where("is_link"), position=batch_id)
+        buckets = self.postings.buckets_of(batch)
+        touched = self.postings.read(buckets).join(batch.select("id").distinct(), "id", "left_semi")
+        links = RoleLinks(self.links.read(buckets).withColumnRenamed("id", "vacancy_id"), self.job_role)
         self.raw.append(links.of(batch).attach(touched), position=batch_id)
 
 

@@ -11,7 +11,7 @@ from paygauge.functions.dates import utc_day
 from paygauge.functions.metrics import error_measures, is_scored
 from paygauge.operators.history import RUN, best_step
 from paygauge.sources.stored import UniqueTable
-from paygauge.streaming.job import StreamJob
+from paygauge.streaming.job import BUCKETS, StreamJob
 
 
 class EvaluationStream(StreamJob):
@@ -37,15 +37,17 @@ class BestEpochStream(StreamJob):
     """Each training run's best epoch so far.
 
     A step that is logged again can lose its lead, so the current loss of every step is stored, and the
-    standing of a run is worked out anew whenever one of its steps arrives.
+    standing of a run is worked out anew whenever one of its steps arrives. The losses lie in ``buckets`` by
+    run, and a micro-batch reads and resolves only the buckets of its own runs.
     """
 
     sources = ("run_metrics",)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
         super().__init__(spark, folder)
+        bucket = f"pmod(xxhash64({', '.join(RUN)}), {buckets})"
         self.losses = UniqueTable(
-            spark, f"{folder}/losses", schemas.TABLES["run_metrics"], [*RUN, "step"], ["logged_at", "value"]
+            spark, f"{folder}/losses", schemas.TABLES["run_metrics"], [*RUN, "step"], ["logged_at", "value"], bucket
         )
         schema = "experiment STRING, run STRING, last_epoch INT, best_epoch INT, best_val_loss DOUBLE"
         self.standings = UniqueTable(spark, f"{folder}/standings", schema, RUN)
@@ -59,7 +61,7 @@ class BestEpochStream(StreamJob):
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         self.losses.upsert(batch, position=batch_id)
         standings = (
-            self.losses.read()
+            self.losses.read(self.losses.buckets_of(batch))
             .join(batch.select(*RUN).distinct(), list(RUN), "left_semi")
             .groupBy(*RUN)
             .agg(F.max("step").alias("last_epoch"), best_step(F.col("value")).alias("best"))

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 import uuid
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -164,3 +165,37 @@ def test_a_step_logged_again_loses_its_lead(spark, inbox, folder, deliver_with_a
     assert tuples(job.read()) == [("pay", "run", 3, 2, 0.5)]
     deliver_with_a_stop(job, run_metrics=[loss(2, math.nan, 4), loss(1, 0.1, 0)])
     assert tuples(job.read()) == [("pay", "run", 3, 3, 0.7)]
+
+
+@pytest.fixture
+def rows_opened(monkeypatch):
+    """Receives the number of rows in each file of a stored table that gets read."""
+    counts, scan = [], AppendTable._scan
+
+    def counting_scan(table, loads):
+        rows = scan(table, loads)
+        counts.extend(pq.read_metadata(urlparse(file).path).num_rows for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(AppendTable, "_scan", counting_scan)
+    return counts
+
+
+def test_two_late_links_read_only_their_own_buckets(spark, inbox, folder, rows_opened):
+    job, ids = SnapshotStream(spark, folder, frame(spark, [(7, "cook")], "job_role"), CUTOFF), range(0, 10**7, 5000)
+    inbox.deliver(job, vacancy=map(posting, ids), vacancy_roles=[(key, 7) for key in ids])
+    rows_opened.clear()
+    inbox.deliver(job, vacancy_roles=[(ids[0], 7), (ids[-1], 7)])
+    assert len(rows_opened) == 6 and sum(rows_opened) < 2 * len(ids) / 10
+    assert sorted(row.id for row in job.read().collect()) == [ids[0], *ids, ids[-1]]
+
+
+def test_a_late_loss_reads_only_its_own_bucket(spark, inbox, folder, rows_opened):
+    job, noon = BestEpochStream(spark, folder), dt.datetime(2025, 3, 1, 12, tzinfo=dt.UTC)
+    inbox.deliver(job, run_metrics=[("pay", f"run {number}", "val_loss", 1, 0.5, noon) for number in range(2000)])
+    rows_opened.clear()
+    inbox.deliver(job, run_metrics=[("pay", "run 7", "val_loss", 2, 0.4, noon)])
+    assert len(rows_opened) == 2 and sum(rows_opened) < 2000 / 20
+    assert tuples(job.read().where("best_epoch = 2")) == [("pay", "run 7", 2, 2, 0.4)]
+    with pytest.raises(ValueError, match="other buckets"):
+        BestEpochStream(spark, folder, buckets=5).losses.read()
