@@ -18,8 +18,8 @@ _OPTIONS = {
     "databases": {"help": "SQLite file, or folder of such files, to read instead of --tables"},
     "vocabulary": {"help": "JSON vocabulary to use, with the standard stop words, instead of --tables"},
     "cutoff": {"help": "take postings published before this day (yyyy-mm-dd)", "type": dt.date.fromisoformat},
-    "raw": {"help": "the raw stage, as written by ingest"},
-    "clean": {"help": "the clean stage, as written by preprocess"},
+    "raw": {"help": "the raw stage as CSV, from ingest or another tool; ids are optional"},
+    "clean": {"help": "the clean stage as CSV, from preprocess or another tool; ids are optional"},
     "sets": {"help": "the folder written by split, or one with train, val and test CSV files or a split_rows table"},
     "train": {"help": "CSV file or folder of the train set"},
     "val": {"help": "CSV file or folder of the validation set"},
@@ -36,6 +36,7 @@ _OPTIONS = {
     "inbox": {"help": "folder whose subfolders, named after tables, receive Parquet files"},
     "interval": {"help": "keep running and look for files this often, e.g. '1 minute'"},
     "files_per_batch": {"help": "the most files to take in one micro-batch", "type": int},
+    "buckets": {"help": "parts of the history of snapshot and best-epoch; fixed at the first start", "type": int},
     "job": {"help": "the streaming job", "choices": commands.STREAM_JOBS},
     "name": {"help": "one of: %(choices)s", "choices": commands.QUERIES, "metavar": "QUERY"},
     "output": {"help": "folder to write to"},

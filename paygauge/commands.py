@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from paygauge.models.attention import TunedText
 from paygauge.models.head import Head
 from paygauge.models.model import open_encoder, open_model
-from paygauge.models.tokenizer import Tokenizer
-from paygauge.models.training import FrozenText
+from paygauge.models.text_side import FrozenText, TunedText
 from paygauge.operators.cleaning import Cleaner
 from paygauge.operators.estimates import Estimator
-from paygauge.operators.examples import build_examples, labelled
+from paygauge.operators.examples import labelled
 from paygauge.operators.snapshot import RoleLinks
 from paygauge.plans import end_to_end, regressors
 from paygauge.plans import evaluate as evaluation
@@ -22,13 +21,14 @@ from paygauge.plans import prepare as stages
 from paygauge.plans import train as training
 from paygauge.plans.estimate import estimate_missing
 from paygauge.plans.incremental import CleanStore, PostingStore, RunHistory, SnapshotStore
-from paygauge.plans.model_input import read_prepared_rows
+from paygauge.plans.model_input import read_prepared_rows, write_examples
 from paygauge.queries import fitting, monitoring, postings, preparation, sampling, scoring
 from paygauge.settings import Settings
 from paygauge.sources.files import Location
 from paygauge.sources.tables import Tables, write_and_read
 from paygauge.sources.tracking import Experiment
 from paygauge.sources.vocabulary import Vocabulary, read_vocabulary_json, standard_stop_words
+from paygauge.streaming.job import BUCKETS
 from paygauge.streaming.postings import CleanStream, DailyIntakeStream, EstimateStream, SnapshotStream
 from paygauge.streaming.runs import BestEpochStream, EvaluationStream
 
@@ -89,22 +89,32 @@ def validate(spark: SparkSession, settings: Settings, *, train: str, val: str, t
     return 0 if report.where("NOT passed").isEmpty() else 1
 
 
-def prepare(spark: SparkSession, settings: Settings, *, tables: str, cutoff: dt.date, output: str) -> None:
-    """Ingest, preprocess, split and validate, skipping the stages that are up to date."""
-    stages.prepare(Tables(spark, tables), cutoff, output, settings)
+def prepare(
+    spark: SparkSession,
+    settings: Settings,
+    *,
+    output: str,
+    cutoff: dt.date | None = None,
+    tables: str | None = None,
+    vocabulary: str | None = None,
+    databases: str | None = None,
+    raw: str | None = None,
+    clean: str | None = None,
+) -> None:
+    """Ingest, preprocess, split and validate, from any stage on, skipping the stages that are up to date."""
+    source = _open_source(spark, tables, vocabulary, databases=databases, raw=raw, clean=clean)
+    stages.prepare(source, cutoff, output, settings)
 
 
 def examples(spark: SparkSession, settings: Settings, *, sets: str, encoder: str, output: str) -> None:
-    """Write token ids, attention masks, category indicators and labels by split."""
-    tokenizer = Tokenizer.from_table(Tables(spark, encoder).read("word_pieces"))
-    built = build_examples(read_prepared_rows(spark, sets), tokenizer, settings.data)
-    write_and_read(built, output, set="split")
+    """Write token ids, attention masks, category indicators and labels by split. --encoder may be a tokenizer file."""
+    write_examples(spark, sets, encoder, output, settings.data)
 
 
 def embed(spark: SparkSession, settings: Settings, *, sets: str, encoder: str, output: str) -> None:
-    """Write the prepared rows with an embedding in place of their texts."""
+    """Write the prepared rows with their embeddings. As --sets, that folder spares other commands the encoding."""
     embedded = open_encoder(Location(spark, encoder), settings.data).embed(read_prepared_rows(spark, sets))
-    write_and_read(embedded.drop("title", "description"), output)
+    write_and_read(embedded, Tables(spark, output).location("split_rows").path)
 
 
 def train(
@@ -178,15 +188,21 @@ def build_model(
     spark: SparkSession,
     settings: Settings,
     *,
-    tables: str,
-    cutoff: dt.date,
     experiment: str,
     output: str,
+    cutoff: dt.date | None = None,
+    tables: str | None = None,
+    vocabulary: str | None = None,
+    databases: str | None = None,
+    raw: str | None = None,
+    clean: str | None = None,
     encoder: str | None = None,
 ) -> None:
     """Prepare, train and evaluate, skipping whatever is finished."""
+    source = _open_source(spark, tables, vocabulary, databases=databases, raw=raw, clean=clean)
+    _require_one(encoder=encoder or tables)
     text = open_encoder(Location(spark, encoder or tables), settings.data)
-    end_to_end.build_model(Tables(spark, tables), cutoff, experiment, output, settings, text)
+    end_to_end.build_model(source, text, cutoff, experiment, output, settings)
 
 
 def advance(spark: SparkSession, settings: Settings, *, tables: str, cutoff: dt.date, store: str) -> None:
@@ -230,6 +246,7 @@ def stream(
     model: str | None = None,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Run a streaming job. Snapshot, clean and estimates need --tables, and snapshot needs --cutoff."""
     if job in ("snapshot", "clean", "estimates"):
@@ -238,7 +255,7 @@ def stream(
     match job:
         case "snapshot":
             _require_one(cutoff=cutoff)
-            chosen = SnapshotStream(spark, output, fixed.read("job_role"), cutoff)
+            chosen = SnapshotStream(spark, output, fixed.read("job_role"), cutoff, buckets or BUCKETS)
         case "clean":
             cleaner = Cleaner.from_tables(fixed, settings.cleaning)
             chosen = CleanStream(spark, output, cleaner, RoleLinks.from_tables(fixed))
@@ -251,7 +268,7 @@ def stream(
         case "evaluation":
             chosen = EvaluationStream(spark, output)
         case _:
-            chosen = BestEpochStream(spark, output)
+            chosen = BestEpochStream(spark, output, buckets or BUCKETS)
     chosen.start(inbox, interval, files_per_batch).awaitTermination()
 
 
@@ -266,6 +283,18 @@ def query(spark: SparkSession, settings: Settings, *, name: str, tables: str, ou
         result.show()
 
 
+def _open_source(spark: SparkSession, tables: str | None, vocabulary: str | None, **files: str | None) -> stages.Source:
+    """The rows come from one kind of ``files``, or else the tables; the lists from the tables or the vocabulary."""
+    _require_one(tables=tables, vocabulary=vocabulary)
+    if tables and not any(files.values()):
+        return stages.Source.from_tables(Tables(spark, tables))
+    _require_one(**files)
+    kind = next(kind for kind, path in files.items() if path)
+    if tables:
+        return replace(stages.Source.from_tables(Tables(spark, tables)), kind=kind, path=files[kind])
+    return stages.Source.from_files(spark, kind, files[kind], vocabulary)
+
+
 def _require_one(**options: object) -> None:
     if sum(value is not None for value in options.values()) != 1:
         raise ValueError("give " + " or else ".join(f"--{name}" for name in options))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from paygauge.functions.categories import first_slots
 _MAX_COLLECTED_BYTES = 32 << 20
 _MIN_SLICE_LENGTH = 4096
 _MIN_LANE_PARTITIONS = 64
-_SLICES = "lane BIGINT, start BIGINT, values BINARY"
+_VECTORS_PER_BATCH = 256
+_VECTORS = "lane BIGINT, key BIGINT, values BINARY"
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -62,43 +64,53 @@ def sum_over_partitions(
     length: int,
     partitions: int | None = None,
 ) -> np.ndarray:
-    """Add up the vectors of ``length`` numbers that ``summarize`` makes of each partition.
+    """Add up the vectors of ``length`` numbers that ``summarize`` makes of each partition, slice by slice."""
+    step = max(_MIN_SLICE_LENGTH, math.ceil(length / rows.sparkSession.sparkContext.defaultParallelism))
 
-    The vectors are cut into slices, the partitions are dealt into lanes, and each slice of each lane is
-    summed by one task. Only a sum per lane is collected, and there are as many lanes as fit a fixed number
-    of bytes. If ``partitions`` is known to be no more than that, the shuffle is not needed.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        vector = summarize(batches).ravel()
+        slices = ((start, vector[start : start + step]) for start in range(0, length, step))
+        return ((start, values) for start, values in slices if values.any())
+
+    total = np.zeros(length)
+    for start, values in sum_by_key(rows, cut, length, partitions).items():
+        total[start : start + step] = values
+    return total
+
+
+def sum_by_key(
+    rows: DataFrame,
+    summarize: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]],
+    length: int,
+    partitions: int | None = None,
+) -> dict[int, np.ndarray]:
+    """Add up, key by key, the vectors that ``summarize`` makes of each partition: about ``length`` numbers at most.
+
+    The partitions are dealt into lanes, and each key of each lane is summed by one task. Only a sum per lane is
+    collected, and there are as many lanes as fit a fixed number of bytes. If ``partitions`` is known to be no more
+    than that, the shuffle is not needed.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    step = max(_MIN_SLICE_LENGTH, math.ceil(length / spark.sparkContext.defaultParallelism))
+    ship_package(rows.sparkSession)
     lanes = max(1, _MAX_COLLECTED_BYTES // (8 * length))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = summarize(batches).astype(np.float64, copy=False).ravel()
-        lane = TaskContext.get().partitionId() // _MIN_LANE_PARTITIONS % lanes
-        for start in range(0, length, step):
-            yield _slice(lane, start, vector[start : start + step])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start, values in _add_slices(batches).items():
-            yield _slice(0, start, values)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _to_batches(TaskContext.get().partitionId() // _MIN_LANE_PARTITIONS % lanes, summarize(batches))
 
-    slices = rows.mapInArrow(cut, _SLICES)
+    sent = rows.mapInArrow(send, _VECTORS)
     if partitions is None or partitions > lanes:
-        slices = slices.repartition("lane", "start").mapInArrow(add, _SLICES)
-    total = np.zeros(length)
-    for start, values in _add_slices(slices.toArrow().to_batches()).items():
-        total[start : start + step] = values
-    return total
+        sent = sent.repartition("lane", "key").mapInArrow(lambda some: _to_batches(0, _add(some).items()), _VECTORS)
+    return _add(sent.toArrow().to_batches())
 
 
-def _slice(lane: int, start: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"lane": [lane], "start": [start], "values": [values.tobytes()]})
+def _to_batches(lane: int, vectors: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for some in batched(vectors, _VECTORS_PER_BATCH):
+        values = [vector.astype(np.float64, copy=False).tobytes() for _, vector in some]
+        yield pa.record_batch({"lane": [lane] * len(some), "key": [key for key, _ in some], "values": values})
 
 
-def _add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+def _add(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for start, values in zip(batch["start"].to_pylist(), batch["values"]):
-            sums[start] = sums.get(start, 0.0) + np.frombuffer(values.as_buffer())
+        for key, values in zip(batch["key"].to_pylist(), batch["values"]):
+            sums[key] = sums.get(key, 0.0) + np.frombuffer(values.as_buffer())
     return sums

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import weakref
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import ClassVar
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paygauge.cluster import collect_bounded, ship_package
 from paygauge.functions.text import concat_text
-from paygauge.models.arrays import pack, to_lists, to_matrix
+from paygauge.models.arrays import pack, to_lists, to_matrix, unpack
 from paygauge.models.tokenizer import MAX_PIECES, Tokenizer
 from paygauge.settings import digest
 from paygauge.sources.files import Location
@@ -26,11 +28,14 @@ from paygauge.sources.tables import Tables
 # Maps a batch of texts to a matrix with one row per text.
 TextFunction = Callable[[pa.Array], np.ndarray]
 
+_broadcasts: dict[tuple[int, str], Broadcast] = {}
+
 
 class TextEncoder(ABC):
     """An encoder is broadcast once; each task then asks it for a function over batches of texts."""
 
     kind: ClassVar[str]
+    max_length: int
 
     @property
     @abstractmethod
@@ -58,22 +63,67 @@ class TextEncoder(ABC):
     def projector(self, directions: np.ndarray) -> TextFunction:
         """For use in a task: gives the dot products of each embedding with the rows of ``directions``."""
         embed = self.embedder()
-        return lambda texts: np.einsum("nd,kd->nk", embed(texts).astype(np.float64), directions)
+        return lambda texts: _project(embed(texts), directions)
+
+    @cached_property
+    def identity(self) -> str:
+        """Equal for encoders that give equal embeddings."""
+        return f"{self.name}-{self.max_length}"
 
-    def broadcast(self, spark: SparkSession) -> Broadcast:
-        ship_package(spark)
-        return spark.sparkContext.broadcast(self)
+    def has_embedded(self, rows: DataFrame) -> bool:
+        """Whether the rows have an ``embedding`` from this encoder. The column says so, also after being stored."""
+        return "embedding" in rows.columns and rows.schema["embedding"].metadata.get("encoder") == self.identity
+
+    def source(self, rows: DataFrame) -> tuple[Column, EmbeddingSource]:
+        """The column to send to tasks, and how they get embeddings from it. No text is encoded a second time."""
+        ship_package(rows.sparkSession)
+        if self.has_embedded(rows):
+            return F.col("embedding"), EmbeddingSource(None)
+        return model_text(), EmbeddingSource(self._broadcast(rows.sparkSession))
 
     def embed(self, rows: DataFrame, packed: bool = False) -> DataFrame:
         """Add ``embedding``, as an array of floats or ``packed`` into a binary value."""
-        shared = self.broadcast(rows.sparkSession)
-        data_type, to_column = ("BINARY", pack) if packed else ("ARRAY<FLOAT>", to_lists)
+        data_type, to_column = ("binary", pack) if packed else ("array<float>", to_lists)
+        if self.has_embedded(rows) and dict(rows.dtypes)["embedding"] == data_type:
+            return rows
+        column, source = self.source(rows)
 
         @F.arrow_udf(data_type)
         def embed_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(to_column, map(once_per_text(shared.value.embedder()), batches))
+            return map(to_column, map(source.embedder(), batches))
+
+        return rows.withColumn("embedding", embed_text(column)).withMetadata("embedding", {"encoder": self.identity})
+
+    def _broadcast(self, spark: SparkSession) -> Broadcast:
+        """One broadcast for as long as this encoder lives; Spark frees it once no plan refers to it either."""
+        key = id(self), spark.sparkContext.applicationId
+        if key not in _broadcasts:
+            _broadcasts[key] = spark.sparkContext.broadcast(self)
+            weakref.finalize(self, _broadcasts.pop, key, None)
+        return _broadcasts[key]
+
+
+@dataclass(frozen=True)
+class EmbeddingSource:
+    """For use in a task: reads texts through the ``shared`` encoder, or without one, stored embeddings."""
+
+    shared: Broadcast | None
+
+    def embedder(self) -> TextFunction:
+        return once_per_text(self.shared.value.embedder()) if self.shared else _stored_embeddings
+
+    def projector(self, directions: np.ndarray) -> TextFunction:
+        if self.shared:
+            return once_per_text(self.shared.value.projector(directions))
+        return lambda stored: _project(_stored_embeddings(stored), directions)
+
+
+def _stored_embeddings(stored: pa.Array) -> np.ndarray:
+    return to_matrix(stored) if pa.types.is_nested(stored.type) else unpack(stored)
+
 
-        return rows.withColumn("embedding", embed_text(model_text()))
+def _project(embeddings: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    return np.einsum("nd,kd->nk", embeddings.astype(np.float64), directions)
 
 
 def model_text() -> Column:

@@ -111,6 +111,53 @@ class Head(AdditiveRegressor):
         return weighted.sum(axis=1) + self.weights["out_bias"]
 
 
+class HiddenLayer:
+    """The category branch in training, normalized by the batch's own statistics.
+
+    ``keep`` is the scaled dropout mask. With ``counts``, a row of ``slots`` stands for so many rows of the batch.
+    """
+
+    def __init__(
+        self, weights: Weights, slots: np.ndarray, keep: np.ndarray | int = 1, counts: np.ndarray | None = None
+    ) -> None:
+        self._weights, self._slots = weights, slots
+        activations = _activations(weights, slots)
+        self._rows = len(slots) if counts is None else int(counts.sum())
+        self._shares = np.full(len(slots), (1 if counts is None else counts) / self._rows, activations.dtype)
+        self._mean = self._shares @ activations
+        centred = activations - self._mean
+        self._variance = self._shares @ (centred * centred)
+        self._deviation = np.sqrt(self._variance + NORM_EPSILON)
+        self._normal = centred / self._deviation
+        shifted = weights["norm_scale"] * self._normal + weights["norm_shift"]
+        self._gate = keep * (shifted > 0)
+        self._units, self._out_weight = shifted * self._gate, weights["out_weight"][-shifted.shape[1] :]
+
+    def term(self) -> np.ndarray:
+        """Each row's prediction without its text."""
+        return self._units @ self._out_weight + self._weights["out_bias"]
+
+    def update_running_statistics(self) -> None:
+        weights, sample_variance = self._weights, self._variance * self._rows / (self._rows - 1)
+        weights["norm_mean"] += NORM_MOMENTUM * (self._mean - weights["norm_mean"])
+        weights["norm_var"] += NORM_MOMENTUM * (sample_variance - weights["norm_var"])
+
+    def gradients(self, by_prediction: np.ndarray, by_text_weights: np.ndarray) -> Weights:
+        """The gradients of all trained weights, given those by each row's prediction and by the text weights."""
+        by_shifted = np.outer(by_prediction, self._out_weight) * self._gate
+        by_shift, by_scale = by_shifted.sum(axis=0), (by_shifted * self._normal).sum(axis=0)
+        through_statistics = (by_shift + self._normal * by_scale) * self._shares[:, None]
+        by_activation = (by_shifted - through_statistics) * (self._weights["norm_scale"] / self._deviation)
+        return {
+            "cat_weight": by_activation.T @ indicators(self._slots, self._weights["cat_weight"].shape[1]),
+            "cat_bias": by_activation.sum(axis=0),
+            "norm_scale": by_scale,
+            "norm_shift": by_shift,
+            "out_weight": np.concatenate([by_text_weights, by_prediction @ self._units]),
+            "out_bias": by_prediction.sum(),
+        }
+
+
 def batch_gradients(
     weights: Weights, embeddings: np.ndarray, slots: np.ndarray, labels: np.ndarray, keep: np.ndarray
 ) -> tuple[float, Weights, np.ndarray]:
@@ -118,31 +165,12 @@ def batch_gradients(
 
     ``keep`` is the scaled dropout mask. The running statistics in ``weights`` are updated in place.
     """
-    rows, text_width = embeddings.shape
-    activations = _activations(weights, slots)
-    mean, variance = activations.mean(axis=0), activations.var(axis=0)
-    weights["norm_mean"] += NORM_MOMENTUM * (mean - weights["norm_mean"])
-    weights["norm_var"] += NORM_MOMENTUM * (variance * rows / (rows - 1) - weights["norm_var"])
-    deviation = np.sqrt(variance + NORM_EPSILON)
-    normal = (activations - mean) / deviation
-    shifted = weights["norm_scale"] * normal + weights["norm_shift"]
-    gate = keep * (shifted > 0)
-    inputs = np.hstack([embeddings, shifted * gate])
-    errors = inputs @ weights["out_weight"] + weights["out_bias"] - labels
-
-    by_prediction = 2 * errors / rows
-    by_shifted = np.outer(by_prediction, weights["out_weight"][text_width:]) * gate
-    by_shift, by_scale = by_shifted.sum(axis=0), (by_shifted * normal).sum(axis=0)
-    by_activation = (by_shifted - (by_shift + normal * by_scale) / rows) * (weights["norm_scale"] / deviation)
-    gradients = {
-        "cat_weight": by_activation.T @ indicators(slots, weights["cat_weight"].shape[1]),
-        "cat_bias": by_activation.sum(axis=0),
-        "norm_scale": by_scale,
-        "norm_shift": by_shift,
-        "out_weight": by_prediction @ inputs,
-        "out_bias": by_prediction.sum(),
-    }
-    return float(errors @ errors / rows), gradients, by_prediction
+    layer = HiddenLayer(weights, slots, keep)
+    layer.update_running_statistics()
+    errors = embeddings @ weights["out_weight"][: embeddings.shape[1]] + layer.term() - labels
+    by_prediction = 2 * errors / len(errors)
+    gradients = layer.gradients(by_prediction, by_prediction @ embeddings)
+    return float(errors @ errors / len(errors)), gradients, by_prediction
 
 
 def _activations(weights: Weights, slots: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ rows, and their number does not grow with the data. One distributed pass gathers
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import ClassVar
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.models.arrays import indicators, sum_over_partitions, to_slots
-from paygauge.models.encoder import TextEncoder, model_text, once_per_text
+from paygauge.models.encoder import TextEncoder
 from paygauge.models.scoring import AdditiveRegressor
 from paygauge.schemas import FEATURES
 from paygauge.sources.files import Location
@@ -58,6 +58,30 @@ class LinearRegressor(AdditiveRegressor):
         (folder / "linear.json").write_json(stored)
 
 
+@dataclass(frozen=True)
+class Untrained(AdditiveRegressor):
+    """Stands where the ``requested`` kind of regressor had no train row to learn from, and predicts zero."""
+
+    kind: ClassVar[str] = "untrained"
+
+    requested: str
+    text_width: int
+
+    @property
+    def text_weights(self) -> np.ndarray:
+        return np.zeros(self.text_width)
+
+    def category_term(self, slots: np.ndarray) -> np.ndarray:
+        return np.zeros(len(slots))
+
+    @classmethod
+    def load(cls, folder: Location) -> Untrained:
+        return cls(**(folder / "untrained.json").read_json())
+
+    def save(self, folder: Location) -> None:
+        (folder / "untrained.json").write_json(asdict(self))
+
+
 def sum_products(
     examples: DataFrame,
     encoder: TextEncoder,
@@ -74,10 +98,10 @@ def sum_products(
     size = encoder.width + category_inputs(np.zeros((1, len(widths)), int)).shape[1] + 2
     if size > MAX_INPUTS:
         raise ValueError(f"{size:,} inputs are more than the {MAX_INPUTS:,} whose products a task may hold")
-    shared = encoder.broadcast(examples.sparkSession)
+    text, source = encoder.source(examples)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        embed = once_per_text(shared.value.embedder())
+        embed = source.embedder()
         products = np.zeros((groups, size, size))
         for batch in batches:
             categories = category_inputs(to_slots([batch[feature] for feature in FEATURES], widths))
@@ -88,7 +112,7 @@ def sum_products(
                 products[number] += members.T @ members
         return products
 
-    inputs = examples.select(model_text().alias("text"), *FEATURES, "label", group.alias("group"))
+    inputs = examples.select(text.alias("text"), *FEATURES, "label", group.alias("group"))
     return sum_over_partitions(inputs, summarize, groups * size * size).reshape(groups, size, size)
 
 

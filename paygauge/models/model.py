@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.functions.salary import from_target
-from paygauge.models.attention import AttentionEncoder
 from paygauge.models.encoder import MeanEncoder, TextEncoder
 from paygauge.models.head import Head
-from paygauge.models.linear import LinearRegressor
+from paygauge.models.linear import LinearRegressor, Untrained
 from paygauge.models.pretrained import MODEL_FILE, PretrainedEncoder
 from paygauge.models.trees import TreeRegressor
 from paygauge.settings import DataSettings
@@ -19,8 +18,8 @@ from paygauge.sources.files import Location
 from paygauge.sources.tables import Tables
 
 DESCRIPTION_FILE = "model.json"
-_ENCODERS = {encoder.kind: encoder for encoder in (MeanEncoder, AttentionEncoder, PretrainedEncoder)}
-_REGRESSORS = {regressor.kind: regressor for regressor in (Head, LinearRegressor, TreeRegressor)}
+_ENCODERS = {encoder.kind: encoder for encoder in (MeanEncoder, PretrainedEncoder)}
+_REGRESSORS = {regressor.kind: regressor for regressor in (Head, LinearRegressor, TreeRegressor, Untrained)}
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,7 @@ class SalaryModel:
     """Scores clean rows. A saved model needs nothing outside its folder."""
 
     encoder: TextEncoder
-    regressor: Head | LinearRegressor | TreeRegressor
+    regressor: Head | LinearRegressor | TreeRegressor | Untrained
     data: DataSettings = DataSettings()
 
     def __post_init__(self) -> None:
@@ -65,8 +64,11 @@ class SalaryModel:
 
 
 def open_encoder(folder: Location, data: DataSettings) -> TextEncoder:
-    """The ONNX transformer in a folder if there is one, else the mean encoder of its ``word_pieces``."""
-    encoder = PretrainedEncoder if (folder / MODEL_FILE).exists() else MeanEncoder
+    """A saved model's own encoder; else the folder's ONNX transformer, or the mean encoder of its ``word_pieces``."""
+    if (folder / DESCRIPTION_FILE).exists():
+        encoder = _ENCODERS[(folder / DESCRIPTION_FILE).read_json()["encoder"]]
+    else:
+        encoder = PretrainedEncoder if (folder / MODEL_FILE).exists() else MeanEncoder
     return encoder.load(folder, data.max_length)
 
 

@@ -9,14 +9,13 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
 
 from paygauge.models.encoder import TextEncoder, TextFunction
+from paygauge.models.tokenizer_file import TOKENIZER_FILE, FileTokenizer
 from paygauge.settings import digest
 from paygauge.sources.files import Location
 
 MODEL_FILE = "model.onnx"
-TOKENIZER_FILE = "tokenizer.json"
 MAX_MODEL_BYTES = 1 << 30
 _TEXTS_PER_CALL = 16
 
@@ -32,7 +31,7 @@ class PretrainedEncoder(TextEncoder):
     kind: ClassVar[str] = "pretrained"
 
     graph: bytes
-    tokenizer_json: str
+    tokenizer: FileTokenizer
     max_length: int
 
     @classmethod
@@ -40,11 +39,11 @@ class PretrainedEncoder(TextEncoder):
         model = folder / MODEL_FILE
         if model.size() > MAX_MODEL_BYTES:
             raise ValueError(f"{model.path} is larger than the {MAX_MODEL_BYTES:,} bytes that a task may load")
-        return cls(model.read_bytes(), (folder / TOKENIZER_FILE).read_bytes().decode(), max_length)
+        return cls(model.read_bytes(), FileTokenizer.load(folder), max_length)
 
     def save(self, folder: Location) -> None:
         (folder / MODEL_FILE).write_bytes(self.graph)
-        (folder / TOKENIZER_FILE).write_bytes(self.tokenizer_json.encode())
+        (folder / TOKENIZER_FILE).write_bytes(self.tokenizer.definition.encode())
 
     @cached_property
     def width(self) -> int:
@@ -52,7 +51,7 @@ class PretrainedEncoder(TextEncoder):
 
     @property
     def name(self) -> str:
-        return f"{self.kind}-{digest(self.tokenizer_json, zlib.crc32(self.graph))}"
+        return f"{self.kind}-{digest(self.tokenizer.definition, zlib.crc32(self.graph))}"
 
     def embedder(self) -> TextFunction:
         import onnxruntime
@@ -61,26 +60,19 @@ class PretrainedEncoder(TextEncoder):
         options.intra_op_num_threads = options.inter_op_num_threads = 1
         session = onnxruntime.InferenceSession(self.graph, options, ["CPUExecutionProvider"])
         wanted = [graph_input.name for graph_input in session.get_inputs()]
-        tokenizer = tokenizers.Tokenizer.from_str(self.tokenizer_json)
-        pad_id = (tokenizer.padding or {}).get("pad_id", 0)
-        tokenizer.no_padding()
-        tokenizer.enable_truncation(self.max_length)
-
-        def first_states(sequences: list[list[int]]) -> np.ndarray:
-            lengths = np.array([len(sequence) for sequence in sequences])
-            mask = np.arange(lengths.max()) < lengths[:, None]
-            ids = np.full(mask.shape, pad_id, np.int64)
-            ids[mask] = np.concatenate(sequences)
+        pad = self.tokenizer.padder(self.max_length)
+
+        def first_states(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
             inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": 0 * ids}
-            (states,) = session.run(["last_hidden_state"], {name: inputs[name] for name in wanted})
+            used = mask.any(axis=0)
+            (states,) = session.run(["last_hidden_state"], {name: inputs[name][:, used] for name in wanted})
             return states[:, 0].astype(np.float32)
 
         def embed(texts: pa.Array) -> np.ndarray:
-            sequences = [tokenizer.encode_batch_fast([text])[0].ids for text in texts.to_pylist()]
+            ids, mask = pad(texts)
             # Texts of similar length go through the model together, so that little padding is computed.
-            order = np.argsort([len(sequence) for sequence in sequences], kind="stable")
+            order = np.argsort(mask.sum(axis=1), kind="stable")
             groups = np.split(order, range(_TEXTS_PER_CALL, len(order), _TEXTS_PER_CALL))
-            states = np.concatenate([first_states([sequences[row] for row in group]) for group in groups])
-            return states[np.argsort(order)]
+            return np.concatenate([first_states(ids[group], mask[group]) for group in groups])[np.argsort(order)]
 
         return embed

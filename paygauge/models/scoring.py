@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.models.arrays import to_lists, to_slots
-from paygauge.models.encoder import TextEncoder, model_text, once_per_text
-from paygauge.schemas import FEATURES
+from paygauge.models.encoder import TextEncoder
+from paygauge.schemas import FEATURES, TEXTS
 
 
 class AdditiveRegressor(ABC):
@@ -32,23 +32,40 @@ class AdditiveRegressor(ABC):
         scored = predict_all(rows, encoder, [self], widths)
         return scored.withColumn("prediction", F.col("predictions")[0]).drop("predictions")
 
+    def condense_text(self, rows: DataFrame, encoder: TextEncoder) -> DataFrame:
+        """Replace the texts by all that ``predict_condensed`` needs of them, which is one number."""
+        text, source = encoder.source(rows)
+
+        @F.arrow_udf("DOUBLE")
+        def text_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (pa.array(terms[:, 0]) for terms in map(source.projector(self.text_weights[None]), batches))
+
+        return rows.withColumn("text_term", text_term(text)).drop(*TEXTS)
+
+    def predict_condensed(self, rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+        @F.arrow_udf("DOUBLE")
+        def category_term(*codes: pa.Array) -> pa.Array:
+            return pa.array(self.category_term(to_slots(codes, widths)))
+
+        return rows.withColumn("prediction", F.col("text_term") + category_term(*FEATURES))
+
 
 def predict_all(
     rows: DataFrame, encoder: TextEncoder, regressors: Sequence[AdditiveRegressor], widths: Sequence[int]
 ) -> DataFrame:
     """Add ``predictions``, one per regressor. Each text is encoded once for all of them, without a shuffle."""
-    shared = encoder.broadcast(rows.sparkSession)
+    text, source = encoder.source(rows)
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def predict(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         directions = np.stack([regressor.text_weights for regressor in regressors])
-        text_terms = once_per_text(shared.value.projector(directions))
+        text_terms = source.projector(directions)
         for texts, *codes in batches:
             slots = to_slots(codes, widths)
             category_terms = np.column_stack([regressor.category_term(slots) for regressor in regressors])
             yield to_lists(text_terms(texts) + category_terms)
 
-    return rows.withColumn("predictions", predict(model_text(), *FEATURES))
+    return rows.withColumn("predictions", predict(text, *FEATURES))
 
 
 def predict_each(

@@ -22,7 +22,7 @@ from paygauge.functions.categories import first_slots
 from paygauge.functions.lookups import constant
 from paygauge.models.encoder import TextEncoder
 from paygauge.models.linear import category_products, fit_ridge
-from paygauge.schemas import FEATURES
+from paygauge.schemas import FEATURES, TEXTS
 from paygauge.settings import RegressorSettings
 from paygauge.sources.files import Location
 
@@ -67,7 +67,7 @@ class TreeRegressor:
         # MLlib draws its samples by partition and position, so both are made to follow from the row ids.
         partitions = max(_MIN_PARTITIONS, math.ceil(products[0, 0] / _ROWS_PER_PARTITION))
         ordered = train.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-        inputs = _with_features(ordered, encoder, widths, effects).select("features", "label").persist()
+        inputs = _with_features(encoder.embed(ordered), widths, effects).select("features", "label").persist()
         try:
             # MLlib would begin by filling the cache of a single partition while all other cores wait.
             inputs.count()
@@ -77,8 +77,14 @@ class TreeRegressor:
 
     def predict(self, rows: DataFrame, encoder: TextEncoder, widths: Sequence[int]) -> DataFrame:
         """Add ``prediction`` to rows whose codes are all in range."""
-        scored = self.ensemble.transform(_with_features(rows, encoder, widths, self.effects))
-        return scored.select(*rows.columns, "prediction")
+        return self.predict_condensed(encoder.embed(rows), widths).select(*rows.columns, "prediction")
+
+    def condense_text(self, rows: DataFrame, encoder: TextEncoder) -> DataFrame:
+        """Replace the texts by all that ``predict_condensed`` needs of them, which is their embedding."""
+        return encoder.embed(rows).drop(*TEXTS)
+
+    def predict_condensed(self, rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+        return self.ensemble.transform(_with_features(rows, widths, self.effects)).select(*rows.columns, "prediction")
 
     @classmethod
     def load(cls, folder: Location) -> TreeRegressor:
@@ -92,10 +98,8 @@ class TreeRegressor:
         (folder / "trees.json").write_json(stored)
 
 
-def _with_features(
-    rows: DataFrame, encoder: TextEncoder, widths: Sequence[int], effects: list[float]
-) -> DataFrame:
+def _with_features(embedded: DataFrame, widths: Sequence[int], effects: list[float]) -> DataFrame:
     table = constant(effects, "ARRAY<FLOAT>")
     levels = [table[F.col(feature) + first] for feature, first in zip(FEATURES, first_slots(widths))]
     levels.append(sum(levels))
-    return encoder.embed(rows).withColumn("features", array_to_vector(F.concat(F.array(*levels), "embedding")))
+    return embedded.withColumn("features", array_to_vector(F.concat(F.array(*levels), "embedding")))

@@ -42,9 +42,10 @@ def plausible_salaries(rows: DataFrame, settings: CleaningSettings = CleaningSet
 def require_convertible(rows: DataFrame, settings: CleaningSettings) -> None:
     """Raise if any row states a salary that cannot be converted."""
     converted = convert_salaries(rows.where("salary IS NOT NULL"), settings)
-    bad = converted.where("status != 'ok'").select("id", "salary_text", "status").first()
+    bad = converted.where("status != 'ok'").drop(*TEXTS).first()
     if bad:
-        raise ValueError(f"cannot convert salary {bad.salary_text!r} of posting {bad.id}: {bad.status}")
+        posting = f" of posting {bad.id}" if "id" in bad else ""
+        raise ValueError(f"cannot convert salary {bad.salary_text!r}{posting}: {bad.status}")
 
 
 def encode_categories(rows: DataFrame, vocabulary: Vocabulary, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -72,9 +73,10 @@ class Cleaner:
         return cls(vocabulary, collect_stop_words(tables.read("stop_words")), settings)
 
     def clean_raw(self, raw: DataFrame) -> DataFrame:
-        """The clean stage of a raw stage. Outliers go first, so that their texts are never cleaned."""
+        """The clean stage of a raw stage, with its ids if it has any. Outliers go before their texts are cleaned."""
         kept = clean_texts(plausible_salaries(raw, self.settings), self.stop_words)
-        return encode_categories(kept, self.vocabulary).select(schemas.column_names(schemas.CLEAN))
+        columns = [name for name in schemas.column_names(schemas.CLEAN) if name in raw.columns]
+        return encode_categories(kept, self.vocabulary).select(columns)
 
     def clean_fields(self, postings: DataFrame) -> DataFrame:
         """Clean the texts and encode the labels of postings, leaving their salary as it is."""

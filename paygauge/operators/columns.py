@@ -20,6 +20,11 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return renamed.drop(*(f"_new_{name}" for name in columns))
 
 
+def row_content(rows: DataFrame) -> Column:
+    """All values of a row as one text to hash. A hash of the bare columns skips nulls and so confuses their places."""
+    return F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+
+
 def stack(records: Iterable[Mapping[str, str]]) -> Column:
     """A generator of one row per record, which maps column names to SQL expressions or aggregates."""
     structs = (", ".join(f"{value} AS {name}" for name, value in record.items()) for record in records)

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paygauge.functions.salary import from_target
 from paygauge.models.model import SalaryModel
-from paygauge.operators.cleaning import Cleaner, convert_salaries
+from paygauge.operators.cleaning import POSTING_FEATURES, Cleaner, convert_salaries
 from paygauge.operators.examples import is_scorable
 from paygauge.operators.snapshot import RoleLinks
-from paygauge.schemas import FEATURES, TEXTS
+from paygauge.schemas import TEXTS
 
 
 @dataclass(frozen=True)
@@ -30,25 +31,31 @@ class Estimator:
         """One row per posting: ``id``, the ``keep`` columns, ``roles_scored`` and ``estimate``.
 
         A posting is scored once per distinct role code, and the estimate is the mean. One without text,
-        experience, employment or role has no roles scored and no estimate.
+        experience, employment or role has no roles scored and no estimate. Its text goes through the model once,
+        before the roles are joined, so no text is shuffled.
         """
-        coded = self.cleaner.clean_fields(postings).join(links.code_sets(self.cleaner.vocabulary), "id", "left")
-        rows = coded.withColumn("role", F.explode_outer("roles")).withColumn("scorable", is_scorable(self.model.data))
+        data, regressor = self.model.data, self.model.regressor
+        cleaned = self.cleaner.clean_fields(postings).withColumn("role", F.lit(0))
+        judged = cleaned.withColumn("scorable", F.coalesce(is_scorable(data), F.lit(False)))
         # Unscorable postings ride along as blanks; joining them back would clean every text twice.
-        blanked = rows.selectExpr(
+        blanked = judged.selectExpr(
             "id",
             *keep,
             "scorable",
             *(f"IF(scorable, {name}, '') AS {name}" for name in TEXTS),
-            *(f"IF(scorable, {name}, 0) AS {name}" for name in FEATURES),
+            *(f"IF(scorable, {name}, 0) AS {name}" for name in POSTING_FEATURES),
         )
+        condensed = regressor.condense_text(blanked, self.model.encoder)
+        by_role = (
+            condensed.join(links.code_sets(self.cleaner.vocabulary), "id", "left")
+            .withColumn("role", F.explode_outer("roles"))
+            .withColumns({"scorable": F.expr("scorable AND role IS NOT NULL"), "role": F.expr("coalesce(role, 0)")})
+        )
+        estimate = F.when(F.col("scorable"), from_target(F.col("prediction"), data.log_target))
         return (
-            self.model.score(blanked)
+            regressor.predict_condensed(by_role, data.widths)
             .groupBy("id", *keep)
-            .agg(
-                F.count_if("scorable").cast("int").alias("roles_scored"),
-                F.avg(F.when(F.col("scorable"), F.col("estimate"))).alias("estimate"),
-            )
+            .agg(F.count_if("scorable").cast("int").alias("roles_scored"), F.avg(estimate).alias("estimate"))
         )
 
     def compare_offers(self, dated_postings: DataFrame, links: RoleLinks) -> DataFrame:

@@ -9,6 +9,7 @@ from paygauge.functions.categories import assemble_features
 from paygauge.functions.metrics import is_finite
 from paygauge.functions.salary import to_target
 from paygauge.models.tokenizer import Tokenizer
+from paygauge.models.tokenizer_file import FileTokenizer
 from paygauge.schemas import FEATURES
 from paygauge.settings import DataSettings
 
@@ -26,7 +27,9 @@ def labelled(rows: DataFrame, settings: DataSettings = DataSettings()) -> DataFr
     return usable.withColumn("label", to_target(salary, settings.log_target))
 
 
-def build_examples(rows: DataFrame, tokenizer: Tokenizer, settings: DataSettings = DataSettings()) -> DataFrame:
+def build_examples(
+    rows: DataFrame, tokenizer: Tokenizer | FileTokenizer, settings: DataSettings = DataSettings()
+) -> DataFrame:
     """Fixed-length inputs for any training framework: token ids, attention mask, indicators and label."""
     tokenized = tokenizer.tokenize(labelled(rows, settings), settings.max_length)
     features = assemble_features(settings.widths).alias("features")

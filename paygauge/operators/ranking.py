@@ -7,12 +7,15 @@ within its own block, so no task sees more than a block, or one total per block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.cluster import checkpoint, is_one_partition
+from paygauge.sources.tables import small_table
 
 _BLOCKS_PER_PARTITION = 8
 
@@ -70,6 +73,35 @@ def find_drawn(rows: DataFrame, draw: str, by: Sequence[str], weight: str, wante
     )
 
 
+def draws_at(rows: DataFrame, draw: Column, places: Sequence[int]) -> list[int]:
+    """The draws at a few ascending positions in the order of all the rows' draws."""
+    draws = rows.select(F.lit(0).alias("group"), draw.alias("draw"), F.lit(1).alias("copies"))
+    return [found for _, found, _ in locate_draws(draws, {0: places})]
+
+
+def locate_draws(draws: DataFrame, places: Mapping[int, Sequence[int]]) -> list[tuple[int, int, int]]:
+    """``find_drawn`` for a few numbered groups, in two short jobs. The rows are ``(group, draw, copies)``.
+
+    For each place that exists, in order: its group, the draw there, and how many copies of that draw precede it.
+    One total per group and block is collected.
+    """
+    if not any(places.values()):
+        return []
+    blocks = _drawn_blocks(draws, "draw", ())
+    totals = sorted(blocks.groupBy("group", "_block").sum("copies").collect())
+    hits = []
+    for group, own in groupby(totals, lambda total: total[0]):
+        _, numbers, sizes = zip(*own)
+        starts = [0, *accumulate(sizes)]
+        found = ((bisect_right(starts, place) - 1, place) for place in places.get(group, ()) if place < starts[-1])
+        hits += [(group, numbers[block], place - starts[block]) for block, place in found]
+    wanted = small_table(draws.sparkSession, hits, "group INT, _block BIGINT, place BIGINT")
+    inside = blocks.join(F.broadcast(wanted), ["group", "_block"], "left_semi")
+    ranked = inside.withColumn("position", _earlier_rows("group, _block", ["draw"], "copies"))
+    covering = ranked.join(F.broadcast(wanted), ["group", "_block"]).where("place - position BETWEEN 0 AND copies - 1")
+    return sorted(map(tuple, covering.selectExpr("group", "draw", "place - position").collect()))
+
+
 def _drawn_blocks(rows: DataFrame, draw: str, by: Sequence[str]) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = (partitions * _BLOCKS_PER_PARTITION - 1).bit_length()

@@ -13,6 +13,7 @@ from paygauge import schemas
 from paygauge.cluster import broadcast_if_small, collect_if_few
 from paygauge.functions.categories import encode
 from paygauge.functions.dates import publication_date
+from paygauge.operators.columns import row_content
 from paygauge.sources.tables import Tables
 from paygauge.sources.vocabulary import Vocabulary
 
@@ -20,7 +21,9 @@ from paygauge.sources.vocabulary import Vocabulary
 # any beyond them holds under a thousandth of the links and takes the ordinary join.
 LINKS_PER_TASK = 20_000
 MAX_BROADCAST_POSTINGS = 1_000
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_DELIVERY_IDS = 100_000
+_SAMPLED_PER_TASK = 1_000
 
 
 class RoleLinks:
@@ -40,9 +43,17 @@ class RoleLinks:
 
     @cached_property
     def _crowded(self) -> dict[int, int]:
-        crowded = self.counts().where(F.col("links") > LINKS_PER_TASK).orderBy(F.desc("links"), "id")
+        """Estimated from a sample, since it only picks the plan."""
+        share = min(1.0, _SAMPLED_PER_TASK / LINKS_PER_TASK)
+        counts = self.links.sample(share, seed=0).groupBy("id").agg(F.ceil(F.count("*") / share).alias("links"))
+        crowded = counts.where(F.col("links") > LINKS_PER_TASK).orderBy(F.desc("links"), "id")
         return dict(crowded.take(MAX_BROADCAST_POSTINGS))
 
+    def among(self, postings: DataFrame) -> RoleLinks:
+        """Narrowed to the links of any number of postings."""
+        links = self.links.join(postings.select("id"), "id", "left_semi")
+        return RoleLinks(links.withColumnRenamed("id", "vacancy_id"), self._job_role)
+
     def of(self, postings: DataFrame) -> RoleLinks:
         """Narrowed to the links of these postings, so that a small delivery does not shuffle all links.
 
@@ -80,7 +91,8 @@ class RoleLinks:
         """One row per posting and link, with ``role_id``; a posting without links stays once.
 
         Adaptive execution cannot split the right side of a left join. So the links of crowded postings
-        are dealt out evenly, and those few postings are broadcast to them.
+        are dealt out evenly, and those few postings are broadcast to them. If they are too large for that,
+        they take an inner join, which adaptive execution can split.
         """
         if not self._crowded:
             return postings.join(self.links, "id", "left")
@@ -88,8 +100,10 @@ class RoleLinks:
         ordinary = postings.where(~crowded).join(self.links.where(~crowded), "id", "left")
         cores = self.links.sparkSession.sparkContext.defaultParallelism
         tasks = min(sum(self._crowded.values()) // LINKS_PER_TASK + 1, 16 * cores)
-        dealt = self.links.where(crowded).repartition(tasks)
-        return ordinary.unionByName(dealt.join(F.broadcast(postings.where(crowded)), "id"))
+        few, their_links = postings.where(crowded), self.links.where(crowded)
+        if (few.agg(F.sum(F.octet_length(row_content(few)))).first()[0] or 0) > MAX_BROADCAST_BYTES:
+            return ordinary.unionByName(their_links.join(few, "id"))
+        return ordinary.unionByName(their_links.repartition(tasks).join(F.broadcast(few), "id"))
 
     def attach(self, postings: DataFrame) -> DataFrame:
         """Like ``attach_ids``, with the role's name in ``role``."""

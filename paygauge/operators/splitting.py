@@ -8,21 +8,24 @@ compared with those few hashes where they lie.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from fractions import Fraction
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.cluster import MAX_BROADCAST_ROWS, checkpoint
 from paygauge.operators.quantiles import QuantileBins
-from paygauge.operators.ranking import find_drawn, group_key, random_draw, rank_sorted
+from paygauge.operators.ranking import find_drawn, group_key, locate_draws, random_draw, rank_sorted
 from paygauge.schemas import SPLITS
 from paygauge.settings import DEFAULT_SEED, SplitSettings
 from paygauge.sources.tables import small_table
 
 _QUOTAS = "size BIGINT, start BIGINT, stop BIGINT, places ARRAY<BIGINT>"
+_BIN_CUTS = "_stratum INT, _cuts ARRAY<STRUCT<draw: BIGINT, copy: BIGINT>>"
 
 
 @dataclass(frozen=True)
@@ -78,26 +81,61 @@ def stratified_holdout(
     """
     drawn = rows.withColumns({"_stratum": group_key([stratum]), "_draw": random_draw(seed, *key)})
     draws = checkpoint(drawn.groupBy("_stratum", "_draw").agg(F.count("*").alias("copies")))
-    parts = _assign_parts(drawn, _find_cuts(draws, [fraction]))
+    cuts = _find_cuts(draws, [fraction])
+    strata, divided = cuts.selectExpr("count(*)", "bool_or(exists(_cuts, cut -> cut.copy > 0))").first()
+    parts = _assign_parts(drawn, F.broadcast(cuts) if strata <= MAX_BROADCAST_ROWS else cuts, divided)
     return parts.select(*rows.columns, (F.col("_part") == 1).alias("held_out"))
 
 
-def split_by_salary(rows: DataFrame, key: Sequence[str], settings: SplitSettings = SplitSettings()) -> DataFrame:
-    """Add ``salary_bin`` and ``split``: train, val and test sets of exact size, stratified by that bin.
+@dataclass(frozen=True)
+class SalarySplit:
+    """Where the salary bins are cut into train, val and test sets of exact size.
 
-    Rows that are equal in ``key`` must be copies of each other.
+    Rows that are equal in ``key`` must be copies of each other. Fitting reads the rows once.
     """
-    drawn = rows.withColumn("_draw", random_draw(settings.seed, *key))
-    draws = checkpoint(drawn.groupBy("salary", "_draw").agg(F.count("*").alias("copies")))
-    bins = QuantileBins.fit(draws, "salary", settings.bins, weight="copies")
-    if settings.strict:
-        bins.require_usable_as_strata()
-    stratum = bins.bin_of("salary")
-    fractions = [settings.holdout_fraction, settings.test_fraction]
-    cuts = _find_cuts(draws.withColumn("_stratum", stratum), fractions)
-    parts = _assign_parts(drawn.withColumn("_stratum", stratum), cuts)
-    split = F.lit(list(SPLITS))[F.col("_part")]
-    return parts.select(*rows.columns, F.col("_stratum").alias("salary_bin"), split.alias("split"))
+
+    draw: Column
+    draws: DataFrame
+    bins: QuantileBins
+    cuts: list[tuple[int, int, int]]
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, key: Sequence[str | Column], settings: SplitSettings, carry: Sequence[str] = ()
+    ) -> SalarySplit:
+        draw = random_draw(settings.seed, *key)
+        draws = checkpoint(rows.groupBy(*carry, "salary", draw.alias("draw")).agg(F.count("*").alias("copies")))
+        bins = QuantileBins.fit(draws, "salary", settings.bins, weight="copies")
+        if settings.strict:
+            bins.require_usable_as_strata()
+        places = {}
+        fractions = [settings.holdout_fraction, settings.test_fraction]
+        for quota in share_places(Counter(filter(None, bins.sizes)), fractions):
+            of_that_size = [number for number, size in enumerate(bins.sizes) if size == quota.size]
+            places |= dict.fromkeys(of_that_size[quota.start : quota.stop], quota.cuts)
+        return cls(draw, draws, bins, locate_draws(draws.withColumn("group", bins.bin_of("salary")), places))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``salary_bin`` and ``split`` to the fitted rows."""
+        return self._assign(rows, self.draw)
+
+    def summary(self) -> DataFrame:
+        """``assign`` for just the carried columns and the salary, without reading the rows again."""
+        repeated = self.draws.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+        return self._assign(repeated, F.col("draw")).drop("draw", "copies")
+
+    def _assign(self, rows: DataFrame, draw: Column) -> DataFrame:
+        by_bin = [(number, [cut[1:] for cut in own]) for number, own in groupby(self.cuts, lambda cut: cut[0])]
+        cuts = F.broadcast(small_table(rows.sparkSession, by_bin, _BIN_CUTS))
+        drawn = rows.withColumns({"_draw": draw, "_stratum": self.bins.bin_of("salary")})
+        parts = _assign_parts(drawn, cuts, divided=any(copy for _, _, copy in self.cuts))
+        split = F.lit(list(SPLITS))[F.col("_part")]
+        return parts.select(*rows.columns, F.col("_stratum").alias("salary_bin"), split.alias("split"))
+
+
+def split_by_salary(rows: DataFrame, key: Sequence[str], settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """Add ``salary_bin`` and ``split`` by a ``SalarySplit`` of these rows."""
+    return SalarySplit.fit(rows, key, settings).assign(rows)
 
 
 def stable_split(key: str, settings: SplitSettings = SplitSettings()) -> Column:
@@ -126,10 +164,9 @@ def _find_cuts(draws: DataFrame, held_fractions: Sequence[float]) -> DataFrame:
     return checkpoint(found.groupBy("_stratum").agg(cuts))
 
 
-def _assign_parts(drawn: DataFrame, cuts: DataFrame) -> DataFrame:
+def _assign_parts(drawn: DataFrame, cuts: DataFrame, divided: bool) -> DataFrame:
     """Add ``_part``, the number of its stratum's cuts that a row has reached."""
-    strata, divided = cuts.selectExpr("count(*)", "bool_or(exists(_cuts, cut -> cut.copy > 0))").first()
-    joined = drawn.join(F.broadcast(cuts) if strata <= MAX_BROADCAST_ROWS else cuts, "_stratum", "left")
+    joined = drawn.join(cuts, "_stratum", "left")
     numbered = joined.withColumn("_copy", F.lit(0))
     if divided:
         # A cut runs through the copies of one row, so those copies alone need telling apart.

@@ -1,4 +1,4 @@
-"""From the source tables to a trained, evaluated and stored model, as one restartable job."""
+"""From the source to a trained, evaluated and stored model, as one restartable job."""
 
 from __future__ import annotations
 
@@ -7,48 +7,45 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from paygauge.models.encoder import MeanEncoder, TextEncoder
-from paygauge.models.training import FrozenText
+from paygauge.models.encoder import TextEncoder
+from paygauge.models.text_side import FrozenText
 from paygauge.operators.examples import labelled
 from paygauge.plans.evaluate import evaluate
 from paygauge.plans.model_input import number_rows
-from paygauge.plans.prepare import prepare
+from paygauge.plans.prepare import Source, prepare
 from paygauge.plans.stages import run_stage
 from paygauge.plans.train import train
 from paygauge.settings import Settings
 from paygauge.sources.csv_files import write_csv
 from paygauge.sources.files import Location
-from paygauge.sources.tables import Tables
 from paygauge.sources.tracking import Experiment
-from paygauge.sources.vocabulary import Vocabulary
 
 
 def build_model(
-    tables: Tables,
+    source: Source,
+    encoder: TextEncoder,
     cutoff: dt.date,
     experiment_name: str,
     output: str,
     settings: Settings = Settings(),
-    encoder: TextEncoder | None = None,
 ) -> DataFrame:
-    """Prepare the sets, train and evaluate. Returns the valid rows of all sets, scored by the kept model.
+    """Prepare the sets, train and evaluate. Returns the valid rows of all sets, scored and without their texts.
 
     Besides the stages of ``prepare``, ``output`` receives ``examples``, ``tracking`` with the training
     and evaluation runs and their models, and ``evaluation`` with the test measures.
     """
-    folder = Location(tables.spark, output)
-    prepared = prepare(tables, cutoff, output, settings)
-    data = replace(settings.data, widths=Vocabulary.from_table(tables.read("feature_labels")).widths)
+    folder = Location(source.spark, output)
+    prepared = prepare(source, cutoff, output, settings)
+    data = replace(settings.data, widths=prepared.vocabulary.widths)
     examples = labelled(number_rows(prepared.rows.where("valid"), prepared.token, folder / "examples"), data)
 
-    text = FrozenText(encoder or MeanEncoder.load(tables.folder, data.max_length))
-    experiment = Experiment(tables.spark, (folder / "tracking").path, experiment_name)
-    trained = train(examples, text, experiment, settings.training, data)
+    experiment = Experiment(source.spark, (folder / "tracking").path, experiment_name)
+    trained = train(examples, FrozenText(encoder), experiment, settings.training, data)
 
     run, report = experiment.run(f"{trained.run.name}-test"), folder / "evaluation"
     run_stage(
         report,
         [experiment_name, run.name, prepared.token],
-        lambda: write_csv(evaluate(examples, trained.model, run, settings.training), report.path),
+        lambda: write_csv(evaluate(trained.examples, trained.model, run, settings.training), report.path),
     )
-    return trained.model.score(examples)
+    return trained.model.score(trained.examples).drop("embedding")

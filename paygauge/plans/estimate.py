@@ -14,5 +14,5 @@ from paygauge.sources.tables import Tables, write_and_read
 def estimate_missing(tables: Tables, model: SalaryModel, output: str) -> DataFrame:
     """Write ``id``, ``roles_scored`` and ``estimate`` for every raw posting whose salary is null."""
     postings = tables.read_spread("vacancy").where("salary IS NULL")
-    estimates = Estimator(Cleaner.from_tables(tables), model).estimate(postings, RoleLinks.from_tables(tables))
-    return write_and_read(estimates, output)
+    links = RoleLinks.from_tables(tables).among(tables.read("vacancy").where("salary IS NULL"))
+    return write_and_read(Estimator(Cleaner.from_tables(tables), model).estimate(postings, links), output)

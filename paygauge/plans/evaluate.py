@@ -11,7 +11,9 @@ from paygauge.cluster import checkpoint
 from paygauge.functions.metrics import error_measures, squared_error
 from paygauge.models.head import Head
 from paygauge.models.model import SalaryModel
+from paygauge.models.text_side import FrozenText
 from paygauge.operators.batching import batch_loss_weight, shuffle_order
+from paygauge.plans.encoded import EncodedExamples
 from paygauge.settings import TrainingSettings
 from paygauge.sources.tracking import Run
 
@@ -26,10 +28,12 @@ def evaluate(
     """Score the test examples, and store the measures, the settings and the model with ``run``.
 
     Returns one row of ``row_count``, ``test_loss``, ``mse``, ``r2``, ``rmse`` and ``mae``. The test loss
-    is the unweighted mean over seeded, shuffled batches.
+    is the unweighted mean over seeded, shuffled batches. Embeddings that training left in the same tracking
+    folder are used again.
     """
     if isinstance(model.regressor, Head):
         model.regressor.require_shape(model.encoder.width, model.data.widths, settings.hidden_size)
+    examples = EncodedExamples(run.experiment, FrozenText(model.encoder)).get_if_stored(examples)
     scored = checkpoint(model.score(examples.where("split = 'test'")).select("row_id", "label", "prediction"))
     weight = batch_loss_weight(scored, scored.count(), shuffle_order(settings.seed), settings.batch_size)
     row_count, *measures = error_measures(model.data.log_target)

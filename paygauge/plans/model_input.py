@@ -8,33 +8,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygauge.cluster import shared_folder, spread
+from paygauge.models.tokenizer import Tokenizer
+from paygauge.models.tokenizer_file import TOKENIZER_FILE, FileTokenizer
+from paygauge.operators.columns import row_content
+from paygauge.operators.examples import build_examples
 from paygauge.operators.validation import typed_fields
 from paygauge.plans.stages import run_stage
-from paygauge.settings import digest
+from paygauge.settings import DataSettings, digest
 from paygauge.sources.csv_files import find_sets, read_csv_as_text
 from paygauge.sources.files import Location, replacing_writer
-from paygauge.sources.tables import Tables
+from paygauge.sources.tables import Tables, write_and_read
+
+_COPIES_PER_TASK = 100_000
 
 
 def number_rows(sets: DataFrame, version: object, folder: Location) -> DataFrame:
-    """The rows of CSV sets with a ``row_id`` that follows their lines.
+    """The rows of CSV sets with a ``row_id``: a hash of the row and of its number among its copies.
 
-    Training shards and shuffles by that id. It is stored, and kept while ``version`` stays the same,
-    so that retried tasks and resumed runs see the same ids.
+    Training shards and shuffles by that id, so it depends neither on files nor on partitioning. The result is
+    stored, and kept while ``version`` stays the same.
     """
-    numbered = sets.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    cores = folder.spark.sparkContext.defaultParallelism
+    counted = sets.groupBy(sets.columns).agg(F.count("*").alias("copies"))
+    runs = counted.withColumn("first", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_TASK}))"))
+    dealt = runs.where("first = 0").union(runs.where("first > 0").repartition(cores, "first"))
+    copy = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_TASK}, copies) - 1))")
+    row_id = F.xxhash64(row_content(sets), "copy").alias("row_id")
+    numbered = dealt.withColumn("copy", copy).select(row_id, *sets.columns)
     run_stage(folder, version, lambda: replacing_writer(numbered, folder.path).save(format="parquet"))
     return spread(folder.spark.read.schema(numbered.schema).parquet(folder.path), "row_id")
 
 
 def read_prepared_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The folder's ``split_rows`` table if it has one, else its three CSV sets.
+    """The folder's ``split_rows`` table if it has one, with any stored embeddings, else its three CSV sets.
 
     The sets may come from another tool: columns are found by name, and the ids are optional.
     """
     tables = Tables(spark, path)
     if tables.location("split_rows").exists():
-        return tables.read_spread("split_rows")
+        stored = spark.read.parquet(tables.location("split_rows").path)
+        return spread(stored, "row_id") if "embedding" in stored.columns else tables.read_spread("split_rows")
     paths = find_sets(tables.folder)
     sets = (
         typed_fields(read_csv_as_text(spark, set_path), ids=["id", "role_id"]).withColumn("split", F.lit(name))
@@ -43,3 +56,19 @@ def read_prepared_rows(spark: SparkSession, path: str) -> DataFrame:
     version = [Location(spark, set_path).version() for set_path in paths.values()]
     numbered = Location(spark, shared_folder(spark)) / f"paygauge/numbered-{digest(version)}"
     return number_rows(reduce(DataFrame.union, sets), version, numbered)
+
+
+def write_examples(
+    spark: SparkSession, sets_path: str, tokenizer_path: str, output: str, settings: DataSettings = DataSettings()
+) -> DataFrame:
+    """Write the ``build_examples`` of the prepared sets by split.
+
+    ``tokenizer_path`` is a tokenizer file, or a folder with a ``tokenizer.json`` or else a ``word_pieces`` table.
+    """
+    location = Location(spark, tokenizer_path)
+    if location.is_folder() and not (location / TOKENIZER_FILE).exists():
+        tokenizer = Tokenizer.from_table(Tables(spark, tokenizer_path).read("word_pieces"))
+    else:
+        tokenizer = FileTokenizer.load(location)
+    built = build_examples(read_prepared_rows(spark, sets_path), tokenizer, settings)
+    return write_and_read(built, output, set="split")

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,15 +15,20 @@ from pyspark.sql import functions as F
 
 from paygauge import schemas
 from paygauge.operators.cleaning import Cleaner, require_convertible
+from paygauge.operators.columns import row_content
 from paygauge.operators.snapshot import RoleLinks, snapshot
-from paygauge.operators.splitting import split_by_salary
+from paygauge.operators.splitting import SalarySplit
 from paygauge.operators.validation import CHECKED_FIELDS, count_failures, is_valid, typed_fields, with_errors
 from paygauge.plans.stages import run_stage
 from paygauge.settings import Settings, SplitSettings
-from paygauge.sources.csv_files import read_csv, read_csv_as_text, set_paths, write_csv, write_sets
+from paygauge.sources.csv_files import read_csv_as_text, read_csv_by_name, set_paths, write_csv, write_sets
 from paygauge.sources.files import Location
 from paygauge.sources.sqlite_files import read_sqlite
-from paygauge.sources.tables import Tables, write_and_read
+from paygauge.sources.tables import Tables, small_table, write_and_read
+from paygauge.sources.vocabulary import Vocabulary, read_vocabulary_json, standard_stop_words
+
+# A folder of Parquet tables, a SQLite file or a folder of such, or an existing raw or clean stage in CSV.
+SOURCE_KINDS = ("tables", "databases", "raw", "clean")
 
 _COUNTS = ("row_count", "invalid_rows", *(f"bad_{name}" for name in CHECKED_FIELDS))
 
@@ -45,11 +49,13 @@ def ingest_databases(spark: SparkSession, database_path: str, cutoff: dt.date, r
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    return read_csv(spark, raw_path, schemas.RAW, keep_empty_text=True)
+    """A raw stage from any tool. Unless it has both ``id`` and ``role_id``, it and all later stages go without ids."""
+    return read_csv_by_name(spark, raw_path, schemas.RAW, optional=schemas.IDS, keep_empty_text=True)
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    return read_csv(spark, clean_path, schemas.CLEAN)
+    """A clean stage or a set from any tool, with or without ids."""
+    return read_csv_by_name(spark, clean_path, schemas.CLEAN, optional=schemas.IDS)
 
 
 def read_sets(spark: SparkSession, sets_folder: str) -> DataFrame:
@@ -79,21 +85,28 @@ def preprocess(spark: SparkSession, raw_path: str, cleaner: Cleaner, clean_path:
 
 
 def split(spark: SparkSession, clean_path: str, settings: SplitSettings, sets_folder: str) -> DataFrame:
-    """Write the clean stage as three sets, and return its rows with their ``salary_bin`` and ``split``."""
-    assigned = split_by_salary(read_clean(spark, clean_path), ["id", "role_id"], settings)
-    write_sets(assigned.drop("salary_bin"), sets_folder)
-    return assigned
+    """Write the clean stage as three sets. Returns each row's ids, if any, ``salary``, ``salary_bin`` and ``split``.
+
+    Rows without ids are drawn by their content. The stage is read twice: to find the cuts, and to write the sets.
+    """
+    rows = read_clean(spark, clean_path)
+    ids = [name for name in schemas.IDS if name in rows.columns]
+    fitted = SalarySplit.fit(rows, ids or [row_content(rows)], settings, carry=ids)
+    write_sets(fitted.assign(rows).drop("salary_bin"), sets_folder)
+    return fitted.summary()
 
 
 def validate(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """One row per named CSV set, with its failures by field and whether it ``passed``.
 
-    A set that lacks a column or cannot be read fails, and the other sets are still checked.
+    A set that lacks a column or cannot be read fails, and the other sets are still checked. The counts of an
+    unreadable set are null.
     """
     report = [{"split": name, **_check_set(spark, path)} for name, path in paths.items()]
     for verdict in report:
         log.info("validated %s", verdict)
-    return spark.createDataFrame(pa.Table.from_pylist(report))
+    counts = ", ".join(f"{name} BIGINT" for name in _COUNTS)
+    return small_table(spark, (verdict.values() for verdict in report), f"split STRING, {counts}, passed BOOLEAN")
 
 
 def _check_set(spark: SparkSession, path: str) -> dict[str, object]:
@@ -104,7 +117,7 @@ def _check_set(spark: SparkSession, path: str) -> dict[str, object]:
         if isinstance(error, Py4JJavaError) and "FAILED_READ_FILE" not in str(error):
             raise
         log.warning("cannot read %s: %s", path, error)
-        return dict.fromkeys(_COUNTS, 0) | {"passed": False}
+        return dict.fromkeys(_COUNTS) | {"passed": False}
     return counts | {"passed": counts["invalid_rows"] == 0 and set(CHECKED_FIELDS) <= set(rows.columns)}
 
 
@@ -113,23 +126,72 @@ def quarantine_invalid(rows: DataFrame, folder: str) -> DataFrame:
     return write_and_read(with_errors(rows), folder, outcome="IF(valid, 'valid', 'quarantine')", set="split")
 
 
+@dataclass(frozen=True)
+class Source:
+    """What a dataset is made from: a ``path`` of one of the ``SOURCE_KINDS``, and the lists that cleaning needs."""
+
+    spark: SparkSession
+    kind: str
+    path: str
+    vocabulary: Vocabulary
+    stop_words: Sequence[str]
+
+    def __post_init__(self) -> None:
+        if self.kind not in SOURCE_KINDS:
+            raise ValueError(f"kind must be one of {SOURCE_KINDS}")
+
+    @classmethod
+    def from_tables(cls, tables: Tables) -> Source:
+        cleaner = Cleaner.from_tables(tables)
+        return cls(tables.spark, "tables", tables.folder.path, cleaner.vocabulary, cleaner.stop_words)
+
+    @classmethod
+    def from_files(
+        cls, spark: SparkSession, kind: str, path: str, vocabulary_file: str, stop_words: Sequence[str] | None = None
+    ) -> Source:
+        """With a JSON vocabulary, and the standard stop words unless others are given."""
+        vocabulary = Vocabulary.from_table(read_vocabulary_json(spark, vocabulary_file))
+        return cls(spark, kind, path, vocabulary, standard_stop_words() if stop_words is None else stop_words)
+
+    def version(self) -> list:
+        """Changes when the content does. A database changes in place, so each of its files is looked at."""
+        if self.kind == "tables":
+            return Tables(self.spark, self.path).versions("vacancy", "vacancy_roles", "job_role")
+        return sorted((file.uri, file.size, file.modified) for file in Location(self.spark, self.path).files())
+
+    def ingest(self, cutoff: dt.date, raw_path: str) -> None:
+        if self.kind == "tables":
+            ingest(Tables(self.spark, self.path), cutoff, raw_path)
+        else:
+            ingest_databases(self.spark, self.path, cutoff, raw_path)
+
+
 @dataclass(frozen=True)
 class PreparedDataset:
-    """The rows of the three written sets, with ``split`` and ``valid``, and the token of that stage."""
+    """The rows of the three written sets, with ``split`` and ``valid``, the token of that stage, and its vocabulary."""
 
     rows: DataFrame
     token: str
+    vocabulary: Vocabulary
 
 
-def prepare(tables: Tables, cutoff: dt.date, output: str, settings: Settings = Settings()) -> PreparedDataset:
-    """Write ``raw``, ``clean``, ``sets`` and ``validation`` under ``output``, skipping what is up to date."""
-    spark = tables.spark
-    raw, clean, sets, report = (Location(spark, output) / name for name in ("raw", "clean", "sets", "validation"))
-    cleaner = Cleaner.from_tables(tables, settings.cleaning)
-    sources = tables.versions("vacancy", "vacancy_roles", "job_role")
+def prepare(source: Source, cutoff: dt.date | None, output: str, settings: Settings = Settings()) -> PreparedDataset:
+    """Write ``raw``, ``clean``, ``sets`` and ``validation`` under ``output``, skipping what is up to date.
 
-    token = run_stage(raw, [sources, cutoff], lambda: ingest(tables, cutoff, raw.path))
-    token = run_stage(clean, [token, asdict(cleaner)], lambda: preprocess(spark, raw.path, cleaner, clean.path))
+    An existing raw or clean stage is taken as it is, without a cutoff, and only the later stages are written.
+    """
+    if (cutoff is None) != (source.kind in ("raw", "clean")):
+        raise ValueError("tables and databases need a cutoff, and an existing stage takes none")
+    spark, cleaner = source.spark, Cleaner(source.vocabulary, source.stop_words, settings.cleaning)
+    raw, clean, sets, report = (
+        Location(spark, source.path if name == source.kind else f"{output}/{name}")
+        for name in ("raw", "clean", "sets", "validation")
+    )
+    token = source.version()
+    if cutoff is not None:
+        token = run_stage(raw, [token, cutoff], lambda: source.ingest(cutoff, raw.path))
+    if source.kind != "clean":
+        token = run_stage(clean, [token, asdict(cleaner)], lambda: preprocess(spark, raw.path, cleaner, clean.path))
     token = run_stage(sets, [token, settings.split], lambda: split(spark, clean.path, settings.split, sets.path))
     run_stage(report, token, lambda: write_csv(validate(spark, set_paths(sets.path)).coalesce(1), report.path))
-    return PreparedDataset(read_sets(spark, sets.path).withColumn("valid", is_valid()), token)
+    return PreparedDataset(read_sets(spark, sets.path).withColumn("valid", is_valid()), token, source.vocabulary)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from paygauge.models.encoder import TextEncoder
 from paygauge.models.head import Head
-from paygauge.models.linear import fit_ridge, squared_error_sum, train_and_val_products
+from paygauge.models.linear import Untrained, fit_ridge, squared_error_sum, train_and_val_products
 from paygauge.models.model import SalaryModel
 from paygauge.models.optimizer import TrainingState, learning_rate
 from paygauge.models.trees import TreeRegressor
@@ -19,6 +20,8 @@ from paygauge.sources.tables import small_table
 
 _TUNING_CURVE = "step INT, rate DOUBLE, train_mse DOUBLE, val_mse DOUBLE"
 
+log = logging.getLogger(__name__)
+
 
 def fit_regressor(
     examples: DataFrame,
@@ -29,10 +32,13 @@ def fit_regressor(
 ) -> SalaryModel:
     """Fit the regressor named in ``settings`` to the train examples, save it and return it as reloaded.
 
-    Without train examples no tree can grow, and the result is the linear model that predicts zero.
+    Without train examples nothing can be fitted, and the model is saved as ``untrained``.
     """
     train = examples.where("split = 'train'")
-    if settings.model == "linear" or train.isEmpty():
+    if train.isEmpty():
+        log.warning("no train examples: the %s model at %s is untrained and predicts zero", settings.model, model_path)
+        regressor = Untrained(settings.model, encoder.width)
+    elif settings.model == "linear":
         train_products, val_products = train_and_val_products(examples, encoder, data.widths)
         regressor = fit_ridge(train_products, encoder.width, val_products)
     else:

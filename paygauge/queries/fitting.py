@@ -8,43 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygauge.cluster import scratch_folder
-from paygauge.models.attention import TunedText
 from paygauge.models.linear import category_effects
 from paygauge.models.model import SalaryModel
 from paygauge.models.scoring import predict_all, predict_each
-from paygauge.models.training import FrozenText
+from paygauge.models.text_side import FrozenText, TunedText
 from paygauge.operators.cleaning import Cleaner
 from paygauge.operators.examples import labelled
 from paygauge.operators.snapshot import RoleLinks
 from paygauge.plans import regressors, studies
 from paygauge.plans.end_to_end import build_model
-from paygauge.plans.train import TrainedRun, search, train
+from paygauge.plans.prepare import Source
+from paygauge.plans.train import TrainedRun, search, train, train_together
 from paygauge.queries import defaults
 from paygauge.queries.defaults import CUTOFF, SETTINGS
-from paygauge.settings import DataSettings, RegressorSettings, TrainingSettings
-from paygauge.sources.tables import Tables
+from paygauge.settings import OPTIMIZERS, DataSettings, RegressorSettings, TrainingSettings
+from paygauge.sources.tables import Tables, small_table
 from paygauge.sources.tracking import Experiment
 
 
 def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the layers above a frozen encoder; gives the kept checkpoint's validation predictions."""
     tables = Tables(spark, data_dir)
-    examples = defaults.examples(tables)
-    trained = train(examples, FrozenText(defaults.encoder(tables)), _experiment(spark, "training"))
-    return _validation_predictions(examples, trained)
+    text = FrozenText(defaults.encoder(tables))
+    trained = train(defaults.examples(tables), text, _experiment(spark, "training"))
+    return _validation_predictions(trained.examples, trained)
 
 
-def finetune_text_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``train_salary_model``, also training the piece vectors and the attention that pools them.
+def finetune_piece_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``train_salary_model``, training the piece vectors too; also gives the embeddings under the kept ones."""
+    tables = Tables(spark, data_dir)
+    text = TunedText(defaults.encoder(tables))
+    trained = train(defaults.examples(tables), text, _experiment(spark, "finetuning"))
+    return _validation_predictions(trained.model.encoder.embed(trained.examples), trained, "embedding")
+
 
-    The upper layers are fitted first, so that the gradients of an untrained head do not distort the vectors.
+def train_with_optimizer_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on from the last checkpoint under Adam and AdamW with other betas, epsilon and decay; gives the losses.
+
+    Each epoch is one exact update on all train rows, so the result is the same on any cluster.
     """
     tables = Tables(spark, data_dir)
-    examples, encoder = defaults.examples(tables), defaults.encoder(tables)
-    experiment = _experiment(spark, "finetuning")
-    head = train(examples, FrozenText(encoder), experiment, _with_epochs(10)).model.regressor
-    trained = train(examples, TunedText(encoder), experiment, _with_epochs(3), start=head)
-    return _validation_predictions(examples, trained)
+    stored, experiment = SalaryModel.from_tables(tables), _experiment(spark, "optimizers")
+    own = replace(SETTINGS.training, betas=(0.8, 0.95), epsilon=1e-4, weight_decay=0.1, dropout=0.0, full_batch=True)
+    candidates = [replace(own, optimizer=optimizer) for optimizer in OPTIMIZERS]
+    text = FrozenText(stored.encoder)
+    runs = train_together(defaults.examples(tables), text, experiment, candidates, start=stored.regressor)
+    names = small_table(spark, [(run.run.name, run.settings.optimizer) for run in runs], "run STRING, optimizer STRING")
+    logged = Tables(spark, experiment.root.path).read("run_metrics").where("NOT isnan(value)").join(names, "run")
+    epochs = logged.groupBy("optimizer", F.col("step").alias("epoch"))
+    return epochs.pivot("metric", ["train_loss", "val_loss"]).max("value").where("train_loss IS NOT NULL")
 
 
 def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +66,7 @@ def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     experiment = _experiment(spark, "refresh")
     trained = train(examples, FrozenText(stored.encoder), experiment, _with_epochs(5), start=stored.regressor)
     heads = [stored.regressor, trained.model.regressor]
-    return predict_all(examples.where("split = 'test'"), stored.encoder, heads, stored.data.widths).selectExpr(
+    return predict_all(trained.examples.where("split = 'test'"), stored.encoder, heads, stored.data.widths).selectExpr(
         "row_id", "label", "predictions[0] AS prediction_before", "predictions[1] AS prediction_after"
     )
 
@@ -65,7 +77,7 @@ def training_config_search(spark: SparkSession, data_dir: str) -> DataFrame:
     examples, encoder = defaults.examples(tables), defaults.encoder(tables)
     runs = search(examples, FrozenText(encoder), _experiment(spark, "search"))
     heads, number = [run.model.regressor for run in runs], F.col("number")
-    return predict_each(examples.where("split = 'val'"), encoder, heads, SETTINGS.data.widths).select(
+    return predict_each(runs[0].examples.where("split = 'val'"), encoder, heads, SETTINGS.data.widths).select(
         F.lit([run.settings.optimizer for run in runs])[number].alias("optimizer"),
         F.lit([run.settings.lr_scheduler for run in runs])[number].alias("schedule"),
         "row_id",
@@ -78,7 +90,8 @@ def training_config_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_to_evaluated_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare, train and evaluate as one restartable job; gives the model's predictions for all sets."""
-    scored = build_model(Tables(spark, data_dir), CUTOFF, "salary", scratch_folder(spark, "model"))
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "model")
+    scored = build_model(Source.from_tables(tables), defaults.encoder(tables), CUTOFF, "salary", output)
     return scored.select("id", "role_id", "split", "label", "prediction")
 
 
@@ -141,8 +154,8 @@ def _experiment(spark: SparkSession, name: str) -> Experiment:
     return Experiment(spark, scratch_folder(spark, "tracking"), name)
 
 
-def _validation_predictions(examples: DataFrame, trained: TrainedRun) -> DataFrame:
-    scored = trained.model.score(examples.where("split = 'val'")).select("row_id", "label", "prediction")
+def _validation_predictions(examples: DataFrame, trained: TrainedRun, *more: str) -> DataFrame:
+    scored = trained.model.score(examples.where("split = 'val'")).select("row_id", "label", *more, "prediction")
     return scored.withColumns({"best_epoch": F.lit(trained.best_epoch), "val_loss": F.lit(trained.val_loss)})
 
 

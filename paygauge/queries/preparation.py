@@ -36,8 +36,7 @@ def preprocess_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean stage as train, val and test sets of exact size, stratified by salary decile."""
     clean = _write_clean_stage(Tables(spark, data_dir))
-    assigned = prepare.split(spark, clean, SETTINGS.split, scratch_folder(spark, "sets"))
-    return assigned.select("id", "role_id", "salary", "salary_bin", "split")
+    return prepare.split(spark, clean, SETTINGS.split, scratch_folder(spark, "sets"))
 
 
 def validate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,8 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, preprocess, split and validate as one restartable job."""
-    return prepare.prepare(Tables(spark, data_dir), CUTOFF, scratch_folder(spark, "dataset")).rows
+    source = prepare.Source.from_tables(Tables(spark, data_dir))
+    return prepare.prepare(source, CUTOFF, scratch_folder(spark, "dataset")).rows
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Declared schemas of the input tables and of the stages between jobs."""
 
+IDS = ("id", "role_id")
 FEATURES = ("experience", "employment", "role")
 TEXTS = ("description", "title")
 SPLITS = ("train", "val", "test")

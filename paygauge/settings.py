@@ -13,7 +13,8 @@ DEFAULT_SEED = 2002
 # BYR per unit of each currency that postings quote.
 DEFAULT_RATES = {"BYR": 1.0, "USD": 2.95, "EUR": 3.4473, "RUR": 0.036639, "KZT": 0.00057104}
 
-OPTIMIZERS = ("adam", "adamw")
+DEFAULT_WEIGHT_DECAY = {"adam": 0.0, "adamw": 0.01}
+OPTIMIZERS = tuple(DEFAULT_WEIGHT_DECAY)
 SCHEDULES = ("cosine", "none")
 REGRESSORS = ("linear", "random_forest", "boosted_trees")
 
@@ -74,23 +75,41 @@ class TrainingSettings:
     """Shape and training of the neural model.
 
     The cosine schedule moves once per optimizer step: it falls from ``lr`` to ``min_lr`` in
-    ``half_period`` steps and climbs back in as many. Only AdamW applies ``weight_decay``.
+    ``half_period`` steps and climbs back in as many. AdamW shrinks the weights by ``weight_decay``, 0.01
+    unless set; Adam adds that multiple of them to their gradients, none unless set.
+
+    ``shards`` is the number of parts of the train rows that step through an epoch side by side before they are
+    averaged, so it divides the steps per epoch. A task holds one shard. With 0 it follows from the number of train
+    rows. ``full_batch`` instead makes one exact update per epoch, and ``batch_size`` then only shapes ``val_loss``.
     """
 
     hidden_size: int = 64
     dropout: float = 0.1
     optimizer: str = "adamw"
     lr: float = 0.001
-    weight_decay: float = 0.01
+    betas: tuple[float, float] = (0.9, 0.999)
+    epsilon: float = 1e-8
+    weight_decay: float | None = None
     lr_scheduler: str = "cosine"
     half_period: int = 20
     min_lr: float = 0.00001
     epochs: int = 15
     batch_size: int = 64
     grad_accum: int = 1
+    shards: int = 0
+    full_batch: bool = False
     seed: int = DEFAULT_SEED
 
+    @property
+    def applied_weight_decay(self) -> float:
+        return DEFAULT_WEIGHT_DECAY[self.optimizer] if self.weight_decay is None else self.weight_decay
+
     def __post_init__(self) -> None:
+        object.__setattr__(self, "betas", tuple(self.betas))
+        _require([0 <= beta < 1 for beta in self.betas] == [True, True], "betas must be two shares below 1")
+        _require(self.epsilon > 0, "epsilon must be above 0")
+        _require((self.weight_decay or 0) >= 0 and self.shards >= 0, "weight_decay and shards must not be negative")
+        _require(not (self.full_batch and self.dropout), "full_batch needs a dropout of 0")
         _require(self.optimizer in OPTIMIZERS, f"optimizer must be one of {OPTIMIZERS}")
         _require(self.lr_scheduler in SCHEDULES, f"lr_scheduler must be one of {SCHEDULES}")
         _require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")

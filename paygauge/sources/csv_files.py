@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,24 @@ def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool
     return reader.csv(path)
 
 
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: str, optional: Sequence[str] = (), keep_empty_text: bool = False
+) -> DataFrame:
+    """``read_csv`` for files from any tool: columns are found by their header, and unknown ones are ignored.
+
+    The ``optional`` columns are read only if all of them are there. An INT may be written as ``3.0``, but not ``3.5``.
+    """
+    declared, header = dict(column.split() for column in schema.split(",")), read_csv_as_text(spark, path).columns
+    wanted = [name for name in declared if name not in optional or set(optional) <= set(header)]
+    if missing := [name for name in wanted if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    parsed = {name: "DOUBLE" if declared[name] == "INT" else declared[name] for name in wanted}
+    layout = ", ".join(f"`{name.replace('`', '``')}` {parsed.get(name, 'STRING')}" for name in header)
+    whole = "int(IF({0} % 1 != 0, raise_error('{0} is not a whole number: ' || {0}), {0})) AS {0}"
+    columns = (whole.format(name) if declared[name] == "INT" else name for name in wanted)
+    return read_csv(spark, path, layout, keep_empty_text).selectExpr(*columns)
+
+
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV of unknown layout: the header names the columns and every value stays text."""
     return spark.read.options(**_READ_OPTIONS).csv(path)

@@ -7,10 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from paygauge.models.arrays import pack, sum_over_partitions, unpack
-from paygauge.models.attention import AttentionEncoder, TunedText
 from paygauge.models.encoder import MeanEncoder
 from paygauge.models.head import Head, batch_gradients
 from paygauge.models.optimizer import TrainingState, learning_rate
+from paygauge.models.text_side import TunedLayer
 from paygauge.models.tokenizer import Tokenizer
 from paygauge.settings import TrainingSettings
 
@@ -44,21 +44,22 @@ def test_projecting_the_vocabulary_equals_projecting_the_embedding():
     embeddings = ENCODER.embedder()(texts)
     assert embeddings[0] == pytest.approx(ENCODER.vectors[2:4].mean(axis=0))
     assert ENCODER.projector(directions)(texts) == pytest.approx(embeddings @ directions.T, abs=1e-5)
-    assert AttentionEncoder(ENCODER, np.zeros(5)).embedder()(texts) == pytest.approx(embeddings, abs=1e-6)
 
 
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(1)
-    shapes = Head.untrained(5, (2, 2, 3), 4, 0, 0).weights | TunedText(ENCODER).initial_weights()
+    shapes = Head.untrained(5, (2, 2, 3), 4, 0, 0).weights | {"vectors": ENCODER.vectors}
     weights = {name: np.array(draw.normal(size=values.shape)) for name, values in shapes.items()}
     pieces = pa.array([draw.integers(0, len(PIECES), draw.integers(1, 9)) for _ in range(8)])
     slots, labels = draw.integers([0, 2, 4], [2, 4, 7], (8, 3)), draw.normal(size=8)
     keep = (draw.random((8, 4)) > 0.2) / 0.8
 
     def loss_and_gradients():
-        embeddings, backward = TunedText.forward(weights, pieces)
-        loss, gradients, by_prediction = batch_gradients(weights, embeddings, slots, labels, keep)
-        return loss, gradients | backward(by_prediction)
+        layer, by_vector = TunedLayer(weights["vectors"]), np.zeros_like(weights["vectors"])
+        loss, gradients, by_prediction = batch_gradients(weights, layer.embed(pieces), slots, labels, keep)
+        layer.backward(by_prediction, weights["out_weight"][:5])
+        np.add.at(by_vector, *layer.gradient())
+        return loss, gradients | {"vectors": by_vector}
 
     _, gradients = loss_and_gradients()
     assert set(gradients) == set(weights) - {"norm_mean", "norm_var"}

@@ -21,7 +21,9 @@ STAGES = ("raw", "clean", "sets", "validation")
 HEADER = "title,salary,role,extra,employment,experience,description\n"
 
 
-def test_crowded_postings_get_all_their_links(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [0, snapshot.MAX_BROADCAST_BYTES])
+def test_crowded_postings_get_all_their_links(spark, odd_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(snapshot, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(snapshot, "LINKS_PER_TASK", 3)
     monkeypatch.setattr(snapshot, "MAX_BROADCAST_POSTINGS", 10)
     assert_matches_sql(preparation.ingest_snapshot(spark, odd_dir), preparation_sql.RAW_ROWS, odd_dir)
@@ -33,10 +35,12 @@ def test_prepared_sets_hold_the_clean_rows(spark, data_dir):
 
 
 def test_a_restart_redoes_only_what_is_unfinished_or_changed(spark, odd_dir, tmp_path):
+    source = prepare.Source.from_tables(Tables(spark, odd_dir))
+
     def run(cutoff=CUTOFF, settings=Settings()):
         markers = {stage: tmp_path / stage / MARKER for stage in STAGES}
         before = {stage: marker.exists() and marker.stat().st_mtime_ns for stage, marker in markers.items()}
-        rows = tuples(prepare.prepare(Tables(spark, odd_dir), cutoff, str(tmp_path), settings).rows)
+        rows = tuples(prepare.prepare(source, cutoff, str(tmp_path), settings).rows)
         return rows, tuple(stage for stage, marker in markers.items() if marker.stat().st_mtime_ns != before[stage])
 
     rows, redone = run()
@@ -86,7 +90,8 @@ def test_every_set_is_reported_whatever_is_wrong_with_the_others(spark, tmp_path
         "wrong_types": (2, 2, 2, 1, 1, 0, 1, 1, False),
         "no_role": (1, 1, 0, 0, 1, 0, 0, 0, False),
         "no_rows": (*[0] * 8, True),
-        **dict.fromkeys(["no_role_no_rows", "mixed_headers", "absent"], (*[0] * 8, False)),
+        "no_role_no_rows": (*[0] * 8, False),
+        **dict.fromkeys(["mixed_headers", "absent"], (*[None] * 8, False)),
     }
 
 

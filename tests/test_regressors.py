@@ -95,6 +95,17 @@ def test_each_regressor_learns_a_planted_signal_and_ignores_test_labels(spark, o
     model = regressors.fit_regressor(examples, defaults.encoder(tables), unmounted(tmp_path), settings, data)
     assert model.data == data
     assert r2_of(model.score(honest.where("split = 'test'")).toPandas(), "estimate") > 0.6
+    in_two_steps = model.regressor.predict_condensed(model.regressor.condense_text(honest, model.encoder), data.widths)
+    first, second = (dict(rows["row_id", "prediction"].collect()) for rows in (model.score(honest), in_two_steps))
+    assert second == pytest.approx(first)
+
+
+def test_without_train_rows_the_model_is_recorded_as_untrained(spark, odd_dir, tmp_path):
+    tables, settings = Tables(spark, odd_dir), RegressorSettings("boosted_trees")
+    held_out = defaults.examples(tables).where("split != 'train'")
+    model = regressors.fit_regressor(held_out, defaults.encoder(tables), str(tmp_path), settings)
+    assert (model.params()["model"], model.regressor.requested) == ("untrained", "boosted_trees")
+    assert model.score(held_out).select("prediction").distinct().collect() == [(0.0,)]
 
 
 def test_a_forest_does_not_depend_on_the_order_of_the_rows(spark, odd_dir, tmp_path):
@@ -144,6 +155,8 @@ def test_the_backtest_scores_the_valid_rows_from_the_cutoff_on(spark, odd_dir):
         fitting.cross_validate,
         fitting.temporal_backtest,
         fitting.continue_training,
+        fitting.finetune_piece_vectors,
+        fitting.train_with_optimizer_settings,
     ],
 )
 def test_no_rows_give_no_result(spark, empty_dir, query):

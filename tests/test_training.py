@@ -1,25 +1,33 @@
 """Training the neural model: held-out accuracy, logs, checkpoints, resuming and evaluation."""
 
 import math
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paygauge.models.attention import TunedText
-from paygauge.models.head import Head
-from paygauge.models.model import SalaryModel
-from paygauge.models.training import MAX_SHARD_ROWS, FrozenText, TrainingData
+from paygauge.cli import main
+from paygauge.models import training
+from paygauge.models.encoder import MeanEncoder, TextEncoder
+from paygauge.models.head import Head, batch_gradients
+from paygauge.models.model import SalaryModel, open_encoder
+from paygauge.models.text_side import FrozenText, TunedText
+from paygauge.models.tokenizer import Tokenizer
+from paygauge.models.training import MAX_SHARD_ROWS, TrainingData
+from paygauge.operators.examples import labelled
 from paygauge.plans.end_to_end import build_model
 from paygauge.plans.evaluate import evaluate
+from paygauge.plans.model_input import read_prepared_rows
+from paygauge.plans.prepare import Source
 from paygauge.plans.train import search, train
 from paygauge.queries import defaults, fitting, preparation_sql, sampling, scoring_sql
 from paygauge.reports import runs
 from paygauge.settings import DataSettings, Settings, TrainingSettings
 from paygauge.sources.tables import Tables
 from paygauge.sources.tracking import Experiment, Run
-from tests.compare import assert_matches_sql, r2_of, tuples
+from tests.compare import assert_matches_sql, batch_mean_loss, r2_of, run_sql, tuples
 
 SHORT = TrainingSettings(epochs=3)
 
@@ -44,11 +52,6 @@ def unbroken(spark, examples, text, tmp_path_factory):
     return train(examples, text, Experiment(spark, str(tmp_path_factory.mktemp("unbroken")), "pay"), SHORT)
 
 
-def batch_mean_loss(scored, order="row_id"):
-    ordered = scored.sort_values(order, ignore_index=True)
-    return ((ordered["prediction"] - ordered["label"]) ** 2).groupby(ordered.index // 64).mean().mean()
-
-
 def assert_same_weights(first, second):
     for name, values in first.model.regressor.weights.items():
         assert second.model.regressor.weights[name] == pytest.approx(values, abs=1e-6), name
@@ -58,7 +61,7 @@ def logs(experiment, table):
     return Tables(experiment.root.spark, experiment.root.path).read(table)
 
 
-@pytest.mark.parametrize("query", [fitting.train_salary_model, fitting.finetune_text_encoder])
+@pytest.mark.parametrize("query", [fitting.train_salary_model, fitting.finetune_piece_vectors])
 def test_training_predicts_the_validation_set(spark, sample_dir, query):
     scored = query(spark, sample_dir).toPandas()
     assert r2_of(scored) >= 0.3
@@ -103,6 +106,7 @@ def test_a_checkpoint_is_saved_at_each_improvement(spark, examples, text, experi
     assert (trained.best_epoch, trained.val_loss) == (saved[-1], curve[-1].best_so_far)
     params = dict(tuples(logs(experiment, "run_params").where("run = 'wild'").select("name", "value")))
     assert params.items() >= {"optimizer": "adam", "lr": "0.05", "grad_accum": "2", "max_length": "256"}.items()
+    assert params["weight_decay"] == "0.0"
 
 
 def test_a_stopped_search_goes_on_where_each_run_stood(examples, text, experiment, unbroken, monkeypatch):
@@ -144,14 +148,118 @@ def test_without_a_full_batch_the_first_of_the_tied_epochs_is_kept(examples, tex
 
 def test_shards_stay_bounded_however_many_rows_there_are():
     for rows in (10**6, 10**9, 10**12):
-        assert 1.2 * rows / TrainingData(None, rows, rows // 5, 0, 1, 0).shard_count(64) <= MAX_SHARD_ROWS
+        counts = {TrainingData(None, rows, val_rows, 0, 1, "", "").shard_count(SHORT) for val_rows in (0, rows)}
+        assert len(counts) == 1 and rows / counts.pop() <= MAX_SHARD_ROWS
+
+
+@pytest.mark.parametrize("shards", [1, 3, 7])
+def test_every_epoch_trains_on_all_rows_but_one_short_batch(examples, text, experiment, monkeypatch, shards):
+    batches, mean_state = [], training._Totals.mean_state
+
+    def count_batches(totals, start):
+        batches.append(totals.batches)
+        return mean_state(totals, start)
 
+    monkeypatch.setattr(training._Totals, "mean_state", count_batches)
+    train(examples, text, experiment, replace(SHORT, shards=shards))
+    assert batches == [examples.where("split = 'train'").count() // 64] * SHORT.epochs
+    assert logs(experiment, "run_params").where("name = 'shards'").first().value == str(shards)
 
-def test_a_fine_tuned_model_is_saved_with_its_encoder(examples, text, experiment):
-    trained = train(examples, TunedText(text.encoder), experiment, replace(SHORT, epochs=1))
-    encoder = SalaryModel.load(trained.model_folder).encoder
-    assert encoder.query.any()
-    assert np.abs(encoder.pieces.vectors - text.encoder.vectors).max() > 1e-3
+
+def test_val_rows_change_the_weights_of_no_epoch(examples, text, experiment, unbroken):
+    more_val = train(examples.replace("test", "val", "split"), text, experiment, SHORT)
+    for epoch in range(1, SHORT.epochs + 1):
+        first, second = (np.load(f"{run.run.folder.path}/progress/{epoch:06d}.npz") for run in (unbroken, more_val))
+        assert (first["state"] == second["state"]).all()
+
+
+@pytest.mark.parametrize("splits", [("train", "val"), ("train",)])
+def test_a_diverged_run_raises_and_stores_no_model(examples, text, experiment, tmp_path, splits):
+    with pytest.raises(ValueError, match="diverged"):
+        train(examples.where(F.col("split").isin(*splits)), text, experiment, replace(SHORT, lr=1e9))
+    assert not [*tmp_path.rglob("model.json"), *tmp_path.rglob("head_checkpoints.parquet")]
+
+
+@pytest.fixture
+def forbid_encoding(monkeypatch):
+    """From the call on, a task that asks for the encoder fails."""
+    return lambda: monkeypatch.setattr(TextEncoder, "_broadcast", lambda encoder, spark: "no encoder here")
+
+
+def test_resuming_and_evaluating_encode_no_text(examples, text, experiment, unbroken, monkeypatch, forbid_encoding):
+    def stop_in_the_second_epoch(run, metrics, step):
+        if step == 2:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Run, "log_metrics", stop_in_the_second_epoch)
+        train(examples, text, experiment, SHORT)
+    expected = r2_of(unbroken.model.score(examples.where("split = 'test'")).toPandas())
+    forbid_encoding()
+    resumed = train(examples, text, experiment, SHORT)
+    assert_same_weights(unbroken, resumed)
+    assert evaluate(examples, resumed.model, experiment.run()).first().r2 == pytest.approx(expected, abs=1e-6)
+
+
+def test_stored_embeddings_serve_only_their_own_encoder(
+    spark, sample_dir, text, experiment, unbroken, tmp_path, forbid_encoding
+):
+    main(["embed", f"--sets={sample_dir}", f"--encoder={sample_dir}", f"--output={tmp_path}/embedded"])
+    embedded = labelled(read_prepared_rows(spark, f"{tmp_path}/embedded"))
+    assert not replace(text.encoder, max_length=64).has_embedded(embedded)
+    forbid_encoding()
+    assert_same_weights(unbroken, train(embedded, text, experiment, SHORT))
+
+
+def test_an_encoder_is_broadcast_once(examples, text):
+    assert text.encoder.source(examples)[1].shared is text.encoder.source(examples)[1].shared
+
+
+def test_fine_tuning_learns_a_word_that_the_frozen_encoder_cannot_tell_apart(spark, experiment):
+    pieces = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "cook", "unused", "junior", "senior"]
+    vectors = np.random.default_rng(0).normal(size=(len(pieces), 8)).astype(np.float32)
+    vectors[-1] = vectors[-2]
+    encoder = MeanEncoder(Tokenizer(pieces, np.arange(len(pieces))), vectors, 256)
+    rows = spark.range(600).selectExpr(
+        "id AS row_id",
+        "IF(id < 500, 'train', 'val') AS split",
+        "IF(id % 2 = 0, 'senior', 'junior') AS title",
+        "'cook' AS description",
+        *(f"0 AS {feature}" for feature in ("experience", "employment", "role")),
+        "double(8 - id % 2) AS label",
+    )
+    settings = TrainingSettings(epochs=5, batch_size=8, lr=0.02, shards=2)
+    frozen, tuned = (train(rows, side(encoder), experiment, settings) for side in (FrozenText, TunedText))
+    assert tuned.val_loss < 0.02 and frozen.val_loss > 0.24
+    reopened = open_encoder(tuned.model_folder, DataSettings())
+    assert reopened.name == tuned.model.encoder.name != encoder.name
+    moved = {piece for piece, before, after in zip(pieces, vectors, reopened.vectors) if (before != after).any()}
+    assert moved == {"[CLS]", "[SEP]", "cook", "junior", "senior"}
+
+
+def test_full_batch_training_equals_one_batch_of_all_rows(spark, odd_dir):
+    embedded = f"FROM ({scoring_sql.EXAMPLES}) JOIN ({scoring_sql.EMBEDDINGS}) USING (row_id)"
+    joined = run_sql(embedded, odd_dir).to_pandas()
+    (embeddings, slots, rows), (val_embeddings, val_slots, val) = (
+        (np.stack(rows["embedding"]).astype(float), np.stack(rows["features"]).nonzero()[1].reshape(-1, 3), rows)
+        for rows in (joined[joined["split"] == name] for name in ("train", "val"))
+    )
+    expected = {}
+    for optimizer in ("adam", "adamw"):
+        head, moments = SalaryModel.from_tables(Tables(spark, odd_dir)).regressor, defaultdict(lambda: (0, 0))
+        for epoch in range(1, 16):
+            rate = 0.00001 + 0.00099 * (1 + math.cos(math.pi * (epoch - 1) / 20)) / 2
+            loss, gradients, _ = batch_gradients(head.weights, embeddings, slots, rows["label"].to_numpy(), 1)
+            for name, gradient in gradients.items():
+                values = head.weights[name]
+                gradient = gradient + 0.1 * values * (optimizer == "adam")
+                values *= 1 - 0.1 * rate * (optimizer == "adamw")
+                first, second = 0.8 * moments[name][0] + 0.2 * gradient, 0.95 * moments[name][1] + 0.05 * gradient**2
+                values -= rate * first / (1 - 0.8**epoch) / (np.sqrt(second / (1 - 0.95**epoch)) + 1e-4)
+                moments[name] = first, second
+            scored = val.assign(prediction=val_embeddings @ head.text_weights + head.category_term(val_slots))
+            expected[optimizer, epoch] = pytest.approx((loss, batch_mean_loss(scored)), rel=1e-6)
+    assert {row[:2]: row[2:] for row in fitting.train_with_optimizer_settings(spark, odd_dir).collect()} == expected
 
 
 def test_evaluation_logs_a_run_with_a_self_contained_model(spark, sample_dir, examples, experiment):
@@ -180,9 +288,21 @@ def test_the_whole_job_predicts_the_test_set(spark, sample_dir):
     assert r2_of(result.where("split = 'test'").toPandas()) >= 0.25
 
 
+def whole_job(tables, folder):
+    source, settings = Source.from_tables(tables), Settings(training=replace(SHORT, batch_size=16))
+    return build_model(source, defaults.encoder(tables), defaults.CUTOFF, "pay", str(folder), settings)
+
+
+def test_the_whole_job_does_not_depend_on_partitioning(spark, odd_dir, tmp_path, request):
+    first = dict(whole_job(Tables(spark, odd_dir), tmp_path / "first").select("row_id", "prediction").collect())
+    request.getfixturevalue("large_table_plans")
+    second = dict(whole_job(Tables(spark, odd_dir), tmp_path / "second").select("row_id", "prediction").collect())
+    assert second == pytest.approx(first, abs=1e-9)
+
+
 def test_restarting_the_finished_job_repeats_no_work(spark, odd_dir, tmp_path):
     def run():
-        scored = build_model(Tables(spark, odd_dir), defaults.CUTOFF, "pay", str(tmp_path), Settings(training=SHORT))
+        scored = whole_job(Tables(spark, odd_dir), tmp_path)
         return tuples(scored), {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
 
     assert run() == run()
