@@ -6,7 +6,8 @@ lanes and aligned lane by lane, level after level, so that no task works through
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import batched, chain, groupby
 
 import pyarrow as pa
@@ -34,14 +35,14 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     read whole, and null or repeated ids pass through. Other columns are ignored, and no pages give no rows.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    wrapped = look_up(_hosted(pages), wrappers, ["host"], ["page_id", "url"], "left").drop("host")
+    wrapped = look_up(_hosted(pages), wrappers, ["host"], ["page_id", "url", "html"], "left").drop("host")
     return map_batches(wrapped, _extract, pages.selectExpr("page_id", "url", "'' AS text").schema)
 
 
 def infer_wrappers(pages: DataFrame, lane_wrappers: int = LANE_WRAPPERS) -> DataFrame:
     """A stored row per ``host`` with its ``wrapper`` for ``Node.loads``. It does not depend on partitioning."""
     lanes = max(1, -(-pages.count() // lane_wrappers))
-    lane = F.pmod(F.xxhash64("page_id", "url"), F.lit(lanes)).alias("lane")
+    lane = F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(lanes)).alias("lane")
     wrappers = map_batches(_hosted(pages).where("host != ''").select("host", lane, "html"), _wrap_pages, _WRAPPERS)
     while True:
         ordered = wrappers.repartition("host", "lane").sortWithinPartitions("host", "lane", "wrapper")
@@ -65,15 +66,16 @@ def _wrap_pages(batches: Batches) -> Batches:
 
 def _align_lanes(batches: Batches) -> Batches:
     rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "wrapper"))
-    lanes = (list(lane) for _, lane in groupby(rows, lambda row: (row["host"], row["lane"])))
-    for aligned in batched(map(_align_lane, lanes), _ROWS_PER_BATCH):
+    lanes = groupby(rows, lambda row: (row["host"], row["lane"]))
+    for aligned in batched((_align_lane(lane) for _, lane in lanes), _ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(aligned))
 
 
-def _align_lane(rows: list[dict]) -> dict:
-    if len(rows) == 1:
-        return rows[0]
-    return rows[0] | {"wrapper": reduce(Node.absorb, (Node.loads(row["wrapper"]) for row in rows)).dumps()}
+def _align_lane(rows: Iterator[dict]) -> dict:
+    first, wrapper = next(rows), None
+    for row in rows:
+        wrapper = (wrapper or Node.loads(first["wrapper"])).absorb(Node.loads(row["wrapper"]))
+    return first | {"wrapper": wrapper.dumps()} if wrapper else first
 
 
 def _extract(batches: Batches) -> Batches:
