@@ -23,6 +23,7 @@ from paygauge.models.arrays import sum_over_partitions
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
+MIN_SHARE = 0.65
 
 _ORDERS = 4
 _BUCKET_BITS = 17
@@ -105,7 +106,7 @@ class LanguageProfiles:
         return np.maximum(np.exp(logs - logs.max(axis=0)), _LEAST_LIKELIHOOD).astype(np.float32)
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_share: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_share: float = MIN_SHARE) -> DataFrame:
     """The rows, with all their columns, of which one language has at least ``min_share``; no shuffle is needed.
 
     Texts without a letter always go. Profiles that know no language cannot judge the others, which stay.
