@@ -7,9 +7,11 @@ whatever those are called. Texts of any length are read whole, and no documents
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paygauge.cluster import spread
+from paygauge.cluster import build_session, spread
 from paygauge.llm.exact_dedup import drop_copies
 from paygauge.llm.frames import stored
 from paygauge.llm.language import LanguageProfiles, keep_identified
@@ -18,7 +20,7 @@ from paygauge.llm.simhash import drop_near_copies
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are less than half in any one language.
+    """Drop texts that are null, have no letter, or have less than 65% of their letters in any one language.
 
     Languages are learned from the rows with a ``lang``, and rows without one are judged like any other. If no row
     has one, every text with a letter stays. Repeated rows stay or go together.
@@ -58,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
