@@ -10,7 +10,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from paygauge.schemas import SPLITS
 from paygauge.sources.files import Location, replacing_writer
@@ -38,11 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool
 
     Empty text reads as null unless ``keep_empty_text`` is set; then only an unquoted empty field does.
     """
-    reader = spark.read.schema(schema).options(mode="FAILFAST", **_READ_OPTIONS)
-    if keep_empty_text:
-        # Spark turns the text that equals nullValue into null, so it gets one that no field holds.
-        reader = reader.option("nullValue", uuid.uuid4().hex)
-    return reader.csv(path)
+    return _reader(spark, schema, keep_empty_text).csv(path)
 
 
 def read_csv_by_name(
@@ -60,7 +56,9 @@ def read_csv_by_name(
     layout = ", ".join(f"`{name.replace('`', '``')}` {parsed.get(name, 'STRING')}" for name in header)
     whole = "int(IF({0} % 1 != 0, raise_error('{0} is not a whole number: ' || {0}), {0})) AS {0}"
     columns = (whole.format(name) if declared[name] == "INT" else name for name in wanted)
-    return read_csv(spark, path, layout, keep_empty_text).selectExpr(*columns)
+    # The files of a folder must agree in their headers. A single file may even have an unnamed index column.
+    reader = _reader(spark, layout, keep_empty_text).option("enforceSchema", not Location(spark, path).is_folder())
+    return reader.csv(path).selectExpr(*columns)
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
@@ -94,3 +92,9 @@ def write_sets(rows: DataFrame, folder: str) -> dict[str, str]:
         if not location.exists():
             (location / "empty.csv").write_bytes(header.encode())
     return paths
+
+
+def _reader(spark: SparkSession, schema: str, keep_empty_text: bool) -> DataFrameReader:
+    reader = spark.read.schema(schema).options(mode="FAILFAST", **_READ_OPTIONS)
+    # Spark turns the text that equals nullValue into null, so it gets one that no field holds.
+    return reader.option("nullValue", uuid.uuid4().hex) if keep_empty_text else reader
