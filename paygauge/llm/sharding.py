@@ -51,6 +51,7 @@ def assign_shards(
         (F.octet_length(text).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
         F.xxhash64(text).alias("group"),
         F.monotonically_increasing_id().alias("row"),
+        F.lit(0).alias("low"),
         *(coordinate.alias(axis) for axis, coordinate in axes.items()),
         *(column.alias(f"carried_{i}") for i, column in enumerate(carry.values())),
     )
@@ -64,7 +65,7 @@ def assign_shards(
 
     whole_group_bytes = max(corpus.largest, int(_WHOLE_GROUP_SHARE * corpus.bytes / shards))
     cells = _weighted_points(rows, list(axes), corpus, whole_group_bytes).withColumns(
-        {"low": F.lit(0), "high": F.lit(shards), "bytes_before": F.lit(0).cast("bigint")}
+        {"high": F.lit(shards), "bytes_before": F.lit(0).cast("bigint")}
     )
     for _ in range((shards - 1).bit_length()):
         cells = _halve(_sorted_along_widest(cells, len(axes)), corpus.bytes / shards)
