@@ -10,8 +10,9 @@ from paygauge.llm.wrappers import Node
 # Text that never differed in so many instances belongs to the template.
 _TEMPLATE_INSTANCES = 4
 _MENU_LINK_SHARE = 0.7
-_ANCHORED_SHARE = 0.1
+_FAIR_SHARE = 0.1
 _CONTAINERS = (Kind.BOX, Kind.ARTICLE)
+_NOTICE_TAGS = ("div", "p", "section")
 
 
 class ArticleReader:
@@ -23,97 +24,106 @@ class ArticleReader:
 
     def __init__(self, wrapper: Node) -> None:
         self._wrapper = wrapper
-        self._weights: dict[int, int] = {}
-        # For the nodes that are read, whether they lie in the region or only on the way to it.
-        self._inside: dict[int, bool] = {}
+        self._weights: dict[Node, int] = {}
         # If nothing varies, the pages are copies of one another, and their sameness shows no template.
-        self._knows_template = True
-        if not self._weigh(wrapper):
-            self._knows_template = False
-            self._weigh(wrapper)
-        self._descend(wrapper)
+        if not self._weigh(wrapper, copied=False):
+            self._weigh(wrapper, copied=True)
+        self._on_the_way: set[Node] = set()
+        self._read: set[Node] = set()
+        self._region = self._descend(wrapper)
 
     def read(self, page: Element) -> list[str]:
-        """The article's blocks in page order. An element that the wrapper lacks is read if it lies in the region."""
-        return list(self._blocks(page, self._wrapper))
-
-    def _blocks(self, element: Element, node: Node | None) -> Iterator[str]:
-        if element.text:
-            yield element.text
-        inside = node is None or self._inside[id(node)]
+        """The article's blocks in page order, or none if the page has another layout and lacks the region."""
+        found = list(self._follow(page, self._wrapper))
+        fits = any(node is self._region for _, node in found)
+        return [element.text for element, _ in found if element.text and fits]
+
+    def _follow(self, element: Element, node: Node | None) -> Iterator[tuple[Element, Node | None]]:
+        """The elements on the way and in the region. One that the wrapper lacks is read if its parent is."""
+        yield element, node
         matches = node.match(element.children) if node else [None] * len(element.children)
         for child, match in zip(element.children, matches):
-            if id(match) in self._inside if match else inside and child.label[0] != Kind.FURNITURE:
-                yield from self._blocks(child, match)
-
-    def _is_template(self, node: Node) -> bool:
-        return self._knows_template and node.digest is not None and node.count >= _TEMPLATE_INSTANCES
-
-    def _weigh(self, node: Node, in_copied_article: bool = False) -> int:
-        in_copied_article |= node.label[0] == Kind.ARTICLE and node.digest is not None
-        if node.label == Kind.TEXT:
-            weight = 0 if self._is_template(node) and not in_copied_article else node.chars - node.link_chars
-        else:
-            weight = sum(self._weigh(child, in_copied_article) for child in node.children())
-        is_frame = self._is_template(node) and not in_copied_article and not self._holds(node, Kind.ARTICLE)
-        self._weights[id(node)] = 0 if node.label[0] == Kind.FURNITURE or is_frame else weight
-        return self._weights[id(node)]
+            inherits = match is None and node not in self._on_the_way and child.kind != Kind.FURNITURE
+            if inherits or match in self._read or match in self._on_the_way:
+                yield from self._follow(child, match)
+
+    def _weigh(self, node: Node, copied: bool) -> int:
+        """The characters that could be article. One that is the same on every page is ``copied``, not a template."""
+        copied |= node.kind == Kind.ARTICLE and node.digest is not None
+        within = sum(self._weigh(child, copied) for child in node.children())
+        is_frame = _is_fixed(node) and not copied and not self._holds(node, Kind.ARTICLE)
+        weight = node.chars - node.link_chars if node.kind == Kind.TEXT else within
+        self._weights[node] = 0 if is_frame or node.kind == Kind.FURNITURE else weight
+        return self._weights[node]
 
     def _weighty_children(self, node: Node) -> list[Node]:
-        return [child for child in node.children() if self._weights[id(child)]]
+        return [child for child in node.children() if self._weights[child]]
 
     def _holds(self, node: Node, kind: Kind) -> bool:
         """Whether a node of this kind with text of its own is within, and not as one of a list."""
         once = (child for child in self._weighty_children(node) if child.count <= node.count)
-        return node.label[0] == kind or any(self._holds(child, kind) for child in once)
+        return node.kind == kind or any(self._holds(child, kind) for child in once)
 
     def _body_weight(self, node: Node) -> float:
         """Like the weight, but without headlines, and a list of records such as comments counts as one record."""
-        if node.label == Kind.TEXT:
-            return self._weights[id(node)]
+        if node.kind == Kind.TEXT:
+            return self._weights[node]
         return sum(
             self._body_weight(child) * (min(1, node.count / child.count) if len(child.children()) > 1 else 1)
             for child in self._weighty_children(node)
-            if child.label[0] != Kind.HEADLINE
+            if child.kind != Kind.HEADLINE
         )
 
-    def _descend(self, node: Node) -> None:
+    def _descend(self, node: Node) -> Node:
+        """Follow the body down for as long as it is a single container, taking along a headline that lies beside it."""
         children = self._weighty_children(node)
-        heaviest = max(map(self._body_weight, children), default=0)
-        marked = [child for child in children if self._holds(child, Kind.ARTICLE)]
+        if node.tag == "article" or not children:
+            return self._include(node, node.children())
         titled = [child for child in children if self._holds(child, Kind.HEADLINE)]
-        anchored = [child for child in titled if self._body_weight(child) > _ANCHORED_SHARE * heaviest]
-        body = max(marked or anchored or children, key=self._body_weight, default=None)
-        if node.label.startswith(Kind.ARTICLE + "article") or body is None:
-            self._include(node, node.children())
-        elif body.label[0] in _CONTAINERS and body.count <= node.count and (marked or not self._has_prose(node, body)):
-            self._inside[id(node)] = False
-            self._descend(body)
-            if not self._holds(body, Kind.HEADLINE):
-                for child in titled:
-                    self._include(child, child.children())
-        else:
-            self._include(node, self._span(node, [body, *titled]))
-
-    def _has_prose(self, node: Node, body: Node) -> bool:
-        """Whether paragraphs beside the ``body`` are a fair part of the article."""
-        prose = (child for child in node.children() if child.label[0] in (Kind.PROSE, Kind.TEXT))
-        return sum(self._weights[id(child)] for child in prose) > _ANCHORED_SHARE * self._weights[id(body)]
-
-    def _span(self, node: Node, anchors: list[Node]) -> list[Node]:
-        """The children in the terms from the first anchor or varying prose to the last."""
-        prose = [child for child in self._weighty_children(node) if child.label[0] not in _CONTAINERS]
-        ends = {id(child) for child in [*anchors, *prose]}
-        places = [i for i, term in enumerate(node.terms) if not ends.isdisjoint(map(id, term.members.values()))]
-        return [child for term in node.terms[places[0] : places[-1] + 1] for child in term.members.values()]
-
-    def _include(self, node: Node, children: list[Node], whole: bool = False) -> None:
-        self._inside[id(node)] = True
-        whole |= node.label[0] not in _CONTAINERS
+        body = self._likeliest_body(children, titled)
+        beside = [child for child in children if child is not body and _continues(child, body)]
+        is_one_part = sum(self._weights[child] for child in beside) > _FAIR_SHARE * self._weights[body]
+        is_container = body.kind in _CONTAINERS and body.count <= node.count
+        if not is_container or is_one_part and not self._holds(body, Kind.ARTICLE):
+            return self._include(node, _span(node, {body, *beside, *titled}))
+        self._on_the_way.add(node)
+        for child in titled if body not in titled else ():
+            self._include(child, child.children())
+        return self._descend(body)
+
+    def _likeliest_body(self, children: list[Node], titled: list[Node]) -> Node:
+        """The heaviest child, preferring one that is marked as an article and one that has both headline and text."""
+        fair = _FAIR_SHARE * max(map(self._body_weight, children))
+
+        def promise(child: Node) -> tuple[bool, bool, float]:
+            weight = self._body_weight(child) * (child.kind != Kind.HEADLINE)
+            marked = self._holds(child, Kind.ARTICLE) and (weight > fair or child in titled)
+            return marked, child in titled and (marked or weight > fair), weight
+
+        return max(children, key=promise)
+
+    def _include(self, node: Node, children: list[Node], whole: bool = False) -> Node:
+        self._read.add(node)
+        whole |= node.kind not in _CONTAINERS
         for child in children:
-            kind = child.label[0]
-            is_menu = kind in (Kind.BOX, Kind.LIST) and child.link_chars > _MENU_LINK_SHARE * child.chars
-            may_be_notice = child.label[1:].partition(".")[0].partition(">")[0] in ("div", "p", "section")
-            is_notice = may_be_notice and self._is_template(child) and not self._weights[id(child)]
-            if kind != Kind.FURNITURE and (whole or not (is_menu or is_notice)):
+            is_menu = child.kind in (Kind.BOX, Kind.LIST) and child.link_chars > _MENU_LINK_SHARE * child.chars
+            is_notice = child.tag in _NOTICE_TAGS and _is_fixed(child) and not self._weights[child]
+            if child.kind != Kind.FURNITURE and (whole or not (is_menu or is_notice)):
                 self._include(child, child.children(), whole)
+        return node
+
+
+def _is_fixed(node: Node) -> bool:
+    return node.digest is not None and node.count >= _TEMPLATE_INSTANCES
+
+
+def _continues(sibling: Node, body: Node) -> bool:
+    """Whether a sibling is more of the same text: prose, or another container of the body's sort."""
+    same_sort = sibling.label == body.label or sibling.label.startswith(f"{Kind.BOX}section>") and body.tag == "section"
+    return same_sort or sibling.kind in (Kind.PROSE, Kind.LIST, Kind.TEXT)
+
+
+def _span(node: Node, ends: set[Node]) -> list[Node]:
+    """The children in the terms from the first to the last that has one of ``ends``."""
+    places = [place for place, term in enumerate(node.terms) if not ends.isdisjoint(term.members.values())]
+    return [child for term in node.terms[places[0] : places[-1] + 1] for child in term.members.values()]

@@ -53,6 +53,11 @@ def infer_wrappers(pages: DataFrame, lane_wrappers: int = LANE_WRAPPERS) -> Data
         wrappers = wrappers.withColumn("lane", F.col("lane") % lanes)
 
 
+def read_page(html: str, wrapper: str | None) -> str:
+    page = parse_page(html)
+    return "\n\n".join((wrapper and _reader(wrapper).read(page)) or ArticleReader(Node.of(page)).read(page))
+
+
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(whole_text("url"), "://([^/?#]*)", 1))
     return pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
@@ -80,15 +85,10 @@ def _align_lane(rows: Iterator[dict]) -> dict:
 
 def _extract(batches: Batches) -> Batches:
     for batch in slices(batches, "html"):
-        texts = [_read(html.as_py(), wrapper.as_py()) for html, wrapper in zip(batch["html"], batch["wrapper"])]
+        texts = [read_page(html.as_py(), wrapper.as_py()) for html, wrapper in zip(batch["html"], batch["wrapper"])]
         yield batch.drop_columns(["html", "wrapper"]).append_column("text", pa.array(texts))
 
 
-def _read(html: str, wrapper: str | None) -> str:
-    page = parse_page(html)
-    return "\n\n".join((wrapper and _reader(wrapper).read(page)) or ArticleReader(Node.of(page)).read(page))
-
-
 @lru_cache(maxsize=256)
 def _reader(wrapper: str) -> ArticleReader:
     return ArticleReader(Node.loads(wrapper))

@@ -14,7 +14,7 @@ MAX_DEPTH = 60
 
 
 class Kind(StrEnum):
-    """What an element is for, as far as its own tag tells. It is the first character of the element's label."""
+    """What an element is for, as far as its own tag tells."""
 
     TEXT = "t"
     PROSE = "p"
@@ -54,6 +54,9 @@ _FURNITURE_WORDS = set(
     "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
+# Words that make a header the article's own, and words that only describe a layout, as in "has-sidebar".
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_LAYOUT_WORDS = {"has", "no", "with", "without"}
 
 # Every branch matches to the end of the page if it must, so nothing is ever scanned twice.
 _MARKUP = re.compile(
@@ -70,11 +73,21 @@ _LONG_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*+")
 _MAX_NAME_LENGTH = 40
 
 
+@dataclass(slots=True, eq=False)
+class Labelled:
+    """A label is a kind, a tag, and then ``.name``, or for a box without a name ``>`` and its first child's tag."""
+
+    label: str
+
+    @property
+    def kind(self) -> str:
+        return self.label[0]
+
+
 @dataclass(slots=True)
-class Element:
+class Element(Labelled):
     """A block element or a run of text. ``digest`` and the counts of characters cover all the text within."""
 
-    label: str
     tag: str = ""
     text: str = ""
     chars: int = 0
@@ -141,7 +154,7 @@ class _Builder:
         root = element = self._open[0]
         # A form or a class name may cover the whole page; what holds the headline and most text is no furniture.
         while element := next((child for child in element.children if 2 * child.chars > root.chars), None):
-            if element.label[0] == Kind.FURNITURE and element.holds_headline and element.tag != "header":
+            if element.kind == Kind.FURNITURE and element.holds_headline and element.tag != "header":
                 element.label = (Kind.ARTICLE if _KINDS[element.tag] == Kind.ARTICLE else Kind.BOX) + element.label[1:]
         return root
 
@@ -153,7 +166,7 @@ class _Builder:
             self._close_nearest(*_IMPLIED_ENDS[tag])
         if len(self._open) <= MAX_DEPTH:
             may_be_header = tag == "header" or "eader" in attributes
-            in_article = may_be_header and any(element.label[0] == Kind.ARTICLE for element in self._open)
+            in_article = may_be_header and any(element.kind == Kind.ARTICLE for element in self._open)
             self._open.append(Element(_label(tag, attributes, in_article), tag))
 
     def _close_nearest(self, tags: set[str], barriers: set[str]) -> None:
@@ -203,6 +216,13 @@ def _is_hidden(source: str) -> bool:
     return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
 
+def _names_furniture(name: str, in_article: bool) -> bool:
+    words = {word.lower() for word in _WORD.findall(name)}
+    if in_article or words & _ARTICLE_WORDS:
+        words.discard("header")
+    return bool(words & _FURNITURE_WORDS) and not words & _LAYOUT_WORDS
+
+
 @lru_cache(maxsize=4096)
 def _label(tag: str, source: str, in_article: bool) -> str:
     """The kind, the tag and the first class or the id, without serial numbers. An article's header is part of it."""
@@ -210,9 +230,8 @@ def _label(tag: str, source: str, in_article: bool) -> str:
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     kind = Kind.BOX if tag == "header" and in_article else _KINDS[tag]
     # The id of a heading usually repeats its words, and so says nothing about its purpose.
-    telling = " ".join([attributes.get("class", "")] if tag in _HEADINGS else [*names, attributes.get("role", "")])
-    words = {word.lower() for word in _WORD.findall(telling)} - ({"header"} if in_article else set())
-    if words & _FURNITURE_WORDS or _is_hidden(source):
+    telling = attributes.get("class", "").split() if tag in _HEADINGS else [*names, attributes.get("role", "")]
+    if any(_names_furniture(name, in_article) for name in telling) or _is_hidden(source):
         kind = Kind.FURNITURE
     elif attributes.get("role") in ("main", "article"):
         kind = Kind.ARTICLE

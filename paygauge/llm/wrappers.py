@@ -11,7 +11,7 @@ import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from paygauge.llm.html_tokens import Element, Kind
+from paygauge.llm.html_tokens import Element, Kind, Labelled
 
 # A wrapper keeps the nodes with the most text. Pages lose nothing by that: see ``Node.match``.
 MAX_NODES = 1000
@@ -21,20 +21,23 @@ _MAX_SQUARE = 6
 _ALWAYS_REPEATABLE = (Kind.PROSE + "p", Kind.PROSE + "li")
 
 
-@dataclass(slots=True)
-class Node:
+@dataclass(slots=True, eq=False)
+class Node(Labelled):
     """An element, with sums over the ``count`` instances that it has matched.
 
     ``digest`` is None once two instances have differed in their text, which makes a text node a slot.
     """
 
-    label: str
     count: int
     chars: int
     link_chars: int
     digest: int | None
     terms: list[Term]
 
+    @property
+    def tag(self) -> str:
+        return self.label[1:].partition(".")[0].partition(">")[0]
+
     @classmethod
     def of(cls, element: Element) -> Node:
         """A page's own wrapper. Paragraphs and list items are known to repeat, as is what recurs in a long sequence."""

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paygauge.llm.articles import ArticleReader
-from paygauge.llm.html_extraction import extract_articles, infer_wrappers
+from paygauge.llm.html_extraction import extract_articles, infer_wrappers, read_page
 from paygauge.llm.html_tokens import parse_page
 from paygauge.llm.queries import page_articles
 from paygauge.llm.wrappers import MAX_NODES, Node
@@ -36,6 +36,8 @@ LAYOUTS = {
     ),
     "no names": "<div>{menu}</div><div>{advert}</div><div>{title}{body}</div><div>{comments}</div><div><p>{notice}",
     "table": "<table><tr><td>{menu}<td>{title}{body}<td>{advert}<tr><td>{notice}</table>",
+    "divs": "<div class=with-sidebar><div class=post-header>{title}</div><div class=text>{divs}</div></div>{menu}",
+    "sections": "<div><section>{title}{first}</section><section>{rest}</section></div><div class=q>{advert}</div>",
     "flat": "{menu}<div>{advert}</div>{title}{body}<div>{comments}</div><p class=small>{notice}</p>",
 }
 
@@ -48,6 +50,9 @@ def page_of(layout, number):
         number=number,
         title=f"<h1>{blocks[0]}</h1>",
         body="".join(f"<p>{block}</p>" for block in blocks[1:]),
+        divs="".join(f"<div>{block}</div>" for block in blocks[1:]),
+        first=f"<p>{blocks[1]}",
+        rest="".join(f"<p>{block}" for block in blocks[2:]),
         menu=f"<ul>{''.join(links)}</ul>",
         advert=prose(number, 8, "ru"),
         comments="".join(comments),
@@ -86,13 +91,19 @@ def test_the_article_is_told_from_the_rest_of_a_layout(layout):
         assert reader.read(parse_page(source)) == blocks
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named"])
+@pytest.mark.parametrize("layout", ["semantic", "named", "divs", "sections"])
 @pytest.mark.parametrize("copies", [0, 5])
 def test_a_single_page_or_its_copies_are_read_by_their_markup(layout, copies):
     source, blocks = page_of(layout, 6)
     assert read(source, *[source] * copies) == blocks
 
 
+def test_a_host_may_have_several_layouts():
+    pages = [page_of(["semantic", "named", "divs", "sections"][number % 4], number) for number in range(1, 25)]
+    wrapper = wrapper_of(*(source for source, _ in pages)).dumps()
+    assert [read_page(source, wrapper) for source, _ in pages] == ["\n\n".join(blocks) for _, blocks in pages]
+
+
 def test_references_white_space_and_broken_markup():
     source = (
         "<title>t</title><script>let end = '</p><p>x'</script><ARTICLE><h1>A &amp;amp; B&#33;</h1><!-- <p>no -->"
