@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.cluster import checkpoint, is_one_partition
-from paygauge.sources.tables import small_table
+from paygauge.functions.lookups import constant
 
 _BLOCKS_PER_PARTITION = 8
 
@@ -87,25 +87,32 @@ def locate_draws(draws: DataFrame, places: Mapping[int, Sequence[int]]) -> list[
     """
     if not any(places.values()):
         return []
-    blocks = _drawn_blocks(draws, "draw", ())
-    totals = sorted(blocks.groupBy("group", "_block").sum("copies").collect())
-    hits = []
-    for group, own in groupby(totals, lambda total: total[0]):
-        _, numbers, sizes = zip(*own)
+    bits = _block_bits(draws)
+    number = F.shiftleft(F.col("group").cast("bigint"), bits) + F.shiftright("draw", 64 - bits) + 2 ** (bits - 1)
+    blocks = draws.withColumn("block", number.cast("int"))
+    wanted: list[list[int]] = [[] for _ in range((max(places) + 1) << bits)]
+    for group, totals in groupby(sorted(blocks.groupBy("block").sum("copies").collect()), lambda row: row[0] >> bits):
+        numbers, sizes = zip(*totals)
         starts = [0, *accumulate(sizes)]
-        found = ((bisect_right(starts, place) - 1, place) for place in places.get(group, ()) if place < starts[-1])
-        hits += [(group, numbers[block], place - starts[block]) for block, place in found]
-    wanted = small_table(draws.sparkSession, hits, "group INT, _block BIGINT, place BIGINT")
-    inside = blocks.join(F.broadcast(wanted), ["group", "_block"], "left_semi")
-    ranked = inside.withColumn("position", _earlier_rows("group, _block", ["draw"], "copies"))
-    covering = ranked.join(F.broadcast(wanted), ["group", "_block"]).where("place - position BETWEEN 0 AND copies - 1")
+        for place in (place for place in places.get(group, ()) if place < starts[-1]):
+            found = bisect_right(starts, place) - 1
+            wanted[numbers[found]].append(place - starts[found])
+    covering = (
+        blocks.withColumn("places", F.get(constant(wanted, "ARRAY<ARRAY<BIGINT>>"), "block"))
+        .where("size(places) > 0")
+        .withColumn("position", _earlier_rows("block", ["draw"], "copies"))
+        .withColumn("place", F.explode("places"))
+        .where("place - position BETWEEN 0 AND copies - 1")
+    )
     return sorted(map(tuple, covering.selectExpr("group", "draw", "place - position").collect()))
 
 
+def _block_bits(rows: DataFrame) -> int:
+    return (int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _BLOCKS_PER_PARTITION - 1).bit_length()
+
+
 def _drawn_blocks(rows: DataFrame, draw: str, by: Sequence[str]) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (partitions * _BLOCKS_PER_PARTITION - 1).bit_length()
-    return rows.withColumns({"_group": group_key(by), "_block": F.shiftright(draw, 64 - bits)})
+    return rows.withColumns({"_group": group_key(by), "_block": F.shiftright(draw, 64 - _block_bits(rows))})
 
 
 def _block_starts(blocks: DataFrame, weight: str | None) -> DataFrame:

@@ -12,12 +12,12 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from fractions import Fraction
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.cluster import MAX_BROADCAST_ROWS, checkpoint
+from paygauge.functions.lookups import constant
 from paygauge.operators.quantiles import QuantileBins
 from paygauge.operators.ranking import find_drawn, group_key, locate_draws, random_draw, rank_sorted
 from paygauge.schemas import SPLITS
@@ -25,7 +25,7 @@ from paygauge.settings import DEFAULT_SEED, SplitSettings
 from paygauge.sources.tables import small_table
 
 _QUOTAS = "size BIGINT, start BIGINT, stop BIGINT, places ARRAY<BIGINT>"
-_BIN_CUTS = "_stratum INT, _cuts ARRAY<STRUCT<draw: BIGINT, copy: BIGINT>>"
+_CUTS_BY_BIN = "ARRAY<ARRAY<STRUCT<draw: BIGINT, copy: BIGINT>>>"
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,8 @@ def stratified_holdout(
     draws = checkpoint(drawn.groupBy("_stratum", "_draw").agg(F.count("*").alias("copies")))
     cuts = _find_cuts(draws, [fraction])
     strata, divided = cuts.selectExpr("count(*)", "bool_or(exists(_cuts, cut -> cut.copy > 0))").first()
-    parts = _assign_parts(drawn, F.broadcast(cuts) if strata <= MAX_BROADCAST_ROWS else cuts, divided)
+    with_cuts = drawn.join(F.broadcast(cuts) if strata <= MAX_BROADCAST_ROWS else cuts, "_stratum", "left")
+    parts = _assign_parts(with_cuts, divided)
     return parts.select(*rows.columns, (F.col("_part") == 1).alias("held_out"))
 
 
@@ -125,10 +126,12 @@ class SalarySplit:
         return self._assign(repeated, F.col("draw")).drop("draw", "copies")
 
     def _assign(self, rows: DataFrame, draw: Column) -> DataFrame:
-        by_bin = [(number, [cut[1:] for cut in own]) for number, own in groupby(self.cuts, lambda cut: cut[0])]
-        cuts = F.broadcast(small_table(rows.sparkSession, by_bin, _BIN_CUTS))
+        by_bin: list[list[dict]] = [[] for _ in self.bins.sizes]
+        for number, found, copy in self.cuts:
+            by_bin[number].append({"draw": found, "copy": copy})
         drawn = rows.withColumns({"_draw": draw, "_stratum": self.bins.bin_of("salary")})
-        parts = _assign_parts(drawn, cuts, divided=any(copy for _, _, copy in self.cuts))
+        with_cuts = drawn.withColumn("_cuts", F.get(constant(by_bin, _CUTS_BY_BIN), "_stratum"))
+        parts = _assign_parts(with_cuts, divided=any(copy for _, _, copy in self.cuts))
         split = F.lit(list(SPLITS))[F.col("_part")]
         return parts.select(*rows.columns, F.col("_stratum").alias("salary_bin"), split.alias("split"))
 
@@ -164,9 +167,8 @@ def _find_cuts(draws: DataFrame, held_fractions: Sequence[float]) -> DataFrame:
     return checkpoint(found.groupBy("_stratum").agg(cuts))
 
 
-def _assign_parts(drawn: DataFrame, cuts: DataFrame, divided: bool) -> DataFrame:
-    """Add ``_part``, the number of its stratum's cuts that a row has reached."""
-    joined = drawn.join(cuts, "_stratum", "left")
+def _assign_parts(joined: DataFrame, divided: bool) -> DataFrame:
+    """Add ``_part``, the number of its stratum's ``_cuts`` that a row has reached."""
     numbered = joined.withColumn("_copy", F.lit(0))
     if divided:
         # A cut runs through the copies of one row, so those copies alone need telling apart.

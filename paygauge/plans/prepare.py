@@ -88,6 +88,7 @@ def split(spark: SparkSession, clean_path: str, settings: SplitSettings, sets_fo
     """Write the clean stage as three sets. Returns each row's ids, if any, ``salary``, ``salary_bin`` and ``split``.
 
     Rows without ids are drawn by their content. The stage is read twice: to find the cuts, and to write the sets.
+    Only a cut that falls among the copies of one row takes a third read, to number those.
     """
     rows = read_clean(spark, clean_path)
     ids = [name for name in schemas.IDS if name in rows.columns]

@@ -7,8 +7,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from paygauge import cluster
+from paygauge.models.model import SalaryModel
 from paygauge.operators import snapshot
 from paygauge.operators.cleaning import Cleaner
+from paygauge.operators.estimates import Estimator
 from paygauge.operators.examples import labelled
 from paygauge.operators.snapshot import RoleLinks, published
 from paygauge.operators.splitting import split_by_salary
@@ -61,6 +63,14 @@ def test_scoring_calls_python_once(spark, sample_dir, plan_of):
     assert len(re.findall(r"\) ArrowEvalPython", plan_of(scoring.score_examples(spark, sample_dir)))) == 1
 
 
+def test_estimating_sends_each_text_to_python_once_and_shuffles_none(spark, sample_dir, plan_of, large_table_plans):
+    tables = Tables(spark, sample_dir)
+    estimator = Estimator(Cleaner.from_tables(tables), SalaryModel.from_tables(tables))
+    steps = plan_of(estimator.estimate(tables.read("vacancy"), RoleLinks.from_tables(tables))).split("\n\n")
+    with_texts = [step.split()[1] for step in steps if "description#" in step]
+    assert with_texts.count("ArrowEvalPython") == 1 and "Exchange" not in with_texts
+
+
 def test_splitting_does_not_shuffle_the_rows(spark, sample_dir, plan_of):
     rows = labelled(Tables(spark, sample_dir).read("split_rows")).drop("split")
     assert ") Exchange" not in plan_of(split_by_salary(rows, ["row_id"]))

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from paygauge.operators import splitting
 from paygauge.operators.splitting import share_places, split_by_salary, stable_split, stratified_holdout
+from paygauge.plans import prepare
 from paygauge.queries import postings_sql, preparation, sampling
+from paygauge.schemas import CLEAN
 from paygauge.settings import SplitSettings
+from paygauge.sources.csv_files import write_csv
 from tests.compare import assert_matches_sql, frame, tuples
 
 
@@ -120,3 +123,11 @@ def test_stable_split_is_even_and_depends_on_the_id_alone(spark, large_sample_di
             assert (group["split"] == name).sum() == pytest.approx(len(group) * share, abs=allowed)
     few = frame(spark, [(key,) for key in rows["id"][:50]], "id BIGINT").withColumn("split", stable_split("id"))
     assert dict(few.collect()) == dict(zip(rows["id"][:50], rows["split"]))
+
+
+def test_the_returned_split_is_the_written_one_and_needs_no_further_read(spark, tmp_path):
+    rows = [(key // 3, 1, "soup", "cook", 0, 0, 0, 500.0 + key // 3) for key in range(300)]
+    write_csv(frame(spark, rows, CLEAN), f"{tmp_path}/clean")
+    summary = prepare.split(spark, f"{tmp_path}/clean", SplitSettings(), f"{tmp_path}/sets")
+    assert summary.inputFiles() == []
+    assert tuples(summary["id", "split"]) == tuples(prepare.read_sets(spark, f"{tmp_path}/sets")["id", "split"])
