@@ -77,7 +77,7 @@ def inner_product_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_layout(_documents(spark, data_dir))
+    return pack_documents(_documents(spark, data_dir), keep_ids=False)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +103,12 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_articles(pages).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The placed pieces of ``docs``, with a checksum in place of their ids."""
-    pieces = cut_pieces(docs, tokenizer_file(BYTE_BPE_FILE), END_OF_DOCUMENT_ID)
-    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), pools_for(docs))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+def pack_documents(docs: DataFrame, keep_ids: bool) -> DataFrame:
+    """The placed pieces of ``docs``, with a checksum of their ids. Without the ids, little is left to shuffle."""
+    pieces = cut_pieces(docs, tokenizer_file(BYTE_BPE_FILE), END_OF_DOCUMENT_ID).withColumn("ids_crc32", F.crc32("ids"))
+    placed = place_pieces(pieces if keep_ids else pieces.drop("ids"), pools_for(docs))
+    layout = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return placed.select([*layout, "ids"] if keep_ids else layout)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -27,7 +27,9 @@ def test_each_stage_drops_its_own_kind_of_row_and_keeps_all_columns(spark, odd_c
         "exact_dedup": Counter([100, 101, 101, 103, 115, None]),
         "near_dedup": Counter([104, 105, 107]),
     }
-    assert ids_of(packing(spark, docs, odd_corpus).where("start = 0")) == ids_of(docs)
+    pieces = packing(spark, docs, odd_corpus).collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == ids_of(docs)
+    assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.exact_dedup, corpus_pipeline.near_dedup])
