@@ -15,7 +15,7 @@ from paygauge.cluster import build_session, spread
 from paygauge.llm.exact_dedup import drop_copies
 from paygauge.llm.frames import stored
 from paygauge.llm.language import LanguageProfiles, keep_identified
-from paygauge.llm.queries import packing_layout
+from paygauge.llm.queries import pack_documents
 from paygauge.llm.simhash import drop_near_copies
 
 
@@ -47,8 +47,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, even one with a null text or a null or repeated id, in sequences of 2,048 tokens."""
-    return packing_layout(spread(docs, "doc_id"))
+    """Place every row, even one with a null text or a null or repeated id, in sequences of 2,048 tokens.
+
+    Returns a row per piece with its place and its token ids, from which ``assemble_sequences`` makes padded rows.
+    """
+    return pack_documents(spread(docs, "doc_id"), keep_ids=True)
 
 
 STAGES = [("language_id", language_id), ("exact_dedup", exact_dedup), ("near_dedup", near_dedup), ("packing", packing)]
