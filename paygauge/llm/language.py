@@ -23,7 +23,7 @@ from paygauge.models.arrays import sum_over_partitions
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
-MIN_SHARE = 0.65
+MIN_SHARE = 0.5
 
 _ORDERS = 4
 _BUCKET_BITS = 17
