@@ -20,7 +20,7 @@ from paygauge.llm.simhash import drop_near_copies
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or have less than 65% of their letters in any one language.
+    """Drop texts that are null, have no letter, or have less than half of their letters in any one language.
 
     Languages are learned from the rows with a ``lang``, and rows without one are judged like any other. If no row
     has one, every text with a letter stays. Repeated rows stay or go together.
