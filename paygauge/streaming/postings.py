@@ -16,6 +16,7 @@ from paygauge.operators.snapshot import RoleLinks, published, salaried, with_dat
 from paygauge.operators.validation import with_errors
 from paygauge.plans.incremental import FETCH_ORDER
 from paygauge.settings import CleaningSettings
+from paygauge.sources.files import Location
 from paygauge.sources.stored import AppendTable, KeyedTable, UniqueTable, newest
 from paygauge.streaming.job import BUCKETS, StreamJob
 
@@ -37,6 +38,8 @@ class SnapshotStream(StreamJob):
         self, spark: SparkSession, folder: str, job_role: DataFrame, cutoff: dt.date, buckets: int = BUCKETS
     ) -> None:
         super().__init__(spark, folder)
+        if Location(spark, f"{folder}/arrivals").exists():
+            raise ValueError(f"{folder} keeps its history without buckets; start the stream in a new folder")
         self.job_role = job_role
         self.cutoff = cutoff
         bucket = f"pmod(xxhash64(id DIV {_NEIGHBOURING_IDS}), {buckets})"
