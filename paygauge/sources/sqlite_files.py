@@ -25,7 +25,7 @@ from paygauge.sources.files import FileEntry, Location
 from paygauge.sources.tables import small_table
 
 BYTES_PER_TASK = 64 << 20
-MAX_REMOTE_BYTES = 1 << 30
+MAX_REMOTE_BYTES = 2_000_000_000
 
 _HEADER = b"SQLite format 3\x00"
 _ROWS_PER_BATCH = 5_000
