@@ -15,15 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from paygauge.llm.batches import Batches, map_batches, slices
+from paygauge.llm.batches import Batches, Ragged, map_batches, slices
 from paygauge.llm.frames import DOCUMENT_KEY, stored
 from paygauge.llm.words import split_words
 
 FREQUENT_WORDS_BYTES = 16 << 20
 
 _BYTES_PER_WORD = 12
-_SLICE_BYTES = 8 << 20
-_SLICES_PER_COUNT = 4
+_SLICES_AT_ONCE = 10
 _PARTS = (
     "doc_id BIGINT, text_hash BIGINT, word STRING, "
     "repeats BIGINT, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE"
@@ -38,7 +37,9 @@ def score_by_word_counts(texts: DataFrame, frequent_bytes: int = FREQUENT_WORDS_
     ``log10((c + 1) / (N + V + 1))`` to the score.
     """
     partial = map_batches(texts.select("text", "held_out"), _count, "word STRING, trained BIGINT, seen BIGINT")
-    counts = stored(partial.groupBy("word").sum("trained", "seen").toDF(*partial.columns), "word-counts")
+    # The tasks have summed their own words already, so Spark need not do so again before the shuffle.
+    totals = partial.repartition("word").groupBy("word").sum("trained", "seen")
+    counts = stored(totals.toDF(*partial.columns), "word-counts")
     bands = counts.groupBy(F.floor(F.log2("seen")).alias("power")).agg(
         F.sum("trained").alias("tokens"),
         F.count_if(F.col("trained") > 0).alias("types"),
@@ -81,7 +82,7 @@ def _highest_rare_band(bands: list[Row], frequent_bytes: int) -> int:
 
 def _count(batches: Batches) -> Batches:
     """Counts in training rows and in all rows, summed over a few slices. The empty word stands for the end."""
-    for counted in batched(map(_count_slice, slices(batches, "text", _SLICE_BYTES)), _SLICES_PER_COUNT):
+    for counted in batched(map(_count_slice, slices(batches, "text")), _SLICES_AT_ONCE):
         grouped = pa.concat_tables(counted).group_by("word", use_threads=False)
         summed = grouped.aggregate([("trained", "sum"), ("seen", "sum")])
         yield from summed.rename_columns(["word", "trained", "seen"]).to_batches()
@@ -101,24 +102,29 @@ def _count_slice(batch: pa.RecordBatch) -> pa.Table:
 
 
 def _score_frequent(batches: Batches, frequent: pa.Table, ends: int) -> Batches:
+    """Arrow indexes the frequent words anew for each search, so one search serves several slices."""
+    split = (
+        (batch.drop_columns("text"), *split_words(pc.ascii_lower(batch["text"]))) for batch in slices(batches, "text")
+    )
+    for several in batched(split, _SLICES_AT_ONCE):
+        keys, words, texts = zip(*several)
+        counts = frequent["trained"].take(pc.index_in(pa.chunked_array(words), frequent["word"])).fill_null(-1)
+        by_slice = np.split(counts.to_numpy(), np.cumsum([len(distinct) for distinct in words]))
+        for one in zip(keys, words, texts, by_slice):
+            yield from _score_slice(*one, ends)
+
+
+def _score_slice(keys: pa.RecordBatch, words: pa.Array, texts: Ragged, counts: np.ndarray, ends: int) -> Batches:
     """A row per document with the sums over its frequent words and its end, and a row for each rare word in it."""
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        words, texts = split_words(pc.ascii_lower(batch["text"]))
-        counts = frequent["trained"].take(pc.index_in(words, frequent["word"])).fill_null(-1).to_numpy()
-        owners, size = texts.owners(), len(texts)
-        known, logs = (counts > 0)[texts.values], np.log10(np.maximum(counts, 0) + 1)[texts.values]
-        sums = {
-            "repeats": pa.array(np.ones(size, np.int64)),
-            "n_tokens": pa.array(texts.lengths + 1),
-            "n_known": pa.array(np.bincount(owners[known], minlength=size) + (ends > 0)),
-            "log_counts": pa.array(np.bincount(owners, logs, size) + math.log10(ends + 1)),
-        }
-        keys = {name: batch[name] for name in DOCUMENT_KEY}
-        yield pa.record_batch(keys | {"word": pa.nulls(size, words.type)} | sums)
-
-        rare = np.flatnonzero((counts < 0)[texts.values])
-        yield pa.record_batch(
-            {name: batch[name].take(owners[rare]) for name in DOCUMENT_KEY}
-            | {"word": words.take(texts.values[rare])}
-            | {name: pa.nulls(len(rare), column.type) for name, column in sums.items()}
-        )
+    rare = np.flatnonzero((counts < 0).take(texts.values))
+    unknown = np.diff(np.searchsorted(np.flatnonzero((counts <= 0).take(texts.values)), texts.offsets))
+    owners, logs = texts.owners(), np.log10(np.maximum(counts, 0) + 1).take(texts.values)
+    sums = {
+        "repeats": pa.array(np.ones(len(texts), np.int64)),
+        "n_tokens": pa.array(texts.lengths + 1),
+        "n_known": pa.array(texts.lengths - unknown + (ends > 0)),
+        "log_counts": pa.array(np.bincount(owners, logs, len(texts)) + math.log10(ends + 1)),
+    }
+    names, blanks = [*DOCUMENT_KEY, "word", *sums], (pa.nulls(len(rare), column.type) for column in sums.values())
+    yield pa.record_batch([*keys.columns, pa.nulls(len(texts), words.type), *sums.values()], names)
+    yield pa.record_batch([*keys.take(owners[rare]).columns, words.take(texts.values[rare]), *blanks], names)
