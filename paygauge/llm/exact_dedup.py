@@ -90,7 +90,9 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
             "repeats": F.lit(1).cast("bigint"),
         }
     )
-    blocks = F.expr(f"transform(sequence(0, last), i -> substring(content, i * {block_bytes} + 1, {block_bytes}))")
+    # Spark copies a binary column each time it is read, but not a lambda's argument.
+    cut = f"transform(sequence(0, last), i -> substring(bytes, i * {block_bytes} + 1, {block_bytes}))"
+    blocks = F.expr(f"transform(array(content), bytes -> {cut})[0]")
     return described.select(*_DOCUMENT, "last", "repeats", F.posexplode(blocks).alias("position", "value"))
 
 

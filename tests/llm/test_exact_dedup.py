@@ -1,5 +1,6 @@
 """Block naming finds exactly the equal texts."""
 
+import time
 from collections import Counter
 from itertools import product
 
@@ -35,3 +36,10 @@ def test_a_frequent_block_is_named_by_all_tasks_and_survives_lost_ones(spark, la
     named = exact_dedup._name_within_ranges(exact_dedup._blocks(docs.mapInArrow(lose_first_attempts, docs.schema), 8))
     assert max(Counter(row.name for row in named.collect()).values()) < 450
     assert list(Counter(row.name for row in exact_dedup._unite_borders(named).collect()).values()) == [900]
+
+
+def test_a_very_long_text_is_cut_in_linear_time(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "repeat('word', int(id) + 4096000) AS text")
+    start = time.monotonic()
+    assert exact_dedup._blocks(docs, 1024).groupBy("value").count().first() == (b"word" * 256, 16_000)
+    assert time.monotonic() - start < 30
