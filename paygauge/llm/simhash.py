@@ -61,17 +61,12 @@ def find_near_copies(
     """
     prints = stored(_fingerprints(docs, shingle_words), "fingerprints")
     member = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(member).alias("first")), "distinct-fingerprints")
+    counted = prints.groupBy("fingerprint").agg(F.min(member).alias("first"), F.count("*").alias("documents"))
+    distinct = stored(counted, "distinct-fingerprints")
     roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted-fingerprints")
-    leaders = stored(rooted.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
-    led = stored(look_up(rooted, leaders, ["root"], ["fingerprint"]).select("fingerprint", "leader"), "led")
-    return look_up(prints, led, ["fingerprint"], DOCUMENT_KEY).select(
-        *DOCUMENT_KEY,
-        "fingerprint",
-        F.col("leader.doc_id").alias("component_id"),
-        (F.col("leader") == member).alias("representative"),
+    leader = F.coalesce("leader", member)
+    return look_up(prints, _leaders(distinct, roots), ["fingerprint"], DOCUMENT_KEY, "left").select(
+        *DOCUMENT_KEY, "fingerprint", leader["doc_id"].alias("component_id"), (leader == member).alias("representative")
     )
 
 
@@ -94,6 +89,15 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_r
     return map_batches(tiled, verify, LINKS).distinct()
 
 
+def _leaders(distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """The first document of each fingerprint's group, leaving out the many documents that are alone."""
+    linked = roots.union(roots.selectExpr("root AS node", "root").distinct()).toDF("fingerprint", "root")
+    shared = distinct.join(linked, "fingerprint", "left").where("documents > 1 OR root IS NOT NULL")
+    shared = stored(shared.withColumn("root", F.coalesce("root", "fingerprint")), "shared-fingerprints")
+    by_root = stored(shared.groupBy("root").agg(F.min("first").alias("leader")), "root-leaders")
+    return stored(look_up(shared, by_root, ["root"], ["fingerprint"]).select("fingerprint", "leader"), "leaders")
+
+
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def compute(batches: Batches) -> Batches:
         for batch in batches:
