@@ -44,14 +44,14 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return kept.groupBy("key").agg(F.min_by("row", "tie").alias("row")).select("row.*")
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a table tells the optimizer its true size, so estimates do not compound in a loop.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

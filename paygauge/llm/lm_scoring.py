@@ -67,7 +67,8 @@ class SubwordCorpus:
                 yield batch.drop_columns("text").append_column("ids", packed)
 
         encoded = map_batches(texts, encode, "doc_id BIGINT, text_hash BIGINT, held_out BOOLEAN, ids BINARY")
-        self._rows = stored(encoded, "subwords")
+        # Ids hardly compress, and every wave reads them.
+        self._rows = stored(encoded, "subwords", compression="none")
 
     def train(self, settings: ModelSettings, shard_tokens: int) -> AttentionModel:
         """The model after one pass over all training tokens. It does not depend on how the rows are partitioned."""
