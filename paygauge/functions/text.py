@@ -20,8 +20,8 @@ _WORD_CHARACTERS = "a-zA-Z0-9а-яА-Я"
 _LOWER_WORD_CHARACTERS = "a-z0-9а-я"
 
 # What cleaning deletes: a tag within one line, a link, and the name of the &quot; entity.
-# The group takes an unclosed tag whole and keeps it, so that no later "<" rescans the rest of its line.
-_TAG = r"<[^>\n]*+>|(<[^>\n]*+)"
+# The groups take an unclosed tag whole and keep it, so that no later "<" rescans the rest of its line.
+_TAG = r"<(?:[^>\n]*+>|(?<=(<))([^>\n]*+))"
 _URL = rf"https?://[^{WHITE_SPACE}]+"
 _ENTITY_RESIDUE = "quot"
 
@@ -33,7 +33,7 @@ def lowercase(text: Column) -> Column:
 
 def strip_html(text: Column) -> Column:
     """Delete each span from a ``<`` through the next ``>``, unless it holds a line feed."""
-    return F.regexp_replace(text, _TAG, "$1")
+    return F.regexp_replace(text, _TAG, "$1$2")
 
 
 def strip_urls(text: Column) -> Column:
