@@ -32,15 +32,20 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), whole_text().alias("text"))
 
 
+def join_key(*key: Column | str) -> Column:
+    """A document key as one text, which joins null ids too. A struct would be cast, and so lose its partitioning."""
+    return F.concat_ws(" ", *(key or DOCUMENT_KEY)).alias("key")
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """Each document as a struct ``row``, with its ``key`` and a ``tie`` that orders rows of the same key."""
-    rows = docs.select(F.struct(*document_key()).alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(join_key(*document_key()), F.struct("*").alias("row"))
     return rows.withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each document key in ``chosen``."""
-    kept = boxed(docs).join(chosen.select(F.struct(*DOCUMENT_KEY).alias("key")), "key", "left_semi")
+    kept = boxed(docs).join(chosen.select(join_key()), "key", "left_semi")
     return kept.groupBy("key").agg(F.min_by("row", "tie").alias("row")).select("row.*")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampType
 
-from paygauge.llm.frames import DOCUMENT_KEY, boxed, document_key, look_up, stored
+from paygauge.llm.frames import DOCUMENT_KEY, boxed, document_key, join_key, look_up, stored
 from paygauge.operators.ranking import random_draw, rank_drawn
 
 ROW_OVERHEAD_BYTES = 8
@@ -82,7 +82,7 @@ def assign_shards(
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write a new Parquet folder with a subfolder per shard, whose rows are ``slot`` and the whole ``document``."""
-    places = assignment.select(F.struct(*DOCUMENT_KEY).alias("key"), "shard", "slot")
+    places = assignment.select(join_key(), "shard", "slot")
     repeats = Window.partitionBy("key")
     numbered = boxed(docs).withColumn("repeat", F.row_number().over(repeats.orderBy("tie")))
     places = places.withColumn("repeat", F.row_number().over(repeats.orderBy("shard", "slot")))
