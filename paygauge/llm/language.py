@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygauge.cluster import collect_bounded, ship_package
-from paygauge.llm.batches import SLICE_BYTES, Batches, Ragged, ranges, slices, stretches
+from paygauge.cluster import collect_bounded
+from paygauge.llm.batches import SLICE_BYTES, Batches, Ragged, prepare_tasks, ranges, slices, stretches
 from paygauge.llm.frames import whole_text
 from paygauge.llm.words import count_words, split_words
 from paygauge.models.arrays import sum_over_partitions
@@ -51,6 +51,7 @@ class LanguageProfiles:
         languages = sorted(found["lang"].to_pylist())
         if not languages:
             return cls([], np.zeros((0, _BUCKETS), np.float32))
+        prepare_tasks(docs.sparkSession)
         counts = sum_over_partitions(labelled, lambda rows: _count_ngrams(rows, languages), len(languages) * _BUCKETS)
         counts = counts.reshape(-1, _BUCKETS)
         own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -65,7 +66,7 @@ class LanguageProfiles:
         are read whole. A text that is null or has no letter is ``und`` with share 0, as is every text if no
         language was learned. Equal shares go to the language that sorts first.
         """
-        ship_package(spark)
+        prepare_tasks(spark)
         shared = spark.sparkContext.broadcast(self)
         budget = SLICE_BYTES * 4 // max(len(self.languages), 8)
 
