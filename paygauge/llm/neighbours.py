@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ MAX_EXACT_QUERIES = 1024
 
 _MAX_FITTED_VALUES = 1 << 23
 _MIN_SAMPLE_PER_LEAF = 4
+_ROUTED_PER_TASK = 10_000
 _QUERIES_AT_ONCE = 256
-_PAIRS_AT_ONCE = 8192
+_PAIRS_AT_ONCE = 1024
 _FOUND = "query_id BIGINT, vec_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
 
@@ -81,8 +83,11 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     def compare(batches: Batches) -> Batches:
         best = []
         for batch in batches:
-            for asked in shared.value.to_batches(_QUERIES_AT_ONCE):
-                best.append(_rerank(asked, batch, _matrix(asked) @ _matrix(batch).T, k))
+            held = _Vectors.of(batch)
+            for asked in filter(len, shared.value.to_batches(_QUERIES_AT_ONCE)):
+                shortlist = _Shortlist(_Vectors.of(asked), held, k)
+                shortlist.compare(np.arange(len(asked)), slice(0, len(batch)))
+                best.append(shortlist.rerank())
             best = [_merge_found(pa.concat_batches(best), k)] if best else []
         yield from (found for found in best if found.num_rows)
 
@@ -151,7 +156,8 @@ class ForestIndex:
 
     def search(self, queries: DataFrame, k: int, leaves: int) -> DataFrame:
         """Visit so many ``leaves`` for each query. A cell that many queries visit is copied to several tasks."""
-        probes = stored(self._probes(queries, k, leaves), "probes")
+        routers = max(queries.sparkSession.sparkContext.defaultParallelism, queries.count() // _ROUTED_PER_TASK)
+        probes = stored(self._probes(queries.repartition(routers, "vec_id"), k, leaves), "probes")
         demand = probes.groupBy("cell").agg(F.ceil(F.count("*") / self.settings.queries_per_task).alias("copies"))
         demand = stored(demand, "cell-demand")
         probes, members = (look_up(side, demand, ["cell"], ["vec_id"]) for side in (probes, self._members()))
@@ -226,38 +232,62 @@ def _choose_leaves(forest: Forest, cells: Cells, query: np.ndarray, leaves: int,
 
 def _search_cell(probes: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Multiply each leaf with the queries that visit it."""
-    members = members.sort_by("leaf").combine_chunks().to_batches()[0]
-    vectors, member_leaves, found = _matrix(members), members["leaf"].to_numpy(), []
-    for asked in probes.to_batches(_QUERIES_AT_ONCE):
-        queries, visits = _matrix(asked), Ragged.from_lists(asked["leaves"])
-        products, owners = np.full((len(queries), len(vectors)), -np.inf), visits.owners()
+    if not probes.num_rows or not members.num_rows:
+        return pa.table(_best(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), k))
+    members = members.sort_by("leaf")
+    held, member_leaves, found = _Vectors.of(members), members["leaf"].to_numpy(), []
+    for batch in probes.to_batches(_QUERIES_AT_ONCE):
+        asked, visits = _Vectors.of(batch), Ragged.from_lists(batch["leaves"])
+        shortlist, owners = _Shortlist(asked, held, k), visits.owners()
         for leaf in np.unique(visits.values):
-            visitors, held = owners[visits.values == leaf], slice(*np.searchsorted(member_leaves, [leaf, leaf + 1]))
-            products[visitors, held] = queries[visitors] @ vectors[held].T
-        found.append(_rerank(asked, members, products, k))
+            shortlist.compare(owners[visits.values == leaf], slice(*np.searchsorted(member_leaves, [leaf, leaf + 1])))
+        found.append(shortlist.rerank())
     return pa.Table.from_batches(found)
 
 
-def _rerank(asked: pa.RecordBatch, members: pa.RecordBatch, products: np.ndarray, k: int) -> pa.RecordBatch:
-    """The best ``k`` per query. ``products`` is minus infinity where a member is no candidate.
+class _Vectors(NamedTuple):
+    ids: np.ndarray
+    matrix: np.ndarray
+    largest: float
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> _Vectors:
+        matrix = _matrix(rows)
+        return cls(rows["vec_id"].to_numpy(), matrix, np.abs(matrix).max())
+
+
+class _Shortlist:
+    """The candidates that may be among each query's best ``k``.
 
     A matrix product rounds differently from place to place. So whatever is within rounding of the best ``k`` is
-    multiplied again in one fixed order, which makes equal vectors tie exactly wherever they are.
+    kept and multiplied again in one fixed order, which makes equal vectors tie exactly wherever they are.
     """
-    queries, vectors = _matrix(asked), _matrix(members)
-    query_ids, vec_ids = asked["vec_id"].to_numpy(), members["vec_id"].to_numpy()
-    # One more than k, since the query itself may be among them.
-    place = max(len(vectors) - k - 1, 0)
-    rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-    bar = np.maximum(np.partition(products, place, axis=1)[:, place] - rounding, np.finfo(float).min)
-    rows, columns = np.nonzero(products >= bar[:, None])
-    other = query_ids[rows] != vec_ids[columns]
-    rows, columns = rows[other], columns[other]
-    scores = np.empty(len(rows))
-    for start in range(0, len(rows), _PAIRS_AT_ONCE):
-        some = slice(start, start + _PAIRS_AT_ONCE)
-        scores[some] = (queries[rows[some]] * vectors[columns[some]]).sum(axis=1)
-    return _best(query_ids[rows], vec_ids[columns], scores, k)
+
+    def __init__(self, asked: _Vectors, held: _Vectors, k: int) -> None:
+        self._asked, self._held, self._k = asked, held, k
+        # One more than k, since the query itself may be among them. The lowest comes first.
+        self._best = np.full((len(asked.ids), k + 1), -np.inf)
+        self._rounding = 1e-12 * np.abs(asked.matrix).sum(axis=1) * held.largest
+        self._kept: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def compare(self, queries: np.ndarray, members: slice) -> None:
+        products = self._asked.matrix[queries] @ self._held.matrix[members].T
+        size = products.shape[1]
+        self._best[queries] = np.partition(np.hstack([self._best[queries], products]), size, axis=1)[:, size:]
+        rows, columns = np.nonzero(products >= self._bar(queries)[:, None])
+        self._kept.append((queries[rows], members.start + columns, products[rows, columns]))
+
+    def rerank(self) -> pa.RecordBatch:
+        rows, columns, products = map(np.concatenate, zip(*self._kept))
+        left = (products >= self._bar(rows)) & (self._asked.ids[rows] != self._held.ids[columns])
+        rows, columns, scores = rows[left], columns[left], products[left]
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            some = slice(start, start + _PAIRS_AT_ONCE)
+            scores[some] = (self._asked.matrix[rows[some]] * self._held.matrix[columns[some]]).sum(axis=1)
+        return _best(self._asked.ids[rows], self._held.ids[columns], scores, self._k)
+
+    def _bar(self, queries: np.ndarray) -> np.ndarray:
+        return self._best[queries, 0] - self._rounding[queries]
 
 
 def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
