@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from paygauge.llm.batches import Ragged, ranges
 
-_SLOT_BITS = 21
+_SLOT_BITS = 20
 _KEY_BYTES = 32
 _MAX_CACHED_IDS = 12
 _RECALLED_BYTES_AT_ONCE = 64 << 10
