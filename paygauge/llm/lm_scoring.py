@@ -103,6 +103,8 @@ class SubwordCorpus:
         size, id_type = len(self._tokens) + 1, self._id_type
 
         def count(batches: Batches) -> np.ndarray:
+            # Tokenizing is over, so a reused worker can give that memory back.
+            load_byte_bpe.cache_clear()
             counts = np.zeros(size)
             for batch in slices(batches, "ids"):
                 counts += np.bincount(Ragged.from_binary(batch["ids"], id_type).values, minlength=size)
