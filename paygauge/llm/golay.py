@@ -2,15 +2,17 @@
 
 Every 23-bit word lies within 3 bits of exactly one of the 4,096 codewords, its *home*. A word one bit away has its
 home within 4 bits of the first word, and only one or six codewords are that near. A fingerprint is cut into three
-segments. If two fingerprints differ in at most 3 bits, at least two segments differ in at most one bit, so some
-pair of nearby codewords of the one fingerprint is the pair of homes of the other.
+segments of two halves each. If two fingerprints differ in at most 3 bits, some segment differs in at most one bit
+while two halves of the other segments do not differ at all. A key joins those halves to a nearby codeword of the
+segment. That makes about 32 bits, so a bucket holds few unrelated fingerprints even among billions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,9 +23,11 @@ _GENERATOR = 0b1100_0111_0101
 _WORD_BITS, _INDEX_BITS, _CHECK_BITS = 23, 12, 11
 _INDEX_MASK = (1 << _INDEX_BITS) - 1
 _MOST_NEARBY = 6
-# The lowest bit and the width of each segment.
-_SEGMENTS = ((0, 22), (22, 21), (43, 21))
-_TABLE_SHIFT = len(_SEGMENTS) * _INDEX_BITS
+# The lowest bit and the width of each half, and the halves of each segment.
+_HALVES = ((0, 11), (11, 11), (22, 11), (33, 10), (43, 11), (54, 10))
+_SEGMENTS = ((0, 1), (2, 3), (4, 5))
+# A key holds, from its lowest bit up, a codeword's index, at most two segments, and the number of its table.
+_TABLE_SHIFT = _INDEX_BITS + 2 * _WORD_BITS
 
 
 def nearby_codewords(words: np.ndarray) -> np.ndarray:
@@ -38,38 +42,71 @@ def nearby_codewords(words: np.ndarray) -> np.ndarray:
 class FuzzyKeys:
     """Bucket keys under which any two fingerprints within ``max_distance`` bits meet, one of them as a resident.
 
-    There is a table for each choice of the segments that the pigeonhole principle leaves nearly unchanged. In each
-    table a fingerprint resides in the bucket of its homes and visits the buckets of its other nearby codewords.
-    Of two near fingerprints each would visit the other, so only visits to larger keys are made.
+    However the differing bits fall, one of the tables tolerates them. In each table a fingerprint resides in the
+    bucket of its home and visits the buckets of its other nearby codewords. Of two near fingerprints each would
+    visit the other, so only visits to larger keys are made. Beyond 3 bits no half is sure to be unchanged, and a
+    key is just a codeword.
     """
 
     def __init__(self, max_distance: int) -> None:
         if not 0 <= max_distance <= MAX_DISTANCE:
             raise ValueError(f"expected a distance of 0 to {MAX_DISTANCE} bits, not {max_distance}")
         self.max_distance = max_distance
-        self._tables = list(combinations(range(len(_SEGMENTS)), len(_SEGMENTS) - max_distance // 2))
+        self._tables = _covering_tables(max_distance)
 
     def entries(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each table, the key, the fingerprint and whether it resides there, of all its entries."""
-        nearby = [nearby_codewords(segment) for segment in _segments(fingerprints)]
-        for table, segments in enumerate(self._tables):
-            keys = np.full((len(fingerprints), 1), table << _TABLE_SHIFT)
-            for segment in segments:
-                # A missing codeword makes the key negative.
-                shifted = nearby[segment] << segment * _INDEX_BITS
-                keys = (keys[:, :, None] | shifted[:, None, :]).reshape(len(fingerprints), -1)
-            rows, choices = np.nonzero(keys >= keys[:, :1])
-            yield keys[rows, choices], fingerprints[rows], choices == 0
+        nearby = {segment: nearby_codewords(_bits_of(fingerprints, segment)) for segment in _SEGMENTS}
+        for number, table in enumerate(self._tables):
+            indices = nearby[table.decoded]
+            rows, choices = np.nonzero(indices >= indices[:, :1])
+            prefixes = number << _TABLE_SHIFT | _bits_of(fingerprints, table.exact) << _INDEX_BITS
+            yield prefixes[rows] | indices[rows, choices], fingerprints[rows], choices == 0
 
     def is_first_meeting(self, keys: np.ndarray, differences: np.ndarray) -> np.ndarray:
         """Whether near fingerprints with these differing bits, met under these keys, meet in no earlier table."""
-        calm = np.array([np.bitwise_count(segment) <= 1 for segment in _segments(differences)])
-        first = np.argmax([calm[list(segments)].all(axis=0) for segments in self._tables], axis=0)
-        return first == keys >> _TABLE_SHIFT
-
-
-def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
-    return [(fingerprints >> lowest) & ((1 << width) - 1) for lowest, width in _SEGMENTS]
+        errors = np.array([np.bitwise_count(_bits_of(differences, (half,))) for half in range(len(_HALVES))])
+        return np.argmax([table.tolerates(errors) for table in self._tables], axis=0) == keys >> _TABLE_SHIFT
+
+
+class _Table(NamedTuple):
+    """The segment that a key has as a codeword, and the halves that it has as they are."""
+
+    decoded: tuple[int, ...]
+    exact: tuple[int, ...]
+
+    def tolerates(self, errors: np.ndarray) -> np.ndarray:
+        """Whether fingerprints are sure to meet here. A column of ``errors`` counts their differing bits by half."""
+        return (errors[list(self.decoded)].sum(axis=0) <= 1) & ~errors[list(self.exact)].any(axis=0)
+
+
+def _covering_tables(distance: int) -> list[_Table]:
+    """A few tables, with keys as long as can be, that together tolerate every way to place so many differing bits."""
+    halves = range(len(_HALVES))
+    placings = list(combinations_with_replacement(halves, distance))
+    errors = np.array([[placing.count(half) for placing in placings] for half in halves])
+    for exact_halves in reversed(range(len(_HALVES) - 1)):
+        tables = [
+            _Table(segment, exact)
+            for segment in _SEGMENTS
+            for exact in combinations((half for half in halves if half not in segment), exact_halves)
+        ]
+        tolerated = np.array([table.tolerates(errors) for table in tables])
+        if tolerated.any(axis=0).all():
+            break
+    needed = np.ones(len(tables), bool)
+    for number in range(len(tables)):
+        # A table stays if none of the others that are left tolerates one of its placings.
+        needed[number] = (tolerated[needed].sum(axis=0) == tolerated[number]).any()
+    return [tables[number] for number in np.flatnonzero(needed)]
+
+
+def _bits_of(fingerprints: np.ndarray, halves: tuple[int, ...]) -> np.ndarray:
+    """These halves of each fingerprint, side by side."""
+    bits = np.zeros_like(fingerprints)
+    for lowest, width in (_HALVES[half] for half in halves):
+        bits = bits << width | (fingerprints >> lowest) & ((1 << width) - 1)
+    return bits
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -66,6 +66,26 @@ def test_every_fingerprint_within_three_bits_is_met(start):
     assert len(met) == len(others)
 
 
+@pytest.mark.parametrize("distance", range(6))
+def test_fingerprints_meet_at_every_supported_distance(distance):
+    pick, keys = np.random.default_rng(distance), FuzzyKeys(distance)
+    starts = pick.integers(-(2**63), 2**63, 3000)
+    others = starts ^ (1 << pick.random((len(starts), 64)).argsort()[:, :distance]).sum(axis=1)
+    visits, homes = defaultdict(set), defaultdict(set)
+    for columns in keys.entries(np.append(starts, others)):
+        for key, value, resides in zip(*(column.tolist() for column in columns)):
+            visits[value].add(key)
+            homes[value].update([key] * resides)
+    assert all(visits[a] & homes[b] or visits[b] & homes[a] for a, b in zip(starts.tolist(), others.tolist()))
+
+
+def test_unrelated_fingerprints_seldom_share_a_bucket():
+    prints = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
+    keys = np.concatenate([keys for keys, _, _ in FuzzyKeys(3).entries(prints)])
+    assert len(keys) < 33 * len(prints)
+    assert len(keys) - len(np.unique(keys)) < 500
+
+
 @pytest.mark.parametrize(("distance", "tile_rows"), [(1, 16_384), (3, 40), (5, 16_384)])
 def test_few_links_connect_what_all_near_pairs_would(spark, large_corpus_plans, distance, tile_rows):
     pick, prints = random.Random(distance), {0, -1}
