@@ -57,6 +57,21 @@ def test_the_trees_judge_unseen_urls_by_their_shape_and_their_domain(spark):
     assert sum((row.verdict == BLOCK) == row.page_id % 2 for row in found) >= 0.97 * 200
 
 
+def test_rules_alone_teach_to_block_lookalikes_and_to_leave_other_pages(spark):
+    pick = random.Random(0)
+    # The letters of both paths occur nowhere else, so not even the entropy tells them apart.
+    tracked, lookalikes = (
+        [f"https://{pick.randrange(10)}f3a9.ads.test/{path}?a=1&b={pick.randrange(3)}&c=3" for _ in range(count)]
+        for path, count in (("go", 200), ("on", 10))
+    )
+    partly_ruled = [f"https://site{n % 7}.test/{('en', 'de', 'fr', 'es')[n % 4]}/{n}" for n in range(600)]
+    rules = [Rule(BLOCK, "ads.test", "/go"), Rule(BLOCK, "test", "/es/")]
+    found = judge_urls(frame(spark, enumerate(tracked + partly_ruled + lookalikes), PAGES), rules)
+    blocked = {row.url for row in found.collect() if row.rule is None and row.verdict == BLOCK}
+    assert sum(url in blocked for url in lookalikes) >= 0.8 * len(lookalikes)
+    assert sum(url in blocked for url in partly_ruled) <= 0.05 * len(partly_ruled)
+
+
 def test_without_labels_everything_is_allowed(spark):
     assert {row.verdict for row in judge_urls(frame(spark, enumerate(URLS), PAGES), []).collect()} == {ALLOW}
 
