@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from paygauge.llm.html_tokens import Element, Kind
-from paygauge.llm.wrappers import Node
+from paygauge.llm.wrappers import Node, catch_all_label
 
 # Text that never differed in so many instances belongs to the template.
 _TEMPLATE_INSTANCES = 4
@@ -30,6 +30,7 @@ class ArticleReader:
             self._weigh(wrapper, copied=True)
         self._on_the_way: set[Node] = set()
         self._read: set[Node] = set()
+        self._maybe_menus: set[Node] = set()
         self._region = self._descend(wrapper)
 
     def read(self, page: Element) -> list[str]:
@@ -43,6 +44,8 @@ class ArticleReader:
         yield element, node
         matches = node.match(element.children) if node else [None] * len(element.children)
         for child, match in zip(element.children, matches):
+            if match in self._maybe_menus and _is_menu(child):
+                continue
             inherits = match is None and node not in self._on_the_way and child.kind != Kind.FURNITURE
             if inherits or match in self._read or match in self._on_the_way:
                 yield from self._follow(child, match)
@@ -81,7 +84,8 @@ class ArticleReader:
             return self._include(node, node.children())
         titled = [child for child in children if self._holds(child, Kind.HEADLINE)]
         body = self._likeliest_body(children, titled)
-        beside = [child for child in children if child is not body and _continues(child, body)]
+        run = _named_run(body, node) if body.tag == "section" or body not in titled else set()
+        beside = [child for child in children if child is not body and (child in run or _continues(child, body, node))]
         is_one_part = sum(self._weights[child] for child in beside) > _FAIR_SHARE * self._weights[body]
         is_container = body.kind in _CONTAINERS and body.count <= node.count
         if not is_container or is_one_part and not self._holds(body, Kind.ARTICLE):
@@ -103,26 +107,41 @@ class ArticleReader:
         return max(children, key=promise)
 
     def _include(self, node: Node, children: list[Node], whole: bool = False) -> Node:
+        """Mark what is read. A catch-all stands for unlike elements in any place, so each is judged on its page."""
         self._read.add(node)
         whole |= node.kind not in _CONTAINERS
-        for child in children:
-            is_menu = child.kind in (Kind.BOX, Kind.LIST) and child.link_chars > _MENU_LINK_SHARE * child.chars
+        for child in {*children, *(child for child in node.children() if child.is_catch_all)}:
             is_notice = child.tag in _NOTICE_TAGS and _is_fixed(child) and not self._weights[child]
-            if child.kind != Kind.FURNITURE and (whole or not (is_menu or is_notice)):
+            if child.is_catch_all and not whole:
+                self._maybe_menus.add(child)
+            if child.kind != Kind.FURNITURE and (whole or child.is_catch_all or not (_is_menu(child) or is_notice)):
                 self._include(child, child.children(), whole)
         return node
 
 
+def _is_menu(block: Node | Element) -> bool:
+    return block.kind in (Kind.BOX, Kind.LIST) and block.link_chars > _MENU_LINK_SHARE * block.chars
+
+
 def _is_fixed(node: Node) -> bool:
     return node.digest is not None and node.count >= _TEMPLATE_INSTANCES
 
 
-def _continues(sibling: Node, body: Node) -> bool:
+def _continues(sibling: Node, body: Node, parent: Node) -> bool:
     """Whether a sibling is more of the same text: prose, or another container of the body's sort."""
     same_sort = sibling.label == body.label or sibling.label.startswith(f"{Kind.BOX}section>") and body.tag == "section"
+    if body.count > parent.count and (body.is_catch_all or sibling.is_catch_all):
+        same_sort |= catch_all_label(sibling) == catch_all_label(body)
     return same_sort or sibling.kind in (Kind.PROSE, Kind.LIST, Kind.TEXT)
 
 
+def _named_run(body: Node, parent: Node) -> set[Node]:
+    """The blocks like the body that each have a name of their own, if it is one of them and pages have several."""
+    alike = (child for child in parent.children() if catch_all_label(child) == catch_all_label(body))
+    run = {child for child in alike if child.digest is not None and child.count < parent.count}
+    return run if body in run and sum(child.count for child in run) > parent.count else set()
+
+
 def _span(node: Node, ends: set[Node]) -> list[Node]:
     """The children in the terms from the first to the last that has one of ``ends``."""
     places = [place for place, term in enumerate(node.terms) if not ends.isdisjoint(term.members.values())]

@@ -8,16 +8,18 @@ becomes optional, and an optional stretch that repeats its neighbour becomes a r
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from paygauge.llm.html_tokens import Element, Kind, Labelled
 
-# A wrapper keeps the nodes with the most text. Pages lose nothing by that: see ``Node.match``.
+# A larger wrapper is stored with nodes folded into catch-alls, which keep their sums and match their elements.
 MAX_NODES = 1000
 
 _MAX_TERMS = 32
 _MAX_SQUARE = 6
+_FEW_CHARS = 64
 _ALWAYS_REPEATABLE = (Kind.PROSE + "p", Kind.PROSE + "li")
 
 
@@ -38,6 +40,10 @@ class Node(Labelled):
     def tag(self) -> str:
         return self.label[1:].partition(".")[0].partition(">")[0]
 
+    @property
+    def is_catch_all(self) -> bool:
+        return self.label == catch_all_label(self)
+
     @classmethod
     def of(cls, element: Element) -> Node:
         """A page's own wrapper. Paragraphs and list items are known to repeat, as is what recurs in a long sequence."""
@@ -73,12 +79,13 @@ class Node(Labelled):
             yield from child.walk()
 
     def match(self, elements: Sequence[Element]) -> Iterator[Node | None]:
-        """The node for each of an instance's children, or None for a child that the expression does not describe."""
+        """For each of an instance's children its node, or else the catch-all of its kind and tag, or else None."""
         position = 0
         for element in elements:
             ahead = (i for i in range(position, len(self.terms)) if element.label in self.terms[i].members)
             if (found := next(ahead, None)) is None:
-                yield None
+                label = catch_all_label(element)
+                yield next((term.members[label] for term in self.terms if label in term.members), None)
             else:
                 position = found if self.terms[found].repeated else found + 1
                 yield self.terms[found].members[element.label]
@@ -90,18 +97,64 @@ class Node(Labelled):
         return f"<{self.label[1:].partition('>')[0]}>{''.join(term.pattern() for term in self.terms)}</>"
 
     def dumps(self) -> str:
-        sizes = sorted((node.chars for node in self.walk()), reverse=True)
-        return json.dumps(self._plain(sizes[MAX_NODES] if len(sizes) > MAX_NODES else 0), separators=(",", ":"))
+        """At most ``MAX_NODES`` nodes as text. Crowds of siblings are folded first, then ever heavier branches."""
+        bounded, few_chars = self, 0
+        while sum(1 for _ in bounded.walk()) > MAX_NODES:
+            bounded = self._from_plain(self._plain()) if bounded is self else bounded
+            bounded._fold(few_chars)
+            few_chars = max(_FEW_CHARS, 2 * few_chars)
+        return json.dumps(bounded._plain(), separators=(",", ":"))
 
     @classmethod
     def loads(cls, text: str) -> Node:
         return cls._from_plain(json.loads(text))
 
-    def _plain(self, too_few_chars: int) -> list:
-        terms = []
+    def _fold(self, few_chars: int) -> None:
+        """In a crowd only the most common names stay. A node with few characters keeps one child per kind and tag."""
+        is_light = self.chars <= few_chars
+        sorts = defaultdict(list)
+        for child in self.children():
+            sorts[catch_all_label(child)].append(child)
+        for alike in sorts.values():
+            if len(alike) > (1 if is_light else _MAX_TERMS):
+                common = [child for child in alike if child.count > 1 and not child.is_catch_all and not is_light]
+                kept = sorted(common, key=lambda child: (-child.count, -child.chars))[:_MAX_TERMS]
+                self._gather([child for child in alike if child not in kept])
+        for child in self.children():
+            if is_light:
+                child._flatten()
+            else:
+                child._fold(few_chars)
+
+    def _gather(self, alike: list[Node]) -> None:
+        """Replace children of one kind and tag by their catch-all, which stands where the heaviest of them stood."""
+        folded, heaviest = set(alike), max(alike, key=lambda child: child.chars)
+        home = next(term for term in self.terms if heaviest in term.members.values())
         for term in self.terms:
-            if members := [node._plain(too_few_chars) for node in term.members.values() if node.chars > too_few_chars]:
-                terms.append([int(term.optional), int(term.repeated), *members])
+            term.members = {label: node for label, node in term.members.items() if node not in folded}
+        home.absorb(_catch_alls(alike))
+        self.terms = [term for term in self.terms if term.members]
+
+    def _flatten(self) -> None:
+        """Forget the structure within, but not how much text and headline it holds outside furniture."""
+        if any(child.terms for child in self.children()) or len(self.terms) > 1:
+            leaves = list(self._leaves())
+            self.terms = [_catch_alls(leaves)] if leaves else []
+            for child in self.children():
+                child._flatten()
+
+    def _leaves(self) -> Iterator[Node]:
+        for child in self.children():
+            if child.kind in (Kind.TEXT, Kind.HEADLINE):
+                yield child
+            elif child.kind != Kind.FURNITURE:
+                yield from child._leaves()
+
+    def _plain(self) -> list:
+        terms = [
+            [int(term.optional), int(term.repeated), *[node._plain() for node in term.members.values()]]
+            for term in self.terms
+        ]
         return [self.label, self.count, self.chars, self.link_chars, self.digest, terms]
 
     @classmethod
@@ -139,6 +192,18 @@ class Term:
         return f"({body})?" if self.optional else body
 
 
+def catch_all_label(like: Node | Element) -> str:
+    """The label that stands for any element of this kind and tag. No element has it."""
+    return f"{like.kind}{like.tag}>*"
+
+
+def _catch_alls(nodes: list[Node]) -> Term:
+    """A repeated group with one node for each kind and tag among ``nodes``, which are used up."""
+    for node in nodes:
+        node.label = catch_all_label(node)
+    return _fuse([Term({node.label: node}, optional=True) for node in nodes])
+
+
 def _align(left: list[Term], right: list[Term]) -> list[Term]:
     """Merge the longest common subsequence of the two sides; whatever else either has becomes optional."""
     common = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]

@@ -1,10 +1,13 @@
 """Wrappers generalize as they should, and read the article and nothing else. All pages are made up."""
 
 import html
+import random
 import re
+import string
 import time
 from collections import Counter
 from functools import reduce
+from itertools import batched
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +15,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paygauge.llm.articles import ArticleReader
-from paygauge.llm.html_extraction import extract_articles, infer_wrappers, read_page
-from paygauge.llm.html_tokens import parse_page
+from paygauge.llm.html_extraction import LANE_WRAPPERS, extract_articles, infer_wrappers, read_page
+from paygauge.llm.html_tokens import Kind, parse_page
 from paygauge.llm.queries import page_articles
 from paygauge.llm.wrappers import MAX_NODES, Node
 from tests.compare import frame, tuples
@@ -65,6 +68,27 @@ def wrapper_of(*pages):
     return reduce(Node.absorb, (Node.loads(Node.of(parse_page(page)).dumps()) for page in pages))
 
 
+def stored_wrapper_of(pages):
+    """The wrapper as text, after being aligned and stored level by level like that of a large host."""
+    wrappers = [Node.of(parse_page(page)).dumps() for page in pages]
+    while len(wrappers) > 1:
+        wrappers = [reduce(Node.absorb, map(Node.loads, lane)).dumps() for lane in batched(wrappers, LANE_WRAPPERS)]
+    return wrappers[0]
+
+
+def page_with_ids(number, tag="p", extra=""):
+    pick = random.Random(number)
+    names = ["".join(pick.choices(string.ascii_lowercase, k=9)) for _ in range(4)]
+    blocks = [prose(number, 5), *(prose(10 * number + n, 80) for n in range(3))]
+    first, *rest = (f"<{tag} id={name}>{block}</{tag}>" for name, block in zip(names, blocks[1:]))
+    source = (
+        f"<div class=post-header><h1>{blocks[0]}</h1></div>"
+        f"<div class=text>{first}{extra.format(name=names[3])}{''.join(rest)}</div>"
+        f"<div class=teaser>{prose(number, 17, 'de')}</div>"
+    )
+    return source, "\n\n".join(blocks)
+
+
 def read(page, *others):
     return ArticleReader(wrapper_of(page, *others)).read(parse_page(page))
 
@@ -130,6 +154,41 @@ def test_a_wrapper_stays_bounded_and_still_reads_everything():
     assert read(source) == texts
 
 
+@pytest.mark.parametrize("size", [20, 5000])
+def test_a_host_with_an_id_on_each_paragraph_reads_the_same_at_any_size(spark, size):
+    made = [page_with_ids(number) for number in range(size)]
+    pages = frame(spark, [(n, f"http://a.test/{n}", source) for n, (source, _) in enumerate(made)], SCHEMAS["pages"])
+    found = dict(extract_articles(pages).select("page_id", "text").collect())
+    assert sum(found[number] != text for number, (_, text) in enumerate(made)) == 0
+
+
+@pytest.mark.parametrize("tag", ["div", "section"])
+@pytest.mark.parametrize("size", [5, 20, 300])
+def test_boxes_with_an_id_each_are_all_read_at_any_size(tag, size):
+    made = [page_with_ids(number, tag) for number in range(size)]
+    wrapper = stored_wrapper_of(source for source, _ in made)
+    assert sum(read_page(source, wrapper) != text for source, text in made) == 0
+
+
+def test_a_catch_all_tells_its_menus_from_its_text():
+    menu = f"<div id={{name}}><a href=/>{prose(0, 900, 'ru')}</a></div>"
+    made = [page_with_ids(number, "div", menu) for number in range(260)]
+    wrapper = stored_wrapper_of(source for source, _ in made)
+    assert sum(read_page(source, wrapper) != text for source, text in made) == 0
+
+
+@pytest.mark.parametrize(("tags", "depth"), [(["div"] * 2, 11), (["div", "section", "blockquote", "figure"], 6)])
+def test_folding_a_branching_page_keeps_the_sums_of_its_text(tags, depth):
+    source = "some <a href=/>words</a>"
+    for _ in range(depth):
+        source = "".join(f"<{tag}>{source}</{tag}>" for tag in tags)
+    nodes, runs = list(wrapper_of(f"<article>{source}").walk()), len(tags) ** depth
+    sums = [(node.count, node.chars, node.link_chars) for node in nodes if node.kind == Kind.TEXT]
+    assert len(nodes) <= MAX_NODES
+    assert list(map(sum, zip(*sums))) == [runs, 10 * runs, 5 * runs]
+    assert read(f"<article>{source}") == ["some words"] * runs
+
+
 @pytest.mark.parametrize("unit", ["<", "<a b='", "<div>x", "<!--", "<script ", "</p>", "<h2>x</h2><p>y", "&#"])
 def test_hostile_pages_take_linear_time(unit):
     start = time.process_time()
