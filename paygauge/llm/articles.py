@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from paygauge.llm.html_tokens import Element, Kind
-from paygauge.llm.wrappers import Node, catch_all_label
+from paygauge.llm.wrappers import TEMPLATE_ARTICLES, Node, catch_all_label
 
-# Text that never differed in so many instances belongs to the template.
-_TEMPLATE_INSTANCES = 4
 _MENU_LINK_SHARE = 0.7
 _FAIR_SHARE = 0.1
 _CONTAINERS = (Kind.BOX, Kind.ARTICLE)
@@ -18,12 +16,14 @@ _NOTICE_TAGS = ("div", "p", "section")
 class ArticleReader:
     """A wrapper with the way to its article: the region with the most text that varies and is not links.
 
-    Within the region everything is read except furniture, lists of links and notices that are the same on every page.
-    A notice in a bare paragraph that adjoins the article's own paragraphs counts as one of them.
+    Within the region everything is read except furniture, lists of links and notices, which are blocks that were the
+    same in several different articles. Copies of an article count once. A notice in a bare paragraph that adjoins the
+    article's own paragraphs counts as one of them.
     """
 
     def __init__(self, wrapper: Node) -> None:
         self._wrapper = wrapper
+        self._fixed = set(_fixed_nodes(wrapper))
         self._weights: dict[Node, int] = {}
         # If nothing varies, the pages are copies of one another, and their sameness shows no template.
         if not self._weigh(wrapper, copied=False):
@@ -54,8 +54,11 @@ class ArticleReader:
         """The characters that could be article. One that is the same on every page is ``copied``, not a template."""
         copied |= node.kind == Kind.ARTICLE and node.digest is not None
         within = sum(self._weigh(child, copied) for child in node.children())
-        is_frame = _is_fixed(node) and not copied and not self._holds(node, Kind.ARTICLE)
+        is_frame = node in self._fixed and not copied and not self._holds(node, Kind.ARTICLE)
         weight = node.chars - node.link_chars if node.kind == Kind.TEXT else within
+        if node.kind == Kind.TEXT and node.digest is not None and self._wrapper.digest is None and not copied:
+            # Text that is peculiar to a few articles weighs once for each, however many copies they have.
+            weight = -(-weight * len(node.contexts) // node.count)
         self._weights[node] = 0 if is_frame or node.kind == Kind.FURNITURE else weight
         return self._weights[node]
 
@@ -89,7 +92,8 @@ class ArticleReader:
         is_one_part = sum(self._weights[child] for child in beside) > _FAIR_SHARE * self._weights[body]
         is_container = body.kind in _CONTAINERS and body.count <= node.count
         if not is_container or is_one_part and not self._holds(body, Kind.ARTICLE):
-            return self._include(node, _span(node, {body, *beside, *titled}))
+            own = [child for child in children if body.kind == Kind.PROSE and _is_own_section(child, node)]
+            return self._include(node, _span(node, {body, *beside, *titled, *own}))
         self._on_the_way.add(node)
         for child in titled if body not in titled else ():
             self._include(child, child.children())
@@ -111,7 +115,7 @@ class ArticleReader:
         self._read.add(node)
         whole |= node.kind not in _CONTAINERS
         for child in {*children, *(child for child in node.children() if child.is_catch_all)}:
-            is_notice = child.tag in _NOTICE_TAGS and _is_fixed(child) and not self._weights[child]
+            is_notice = child.tag in _NOTICE_TAGS and child in self._fixed and not self._weights[child]
             if child.is_catch_all and not whole:
                 self._maybe_menus.add(child)
             if child.kind != Kind.FURNITURE and (whole or child.is_catch_all or not (_is_menu(child) or is_notice)):
@@ -123,8 +127,18 @@ def _is_menu(block: Node | Element) -> bool:
     return block.kind in (Kind.BOX, Kind.LIST) and block.link_chars > _MENU_LINK_SHARE * block.chars
 
 
-def _is_fixed(node: Node) -> bool:
-    return node.digest is not None and node.count >= _TEMPLATE_INSTANCES
+def _fixed_nodes(node: Node, is_widespread: bool = False) -> Iterator[Node]:
+    """Those that were equal in several different articles. A child that is never absent was in all of its parent's."""
+    is_widespread |= len(node.contexts) >= TEMPLATE_ARTICLES
+    if is_widespread and node.digest is not None:
+        yield from (inner for inner in node.walk() if inner.digest is not None)
+    else:
+        for child in node.children():
+            yield from _fixed_nodes(child, is_widespread and child.count == node.count)
+
+
+def _is_own_section(child: Node, parent: Node) -> bool:
+    return child.tag == "section" and child.digest is not None and child.count < parent.count
 
 
 def _continues(sibling: Node, body: Node, parent: Node) -> bool:

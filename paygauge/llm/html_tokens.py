@@ -86,13 +86,17 @@ class Labelled:
 
 @dataclass(slots=True)
 class Element(Labelled):
-    """A block element or a run of text. ``digest`` and the counts of characters cover all the text within."""
+    """A block element or a run of text. ``digest`` and the counts of characters cover all the text within.
+
+    ``content_digest`` leaves out furniture and runs that are all link, which may differ between copies of a page.
+    """
 
     tag: str = ""
     text: str = ""
     chars: int = 0
     link_chars: int = 0
     digest: int = 0
+    content_digest: int = 0
     holds_headline: bool = False
     children: list[Element] = field(default_factory=list)
 
@@ -152,10 +156,16 @@ class _Builder:
         self._end_run()
         self._close_from(1)
         root = element = self._open[0]
+        path = [root]
         # A form or a class name may cover the whole page; what holds the headline and most text is no furniture.
         while element := next((child for child in element.children if 2 * child.chars > root.chars), None):
             if element.kind == Kind.FURNITURE and element.holds_headline and element.tag != "header":
                 element.label = (Kind.ARTICLE if _KINDS[element.tag] == Kind.ARTICLE else Kind.BOX) + element.label[1:]
+            path.append(element)
+        for element in reversed(path):
+            element.content_digest = 0
+            for child in element.children:
+                _add_content(element, child)
         return root
 
     def _open_block(self, tag: str, attributes: str) -> None:
@@ -191,8 +201,9 @@ class _Builder:
     def _end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                link_chars = min(self._link_chars, len(text))
-                self._attach(Element(Kind.TEXT.value, "", text, len(text), link_chars, zlib.crc32(text.encode())))
+                link_chars, digest = min(self._link_chars, len(text)), zlib.crc32(text.encode())
+                content_digest = digest if link_chars < len(text) else 0
+                self._attach(Element(Kind.TEXT.value, "", text, len(text), link_chars, digest, content_digest))
                 self._in_link = False
             self._run, self._link_chars = [], 0
 
@@ -202,9 +213,15 @@ class _Builder:
         parent.chars += element.chars
         parent.link_chars += element.link_chars
         parent.digest = (parent.digest * 31 + element.digest) & 0xFFFFFFFF
+        _add_content(parent, element)
         parent.holds_headline |= element.holds_headline
 
 
+def _add_content(parent: Element, child: Element) -> None:
+    if child.content_digest and child.kind != Kind.FURNITURE:
+        parent.content_digest = (parent.content_digest * 31 + child.content_digest) & 0xFFFFFFFF
+
+
 def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
 

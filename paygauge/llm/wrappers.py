@@ -16,6 +16,8 @@ from paygauge.llm.html_tokens import Element, Kind, Labelled
 
 # A larger wrapper is stored with nodes folded into catch-alls, which keep their sums and match their elements.
 MAX_NODES = 1000
+# Text that never differed in so many different articles belongs to the template.
+TEMPLATE_ARTICLES = 4
 
 _MAX_TERMS = 32
 _MAX_SQUARE = 6
@@ -28,12 +30,17 @@ class Node(Labelled):
     """An element, with sums over the ``count`` instances that it has matched.
 
     ``digest`` is None once two instances have differed in their text, which makes a text node a slot.
+
+    ``contexts`` tells different articles from copies of one. A page adds one digest: that of the content of the nearest
+    ancestor that holds more than this element, or is an ``article``. The ``TEMPLATE_ARTICLES`` smallest distinct
+    ones are kept, which shows whether there are that many in whatever order the pages come.
     """
 
     count: int
     chars: int
     link_chars: int
     digest: int | None
+    contexts: list[int]
     terms: list[Term]
 
     @property
@@ -47,14 +54,21 @@ class Node(Labelled):
     @classmethod
     def of(cls, element: Element) -> Node:
         """A page's own wrapper. Paragraphs and list items are known to repeat, as is what recurs in a long sequence."""
+        return cls._of(element, element.content_digest, {})
+
+    @classmethod
+    def _of(cls, element: Element, context: int, places: dict[str, tuple[int, dict]]) -> Node:
+        """Through ``places``, all elements of a page with the same path of labels get the context of the first."""
         terms: list[Term] = []
         for child in element.children:
-            term = Term({child.label: cls.of(child)})
+            only_wraps = child.content_digest == element.content_digest and element.tag != "article"
+            place = places.setdefault(child.label, (context if only_wraps else element.content_digest, {}))
+            term = Term({child.label: cls._of(child, *place)})
             if terms and child.label in _ALWAYS_REPEATABLE and child.label in terms[-1].members:
                 terms[-1] = _fuse([terms[-1], term])
             else:
                 terms = _shorten([*terms, term])
-        return cls(element.label, 1, element.chars, element.link_chars, element.digest, terms)
+        return cls(element.label, 1, element.chars, element.link_chars, element.digest, [context], terms)
 
     def absorb(self, other: Node) -> Node:
         """Generalize this node, in place, to match whatever ``other`` matches too; ``other`` is used up."""
@@ -63,6 +77,8 @@ class Node(Labelled):
         self.link_chars += other.link_chars
         if self.digest != other.digest:
             self.digest = None
+        if self.contexts != other.contexts:
+            self.contexts = sorted({*self.contexts, *other.contexts})[:TEMPLATE_ARTICLES]
         if [term.members.keys() for term in self.terms] == [term.members.keys() for term in other.terms]:
             for own, theirs in zip(self.terms, other.terms):
                 own.absorb(theirs)
@@ -155,7 +171,7 @@ class Node(Labelled):
             [int(term.optional), int(term.repeated), *[node._plain() for node in term.members.values()]]
             for term in self.terms
         ]
-        return [self.label, self.count, self.chars, self.link_chars, self.digest, terms]
+        return [self.label, self.count, self.chars, self.link_chars, self.digest, self.contexts, terms]
 
     @classmethod
     def _from_plain(cls, plain: list) -> Node:

@@ -122,6 +122,45 @@ def test_a_single_page_or_its_copies_are_read_by_their_markup(layout, copies):
     assert read(source, *[source] * copies) == blocks
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("copies", [1, 4, 1000])
+def test_copies_of_a_page_keep_its_own_blocks_and_lose_the_hosts_notice(tag, copies):
+    def page(number, fetch, lead="", section=""):
+        blocks = [prose(number, 5), lead, prose(100 + number, 25), section, prose(200 + number, 25)]
+        source = (
+            f"<{tag} class=x><h1>{blocks[0]}</h1><p class=lead>{lead}</p><p>{blocks[2]}</p>"
+            f"<section id=history><p>{section}</section><div class=n>{prose(0, 30, 'ru')}</div>"
+            f"<div class=ad>offer {fetch}</div><ul><li><a href=/>link {fetch}</a></ul><p>{blocks[4]}</p></{tag}>"
+            f"<div class=y>teaser {fetch}</div>"
+        )
+        return source, "\n\n".join(filter(None, blocks))
+
+    made = [page(number, number) for number in range(1, 15)]
+    made += [page(0, fetch, prose(300, 20), prose(301, 900)) for fetch in range(copies)]
+    wrapper = stored_wrapper_of(source for source, _ in made)
+    assert sum(read_page(source, wrapper) != text for source, text in made) == 0
+
+
+@pytest.mark.parametrize("copies", [1, 4, 1000])
+def test_copies_keep_a_section_of_their_own_at_the_end(copies):
+    pages = [f"<div class=text><h1>{prose(n, 5)}</h1><p>{prose(100 + n, 25)}</p>" for n in range(15)]
+    source = f"{pages[0]}<section id=history><p>long ago</section>"
+    assert read(source, *[source] * (copies - 1), *pages[1:]) == [prose(0, 5), prose(100, 25), "long ago"]
+
+
+def test_many_copies_of_an_error_page_do_not_outweigh_the_articles():
+    error = "<div class=post-header><h1>Not found</h1></div><p class=error>This page does not exist."
+    made = [page_of("divs", number) for number in range(1, 15)]
+    wrapper = stored_wrapper_of([*(source for source, _ in made), *[error] * 1000])
+    assert [read_page(source, wrapper) for source, _ in made] == ["\n\n".join(blocks) for _, blocks in made]
+
+
+def test_a_block_that_recurs_within_one_article_is_no_notice():
+    verses = [prose(number, 12) for number in range(40)]
+    source = "<article>" + "".join(f"<section><p>{verse}<p class=refrain>la la</section>" for verse in verses)
+    assert read(source, "<article><p>another") == [block for verse in verses for block in (verse, "la la")]
+
+
 def test_a_host_may_have_several_layouts():
     pages = [page_of(["semantic", "named", "divs", "sections"][number % 4], number) for number in range(1, 25)]
     wrapper = wrapper_of(*(source for source, _ in pages)).dumps()
