@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import defaultdict
 from dataclasses import dataclass, field
 from enum import StrEnum
 from functools import lru_cache
 from html import unescape
 
-# Tags nested deeper than this still part the text, but open no element.
+# Tags nested deeper than this still pair up and part the text, but open an element only if it marks what to read.
 MAX_DEPTH = 60
+_MAX_MARKED_DEPTH = MAX_DEPTH + 20
 
 
 class Kind(StrEnum):
@@ -120,6 +122,9 @@ def parse_page(html: str) -> Element:
 class _Builder:
     def __init__(self) -> None:
         self._open = [Element(Kind.BOX.value)]
+        # Every open block tag, whether it has an element, and the levels at which each tag is open.
+        self._tags = [("", True)]
+        self._levels: defaultdict[str, list[int]] = defaultdict(lambda: [0])
         self._run: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._unread_tag, self._unread_depth, self._unread_level = "", 0, 0
@@ -139,7 +144,7 @@ class _Builder:
         elif self._unread_depth:
             self._unread_depth += tag == self._unread_tag
         elif (tag in _UNREAD or tag not in _VOID and _is_hidden(attributes)) and not attributes.endswith("/"):
-            self._unread_tag, self._unread_depth, self._unread_level = tag, 1, len(self._open)
+            self._unread_tag, self._unread_depth, self._unread_level = tag, 1, len(self._tags)
         elif tag == "a":
             self._in_link = True
 
@@ -170,26 +175,34 @@ class _Builder:
 
     def _open_block(self, tag: str, attributes: str) -> None:
         self._end_run()
-        if self._open[-1].tag == "p" or self._open[-1].tag in _HEADINGS:
-            self._close_from(len(self._open) - 1)
+        if self._tags[-1][0] == "p" or self._tags[-1][0] in _HEADINGS:
+            self._close_from(len(self._tags) - 1)
         if tag in _IMPLIED_ENDS:
             self._close_nearest(*_IMPLIED_ENDS[tag])
-        if len(self._open) <= MAX_DEPTH:
-            may_be_header = tag == "header" or "eader" in attributes
-            in_article = may_be_header and any(element.kind == Kind.ARTICLE for element in self._open)
-            self._open.append(Element(_label(tag, attributes, in_article), tag))
+        may_be_header = tag == "header" or "eader" in attributes
+        in_article = may_be_header and any(element.kind == Kind.ARTICLE for element in self._open)
+        element = Element(_label(tag, attributes, in_article), tag)
+        if has_element := len(self._open) <= MAX_DEPTH or self._is_needed(element):
+            self._open.append(element)
+        self._levels[tag].append(len(self._tags))
+        self._tags.append((tag, has_element))
+
+    def _is_needed(self, element: Element) -> bool:
+        """Whether an element is opened beyond ``MAX_DEPTH``. The outermost furniture is, at any depth."""
+        if len(self._open) <= _MAX_MARKED_DEPTH:
+            return element.kind in (Kind.ARTICLE, Kind.HEADLINE, Kind.FURNITURE)
+        return element.kind == Kind.FURNITURE and self._open[-1].kind != Kind.FURNITURE
 
     def _close_nearest(self, tags: set[str], barriers: set[str]) -> None:
-        for level in reversed(range(1, len(self._open))):
-            if self._open[level].tag in barriers:
-                return
-            if self._open[level].tag in tags:
-                return self._close_from(level)
+        level = max([self._levels[tag][-1] for tag in tags])
+        if level and not any(self._levels[tag][-1] > level for tag in barriers):
+            self._close_from(level)
 
     def _close_from(self, level: int) -> None:
-        while len(self._open) > level:
-            element = self._open.pop()
-            if element.children:
+        while len(self._tags) > level:
+            tag, has_element = self._tags.pop()
+            self._levels[tag].pop()
+            if has_element and (element := self._open.pop()).children:
                 # Boxes without a name are told apart by what they begin with.
                 if element.label == Kind.BOX + element.tag:
                     element.label += f">{element.children[0].tag}"

@@ -228,6 +228,27 @@ def test_folding_a_branching_page_keeps_the_sums_of_its_text(tags, depth):
     assert read(f"<article>{source}") == ["some words"] * runs
 
 
+@pytest.mark.parametrize("depth", [3, 70, 200])
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_deep_nesting_neither_ends_the_article_nor_shows_furniture(tag, depth):
+    furniture = "<nav><div>menu</div>more</nav><aside><p>side</aside><form>field</form><div class=ad>offer</div>"
+    nested = f"<{tag}>" * depth + f"<p>deep{furniture}<p>deeper<svg>shape</p>last" + f"</{tag}>" * depth
+    source = f"<div class=page><article><h1>title</h1><p>a</p>{nested}<p>rest</p></article></div>"
+    assert read(source) == ["title", "a", "deep", "deeper", "last", "rest"]
+
+
+def test_an_article_is_found_below_deep_nesting():
+    page = "<form><nav>menu</nav><article><header><h1>title</h1></header><p>the whole story</article><div>teaser</div>"
+    assert read("<div>" * 200 + page) == read(page) == ["title", "the whole story"]
+
+
+@pytest.mark.parametrize("tags", ["<div>", "<nav><article>"])
+def test_stray_tags_below_deep_nesting_take_linear_time(tags):
+    start = time.process_time()
+    read(tags * 30_000 + "</section><li>x" * 30_000)
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("unit", ["<", "<a b='", "<div>x", "<!--", "<script ", "</p>", "<h2>x</h2><p>y", "&#"])
 def test_hostile_pages_take_linear_time(unit):
     start = time.process_time()
