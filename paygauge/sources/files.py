@@ -109,6 +109,13 @@ class Location:
         context = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._system.getConf())
         context.rename(draft, self._path, options)
 
+    def copy_to(self, target: Location) -> None:
+        """Stream this file to a new one, which may be on another file system."""
+        delete_source = overwrite = False
+        self._hadoop("FileUtil").copy(
+            self._system, self._path, target._system, target._path, delete_source, overwrite, self._system.getConf()
+        )
+
     def read_json(self) -> Any:
         return json.loads(self.read_bytes())
 

@@ -2,29 +2,35 @@
 
 Files are recognized by their header and tables by their name in any case. On a mounted file system a large table
 is cut into rowid ranges with equally many rows, one per task. SQLite cannot open a file in HDFS or an object store,
-so there each task loads one whole file, and a file over ``MAX_REMOTE_BYTES`` is refused.
+so a large one there is first handed to every executor and then read in the same ranges. A file that is no more than
+one task's share is loaded whole by that task.
 """
 
 from __future__ import annotations
 
 import math
+import posixpath
 import sqlite3
+import weakref
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paygauge import schemas
-from paygauge.cluster import ship_package
+from paygauge.cluster import scratch_folder, ship_package
 from paygauge.sources.files import FileEntry, Location
 from paygauge.sources.tables import small_table
 
 BYTES_PER_TASK = 64 << 20
+# The largest file that Spark can load as one value.
 MAX_REMOTE_BYTES = 2_000_000_000
 
 _HEADER = b"SQLite format 3\x00"
@@ -33,6 +39,8 @@ _RANGES = "path STRING, rows STRING"
 # Source databases may call the table of role names "role".
 _STORED_NAMES = {"job_role": ("job_role", "role")}
 
+_shipped: weakref.WeakKeyDictionary[SparkContext, dict[tuple, str]] = weakref.WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class _Scan:
@@ -47,7 +55,7 @@ class _Scan:
     def plan_ranges(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """At least one range, as a condition on its ``rows``, for each file that holds the table."""
         for file in _records(files):
-            with open(unquote(urlparse(file["path"]).path), "rb") as content:
+            with open(unquote(urlparse(_read_only_uri(file["path"])).path), "rb") as content:
                 if content.read(len(_HEADER)) != _HEADER:
                     continue
             with _open_read_only(file["path"]) as database:
@@ -110,30 +118,68 @@ def read_sqlite(
 
 
 def _read_mounted(location: Location, files: list[FileEntry], scan: _Scan, schema: StructType) -> DataFrame | None:
-    spark = location.spark
-    listing = small_table(spark, [(file.uri, file.size) for file in files], "path STRING, size BIGINT")
+    return _read_in_ranges(location.spark, {file.uri: file.size for file in files}, scan, schema)
+
+
+def _read_in_ranges(spark: SparkSession, sizes: dict[str, int], scan: _Scan, schema: StructType) -> DataFrame | None:
+    listing = small_table(spark, list(sizes.items()), "path STRING, size BIGINT")
     ranges = listing.mapInArrow(scan.plan_ranges, _RANGES).collect()
     if not ranges:
         return None
-    tasks = max(spark.sparkContext.defaultParallelism, sum(file.size for file in files) // scan.bytes_per_task + 1)
+    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // scan.bytes_per_task + 1)
     numbered = small_table(spark, [(*part, number) for number, part in enumerate(ranges)], f"{_RANGES}, number INT")
     return numbered.repartitionById(min(tasks, len(ranges)), "number").mapInArrow(scan.read_ranges, schema)
 
 
 def _read_remote(location: Location, files: list[FileEntry], scan: _Scan, schema: StructType) -> DataFrame | None:
+    spark = location.spark
+    # Every executor stores what is shipped, so files that are many enough to keep all cores busy stay where they are.
+    share = max(scan.bytes_per_task, sum(file.size for file in files) // spark.sparkContext.defaultParallelism)
+    limit = min(share, MAX_REMOTE_BYTES)
+    whole = _read_whole(location, [file for file in files if file.size <= limit], limit, scan, schema)
+    large = {_ship(file): file.size for file in files if file.size > limit and _is_database(file)}
+    ranged = _read_in_ranges(spark, large, scan, schema) if large else None
+    if whole is None or ranged is None:
+        return ranged if whole is None else whole
+    return ranged.union(whole)
+
+
+def _read_whole(
+    location: Location, files: list[FileEntry], limit: int, scan: _Scan, schema: StructType
+) -> DataFrame | None:
+    if not files:
+        return None
     root = location.uri
     for file in files:
-        hidden = any(name.startswith(("_", ".")) for name in file.uri.removeprefix(root).split("/"))
-        if (hidden or file.size > MAX_REMOTE_BYTES) and file.location.read_bytes(len(_HEADER)) == _HEADER:
-            reason = "has a name that Spark skips" if hidden else f"is over {MAX_REMOTE_BYTES:,} bytes"
-            raise ValueError(f"{file.uri} {reason}; put it on a file system that every executor has mounted")
+        if any(name.startswith(("_", ".")) for name in file.uri.removeprefix(root).split("/")) and _is_database(file):
+            advice = "put it on a file system that every executor has mounted"
+            raise ValueError(f"{file.uri} has a name that Spark skips; {advice}")
     stored = location.spark.read.load(location.path, "binaryFile", recursiveFileLookup=True)
-    contents = stored.where(f"length <= {MAX_REMOTE_BYTES}").select("content")
+    contents = stored.where(f"length <= {limit}").select("content")
     if contents.mapInArrow(scan.find_in_contents, "found BOOLEAN").isEmpty():
         return None
     return contents.mapInArrow(scan.read_contents, schema)
 
 
+def _is_database(file: FileEntry) -> bool:
+    return file.location.read_bytes(len(_HEADER)) == _HEADER
+
+
+def _ship(file: FileEntry) -> str:
+    """Hand this version of a file to the executors, once per application, and return its name there.
+
+    Spark knows an added file by its last name alone and never fetches it again, so it gets a copy under a new name.
+    """
+    spark, version = file.location.spark, (file.uri, file.size, file.modified)
+    names = _shipped.setdefault(spark.sparkContext, {})
+    if version not in names:
+        copy = Location(spark, scratch_folder(spark, "database"))
+        file.location.copy_to(copy)
+        spark.sparkContext.addFile(copy.uri)
+        names[version] = posixpath.basename(copy.path)
+    return names[version]
+
+
 def _even_ranges(database: sqlite3.Connection, table: str, parts: int) -> list[str]:
     """Conditions that cut a table into equally many rows, however its rowids lie. One without rowids stays whole."""
     try:
@@ -169,5 +215,12 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def _open_read_only(uri: str) -> closing[sqlite3.Connection]:
-    return closing(sqlite3.connect(f"{uri}?mode=ro", uri=True))
+def _read_only_uri(path: str) -> str:
+    """Where a task finds a mounted file, given by its URI, or a shipped one, given by its name."""
+    if path.startswith("file:"):
+        return f"{path}?mode=ro"
+    return f"{Path(SparkFiles.get(path)).as_uri()}?mode=ro&immutable=1"
+
+
+def _open_read_only(path: str) -> closing[sqlite3.Connection]:
+    return closing(sqlite3.connect(_read_only_uri(path), uri=True))

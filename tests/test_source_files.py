@@ -77,6 +77,20 @@ def test_no_task_gets_more_than_twice_its_share_of_sparse_rowids(spark, tmp_path
     assert len(sizes) >= 4 and max(sizes) <= 2 * 20_001 / len(sizes)
 
 
+def test_a_large_remote_database_is_spread_over_tasks_and_read_anew_when_changed(spark, tmp_path, unmounted):
+    for folder, keys in {"a": range(20_000), "b": range(20_000, 40_000), "c": [40_000]}.items():
+        (tmp_path / folder).mkdir()
+        store(tmp_path / folder / "roles.db", "role", pyarrow.table({"id": list(keys), "name": ["cook"] * len(keys)}))
+    rows = read_sqlite(spark, unmounted(tmp_path), "job_role", bytes_per_task=32_768)
+    assert sorted(tuples(rows)) == [(key, "cook") for key in range(40_001)]
+    assert max(rows.select(F.spark_partition_id()).toPandas().value_counts()) <= 5000
+
+    with closing(sqlite3.connect(tmp_path / "a/roles.db")) as database, database:
+        database.execute("PRAGMA journal_mode = WAL")
+        database.execute("UPDATE role SET name = 'chef'")
+    assert read_sqlite(spark, unmounted(tmp_path), "job_role", "name = ?", ["chef"], 32_768).count() == 20_000
+
+
 def test_one_job_goes_from_databases_and_a_vocabulary_to_checked_sets(spark, odd_dir, databases, vocabulary, tmp_path):
     markers = {stage: tmp_path / "out" / stage / MARKER for stage in ("raw", "clean", "sets", "validation")}
     words = stop_words(Tables(spark, odd_dir))
