@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygauge.cluster import spread
+from paygauge.llm import ranked_bpe
 from paygauge.llm.exact_dedup import find_copies
 from paygauge.llm.html_extraction import extract_articles
 from paygauge.llm.language import LanguageProfiles
@@ -17,9 +18,10 @@ from paygauge.llm.packing import cut_pieces, place_pieces, pools_for
 from paygauge.llm.sentence_pieces import encode_documents
 from paygauge.llm.sharding import assign_shards
 from paygauge.llm.simhash import find_near_copies
+from paygauge.llm.source_audit import audit_sources
 from paygauge.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
-BYTE_BPE_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BYTE_BPE_FILE, BYTE_RANKS_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 1
 SHARDS = 24
 NEIGHBOURS, QUERY_EVERY = 20, 20
@@ -103,6 +105,22 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_articles(pages).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and digest of each document's byte-level BPE ids, and the digest of the bytes they decode to."""
+    ranks_file = tokenizer_file(BYTE_RANKS_FILE)
+    return ranked_bpe.encode_documents(_documents(spark, data_dir), ranks_file, with_decoded=True).selectExpr(
+        "doc_id",
+        f"length(ids) DIV {ranked_bpe.ID_BYTES} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language, its distance in words from every other source and its 50 most telling terms."""
+    return audit_sources(_documents(spark, data_dir))
+
+
 def pack_documents(docs: DataFrame, keep_ids: bool) -> DataFrame:
     """The placed pieces of ``docs``, with a checksum of their ids. Without the ids, little is left to shuffle."""
     pieces = cut_pieces(docs, tokenizer_file(BYTE_BPE_FILE), END_OF_DOCUMENT_ID).withColumn("ids_crc32", F.crc32("ids"))

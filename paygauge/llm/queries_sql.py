@@ -53,3 +53,38 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_t
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY line, doc_id, held_out, n
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS line, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT line, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT line) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, count(line)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT *, count(*) OVER own AS v, 1 + 1000000000 * (n + 5) // (sum(n) OVER own + 5 * v) AS p,
+           1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 5) // (sum(n) OVER (PARTITION BY lang) + 5 * v) AS q
+    FROM counts
+    WINDOW own AS (PARTITION BY lang, source)
+), items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(sum(abs(a.p - c.p)), 0) AS value
+    FROM (FROM sources LEFT JOIN shares USING (lang, source)) a
+    JOIN sources b ON a.lang = b.lang AND a.source != b.source
+    LEFT JOIN shares c ON (c.lang, c.source, c.term) = (b.lang, b.source, a.term)
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""

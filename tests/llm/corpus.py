@@ -14,11 +14,12 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 # Names that the operators use for their own columns.
 CLASHING = (
-    "_salt block cell features fingerprint group held_out host ids keep_id key kept label length name path pool rank "
-    "row score shard size text_hash tie value verdict word wrapper"
+    "_salt band block cell count depth features fingerprint group held_out host ids keep_id key kept label length name "
+    "node path pool position rank row score shard size term text_hash tie total value verdict word wrapper"
 ).split()
 
 SYLLABLES = {

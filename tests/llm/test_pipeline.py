@@ -52,6 +52,8 @@ def test_one_of_repeated_rows_full_of_nulls_stays(spark, tmp_path, stage):
         queries.simhash_components,
         queries.sentence_piece_round_trips,
         queries.page_articles,
+        queries.byte_pair_round_trips,
+        queries.source_divergences,
         corpus_pipeline.run,
     ],
 )
