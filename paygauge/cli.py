@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 
 from paygauge import commands
-from paygauge.cluster import build_session
+from paygauge.cluster import build_session, scratch_space
 from paygauge.settings import Settings
 
 # What each option means; a command requires it unless its parameter has a default.
@@ -20,6 +20,7 @@ _OPTIONS = {
     "cutoff": {"help": "take postings published before this day (yyyy-mm-dd)", "type": dt.date.fromisoformat},
     "raw": {"help": "the raw stage as CSV, from ingest or another tool; ids are optional"},
     "clean": {"help": "the clean stage as CSV, from preprocess or another tool; ids are optional"},
+    "file": {"help": "one CSV file with a raw stage, a clean stage or a set"},
     "sets": {"help": "the folder written by split, or one with train, val and test CSV files or a split_rows table"},
     "train": {"help": "CSV file or folder of the train set"},
     "val": {"help": "CSV file or folder of the validation set"},
@@ -36,7 +37,6 @@ _OPTIONS = {
     "inbox": {"help": "folder whose subfolders, named after tables, receive Parquet files"},
     "interval": {"help": "keep running and look for files this often, e.g. '1 minute'"},
     "files_per_batch": {"help": "the most files to take in one micro-batch", "type": int},
-    "buckets": {"help": "parts of the history of snapshot and best-epoch; fixed at the first start", "type": int},
     "job": {"help": "the streaming job", "choices": commands.STREAM_JOBS},
     "name": {"help": "one of: %(choices)s", "choices": commands.QUERIES, "metavar": "QUERY"},
     "output": {"help": "folder to write to"},
@@ -66,6 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("paygauge").setLevel(logging.INFO)
     try:
         settings = Settings.from_toml(settings_file) if settings_file else Settings()
-        return command(build_session(), settings, **options) or 0
+        spark = build_session()
+        with scratch_space(spark):
+            return command(spark, settings, **options) or 0
     except (ValueError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"paygauge: {error}") from error

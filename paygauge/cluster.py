@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,6 +33,8 @@ SESSION_OPTIONS = {
 }
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
+_open_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
 
 def build_session(options: dict[str, str] | None = None) -> SparkSession:
@@ -49,11 +55,31 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+def application_path(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet, for what must last as long as the application."""
     return f"{shared_folder(spark)}/paygauge/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path for an intermediate result: in the open ``scratch_space``, or else in the shared folder."""
+    space = _open_space.get()
+    return f"{space}/{label}-{uuid.uuid4().hex}" if space else application_path(spark, label)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables that this thread makes within the block in one new folder, and remove it at the end.
+
+    DataFrames made within the block may read those tables, so write their rows elsewhere before it ends.
+    """
+    with Location(spark, f"{shared_folder(spark)}/paygauge").temporary_folder() as space:
+        token = _open_space.set(space.path)
+        try:
+            yield
+        finally:
+            _open_space.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor.
 
@@ -69,6 +95,12 @@ def is_one_partition(stored: DataFrame) -> bool:
     return stored.rdd.getNumPartitions() == 1
 
 
+def planned_once(rows: DataFrame) -> DataFrame:
+    """The same rows with the plan that Spark makes for them now. Later steps change neither its splits nor its filters."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan too small to do so itself, ahead of heavy work on each row.
 
@@ -99,17 +131,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    if context in _contexts_with_package:
-        return
-    package = Path(__file__).parent
-    # A package imported from an archive came through --py-files, which ships it already.
-    if package.is_dir():
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package imported from an archive came through --py-files, which ships it already.
+        if context in _contexts_with_package or not package.is_dir():
+            return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        target = Location(spark, scratch_folder(spark, "package") + ".zip")
+        target = Location(spark, application_path(spark, "package") + ".zip")
         target.write_bytes(content.getvalue())
         context.addPyFile(target.uri)
-    _contexts_with_package.add(context)
+        _contexts_with_package.add(context)

@@ -28,7 +28,6 @@ from paygauge.sources.files import Location
 from paygauge.sources.tables import Tables, write_and_read
 from paygauge.sources.tracking import Experiment
 from paygauge.sources.vocabulary import Vocabulary, read_vocabulary_json, standard_stop_words
-from paygauge.streaming.job import BUCKETS
 from paygauge.streaming.postings import CleanStream, DailyIntakeStream, EstimateStream, SnapshotStream
 from paygauge.streaming.runs import BestEpochStream, EvaluationStream
 
@@ -58,6 +57,11 @@ def ingest(
         stages.ingest_databases(spark, databases, cutoff, output)
 
 
+def import_stage(spark: SparkSession, settings: Settings, *, file: str, output: str) -> None:
+    """Store one raw, clean or set file of any size as a Parquet table that keeps each record's place."""
+    stages.import_stage(spark, file, output)
+
+
 def preprocess(
     spark: SparkSession,
     settings: Settings,
@@ -246,7 +250,6 @@ def stream(
     model: str | None = None,
     interval: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int | None = None,
 ) -> None:
     """Run a streaming job. Snapshot, clean and estimates need --tables, and snapshot needs --cutoff."""
     if job in ("snapshot", "clean", "estimates"):
@@ -255,7 +258,7 @@ def stream(
     match job:
         case "snapshot":
             _require_one(cutoff=cutoff)
-            chosen = SnapshotStream(spark, output, fixed.read("job_role"), cutoff, buckets or BUCKETS)
+            chosen = SnapshotStream(spark, output, fixed.read("job_role"), cutoff)
         case "clean":
             cleaner = Cleaner.from_tables(fixed, settings.cleaning)
             chosen = CleanStream(spark, output, cleaner, RoleLinks.from_tables(fixed))
@@ -268,7 +271,7 @@ def stream(
         case "evaluation":
             chosen = EvaluationStream(spark, output)
         case _:
-            chosen = BestEpochStream(spark, output, buckets or BUCKETS)
+            chosen = BestEpochStream(spark, output)
     chosen.start(inbox, interval, files_per_batch).awaitTermination()
 
 
@@ -301,7 +304,7 @@ def _require_one(**options: object) -> None:
 
 
 COMMANDS = (
-    *(ingest, preprocess, split, validate, prepare),
+    *(ingest, import_stage, preprocess, split, validate, prepare),
     *(examples, embed, train, search, fit, tune, evaluate, estimate, build_model),
     *(advance, upsert, refresh, merge_history, stream, query),
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -16,12 +17,20 @@ from pyspark.sql import functions as F
 from paygauge import schemas
 from paygauge.operators.cleaning import Cleaner, require_convertible
 from paygauge.operators.columns import row_content
-from paygauge.operators.snapshot import RoleLinks, snapshot
+from paygauge.operators.snapshot import RoleLinks, salaried, snapshot
 from paygauge.operators.splitting import SalarySplit
 from paygauge.operators.validation import CHECKED_FIELDS, count_failures, is_valid, typed_fields, with_errors
 from paygauge.plans.stages import run_stage
 from paygauge.settings import Settings, SplitSettings
-from paygauge.sources.csv_files import read_csv_as_text, read_csv_by_name, set_paths, write_csv, write_sets
+from paygauge.sources.csv_files import (
+    read_csv_as_text,
+    read_csv_by_name,
+    read_header,
+    read_numbered,
+    set_paths,
+    write_csv,
+    write_sets,
+)
 from paygauge.sources.files import Location
 from paygauge.sources.sqlite_files import read_sqlite
 from paygauge.sources.tables import Tables, small_table, write_and_read
@@ -41,9 +50,8 @@ def ingest(tables: Tables, cutoff: dt.date, raw_path: str) -> None:
 
 
 def ingest_databases(spark: SparkSession, database_path: str, cutoff: dt.date, raw_path: str) -> None:
-    """Like ``ingest``, from SQLite files. A link need not lie in the same file as its posting."""
-    wanted = "salary IS NOT NULL AND published_at < ?"
-    postings = read_sqlite(spark, database_path, "vacancy", wanted, [cutoff.isoformat()])
+    """Like ``ingest``, from SQLite files, which apply both filters. A link may lie in another file than its posting."""
+    postings = salaried(read_sqlite(spark, database_path, "vacancy"))
     links = RoleLinks(*(read_sqlite(spark, database_path, table) for table in ("vacancy_roles", "job_role")))
     write_csv(snapshot(postings, links, cutoff), raw_path)
 
@@ -64,6 +72,16 @@ def read_sets(spark: SparkSession, sets_folder: str) -> DataFrame:
     return reduce(DataFrame.union, sets)
 
 
+def import_stage(spark: SparkSession, file_path: str, table_path: str) -> DataFrame:
+    """Store one raw, clean or set file as a Parquet table, replacing an earlier import, and return that table.
+
+    Each record is a row, and ``record_no`` is its place in the file. A file with a ``date`` column is a raw stage. Each
+    id is kept if the file has it, and empty text becomes null. All cores share the file, which is only read.
+    """
+    schema = schemas.RAW if "date" in read_header(spark, file_path) else schemas.CLEAN
+    return write_and_read(read_numbered(spark, file_path, schema, optional=schemas.IDS), table_path)
+
+
 def preprocess(spark: SparkSession, raw_path: str, cleaner: Cleaner, clean_path: str) -> dict[str, int]:
     """Turn the raw stage into the clean stage, counting the rows and columns of both on the way."""
     raw = read_raw(spark, raw_path)
@@ -100,10 +118,11 @@ def split(spark: SparkSession, clean_path: str, settings: SplitSettings, sets_fo
 def validate(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """One row per named CSV set, with its failures by field and whether it ``passed``.
 
-    A set that lacks a column or cannot be read fails, and the other sets are still checked. The counts of an
-    unreadable set are null.
+    The sets are checked side by side. One that lacks a column or cannot be read fails, and the others are still
+    checked. The counts of an unreadable set are null.
     """
-    report = [{"split": name, **_check_set(spark, path)} for name, path in paths.items()]
+    with ThreadPoolExecutor(len(schemas.SPLITS)) as pool:
+        report = list(pool.map(lambda name: {"split": name, **_check_set(spark, paths[name])}, paths))
     for verdict in report:
         log.info("validated %s", verdict)
     counts = ", ".join(f"{name} BIGINT" for name in _COUNTS)

@@ -1,36 +1,47 @@
 """CSV hand-off between stages that keeps every character of free text.
 
-A field may hold line breaks, so Spark cannot split a file between tasks. The writer bounds the rows
-per file instead, which gives the next stage its parallelism.
+A field may hold line breaks, so Spark's CSV source gives each file to a single task. The writer therefore bounds the
+rows per file. Other tools write a whole stage as one file; its records are found by ``csv_records`` on all cores, and
+Spark parses their fields.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paygauge.schemas import SPLITS
+from paygauge.schemas import SPLITS, column_names
+from paygauge.sources.csv_records import IrregularCsv, read_records
 from paygauge.sources.files import Location, replacing_writer
 
 ROWS_PER_FILE = 100_000
 
 # RFC 4180 quoting. Left at its default, the last option makes the parser drop NUL characters.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False}
-_WRITE_OPTIONS = _DIALECT | {
+_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_READ_OPTIONS = _DIALECT | {"multiLine": "true", "enforceSchema": "false"}
+WRITE_OPTIONS = _DIALECT | {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
+# from_csv takes U+FFFF for the end of a record, so an unquoted field that holds one is put in quotes.
+_GUARDED_RECORD = r"""
+    IF(contains(record, '\uFFFF'), array_join(transform(split(record, '"'), (part, quotes) ->
+        IF(quotes % 2 = 1, part, regexp_replace(part, '(?<![^,])[^,\uFFFF]*+\uFFFF[^,]*+', '"$0"'))), '"'), record)
+"""
+
+log = logging.getLogger(__name__)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, replacing an earlier one."""
-    replacing_writer(rows, path).save(format="csv", **_WRITE_OPTIONS)
+    replacing_writer(rows, path).save(format="csv", **WRITE_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = False) -> DataFrame:
@@ -38,7 +49,9 @@ def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool
 
     Empty text reads as null unless ``keep_empty_text`` is set; then only an unquoted empty field does.
     """
-    return _reader(spark, schema, keep_empty_text).csv(path)
+    location = Location(spark, path)
+    in_ranges = _needs_ranges(location) and read_header(spark, path) == column_names(schema)
+    return _read(location, schema, _strict_options(keep_empty_text), in_ranges)
 
 
 def read_csv_by_name(
@@ -48,22 +61,36 @@ def read_csv_by_name(
 
     The ``optional`` columns are read only if all of them are there. An INT may be written as ``3.0``, but not ``3.5``.
     """
-    declared, header = dict(column.split() for column in schema.split(",")), read_csv_as_text(spark, path).columns
-    wanted = [name for name in declared if name not in optional or set(optional) <= set(header)]
-    if missing := [name for name in wanted if name not in header]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    parsed = {name: "DOUBLE" if declared[name] == "INT" else declared[name] for name in wanted}
-    layout = ", ".join(f"`{name.replace('`', '``')}` {parsed.get(name, 'STRING')}" for name in header)
-    whole = "int(IF({0} % 1 != 0, raise_error('{0} is not a whole number: ' || {0}), {0})) AS {0}"
-    columns = (whole.format(name) if declared[name] == "INT" else name for name in wanted)
+    location, header = Location(spark, path), read_header(spark, path)
+    layout, columns = _match_header(path, header, schema, skipped=() if set(optional) <= set(header) else optional)
     # The files of a folder must agree in their headers. A single file may even have an unnamed index column.
-    reader = _reader(spark, layout, keep_empty_text).option("enforceSchema", not Location(spark, path).is_folder())
-    return reader.csv(path).selectExpr(*columns)
+    options = _strict_options(keep_empty_text) | {"enforceSchema": str(not location.is_folder())}
+    return _read(location, layout, options, _needs_ranges(location)).selectExpr(*columns)
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV of unknown layout: the header names the columns and every value stays text."""
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+    location, whole_files = Location(spark, path), spark.read.options(**_READ_OPTIONS).csv(path)
+    if whole_files.columns and _needs_ranges(location):
+        return _read(location, whole_files.schema.toDDL(), _READ_OPTIONS, in_ranges=True)
+    return whole_files
+
+
+def read_numbered(spark: SparkSession, path: str, schema: str, optional: Sequence[str] = ()) -> DataFrame:
+    """``read_csv_by_name`` for one file, led by each record's place in it: ``record_no``, from 0 without gaps.
+
+    Each of the ``optional`` columns is read if it is there. A file with irregular quotes is refused.
+    """
+    header = read_header(spark, path)
+    if Location(spark, path).is_folder():
+        raise ValueError(f"{path} is a folder; records are numbered within one file")
+    layout, columns = _match_header(path, header, schema, skipped=[name for name in optional if name not in header])
+    return _parse(read_records(spark, path), layout, _strict_options(False)).selectExpr("_record_no AS record_no", *columns)
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a file, or of the files in a folder."""
+    return spark.read.options(**_READ_OPTIONS).csv(path).columns
 
 
 def set_paths(folder: str) -> dict[str, str]:
@@ -84,7 +111,7 @@ def find_sets(folder: Location) -> dict[str, str]:
 
 def write_sets(rows: DataFrame, folder: str) -> dict[str, str]:
     """Write one CSV set per value of ``split`` in a single pass, replacing all earlier sets."""
-    replacing_writer(rows, folder).save(format="csv", partitionBy="split", **_WRITE_OPTIONS)
+    replacing_writer(rows, folder).save(format="csv", partitionBy="split", **WRITE_OPTIONS)
     header = ",".join(name for name in rows.columns if name != "split") + "\n"
     paths = set_paths(folder)
     for path in paths.values():
@@ -94,7 +121,44 @@ def write_sets(rows: DataFrame, folder: str) -> dict[str, str]:
     return paths
 
 
-def _reader(spark: SparkSession, schema: str, keep_empty_text: bool) -> DataFrameReader:
-    reader = spark.read.schema(schema).options(mode="FAILFAST", **_READ_OPTIONS)
+def _needs_ranges(location: Location) -> bool:
+    """A single file always does, and a folder if one of its files has the bytes of more than two tasks."""
+    if not location.is_folder():
+        return True
+    settings, cores = location.spark._jconf, location.spark.sparkContext.defaultParallelism
+    task_bytes = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), location.size() // cores))
+    return location.largest_file_size() > 2 * task_bytes
+
+
+def _read(location: Location, layout: str, options: dict[str, str], in_ranges: bool) -> DataFrame:
+    if in_ranges:
+        try:
+            return _parse(read_records(location.spark, location.path), layout, options).drop("_record_no")
+        except IrregularCsv as error:
+            log.warning("%s, so each file is read from its start by one task", error)
+    return location.spark.read.schema(layout).options(**options).csv(location.path)
+
+
+def _parse(records: DataFrame, layout: str, options: dict[str, str]) -> DataFrame:
+    """The number is parsed as a first field, which keeps the parser from taking a leading U+FEFF for a byte order mark.
+
+    The fields come from a generator, since Catalyst would parse a record again for each filter on a projected field.
+    """
+    numbered = F.concat_ws(",", "record_no", F.expr(_GUARDED_RECORD))
+    return records.select(F.inline(F.array(F.from_csv(numbered, f"_record_no BIGINT, {layout}", options))))
+
+
+def _match_header(path: str, header: Sequence[str], schema: str, skipped: Sequence[str]) -> tuple[str, list[str]]:
+    """The types to parse the header's columns as, and the expressions that make the declared columns of them."""
+    declared = {name: kind for name, kind in map(str.split, schema.split(",")) if name not in skipped}
+    if missing := [name for name in declared if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    parsed = {name: "DOUBLE" if kind == "INT" else kind for name, kind in declared.items()}
+    layout = ", ".join(f"`{name.replace('`', '``')}` {parsed.get(name, 'STRING')}" for name in header)
+    whole = "int(IF({0} % 1 != 0, raise_error('{0} is not a whole number: ' || {0}), {0})) AS {0}"
+    return layout, [whole.format(name) if kind == "INT" else name for name, kind in declared.items()]
+
+
+def _strict_options(keep_empty_text: bool) -> dict[str, str]:
     # Spark turns the text that equals nullValue into null, so it gets one that no field holds.
-    return reader.option("nullValue", uuid.uuid4().hex) if keep_empty_text else reader
+    return _READ_OPTIONS | {"mode": "FAILFAST"} | ({"nullValue": uuid.uuid4().hex} if keep_empty_text else {})

@@ -6,7 +6,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Bytes cross to the JVM as text, which takes several times their size in memory.
 _CHUNK_BYTES = 4 << 20
+_FILES_LISTED_DIRECTLY = 100
 
 
 class FileEntry(NamedTuple):
@@ -60,6 +61,17 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[Location]:
+        """A newly made folder within this one, under a random name, that is removed when the block ends."""
+        made = self / f"scratch-{uuid.uuid4().hex}"
+        made.make_folder()
+        try:
+            yield made
+        finally:
+            recursive = True
+            made._system.delete(made._path, recursive)
+
     def names(self) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists():
@@ -80,6 +92,13 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def largest_file_size(self) -> int:
+        """Bytes in the largest file at or below this path. Spark lists a large folder faster than Python can."""
+        if self._system.getContentSummary(self._path).getFileCount() <= _FILES_LISTED_DIRECTLY:
+            return max((file.size for file in self.files()), default=0)
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listing.selectExpr("max(length)").first()[0] or 0
+
     def version(self) -> list[Any]:
         """A cheap token that changes when the content is replaced or added to."""
         return [self.uri, self.size(), self._system.getFileStatus(self._path).getModificationTime()]

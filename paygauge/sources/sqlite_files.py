@@ -1,7 +1,7 @@
 """Tables in SQLite files, read in parallel and without changing the files.
 
-Files are recognized by their header and tables by their name in any case. On a mounted file system a large table
-is cut into rowid ranges with equally many rows, one per task. SQLite cannot open a file in HDFS or an object store,
+Files are recognized by their header and tables by their name in any case. On a mounted file system a large table or
+view is cut into key ranges with equally many rows, one per task. SQLite cannot open a file in HDFS or an object store,
 so a large one there is first handed to every executor and then read in the same ranges. A file that is no more than
 one task's share is loaded whole by that task.
 """
@@ -12,157 +12,148 @@ import math
 import posixpath
 import sqlite3
 import weakref
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from pathlib import Path
-from urllib.parse import unquote, urlparse
+from functools import reduce
+from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import SparkContext, SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paygauge import schemas
-from paygauge.cluster import scratch_folder, ship_package
+from paygauge.cluster import application_path, planned_once, ship_package
 from paygauge.sources.files import FileEntry, Location
+from paygauge.sources.sqlite_source import HEADER, SqliteSource, fetch, find_table, plan_ranges
 from paygauge.sources.tables import small_table
 
 BYTES_PER_TASK = 64 << 20
 # The largest file that Spark can load as one value.
 MAX_REMOTE_BYTES = 2_000_000_000
 
-_HEADER = b"SQLite format 3\x00"
-_ROWS_PER_BATCH = 5_000
-_RANGES = "path STRING, rows STRING"
 # Source databases may call the table of role names "role".
 _STORED_NAMES = {"job_role": ("job_role", "role")}
 
 _shipped: weakref.WeakKeyDictionary[SparkContext, dict[tuple, str]] = weakref.WeakKeyDictionary()
+_sessions_with_source: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 
+# Opens a new scan, which lets filters reach SQLite if the argument is true.
+_Opener = Callable[[bool], DataFrame]
 
-@dataclass(frozen=True)
-class _Scan:
-    """What the tasks do: find the table in each file and fetch its declared columns."""
-
-    names: Sequence[str]
-    schema: pa.Schema
-    condition: str
-    parameters: Sequence[object]
-    bytes_per_task: int
 
-    def plan_ranges(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """At least one range, as a condition on its ``rows``, for each file that holds the table."""
-        for file in _records(files):
-            with open(unquote(urlparse(_read_only_uri(file["path"])).path), "rb") as content:
-                if content.read(len(_HEADER)) != _HEADER:
-                    continue
-            with _open_read_only(file["path"]) as database:
-                if table := self._table_in(database):
-                    ranges = _even_ranges(database, table, math.ceil(file["size"] / self.bytes_per_task))
-                    yield pa.record_batch({"path": [file["path"]] * len(ranges), "rows": ranges})
-
-    def read_ranges(self, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _records(ranges):
-            with _open_read_only(part["path"]) as database:
-                yield from self._fetch(database, part["rows"])
-
-    def find_in_contents(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"found": [True]}) for database in _load(files) if self._table_in(database))
-
-    def read_contents(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for database in _load(files):
-            if self._table_in(database):
-                yield from self._fetch(database, "TRUE")
-
-    def _table_in(self, database: sqlite3.Connection) -> str | None:
-        listed = database.execute("SELECT lower(name) FROM sqlite_master WHERE type IN ('table', 'view')")
-        present = {name for (name,) in listed}
-        return next((name for name in self.names if name in present), None)
-
-    def _fetch(self, database: sqlite3.Connection, rows: str) -> Iterator[pa.RecordBatch]:
-        # SQLite lets any column hold any type.
-        columns = ", ".join(
-            f"CAST({field.name} AS {'INTEGER' if pa.types.is_integer(field.type) else 'TEXT'})"
-            for field in self.schema
-        )
-        query = f"SELECT {columns} FROM {self._table_in(database)} WHERE {rows} AND ({self.condition})"
-        cursor = database.execute(query, self.parameters)
-        while fetched := cursor.fetchmany(_ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*fetched)), schema=self.schema)
-
-
-def read_sqlite(
-    spark: SparkSession,
-    path: str,
-    table: str,
-    condition: str = "TRUE",
-    parameters: Sequence[object] = (),
-    bytes_per_task: int = BYTES_PER_TASK,
-) -> DataFrame:
+def read_sqlite(spark: SparkSession, path: str, table: str, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """All rows of a source table in one database file, or in all database files below a folder.
 
-    Files without the table add nothing, but it is an error if no file has it. ``condition`` is evaluated by SQLite,
-    with ``?`` standing for the ``parameters``, so that unwanted rows never leave the file.
+    Files without the table add nothing, but it is an error if no file has it. Each ``where`` that directly follows is
+    evaluated by SQLite as far as it can be, so that unwanted rows never leave a file that is read in ranges.
     """
     ship_package(spark)
-    schema = StructType.fromDDL(schemas.TABLES[table])
-    scan = _Scan(_STORED_NAMES.get(table, (table,)), to_arrow_schema(schema), condition, parameters, bytes_per_task)
-    location = Location(spark, path)
-    read = _read_mounted if urlparse(location.uri).scheme == "file" else _read_remote
-    rows = read(location, list(location.files()), scan, schema)
-    if rows is None:
-        raise ValueError(f"no database file at {path} holds a table {' or '.join(scan.names)}")
-    return rows
-
-
-def _read_mounted(location: Location, files: list[FileEntry], scan: _Scan, schema: StructType) -> DataFrame | None:
-    return _read_in_ranges(location.spark, {file.uri: file.size for file in files}, scan, schema)
-
-
-def _read_in_ranges(spark: SparkSession, sizes: dict[str, int], scan: _Scan, schema: StructType) -> DataFrame | None:
-    listing = small_table(spark, list(sizes.items()), "path STRING, size BIGINT")
-    ranges = listing.mapInArrow(scan.plan_ranges, _RANGES).collect()
-    if not ranges:
-        return None
-    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // scan.bytes_per_task + 1)
-    numbered = small_table(spark, [(*part, number) for number, part in enumerate(ranges)], f"{_RANGES}, number INT")
-    return numbered.repartitionById(min(tasks, len(ranges)), "number").mapInArrow(scan.read_ranges, schema)
-
-
-def _read_remote(location: Location, files: list[FileEntry], scan: _Scan, schema: StructType) -> DataFrame | None:
-    spark = location.spark
-    # Every executor stores what is shipped, so files that are many enough to keep all cores busy stay where they are.
-    share = max(scan.bytes_per_task, sum(file.size for file in files) // spark.sparkContext.defaultParallelism)
-    limit = min(share, MAX_REMOTE_BYTES)
-    whole = _read_whole(location, [file for file in files if file.size <= limit], limit, scan, schema)
-    large = {_ship(file): file.size for file in files if file.size > limit and _is_database(file)}
-    ranged = _read_in_ranges(spark, large, scan, schema) if large else None
-    if whole is None or ranged is None:
-        return ranged if whole is None else whole
-    return ranged.union(whole)
-
-
-def _read_whole(
-    location: Location, files: list[FileEntry], limit: int, scan: _Scan, schema: StructType
-) -> DataFrame | None:
-    if not files:
-        return None
-    root = location.uri
-    for file in files:
-        if any(name.startswith(("_", ".")) for name in file.uri.removeprefix(root).split("/")) and _is_database(file):
-            advice = "put it on a file system that every executor has mounted"
-            raise ValueError(f"{file.uri} has a name that Spark skips; {advice}")
-    stored = location.spark.read.load(location.path, "binaryFile", recursiveFileLookup=True)
-    contents = stored.where(f"length <= {limit}").select("content")
-    if contents.mapInArrow(scan.find_in_contents, "found BOOLEAN").isEmpty():
-        return None
-    return contents.mapInArrow(scan.read_contents, schema)
+    schema, location = StructType.fromDDL(schemas.TABLES[table]), Location(spark, path)
+    wanted = _Table(location, _STORED_NAMES.get(table, (table,)), schema, bytes_per_task)
+    if not (openers := list(wanted.openers())):
+        raise ValueError(f"no database file at {path} holds a table {' or '.join(wanted.names)}")
+    return _Rows(lambda pushdown: reduce(DataFrame.union, (opener(pushdown) for opener in openers)))
+
+
+class _Rows(ClassicDataFrame):
+    """Rows whose ``where`` opens a scan of its own and plans it at once.
+
+    Spark 4.1 keeps one reader for each loaded Python source, with the filters of whichever query was planned last.
+    Two queries over one such DataFrame would thus lose each other's rows, so no filtered scan is ever shared.
+    """
+
+    def __new__(cls, *_: object) -> _Rows:
+        return object.__new__(cls)
+
+    def __init__(self, opener: _Opener, conditions: Sequence[Column | str] = ()) -> None:
+        rows = planned_once(reduce(DataFrame.filter, conditions, opener(True))) if conditions else opener(False)
+        super().__init__(rows._jdf, rows.sparkSession)
+        self._opener, self._conditions = opener, conditions
+
+    def filter(self, condition: Column | str) -> DataFrame:
+        try:
+            return _Rows(self._opener, [*self._conditions, condition])
+        except AnalysisException:
+            # A column written as rows.id is bound to this very scan.
+            return super().filter(condition)
+
+    where = filter
+
+
+@dataclass(frozen=True)
+class _Table:
+    location: Location
+    names: Sequence[str]
+    schema: StructType
+    bytes_per_task: int
+
+    @property
+    def _cores(self) -> int:
+        return self.location.spark.sparkContext.defaultParallelism
+
+    def openers(self) -> Iterator[_Opener]:
+        """One for each way in which files with the table are read."""
+        files = list(self.location.files())
+        if urlparse(self.location.uri).scheme == "file":
+            yield from self._in_ranges({file.uri: file.size for file in files})
+            return
+        # Every executor stores what is shipped, so files that are many enough to keep all cores busy stay in place.
+        limit = min(max(self.bytes_per_task, sum(file.size for file in files) // self._cores), MAX_REMOTE_BYTES)
+        yield from self._whole([file for file in files if file.size <= limit], limit)
+        yield from self._in_ranges({_ship(file): file.size for file in files if file.size > limit and _is_database(file)})
+
+    def _in_ranges(self, sizes: dict[str, int]) -> Iterator[_Opener]:
+        spark, names, first_column = self.location.spark, self.names, self.schema.names[0]
+
+        def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                ranges = plan_ranges(file["path"], names, first_column, file["parts"])
+                yield pa.record_batch({"range": pa.array([part.to_json() for part in ranges], pa.string())})
+
+        parts = [(path, math.ceil(size / self.bytes_per_task)) for path, size in sizes.items()]
+        planned = small_table(spark, parts, "path STRING, parts BIGINT").mapInArrow(plan, "range STRING")
+        if parts and (ranges := "\n".join(planned.toArrow()["range"].to_pylist())):
+            _register_source(spark)
+            options = {"ranges": ranges, "tasks": max(self._cores, sum(sizes.values()) // self.bytes_per_task + 1)}
+            yield lambda pushdown: spark.read.load(None, SqliteSource.name(), self.schema, pushdown=pushdown, **options)
+
+    def _whole(self, files: Sequence[FileEntry], limit: int) -> Iterator[_Opener]:
+        if not files:
+            return
+        root, names, schema = self.location.uri, self.names, to_arrow_schema(self.schema)
+        for file in files:
+            if any(name[:1] in ("_", ".") for name in file.uri.removeprefix(root).split("/")) and _is_database(file):
+                advice = "put it on a file system that every executor has mounted"
+                raise ValueError(f"{file.uri} has a name that Spark skips; {advice}")
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"found": [True]}) for database in _load(batches) if find_table(database, names))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for database in _load(batches):
+                if found := find_table(database, names):
+                    yield from fetch(database, found[0], schema)
+
+        stored = self.location.spark.read.load(self.location.path, "binaryFile", recursiveFileLookup=True)
+        contents = stored.where(f"length <= {limit}").select("content")
+        if not contents.mapInArrow(find, "found BOOLEAN").isEmpty():
+            yield lambda _: contents.mapInArrow(read, self.schema)
+
+
+def _register_source(spark: SparkSession) -> None:
+    if spark not in _sessions_with_source:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
+        spark.dataSource.register(SqliteSource)
+        _sessions_with_source.add(spark)
 
 
 def _is_database(file: FileEntry) -> bool:
-    return file.location.read_bytes(len(_HEADER)) == _HEADER
+    return file.location.read_bytes(len(HEADER)) == HEADER
 
 
 def _ship(file: FileEntry) -> str:
@@ -173,54 +164,20 @@ def _ship(file: FileEntry) -> str:
     spark, version = file.location.spark, (file.uri, file.size, file.modified)
     names = _shipped.setdefault(spark.sparkContext, {})
     if version not in names:
-        copy = Location(spark, scratch_folder(spark, "database"))
+        copy = Location(spark, application_path(spark, "database"))
         file.location.copy_to(copy)
         spark.sparkContext.addFile(copy.uri)
         names[version] = posixpath.basename(copy.path)
     return names[version]
 
 
-def _even_ranges(database: sqlite3.Connection, table: str, parts: int) -> list[str]:
-    """Conditions that cut a table into equally many rows, however its rowids lie. One without rowids stays whole."""
-    try:
-        starts = [database.execute(f"SELECT min(rowid) FROM {table}").fetchone()[0]]
-    except sqlite3.OperationalError as error:
-        if "no such column" not in str(error):
-            raise
-        return ["TRUE"]
-    if parts == 1 or starts[0] is None:
-        return ["TRUE"]
-    step = math.ceil(database.execute(f"SELECT count(*) FROM {table}").fetchone()[0] / parts)
-    ahead = f"SELECT rowid FROM {table} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET {step}"
-    while following := database.execute(ahead, starts[-1:]).fetchone():
-        starts.append(following[0])
-    ends = [f" AND rowid < {start}" for start in starts[1:]]
-    return [f"rowid >= {start}{end}" for start, end in zip(starts, [*ends, ""])]
-
-
 def _load(files: Iterator[pa.RecordBatch]) -> Iterator[sqlite3.Connection]:
     for batch in files:
         for value in batch["content"]:
             content = bytearray(value.as_buffer())
-            if content.startswith(_HEADER):
+            if content.startswith(HEADER):
                 # These two bytes may ask for a write-ahead log, which a database in memory cannot have.
                 content[18:20] = b"\x01\x01"
                 with closing(sqlite3.connect(":memory:")) as database:
                     database.deserialize(content)
                     yield database
-
-
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _read_only_uri(path: str) -> str:
-    """Where a task finds a mounted file, given by its URI, or a shipped one, given by its name."""
-    if path.startswith("file:"):
-        return f"{path}?mode=ro"
-    return f"{Path(SparkFiles.get(path)).as_uri()}?mode=ro&immutable=1"
-
-
-def _open_read_only(path: str) -> closing[sqlite3.Connection]:
-    return closing(sqlite3.connect(_read_only_uri(path), uri=True))

@@ -88,7 +88,7 @@ def test_a_large_remote_database_is_spread_over_tasks_and_read_anew_when_changed
     with closing(sqlite3.connect(tmp_path / "a/roles.db")) as database, database:
         database.execute("PRAGMA journal_mode = WAL")
         database.execute("UPDATE role SET name = 'chef'")
-    assert read_sqlite(spark, unmounted(tmp_path), "job_role", "name = ?", ["chef"], 32_768).count() == 20_000
+    assert read_sqlite(spark, unmounted(tmp_path), "job_role", 32_768).where("name = 'chef'").count() == 20_000
 
 
 def test_one_job_goes_from_databases_and_a_vocabulary_to_checked_sets(spark, odd_dir, databases, vocabulary, tmp_path):

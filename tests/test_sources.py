@@ -104,7 +104,7 @@ def test_sqlite_files_are_read_in_ranges_and_left_unchanged(spark, databases):
     folder, roles = databases
     before = {path.name: path.read_bytes() for path in folder.iterdir()}
     assert tuples(read_sqlite(spark, str(folder), "job_role", bytes_per_task=8192)) == in_order(roles)
-    assert tuples(read_sqlite(spark, f"{folder}/a.db", "job_role", "id < ?", [0])) == [roles[0]]
+    assert tuples(read_sqlite(spark, f"{folder}/a.db", "job_role").where("id < 0")) == [roles[0]]
     assert {path.name: path.read_bytes() for path in folder.iterdir()} == before
 
 
