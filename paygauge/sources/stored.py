@@ -8,9 +8,9 @@ writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,18 +27,12 @@ class AppendTable:
 
     Beyond ``max_loads`` loads the recent, small ones are folded into one, so that a long-running stream
     does not pile up files. With None, no load is ever rewritten.
-
-    ``bucket`` is a SQL expression with a bounded number of values. Loads are partitioned by it, so that a reader
-    can open only the buckets that it needs. It cannot change once the table has a load.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, max_loads: int | None = MAX_LOADS, bucket: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_loads: int | None = MAX_LOADS) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.max_loads = max_loads
-        self.bucket = bucket
         self._root = Location(spark, path)
         self._last_seen = {"number": 0, "loads": [], "position": None}
 
@@ -66,17 +60,8 @@ class AppendTable:
         if len(folded) > 1:
             self._commit(manifest, [*kept, self._write(self._resolve(folded), manifest)])
 
-    def read(self, buckets: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only the files of some ``buckets_of``."""
-        loads = self._manifest()["loads"]
-        if buckets is not None:
-            narrowed = (load | {"parts": sorted(set(load["buckets"]) & set(buckets))} for load in loads)
-            loads = [load for load in narrowed if load["parts"]]
-        return self._resolve(loads).select(self.schema.names)
-
-    def buckets_of(self, rows: DataFrame) -> set[str]:
-        """The buckets that such rows are stored in."""
-        return {f"_bucket={value}" for (value,) in rows.selectExpr(self.bucket).distinct().collect()}
+    def read(self) -> DataFrame:
+        return self._resolve(self._manifest()["loads"]).select(self.schema.names)
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written loads. They can be deleted while nobody reads or writes the table."""
@@ -95,19 +80,17 @@ class AppendTable:
             number, step = (number + step, step * 2) if found else (number, step // 2)
         if number > self._last_seen["number"]:
             self._last_seen = self._manifest_file(number).read_json()
-        if number and self._last_seen.get("bucket") != self.bucket:
-            raise ValueError(f"{self._root.path} has other buckets: {self._last_seen.get('bucket')}")
         return self._last_seen
 
     def _write(self, rows: DataFrame, previous: dict) -> dict:
         folder = f"load-{uuid.uuid4().hex}"
         location = self._root / folder
         stamped = rows.to(self.schema).selectExpr("*", f"{previous['number'] + 1}L AS _load")
-        if self.bucket:
-            stamped = stamped.withColumn("_bucket", F.expr(self.bucket)).hint("rebalance", "_bucket")
-        stamped.write.parquet(location.path, partitionBy="_bucket" if self.bucket else None)
-        buckets = [name for name in location.names() if name.startswith("_bucket=")] if self.bucket else []
-        return {"folder": folder, "bytes": location.size(), "buckets": buckets}
+        self._writer(stamped).parquet(location.path)
+        return {"folder": folder, "bytes": location.size()}
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _commit(self, previous: dict, loads: list[dict], position: Position | None = None) -> None:
         number = previous["number"] + 1
@@ -115,12 +98,11 @@ class AppendTable:
         if target.exists():
             raise RuntimeError(f"another writer changed {self._root.path}; run this delivery again")
         position = previous["position"] if position is None else position
-        target.write_json({"number": number, "loads": loads, "position": position, "bucket": self.bucket})
+        target.write_json({"number": number, "loads": loads, "position": position})
 
     def _scan(self, loads: Sequence[dict]) -> DataFrame:
-        paths = ((self._root / load["folder"] / part).path for load in loads for part in load.get("parts", [""]))
         reader = self.spark.read.schema(StructType(list(self.schema)).add("_load", "long"))
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return reader.parquet(*((self._root / load["folder"]).path for load in loads))
 
     def _resolve(self, loads: Sequence[dict]) -> DataFrame:
         """The rows that some consecutive loads amount to."""
@@ -132,20 +114,13 @@ class KeyedTable(AppendTable):
 
     A load must hold, for each of its keys, all rows of a single version. It costs its own size and not
     the table's, since it is only appended and reading leaves out what it superseded. Between equal
-    versions the later load wins. Null is a key like any other, and the lowest version. A ``bucket`` may
-    depend on the key alone.
+    versions the later load wins. Null is a key like any other, and the lowest version.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        version: Sequence[str] = (),
-        bucket: str | None = None,
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], version: Sequence[str] = ()
     ) -> None:
-        super().__init__(spark, path, schema, bucket=bucket)
+        super().__init__(spark, path, schema)
         self.key = list(key)
         self.version = list(version)
 

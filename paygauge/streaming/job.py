@@ -10,9 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paygauge.sources.tables import read_stream
 
-# Into how many parts a job cuts the history that it looks things up in. Aim at a few hundred megabytes for each.
-BUCKETS = 32
-
 
 class StreamJob(ABC):
     """Keeps a result current in ``folder`` while files arrive.

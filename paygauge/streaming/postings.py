@@ -16,37 +16,32 @@ from paygauge.operators.snapshot import RoleLinks, published, salaried, with_dat
 from paygauge.operators.validation import with_errors
 from paygauge.plans.incremental import FETCH_ORDER
 from paygauge.settings import CleaningSettings
+from paygauge.sources.by_id import Ids, IdTable
 from paygauge.sources.files import Location
-from paygauge.sources.stored import AppendTable, KeyedTable, UniqueTable, newest
-from paygauge.streaming.job import BUCKETS, StreamJob
-
-_NEIGHBOURING_IDS = 4096
+from paygauge.sources.stored import AppendTable, UniqueTable, newest
+from paygauge.streaming.job import StreamJob
 
 
 class SnapshotStream(StreamJob):
     """The raw stage, from separate streams of postings and role links.
 
-    A link may follow its posting after any delay, so a stream-to-stream join would have to hold every
-    text in its state for ever. Postings and links are instead stored apart, in ``buckets`` by id. Each
-    micro-batch reads the buckets that it touches and replaces the raw rows of just its own postings. Ids
-    rise with time and neighbours share a bucket, so fresh arrivals touch few.
+    A link may follow its posting after any delay, so a stream-to-stream join would have to hold every text in its
+    state for ever. Postings and links are instead stored apart, by id. A micro-batch looks up the earlier links of its
+    postings and the earlier postings of its links, and appends just the rows that are new. The one row of a posting
+    without links is left out when reading once a link has followed.
     """
 
     sources = ("vacancy", "vacancy_roles")
 
-    def __init__(
-        self, spark: SparkSession, folder: str, job_role: DataFrame, cutoff: dt.date, buckets: int = BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, job_role: DataFrame, cutoff: dt.date) -> None:
         super().__init__(spark, folder)
-        if Location(spark, f"{folder}/arrivals").exists():
-            raise ValueError(f"{folder} keeps its history without buckets; start the stream in a new folder")
+        if Location(spark, f"{folder}/raw").exists():
+            raise ValueError(f"{folder} does not keep its history by id; start the stream in a new folder")
         self.job_role = job_role
         self.cutoff = cutoff
-        bucket = f"pmod(xxhash64(id DIV {_NEIGHBOURING_IDS}), {buckets})"
-        dated = f"{schemas.TABLES['vacancy']}, date DATE"
-        self.postings = AppendTable(spark, f"{folder}/postings", dated, bucket=bucket)
-        self.links = AppendTable(spark, f"{folder}/links", "id BIGINT, role_id BIGINT", bucket=bucket)
-        self.raw = KeyedTable(spark, f"{folder}/raw", schemas.RAW, ["id"])
+        self.postings = IdTable(spark, f"{folder}/postings", f"{schemas.TABLES['vacancy']}, date DATE")
+        self.links = IdTable(spark, f"{folder}/links", "id BIGINT, role_id BIGINT")
+        self.rows = AppendTable(spark, f"{folder}/rows", f"{schemas.RAW}, link STRING")
 
     def writer(self, postings: DataFrame, links: DataFrame) -> DataStreamWriter:
         wanted = salaried(published(postings, self.cutoff)).withColumn("is_link", F.lit(False))
@@ -54,15 +49,25 @@ class SnapshotStream(StreamJob):
         return wanted.unionByName(linked, allowMissingColumns=True).writeStream.foreachBatch(self._merge)
 
     def read(self) -> DataFrame:
-        return self.raw.read()
+        rows = self.rows.read()
+        followed = rows.where("link = 'late'").select("id").distinct()
+        unlinked = rows.where("link = 'none'").join(followed, "id", "left_anti")
+        return rows.where("link != 'none'").union(unlinked).drop("link")
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.postings.append(batch.where("NOT is_link"), position=batch_id)
-        self.links.append(batch.where("is_link"), position=batch_id)
-        buckets = self.postings.buckets_of(batch)
-        touched = self.postings.read(buckets).join(batch.select("id").distinct(), "id", "left_semi")
-        links = RoleLinks(self.links.read(buckets).withColumnRenamed("id", "vacancy_id"), self.job_role)
-        self.raw.append(links.of(batch).attach(touched), position=batch_id)
+        """The rows are stored first, so whenever they are worked out the history holds only earlier batches."""
+        postings = batch.where("NOT is_link").select(self.postings.schema.names)
+        links = batch.where("is_link").select(self.links.schema.names)
+        known = self._with_names(self.links.rows_of(Ids.of(postings)).union(links))
+        counted = postings.join(known.counts(), "id", "left")
+        fresh = known.attach(counted).withColumn("link", F.expr("nvl2(links, 'in time', 'none')")).drop("links")
+        late = self._with_names(links).attach(self.postings.rows_of(Ids.of(links))).withColumn("link", F.lit("late"))
+        self.rows.append(fresh.unionByName(late), position=batch_id)
+        self.postings.append(postings, position=batch_id)
+        self.links.append(links, position=batch_id)
+
+    def _with_names(self, links: DataFrame) -> RoleLinks:
+        return RoleLinks(links.withColumnRenamed("id", "vacancy_id"), self.job_role)
 
 
 class CleanStream(StreamJob):

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from paygauge import schemas
 from paygauge.functions.dates import utc_day
-from paygauge.functions.metrics import error_measures, is_scored
-from paygauge.operators.history import RUN, best_step
+from paygauge.functions.metrics import error_measures, is_finite, is_scored
+from paygauge.operators.history import RUN
+from paygauge.sources.files import Location
 from paygauge.sources.stored import UniqueTable
-from paygauge.streaming.job import BUCKETS, StreamJob
+from paygauge.streaming.job import StreamJob
+
+# Part of the layout of the stored state, so a running job cannot change it.
+STEPS_PER_STATE = 16
 
 
 class EvaluationStream(StreamJob):
@@ -36,35 +39,36 @@ class EvaluationStream(StreamJob):
 class BestEpochStream(StreamJob):
     """Each training run's best epoch so far.
 
-    A step that is logged again can lose its lead, so the current loss of every step is stored, and the
-    standing of a run is worked out anew whenever one of its steps arrives. The losses lie in ``buckets`` by
-    run, and a micro-batch reads and resolves only the buckets of its own runs.
+    A step that is logged again can lose its lead, so the current loss of every step is kept, in Spark's state store.
+    One state row holds a *stretch* of ``STEPS_PER_STATE`` steps of a run, so it has a fixed size however long the run
+    is and however often it logs. A micro-batch updates just the stretches that it brings losses for, and appends their
+    standings; it reads no stored table.
     """
 
     sources = ("run_metrics",)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        bucket = f"pmod(xxhash64({', '.join(RUN)}), {buckets})"
-        self.losses = UniqueTable(
-            spark, f"{folder}/losses", schemas.TABLES["run_metrics"], [*RUN, "step"], ["logged_at", "value"], bucket
-        )
-        schema = "experiment STRING, run STRING, last_epoch INT, best_epoch INT, best_val_loss DOUBLE"
-        self.standings = UniqueTable(spark, f"{folder}/standings", schema, RUN)
+        if Location(spark, f"{folder}/losses").exists():
+            raise ValueError(f"{folder} does not keep its losses as state; start the stream in a new folder")
+        schema = "experiment STRING, run STRING, stretch BIGINT, last_epoch INT, best STRUCT<loss: DOUBLE, step: INT>"
+        self.standings = UniqueTable(spark, f"{folder}/standings", schema, [*RUN, "stretch"])
 
     def writer(self, run_metrics: DataFrame) -> DataStreamWriter:
-        return run_metrics.where("metric = 'val_loss'").writeStream.foreachBatch(self._merge)
-
-    def read(self) -> DataFrame:
-        return self.standings.read()
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.losses.upsert(batch, position=batch_id)
+        # The latest entry wins, and at the same instant the greatest value, with NaN highest and null lowest.
+        current = f"max(struct(logged_at, value, step)) FILTER (WHERE pmod(step, {STEPS_PER_STATE}) = {{}})"
+        entries = F.expr(f"array({', '.join(map(current.format, range(STEPS_PER_STATE)))}) AS entries")
+        stretch = F.floor(F.col("step") / STEPS_PER_STATE).alias("stretch")
+        finite = F.filter("entries", lambda entry: is_finite(entry.value))
+        best = F.array_min(F.transform(finite, lambda own: F.struct(own.value.alias("loss"), own.step.alias("step"))))
         standings = (
-            self.losses.read(self.losses.buckets_of(batch))
-            .join(batch.select(*RUN).distinct(), list(RUN), "left_semi")
-            .groupBy(*RUN)
-            .agg(F.max("step").alias("last_epoch"), best_step(F.col("value")).alias("best"))
-            .selectExpr(*RUN, "last_epoch", "best.step AS best_epoch", "best.loss AS best_val_loss")
+            run_metrics.where("metric = 'val_loss'")
+            .groupBy(*RUN, stretch)
+            .agg(entries)
+            .select(*RUN, "stretch", F.array_max("entries.step").alias("last_epoch"), best.alias("best"))
         )
-        self.standings.append(standings, position=batch_id)
+        return standings.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.standings.append(rows))
+
+    def read(self) -> DataFrame:
+        runs = self.standings.read().groupBy(*RUN).agg(F.max("last_epoch").alias("last"), F.min("best").alias("best"))
+        return runs.selectExpr(*RUN, "last AS last_epoch", "best.step AS best_epoch", "best.loss AS best_val_loss")

@@ -25,6 +25,13 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, TABLES.get(schema, schema)))
 
 
+def rows_scanned(scan: DataFrame) -> int:
+    """How many rows Parquet hands to Spark for a filtered scan, after skipping what it can."""
+    scan.collect()
+    source = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return source.metrics().apply("numOutputRows").value()
+
+
 def r2_of(scored: pd.DataFrame, prediction: str = "prediction") -> float:
     return 1 - ((scored[prediction] - scored["label"]) ** 2).mean(skipna=False) / scored["label"].var(ddof=0)
 

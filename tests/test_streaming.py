@@ -4,7 +4,6 @@ import datetime as dt
 import math
 import random
 import uuid
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,11 +17,13 @@ from paygauge.operators.snapshot import RoleLinks
 from paygauge.queries import monitoring_sql, preparation_sql, scoring_sql
 from paygauge.queries.defaults import CUTOFF
 from paygauge.schemas import TABLES
+from paygauge.sources import by_id
+from paygauge.sources.by_id import Ids, IdTable
 from paygauge.sources.stored import AppendTable
 from paygauge.sources.tables import Tables
 from paygauge.streaming.postings import CleanStream, DailyIntakeStream, EstimateStream, SnapshotStream
 from paygauge.streaming.runs import BestEpochStream, EvaluationStream
-from tests.compare import arrow_table, assert_matches_sql, frame, tuples
+from tests.compare import arrow_table, assert_matches_sql, frame, rows_scanned, tuples
 
 
 class Inbox:
@@ -34,7 +35,9 @@ class Inbox:
         for name, rows in tables.items():
             (self.folder / name).mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(rows, TABLES[name]), self.folder / name / f"{uuid.uuid4().hex}.parquet")
-        job.start(str(self.folder)).awaitTermination()
+        query = job.start(str(self.folder))
+        query.awaitTermination()
+        return query.lastProgress
 
     def deliver_shuffled(self, job, data_dir):
         rows = {name: tuples(pq.read_table(f"{data_dir}/{name}.parquet")) for name in job.sources}
@@ -167,35 +170,54 @@ def test_a_step_logged_again_loses_its_lead(spark, inbox, folder, deliver_with_a
     assert tuples(job.read()) == [("pay", "run", 3, 3, 0.7)]
 
 
-@pytest.fixture
-def rows_opened(monkeypatch):
-    """Receives the number of rows in each file of a stored table that gets read."""
-    counts, scan = [], AppendTable._scan
+def test_a_hundred_scattered_late_links_read_only_their_own_pages(spark, inbox, folder, monkeypatch):
+    monkeypatch.setattr(by_id, "ROWS_PER_PAGE", 20)
+    job, ids = SnapshotStream(spark, folder, frame(spark, [(7, "cook")], "job_role"), CUTOFF), range(0, 10**9, 10**4)
+    shuffled, late = random.Random(1).sample(ids, len(ids)), random.Random(2).sample(ids, 100)
+    inbox.deliver(job, vacancy=map(posting, shuffled), vacancy_roles=[(key, 7) for key in shuffled])
+    scanned, rows_of = [], IdTable.rows_of
 
-    def counting_scan(table, loads):
-        rows = scan(table, loads)
-        counts.extend(pq.read_metadata(urlparse(file).path).num_rows for file in rows.inputFiles())
-        return rows
+    def counting(table, wanted):
+        scanned.append(rows_scanned(table.read().where(wanted.condition)))
+        return rows_of(table, wanted)
 
-    monkeypatch.setattr(AppendTable, "_scan", counting_scan)
-    return counts
+    monkeypatch.setattr(IdTable, "rows_of", counting)
+    inbox.deliver(job, vacancy_roles=[(key, None) for key in late])
+    assert 100 <= sum(scanned) <= 100 * 20
+    assert job.rows.read().count() == len(ids) + 100
+    assert sorted(row.id for row in job.read().where("role IS NULL").collect()) == sorted(late)
 
 
-def test_two_late_links_read_only_their_own_buckets(spark, inbox, folder, rows_opened):
-    job, ids = SnapshotStream(spark, folder, frame(spark, [(7, "cook")], "job_role"), CUTOFF), range(0, 10**7, 5000)
-    inbox.deliver(job, vacancy=map(posting, ids), vacancy_roles=[(key, 7) for key in ids])
-    rows_opened.clear()
-    inbox.deliver(job, vacancy_roles=[(ids[0], 7), (ids[-1], 7)])
-    assert len(rows_opened) == 6 and sum(rows_opened) < 2 * len(ids) / 10
-    assert sorted(row.id for row in job.read().collect()) == [ids[0], *ids, ids[-1]]
+@pytest.mark.parametrize(("listed", "ranges", "most_scanned"), [(100, 2, 2_500), (20, 128, 6_000), (2, 1, 40_003)])
+def test_any_number_of_ids_is_found_by_a_bounded_filter(spark, tmp_path, monkeypatch, listed, ranges, most_scanned):
+    for name, value in {"ROWS_PER_GROUP": 100, "MAX_LISTED_IDS": listed, "MAX_RANGES": ranges}.items():
+        monkeypatch.setattr(by_id, name, value)
+    table, extremes = IdTable(spark, str(tmp_path), "id BIGINT"), [-(2**63), 2**63 - 1]
+    table.append(frame(spark, zip([*range(-20_000, 20_000), *extremes, None]), "id BIGINT"))
+    wanted = sorted([*extremes, *(start + step for start in range(-20_000, 20_000, 5_000) for step in range(5))])
+    ids = Ids.of(frame(spark, zip([*wanted, *wanted, None, 10**9]), "id BIGINT"))
+    assert sorted(row.id for row in table.rows_of(ids).collect()) == wanted
+    assert rows_scanned(table.read().where(ids.condition)) <= most_scanned
 
 
-def test_a_late_loss_reads_only_its_own_bucket(spark, inbox, folder, rows_opened):
+def test_the_work_for_a_late_loss_does_not_grow_with_the_history(spark, inbox, folder, monkeypatch):
     job, noon = BestEpochStream(spark, folder), dt.datetime(2025, 3, 1, 12, tzinfo=dt.UTC)
-    inbox.deliver(job, run_metrics=[("pay", f"run {number}", "val_loss", 1, 0.5, noon) for number in range(2000)])
-    rows_opened.clear()
-    inbox.deliver(job, run_metrics=[("pay", "run 7", "val_loss", 2, 0.4, noon)])
-    assert len(rows_opened) == 2 and sum(rows_opened) < 2000 / 20
-    assert tuples(job.read().where("best_epoch = 2")) == [("pay", "run 7", 2, 2, 0.4)]
-    with pytest.raises(ValueError, match="other buckets"):
-        BestEpochStream(spark, folder, buckets=5).losses.read()
+    with monkeypatch.context() as patch:
+        patch.delattr(AppendTable, "_scan")
+        for runs in (200, 2000):
+            inbox.deliver(job, run_metrics=[("pay", f"run {n}", "val_loss", 1, 0.5, noon) for n in range(runs)])
+            progress = inbox.deliver(job, run_metrics=[("pay", f"run {runs - 1}", "val_loss", 2, 0.4, noon)] * 9)
+            (state,) = progress.stateOperators
+            assert (progress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (9, 1, runs)
+    assert tuples(job.read().where("best_epoch = 2")) == [("pay", f"run {n}", 2, 2, 0.4) for n in (199, 1999)]
+
+
+def test_a_long_run_keeps_its_earliest_lowest_loss_across_state_rows(spark, inbox, folder):
+    def losses(by_step, hour):
+        logged_at = dt.datetime(2025, 3, 1, hour, tzinfo=dt.UTC)
+        return [("pay", "run", "val_loss", step, value, logged_at) for step, value in by_step.items()]
+
+    job, last = BestEpochStream(spark, folder), 2**31 - 1
+    inbox.deliver(job, run_metrics=losses(dict.fromkeys(range(-40, 3000), 0.9) | {-1: 0.1, 15: 0.2, 16: 0.2}, 1))
+    inbox.deliver(job, run_metrics=losses({-1: None, last: -math.inf}, 2))
+    assert tuples(job.read()) == [("pay", "run", last, 15, 0.2)]
