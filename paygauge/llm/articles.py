@@ -1,162 +1,189 @@
-"""Choosing the slots of a wrapper that hold the article, and reading them from a page."""
+"""Reading a page's article through the wrapper of its host.
+
+The page gives the blocks and their order. What each block is, the wrapper tells from all pages of the host: whether its
+text varies, how much of it there usually is, how much is link, and whether it repeats. Class names and ids only tip
+the balance where that evidence already speaks against a block.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from paygauge.llm.html_tokens import Element, Kind
-from paygauge.llm.wrappers import TEMPLATE_ARTICLES, Node, catch_all_label
+from paygauge.llm.html_tokens import HEADINGS, Element, Kind
+from paygauge.llm.slots import Slot
+from paygauge.llm.wrappers import Node
 
 _MENU_LINK_SHARE = 0.7
 _FAIR_SHARE = 0.1
+# Bare text of this length is no paragraph, however short the article's own are.
+_SCRAP_CHARS = 80
 _CONTAINERS = (Kind.BOX, Kind.ARTICLE)
+_FLOWING = (Kind.PROSE, Kind.LIST, Kind.TEXT)
 _NOTICE_TAGS = ("div", "p", "section")
 
 
 class ArticleReader:
-    """A wrapper with the way to its article: the region with the most text that varies and is not links.
+    """Finds the region with the most text that varies and is not links, and reads it.
 
-    Within the region everything is read except furniture, lists of links and notices, which are blocks that were the
-    same in several different articles. Copies of an article count once. A notice in a bare paragraph that adjoins the
-    article's own paragraphs counts as one of them.
+    Within the region only these are left out: furniture, lists of links, notices that most articles share, named
+    scraps far shorter than a paragraph, and comment records after the last paragraph. A notice in a bare paragraph
+    that adjoins the article's own counts as one of them.
     """
 
     def __init__(self, wrapper: Node) -> None:
-        self._wrapper = wrapper
-        self._fixed = set(_fixed_nodes(wrapper))
-        self._weights: dict[Node, int] = {}
-        # If nothing varies, the pages are copies of one another, and their sameness shows no template.
-        if not self._weigh(wrapper, copied=False):
-            self._weigh(wrapper, copied=True)
-        self._on_the_way: set[Node] = set()
-        self._read: set[Node] = set()
-        self._maybe_menus: set[Node] = set()
-        self._region = self._descend(wrapper)
+        self._root = Slot.of(wrapper)
 
     def read(self, page: Element) -> list[str]:
-        """The article's blocks in page order, or none if the page has another layout and lacks the region."""
-        found = list(self._follow(page, self._wrapper))
-        fits = any(node is self._region for _, node in found)
-        return [element.text for element, _ in found if element.text and fits]
-
-    def _follow(self, element: Element, node: Node | None) -> Iterator[tuple[Element, Node | None]]:
-        """The elements on the way and in the region. One that the wrapper lacks is read if its parent is."""
-        yield element, node
-        matches = node.match(element.children) if node else [None] * len(element.children)
-        for child, match in zip(element.children, matches):
-            if match in self._maybe_menus and _is_menu(child):
-                continue
-            inherits = match is None and node not in self._on_the_way and child.kind != Kind.FURNITURE
-            if inherits or match in self._read or match in self._on_the_way:
-                yield from self._follow(child, match)
-
-    def _weigh(self, node: Node, copied: bool) -> int:
-        """The characters that could be article. One that is the same on every page is ``copied``, not a template."""
-        copied |= node.kind == Kind.ARTICLE and node.digest is not None
-        within = sum(self._weigh(child, copied) for child in node.children())
-        is_frame = node in self._fixed and not copied and not self._holds(node, Kind.ARTICLE)
-        weight = node.chars - node.link_chars if node.kind == Kind.TEXT else within
-        if node.kind == Kind.TEXT and node.digest is not None and self._wrapper.digest is None and not copied:
-            # Text that is peculiar to a few articles weighs once for each, however many copies they have.
-            weight = -(-weight * len(node.contexts) // node.count)
-        self._weights[node] = 0 if is_frame or node.kind == Kind.FURNITURE else weight
-        return self._weights[node]
-
-    def _weighty_children(self, node: Node) -> list[Node]:
-        return [child for child in node.children() if self._weights[child]]
-
-    def _holds(self, node: Node, kind: Kind) -> bool:
-        """Whether a node of this kind with text of its own is within, and not as one of a list."""
-        once = (child for child in self._weighty_children(node) if child.count <= node.count)
-        return node.kind == kind or any(self._holds(child, kind) for child in once)
-
-    def _body_weight(self, node: Node) -> float:
-        """Like the weight, but without headlines, and a list of records such as comments counts as one record."""
-        if node.kind == Kind.TEXT:
-            return self._weights[node]
-        return sum(
-            self._body_weight(child) * (min(1, node.count / child.count) if len(child.children()) > 1 else 1)
-            for child in self._weighty_children(node)
-            if child.kind != Kind.HEADLINE
-        )
-
-    def _descend(self, node: Node) -> Node:
-        """Follow the body down for as long as it is a single container, taking along a headline that lies beside it."""
-        children = self._weighty_children(node)
-        if node.tag == "article" or not children:
-            return self._include(node, node.children())
-        titled = [child for child in children if self._holds(child, Kind.HEADLINE)]
-        body = self._likeliest_body(children, titled)
-        run = _named_run(body, node) if body.tag == "section" or body not in titled else set()
-        beside = [child for child in children if child is not body and (child in run or _continues(child, body, node))]
-        is_one_part = sum(self._weights[child] for child in beside) > _FAIR_SHARE * self._weights[body]
-        is_container = body.kind in _CONTAINERS and body.count <= node.count
-        if not is_container or is_one_part and not self._holds(body, Kind.ARTICLE):
-            own = [child for child in children if body.kind == Kind.PROSE and _is_own_section(child, node)]
-            return self._include(node, _span(node, {body, *beside, *titled, *own}))
-        self._on_the_way.add(node)
-        for child in titled if body not in titled else ():
-            self._include(child, child.children())
-        return self._descend(body)
-
-    def _likeliest_body(self, children: list[Node], titled: list[Node]) -> Node:
-        """The heaviest child, preferring one that is marked as an article and one that has both headline and text."""
-        fair = _FAIR_SHARE * max(map(self._body_weight, children))
-
-        def promise(child: Node) -> tuple[bool, bool, float]:
-            weight = self._body_weight(child) * (child.kind != Kind.HEADLINE)
-            marked = self._holds(child, Kind.ARTICLE) and (weight > fair or child in titled)
-            return marked, child in titled and (marked or weight > fair), weight
-
-        return max(children, key=promise)
-
-    def _include(self, node: Node, children: list[Node], whole: bool = False) -> Node:
-        """Mark what is read. A catch-all stands for unlike elements in any place, so each is judged on its page."""
-        self._read.add(node)
-        whole |= node.kind not in _CONTAINERS
-        for child in {*children, *(child for child in node.children() if child.is_catch_all)}:
-            is_notice = child.tag in _NOTICE_TAGS and child in self._fixed and not self._weights[child]
-            if child.is_catch_all and not whole:
-                self._maybe_menus.add(child)
-            if child.kind != Kind.FURNITURE and (whole or child.is_catch_all or not (_is_menu(child) or is_notice)):
-                self._include(child, child.children(), whole)
-        return node
-
-
-def _is_menu(block: Node | Element) -> bool:
-    return block.kind in (Kind.BOX, Kind.LIST) and block.link_chars > _MENU_LINK_SHARE * block.chars
-
-
-def _fixed_nodes(node: Node, is_widespread: bool = False) -> Iterator[Node]:
-    """Those that were equal in several different articles. A child that is never absent was in all of its parent's."""
-    is_widespread |= len(node.contexts) >= TEMPLATE_ARTICLES
-    if is_widespread and node.digest is not None:
-        yield from (inner for inner in node.walk() if inner.digest is not None)
-    else:
-        for child in node.children():
-            yield from _fixed_nodes(child, is_widespread and child.count == node.count)
-
-
-def _is_own_section(child: Node, parent: Node) -> bool:
-    return child.tag == "section" and child.digest is not None and child.count < parent.count
-
-
-def _continues(sibling: Node, body: Node, parent: Node) -> bool:
-    """Whether a sibling is more of the same text: prose, or another container of the body's sort."""
-    same_sort = sibling.label == body.label or sibling.label.startswith(f"{Kind.BOX}section>") and body.tag == "section"
-    if body.count > parent.count and (body.is_catch_all or sibling.is_catch_all):
-        same_sort |= catch_all_label(sibling) == catch_all_label(body)
-    return same_sort or sibling.kind in (Kind.PROSE, Kind.LIST, Kind.TEXT)
-
-
-def _named_run(body: Node, parent: Node) -> set[Node]:
-    """The blocks like the body that each have a name of their own, if it is one of them and pages have several."""
-    alike = (child for child in parent.children() if catch_all_label(child) == catch_all_label(body))
-    run = {child for child in alike if child.digest is not None and child.count < parent.count}
-    return run if body in run and sum(child.count for child in run) > parent.count else set()
-
-
-def _span(node: Node, ends: set[Node]) -> list[Node]:
-    """The children in the terms from the first to the last that has one of ``ends``."""
-    places = [place for place, term in enumerate(node.terms) if not ends.isdisjoint(term.members.values())]
-    return [child for term in node.terms[places[0] : places[-1] + 1] for child in term.members.values()]
+        """The article's blocks in page order.
+
+        If what varies is a lesser text without any heading, the pages are copies of one article in changing
+        surroundings. Their sameness then shows no template, and the page is read by its own wrapper.
+        """
+        lines = _read(_Block(page, self._root))
+        if self._root.node.count > 1 and not any(line.heading for line in lines) and (page.holds_headline or not lines):
+            alone = _read(_Block(page, Slot.of(Node.of(page))))
+            if not lines or any(line.heading == "h1" for line in alone) and _chars(alone) > 2 * _chars(lines):
+                lines = alone
+        return [line.text for line in lines]
+
+
+@dataclass(slots=True, eq=False)
+class _Block:
+    element: Element
+    slot: Slot
+
+    def children(self) -> list[_Block]:
+        """An element that the wrapper does not know is judged by a wrapper of its own."""
+        elements, known = self.element.children, self.slot.children
+        matched = zip(elements, self.slot.node.match(elements))
+        return [_Block(element, known[node] if node else Slot.of(Node.of(element))) for element, node in matched]
+
+
+class _Line(NamedTuple):
+    text: str
+    heading: str
+    in_comments: bool
+    is_template: bool
+
+
+def _read(page: _Block) -> list[_Line]:
+    region = _find_region(page)
+    return _without_comments(list(_lines(region, _paragraph_chars(region))))
+
+
+def _find_region(block: _Block) -> list[_Block]:
+    """Follow the body down for as long as it is a single container, taking along the title that stands before it."""
+    opening: list[_Block] = []
+    while True:
+        children = block.children()
+        weighty = [child for child in children if child.slot.text]
+        if block.element.tag == "article" or not weighty:
+            return opening + children * bool(block.slot.text)
+        body, titled = _likeliest_body(weighty), [child for child in children if _is_title(child.slot)]
+        beside = [child for child in weighty if child is not body and _continues(child.slot, body.slot)]
+        least = 0 if body.element.tag == "section" else _FAIR_SHARE * body.slot.typical_text
+        is_one_part = sum(child.slot.typical_text for child in beside) > least
+        is_single = body.element.kind in _CONTAINERS and all(child.slot is not body.slot for child in beside)
+        if not is_single or is_one_part and not body.slot.has_article:
+            ends = {body, *beside, *(() if body in titled else titled)}
+            places = [place for place, child in enumerate(children) if child in ends]
+            return opening + children[places[0] : places[-1] + 1]
+        if body not in titled:
+            for child in children[: children.index(body)]:
+                is_heading = child.slot.headings == child.slot.text > 0
+                if child in titled or is_heading or opening and child in beside:
+                    opening.append(child)
+        block = body
+
+
+def _likeliest_body(candidates: Sequence[_Block]) -> _Block:
+    """One that is marked as an article, or else the heaviest; a headline doubles the weight and a hint halves it."""
+    instances = Counter(block.slot for block in candidates)
+    weights = {slot: slot.body / slot.node.count * (1 if slot.is_record else own) for slot, own in instances.items()}
+    fair = _FAIR_SHARE * max(weights.values())
+    has_titled_body = any(slot.has_headline and weights[slot] > fair for slot in instances)
+
+    def promise(block: _Block) -> tuple[bool, bool, float]:
+        slot, weight = block.slot, weights[block.slot]
+        is_marked = slot.has_article and (slot.has_headline or weight > fair and not slot.recurs)
+        is_comments = slot.is_comment_list and has_titled_body
+        return not is_comments, is_marked, weight * (1 + slot.has_headline) / (1 + slot.node.hinted)
+
+    return max(candidates, key=promise)
+
+
+def _is_title(slot: Slot) -> bool:
+    """A hinted block may hold the site's name as its headline, so it must be seen to vary."""
+    return slot.has_headline and (slot.node.digest is None or not slot.node.hinted or slot.tag == "h1")
+
+
+def _continues(sibling: Slot, body: Slot) -> bool:
+    """Whether a sibling is more of the same text: prose, a section beside prose, or a container like the body."""
+    if sibling.node.kind in _FLOWING or sibling is body:
+        return True
+    if sibling.tag in ("section", "table") and (body.node.kind not in _CONTAINERS or body.tag == "section"):
+        return not sibling.is_comment_list
+    return sibling.node.label == body.node.label and not body.node.is_landmark
+
+
+def _lines(region: Sequence[_Block], paragraph_chars: float) -> Iterator[_Line]:
+    """Blocks are judged down to the first that is no container; a paragraph, list or quotation is read whole."""
+    waiting = [(block, False, "", False) for block in reversed(region)]
+    while waiting:
+        block, whole, heading, in_comments = waiting.pop()
+        element, slot = block.element, block.slot
+        if element.kind == Kind.TEXT:
+            yield _Line(element.text, heading, in_comments, slot.is_template)
+        elif element.kind == Kind.FURNITURE:
+            inner = block.children() if slot.has_headline else []
+            waiting += [(child, whole, heading, in_comments) for child in reversed(inner) if child.slot.has_headline]
+        elif whole or slot.has_headline or not (_is_menu(block) or _is_notice(slot) or _is_scrap(block, paragraph_chars)):
+            state = whole or element.kind not in _CONTAINERS, element.tag if element.tag in HEADINGS else heading
+            in_comments |= slot.is_comment_list
+            for child in reversed(block.children()):
+                waiting.append((child, *state, in_comments or slot.comments > 0 and child.element.tag in HEADINGS))
+
+
+def _is_menu(block: _Block) -> bool:
+    """The members of a repeated group can be unlike, so each is judged by itself."""
+    measured = block.element if block.slot.repeats else block.slot.node
+    share = _MENU_LINK_SHARE / (1 + block.element.hinted)
+    return measured.kind in (Kind.BOX, Kind.LIST) and measured.link_chars > share * measured.chars
+
+
+def _is_notice(slot: Slot) -> bool:
+    return slot.is_template and not slot.text and slot.tag in _NOTICE_TAGS and (slot.share > 0.5 or slot.node.hinted)
+
+
+def _is_scrap(block: _Block, paragraph_chars: float) -> bool:
+    slot = block.slot
+    if not block.element.hinted or slot.tag not in ("div", "ol", "ul") or slot.has_heading or slot.is_comment_list:
+        return False
+    return slot.typical_text < max(paragraph_chars / 2, 0 if slot.has_prose else _SCRAP_CHARS * bool(paragraph_chars))
+
+
+def _paragraph_chars(region: Sequence[_Block]) -> float:
+    """How long a paragraph of this region is, on average over the host."""
+    slots = list({block.slot: None for block in region})
+    for slot in slots:
+        slots += (child for child in slot.children.values() if child.text)
+    paragraphs = [slot for slot in slots if slot.tag == "p" and slot.text]
+    return sum(slot.text for slot in paragraphs) / max(1, sum(slot.node.count for slot in paragraphs))
+
+
+def _without_comments(lines: list[_Line]) -> list[_Line]:
+    """Records are comments, and go with their headings, only if they follow a body that is a text in its own right."""
+    body = [place for place, line in enumerate(lines) if not line.heading and not line.in_comments]
+    if not body:
+        return lines
+    article, rest = lines[: body[-1] + 1], lines[body[-1] + 1 :]
+    if not any(line.in_comments for line in rest):
+        return article + [line for line in rest if not line.is_template]
+    return article if 2 * _chars([lines[place] for place in body]) >= min(_SCRAP_CHARS, _chars(rest) / len(rest)) else lines
+
+
+def _chars(lines: Sequence[_Line]) -> int:
+    return sum(len(line.text) for line in lines)

@@ -30,9 +30,10 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     """For every row its ``page_id``, ``url`` and ``text``: the article's blocks, in order, between blank lines.
 
     Character references are decoded and white space within a block becomes one space. ``wrappers`` may come from
-    an earlier ``infer_wrappers``. A page whose host is unknown, or in which its host's wrapper finds nothing, is
-    read by a wrapper inferred from that page alone. Null or empty html gives an empty text, pages of any length are
-    read whole, and null or repeated ids pass through. Other columns are ignored, and no pages give no rows.
+    an earlier ``infer_wrappers``. A page whose host is unknown is read by a wrapper inferred from that page alone. Of
+    two equally likely regions the first is the article. Null or empty html gives an empty text, pages of any length
+    and depth are read whole, and null or repeated ids pass through. Other columns are ignored, and no pages give no
+    rows.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     wrapped = look_up(_hosted(pages), wrappers, ["host"], ["page_id", "url", "html"], "left").drop("host")
@@ -55,7 +56,7 @@ def infer_wrappers(pages: DataFrame, lane_wrappers: int = LANE_WRAPPERS) -> Data
 
 def read_page(html: str, wrapper: str | None) -> str:
     page = parse_page(html)
-    return "\n\n".join((wrapper and _reader(wrapper).read(page)) or ArticleReader(Node.of(page)).read(page))
+    return "\n\n".join((_reader(wrapper) if wrapper else ArticleReader(Node.of(page))).read(page))
 
 
 def _hosted(pages: DataFrame) -> DataFrame:

@@ -10,10 +10,6 @@ from enum import StrEnum
 from functools import lru_cache
 from html import unescape
 
-# Tags nested deeper than this still pair up and part the text, but open an element only if it marks what to read.
-MAX_DEPTH = 60
-_MAX_MARKED_DEPTH = MAX_DEPTH + 20
-
 
 class Kind(StrEnum):
     """What an element is for, as far as its own tag tells."""
@@ -28,7 +24,7 @@ class Kind(StrEnum):
 
 
 # Tags by what they hold.
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _TAGS = {
     Kind.HEADLINE: "h1",
     Kind.PROSE: "blockquote caption dd dl dt figcaption figure h2 h3 h4 h5 h6 li p pre summary th",
@@ -49,16 +45,18 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table", "tr"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Words in a class, id or role that name something other than the article.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disclaimer footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
-    "widget".split()
+# The ARIA roles that stand for those tags.
+_ROLES = dict.fromkeys(["article", "main"], Kind.ARTICLE) | dict.fromkeys(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split(), Kind.FURNITURE
+)
+# Words in a class or id that hint at something other than the article. A hint alone never removes a block.
+_HINT_WORDS = set(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "disclaimer footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-# Words that make a header the article's own, and words that only describe a layout, as in "has-sidebar".
+# Words that make a header the article's own.
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
-_LAYOUT_WORDS = {"has", "no", "with", "without"}
 
 # Every branch matches to the end of the page if it must, so nothing is ever scanned twice.
 _MARKUP = re.compile(
@@ -72,25 +70,32 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S
 _WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 _LONG_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*+")
-_MAX_NAME_LENGTH = 40
+_DIGITS = b"0123456789"
+_READABLE_NAME_LENGTH = 40
 
 
 @dataclass(slots=True, eq=False)
 class Labelled:
-    """A label is a kind, a tag, and then ``.name``, or for a box without a name ``>`` and its first child's tag."""
+    """A label is a kind, a tag, and then ``.class``, or for a box without one ``>`` and its first child's tag.
+
+    The ``anchor`` is the id. It may differ from page to page, so it is no part of the label. ``hinted`` tells that a
+    class or the id has a word like "advert".
+    """
 
     label: str
+    anchor: str = ""
+    hinted: bool = False
 
     @property
     def kind(self) -> str:
         return self.label[0]
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element(Labelled):
     """A block element or a run of text. ``digest`` and the counts of characters cover all the text within.
 
-    ``content_digest`` leaves out furniture and runs that are all link, which may differ between copies of a page.
+    ``content_digest`` leaves out what may differ between copies of a page: furniture, digits and runs that are all link.
     """
 
     tag: str = ""
@@ -103,6 +108,10 @@ class Element(Labelled):
     children: list[Element] = field(default_factory=list)
 
 
+def chain_digests(first: int, second: int) -> int:
+    return (first * 31 + second) & 0xFFFFFFFF
+
+
 def parse_page(html: str) -> Element:
     """The elements that hold any text, under one root. Broken markup is mended as it comes and never raises."""
     builder, position = _Builder(), 0
@@ -122,9 +131,9 @@ def parse_page(html: str) -> Element:
 class _Builder:
     def __init__(self) -> None:
         self._open = [Element(Kind.BOX.value)]
-        # Every open block tag, whether it has an element, and the levels at which each tag is open.
-        self._tags = [("", True)]
+        # The levels at which each tag is open, and those of the open articles.
         self._levels: defaultdict[str, list[int]] = defaultdict(lambda: [0])
+        self._article_levels: list[int] = []
         self._run: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._unread_tag, self._unread_depth, self._unread_level = "", 0, 0
@@ -144,14 +153,14 @@ class _Builder:
         elif self._unread_depth:
             self._unread_depth += tag == self._unread_tag
         elif (tag in _UNREAD or tag not in _VOID and _is_hidden(attributes)) and not attributes.endswith("/"):
-            self._unread_tag, self._unread_depth, self._unread_level = tag, 1, len(self._tags)
+            self._unread_tag, self._unread_depth, self._unread_level = tag, 1, len(self._open)
         elif tag == "a":
             self._in_link = True
 
     def close(self, tag: str) -> None:
         if tag in _KINDS:
             self._end_run()
-            self._close_nearest(_HEADINGS if tag in _HEADINGS else {tag}, set())
+            self._close_nearest(HEADINGS if tag in HEADINGS else {tag}, set())
         elif self._unread_depth:
             self._unread_depth -= tag == self._unread_tag
         elif tag == "a":
@@ -162,7 +171,7 @@ class _Builder:
         self._close_from(1)
         root = element = self._open[0]
         path = [root]
-        # A form or a class name may cover the whole page; what holds the headline and most text is no furniture.
+        # A form or an unclosed tag may cover the whole page; what holds the headline and most text is no furniture.
         while element := next((child for child in element.children if 2 * child.chars > root.chars), None):
             if element.kind == Kind.FURNITURE and element.holds_headline and element.tag != "header":
                 element.label = (Kind.ARTICLE if _KINDS[element.tag] == Kind.ARTICLE else Kind.BOX) + element.label[1:]
@@ -175,23 +184,15 @@ class _Builder:
 
     def _open_block(self, tag: str, attributes: str) -> None:
         self._end_run()
-        if self._tags[-1][0] == "p" or self._tags[-1][0] in _HEADINGS:
-            self._close_from(len(self._tags) - 1)
+        if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS:
+            self._close_from(len(self._open) - 1)
         if tag in _IMPLIED_ENDS:
             self._close_nearest(*_IMPLIED_ENDS[tag])
-        may_be_header = tag == "header" or "eader" in attributes
-        in_article = may_be_header and any(element.kind == Kind.ARTICLE for element in self._open)
-        element = Element(_label(tag, attributes, in_article), tag)
-        if has_element := len(self._open) <= MAX_DEPTH or self._is_needed(element):
-            self._open.append(element)
-        self._levels[tag].append(len(self._tags))
-        self._tags.append((tag, has_element))
-
-    def _is_needed(self, element: Element) -> bool:
-        """Whether an element is opened beyond ``MAX_DEPTH``. The outermost furniture is, at any depth."""
-        if len(self._open) <= _MAX_MARKED_DEPTH:
-            return element.kind in (Kind.ARTICLE, Kind.HEADLINE, Kind.FURNITURE)
-        return element.kind == Kind.FURNITURE and self._open[-1].kind != Kind.FURNITURE
+        element = Element(*_describe(tag, attributes, bool(self._article_levels)), tag)
+        if element.kind == Kind.ARTICLE:
+            self._article_levels.append(len(self._open))
+        self._levels[tag].append(len(self._open))
+        self._open.append(element)
 
     def _close_nearest(self, tags: set[str], barriers: set[str]) -> None:
         level = max([self._levels[tag][-1] for tag in tags])
@@ -199,11 +200,13 @@ class _Builder:
             self._close_from(level)
 
     def _close_from(self, level: int) -> None:
-        while len(self._tags) > level:
-            tag, has_element = self._tags.pop()
-            self._levels[tag].pop()
-            if has_element and (element := self._open.pop()).children:
-                # Boxes without a name are told apart by what they begin with.
+        while len(self._open) > level:
+            element = self._open.pop()
+            self._levels[element.tag].pop()
+            if element.kind == Kind.ARTICLE:
+                self._article_levels.pop()
+            if element.children:
+                # Boxes without a class are told apart by what they begin with.
                 if element.label == Kind.BOX + element.tag:
                     element.label += f">{element.children[0].tag}"
                 element.holds_headline |= element.tag in ("h1", "main")
@@ -214,9 +217,11 @@ class _Builder:
     def _end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                link_chars, digest = min(self._link_chars, len(text)), zlib.crc32(text.encode())
-                content_digest = digest if link_chars < len(text) else 0
-                self._attach(Element(Kind.TEXT.value, "", text, len(text), link_chars, digest, content_digest))
+                run, content = Element(Kind.TEXT.value, text=text, chars=len(text)), text.encode()
+                run.link_chars, run.digest = min(self._link_chars, len(text)), zlib.crc32(content)
+                if run.link_chars < len(text):
+                    run.content_digest = zlib.crc32(content.translate(None, _DIGITS))
+                self._attach(run)
                 self._in_link = False
             self._run, self._link_chars = [], 0
 
@@ -225,14 +230,14 @@ class _Builder:
         parent.children.append(element)
         parent.chars += element.chars
         parent.link_chars += element.link_chars
-        parent.digest = (parent.digest * 31 + element.digest) & 0xFFFFFFFF
+        parent.digest = chain_digests(parent.digest, element.digest)
         _add_content(parent, element)
         parent.holds_headline |= element.holds_headline
 
 
 def _add_content(parent: Element, child: Element) -> None:
     if child.content_digest and child.kind != Kind.FURNITURE:
-        parent.content_digest = (parent.content_digest * 31 + child.content_digest) & 0xFFFFFFFF
+        parent.content_digest = chain_digests(parent.content_digest, child.content_digest)
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -246,23 +251,22 @@ def _is_hidden(source: str) -> bool:
     return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
 
-def _names_furniture(name: str, in_article: bool) -> bool:
-    words = {word.lower() for word in _WORD.findall(name)}
-    if in_article or words & _ARTICLE_WORDS:
-        words.discard("header")
-    return bool(words & _FURNITURE_WORDS) and not words & _LAYOUT_WORDS
+def _plain_name(name: str) -> str:
+    """A name without serial numbers. A long one is replaced by its checksum."""
+    name = _SERIAL_NUMBER.sub("", name)
+    return name if len(name) <= _READABLE_NAME_LENGTH else f"{zlib.crc32(name.encode()):x}"
 
 
 @lru_cache(maxsize=4096)
-def _label(tag: str, source: str, in_article: bool) -> str:
-    """The kind, the tag and the first class or the id, without serial numbers. An article's header is part of it."""
+def _describe(tag: str, source: str, in_article: bool) -> tuple[str, str, bool]:
+    """The fields of ``Labelled`` for a start tag. An article's header is part of it."""
     attributes = _attributes(source)
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    kind = Kind.BOX if tag == "header" and in_article else _KINDS[tag]
-    # The id of a heading usually repeats its words, and so says nothing about its purpose.
-    telling = attributes.get("class", "").split() if tag in _HEADINGS else [*names, attributes.get("role", "")]
-    if any(_names_furniture(name, in_article) for name in telling) or _is_hidden(source):
+    classes, anchor = attributes.get("class", "").split(), attributes.get("id", "")
+    words = {word.lower() for word in _WORD.findall(" ".join([*classes, anchor]))}
+    kind = _ROLES.get(attributes.get("role"), _KINDS[tag])
+    if in_article or words & _ARTICLE_WORDS:
+        words.discard("header")
+        kind = Kind.BOX if tag == "header" else kind
+    if _is_hidden(source):
         kind = Kind.FURNITURE
-    elif attributes.get("role") in ("main", "article"):
-        kind = Kind.ARTICLE
-    return kind + tag + (f".{_SERIAL_NUMBER.sub('', names[0])[:_MAX_NAME_LENGTH]}" if names else "")
+    return kind + tag + (f".{_plain_name(classes[0])}" if classes else ""), _plain_name(anchor), bool(words & _HINT_WORDS)

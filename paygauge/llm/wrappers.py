@@ -2,187 +2,162 @@
 
 A page is a wrapper that matches only itself. Two wrappers are aligned, and each mismatch makes the result more
 general (Crescenzi, Mecca and Merialdo, VLDB 2001): differing text becomes a slot, a stretch that one side lacks
-becomes optional, and an optional stretch that repeats its neighbour becomes a repeated group.
+becomes optional, and an optional stretch that repeats its neighbour becomes a repeated group. Nothing here recurses,
+so pages may be nested to any depth.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import count
 
-from paygauge.llm.html_tokens import Element, Kind, Labelled
+from paygauge.llm.html_tokens import Element, Kind, Labelled, chain_digests
 
-# A larger wrapper is stored with nodes folded into catch-alls, which keep their sums and match their elements.
-MAX_NODES = 1000
-# Text that never differed in so many different articles belongs to the template.
-TEMPLATE_ARTICLES = 4
-
-_MAX_TERMS = 32
+# A host can show ever new structures. Its wrapper keeps all that most pages have, and of the others the most frequent:
+# so many in all, and so many terms under one parent. An element without a node is judged by its own page, never lost.
+MAX_RARE_NODES = 1000
+_MAX_TERMS = 64
+# A longer sequence of siblings in one page is a list.
+_LIST_LENGTH = 32
 _MAX_SQUARE = 6
-_FEW_CHARS = 64
 _ALWAYS_REPEATABLE = (Kind.PROSE + "p", Kind.PROSE + "li")
+_STORED_FIELDS = ("label", "anchor", "hinted", "count", "chars", "link_chars", "digest", "context")
 
 
 @dataclass(slots=True, eq=False)
 class Node(Labelled):
     """An element, with sums over the ``count`` instances that it has matched.
 
-    ``digest`` is None once two instances have differed in their text, which makes a text node a slot.
-
-    ``contexts`` tells different articles from copies of one. A page adds one digest: that of the content of the nearest
-    ancestor that holds more than this element, or is an ``article``. The ``TEMPLATE_ARTICLES`` smallest distinct
-    ones are kept, which shows whether there are that many in whatever order the pages come.
+    ``digest`` is None once two pages have differed in its text, which makes a text node a slot. ``context`` is None
+    once they have differed in the content of the nearest ancestor that holds more than this element or is an
+    ``article``; that tells different articles from copies of one. The ``anchor`` is empty once two ids have differed.
     """
 
-    count: int
-    chars: int
-    link_chars: int
-    digest: int | None
-    contexts: list[int]
-    terms: list[Term]
+    count: int = 1
+    chars: int = 0
+    link_chars: int = 0
+    digest: int | None = None
+    context: int | None = None
+    terms: list[Term] = field(default_factory=list)
 
     @property
     def tag(self) -> str:
         return self.label[1:].partition(".")[0].partition(">")[0]
 
     @property
-    def is_catch_all(self) -> bool:
-        return self.label == catch_all_label(self)
+    def is_fixed(self) -> bool:
+        """Whether different articles have had the same text here."""
+        return self.digest is not None and self.context is None
+
+    @property
+    def is_landmark(self) -> bool:
+        """Whether its id belongs to the template, since it stayed while the text changed."""
+        return bool(self.anchor) and self.digest is None
 
     @classmethod
-    def of(cls, element: Element) -> Node:
-        """A page's own wrapper. Paragraphs and list items are known to repeat, as is what recurs in a long sequence."""
-        return cls._of(element, element.content_digest, {})
+    def of(cls, top: Element) -> Node:
+        """An element's own wrapper. Paragraphs and list items are known to repeat, as is what recurs in a long list.
+
+        All elements with the same path of labels get the context of the first.
+        """
+        root = cls._leaf(top, top.content_digest)
+        visited: list[tuple[Element, Node, dict]] = [(top, root, {})]
+        for element, node, places in visited:
+            for child in element.children:
+                only_wraps = child.content_digest == element.content_digest and element.tag != "article"
+                context, inner = places.setdefault(child.label, (node.context if only_wraps else element.content_digest, {}))
+                node.terms.append(Term({child.label: (made := cls._leaf(child, context))}))
+                visited.append((child, made, inner))
+        aligner = _Aligner(within_page=True)
+        for _, node, _ in reversed(visited):
+            if len(node.terms) > 1:
+                node.terms = aligner.group_lists(node.terms)
+        return root
 
     @classmethod
-    def _of(cls, element: Element, context: int, places: dict[str, tuple[int, dict]]) -> Node:
-        """Through ``places``, all elements of a page with the same path of labels get the context of the first."""
-        terms: list[Term] = []
-        for child in element.children:
-            only_wraps = child.content_digest == element.content_digest and element.tag != "article"
-            place = places.setdefault(child.label, (context if only_wraps else element.content_digest, {}))
-            term = Term({child.label: cls._of(child, *place)})
-            if terms and child.label in _ALWAYS_REPEATABLE and child.label in terms[-1].members:
-                terms[-1] = _fuse([terms[-1], term])
-            else:
-                terms = _shorten([*terms, term])
-        return cls(element.label, 1, element.chars, element.link_chars, element.digest, [context], terms)
+    def _leaf(cls, own: Element, context: int) -> Node:
+        return cls(own.label, own.anchor, own.hinted, 1, own.chars, own.link_chars, own.digest, context)
 
     def absorb(self, other: Node) -> Node:
         """Generalize this node, in place, to match whatever ``other`` matches too; ``other`` is used up."""
-        self.count += other.count
-        self.chars += other.chars
-        self.link_chars += other.link_chars
-        if self.digest != other.digest:
-            self.digest = None
-        if self.contexts != other.contexts:
-            self.contexts = sorted({*self.contexts, *other.contexts})[:TEMPLATE_ARTICLES]
-        if [term.members.keys() for term in self.terms] == [term.members.keys() for term in other.terms]:
-            for own, theirs in zip(self.terms, other.terms):
-                own.absorb(theirs)
-        else:
-            self.terms = _shorten(_resolve_repeats(_align(self.terms, other.terms)))
+        aligner = _Aligner(within_page=False)
+        aligner.merge(self, other)
+        aligner.finish()
         return self
 
     def children(self) -> list[Node]:
         return [node for term in self.terms for node in term.members.values()]
 
-    def walk(self) -> Iterator[Node]:
-        yield self
-        for child in self.children():
-            yield from child.walk()
+    def walk(self) -> list[Node]:
+        """This node and all below it, level by level."""
+        nodes = [self]
+        for node in nodes:
+            nodes += node.children()
+        return nodes
 
     def match(self, elements: Sequence[Element]) -> Iterator[Node | None]:
-        """For each of an instance's children its node, or else the catch-all of its kind and tag, or else None."""
+        """The node of each of an instance's children, if any. One with the same id or text comes before the next."""
         position = 0
         for element in elements:
-            ahead = (i for i in range(position, len(self.terms)) if element.label in self.terms[i].members)
-            if (found := next(ahead, None)) is None:
-                label = catch_all_label(element)
-                yield next((term.members[label] for term in self.terms if label in term.members), None)
-            else:
-                position = found if self.terms[found].repeated else found + 1
-                yield self.terms[found].members[element.label]
+            fitting = [
+                (not _same_anchor(node, element), node.digest != element.digest, place < position, place)
+                for place, term in enumerate(self.terms)
+                if (node := term.members.get(element.label)) and (term.repeated or node.digest in (None, element.digest))
+            ]
+            if fitting:
+                term = self.terms[place := min(fitting)[-1]]
+                position = place + (not term.repeated)
+            yield term.members[element.label] if fitting else None
 
     def pattern(self) -> str:
         """The expression for people to read, such as ``<ul>(<li>#slot</>)+</>``."""
-        if self.label == Kind.TEXT:
-            return "#slot" if self.digest is None else "#fixed"
-        return f"<{self.label[1:].partition('>')[0]}>{''.join(term.pattern() for term in self.terms)}</>"
+        written: dict[Node, str] = {}
+        for node in reversed(self.walk()):
+            inner = "".join(term.pattern([written.pop(own) for own in term.members.values()]) for term in node.terms)
+            text = "#slot" if node.digest is None else "#fixed"
+            written[node] = text if node.kind == Kind.TEXT else f"<{node.label[1:].partition('>')[0]}>{inner}</>"
+        return written[self]
 
     def dumps(self) -> str:
-        """At most ``MAX_NODES`` nodes as text. Crowds of siblings are folded first, then ever heavier branches."""
-        bounded, few_chars = self, 0
-        while sum(1 for _ in bounded.walk()) > MAX_NODES:
-            bounded = self._from_plain(self._plain()) if bounded is self else bounded
-            bounded._fold(few_chars)
-            few_chars = max(_FEW_CHARS, 2 * few_chars)
-        return json.dumps(bounded._plain(), separators=(",", ":"))
+        """The wrapper as text: a flat list of nodes, whose terms name their members by position."""
+        places = {node: place for place, node in enumerate(self._kept_nodes())}
 
-    @classmethod
-    def loads(cls, text: str) -> Node:
-        return cls._from_plain(json.loads(text))
-
-    def _fold(self, few_chars: int) -> None:
-        """In a crowd only the most common names stay. A node with few characters keeps one child per kind and tag."""
-        is_light = self.chars <= few_chars
-        sorts = defaultdict(list)
-        for child in self.children():
-            sorts[catch_all_label(child)].append(child)
-        for alike in sorts.values():
-            if len(alike) > (1 if is_light else _MAX_TERMS):
-                common = [child for child in alike if child.count > 1 and not child.is_catch_all and not is_light]
-                kept = sorted(common, key=lambda child: (-child.count, -child.chars))[:_MAX_TERMS]
-                self._gather([child for child in alike if child not in kept])
-        for child in self.children():
-            if is_light:
-                child._flatten()
-            else:
-                child._fold(few_chars)
-
-    def _gather(self, alike: list[Node]) -> None:
-        """Replace children of one kind and tag by their catch-all, which stands where the heaviest of them stood."""
-        folded, heaviest = set(alike), max(alike, key=lambda child: child.chars)
-        home = next(term for term in self.terms if heaviest in term.members.values())
-        for term in self.terms:
-            term.members = {label: node for label, node in term.members.items() if node not in folded}
-        home.absorb(_catch_alls(alike))
-        self.terms = [term for term in self.terms if term.members]
-
-    def _flatten(self) -> None:
-        """Forget the structure within, but not how much text and headline it holds outside furniture."""
-        if any(child.terms for child in self.children()) or len(self.terms) > 1:
-            leaves = list(self._leaves())
-            self.terms = [_catch_alls(leaves)] if leaves else []
-            for child in self.children():
-                child._flatten()
-
-    def _leaves(self) -> Iterator[Node]:
-        for child in self.children():
-            if child.kind in (Kind.TEXT, Kind.HEADLINE):
-                yield child
-            elif child.kind != Kind.FURNITURE:
-                yield from child._leaves()
-
-    def _plain(self) -> list:
-        terms = [
-            [int(term.optional), int(term.repeated), *[node._plain() for node in term.members.values()]]
-            for term in self.terms
-        ]
-        return [self.label, self.count, self.chars, self.link_chars, self.digest, self.contexts, terms]
+        def terms_of(node: Node) -> Iterator[list[int]]:
+            for term in node.terms:
+                if members := [places[member] for member in term.members.values() if member in places]:
+                    yield [int(term.optional), int(term.repeated), *members]
+
+        rows = [[*[getattr(node, name) for name in _STORED_FIELDS], *terms_of(node)] for node in places]
+        return json.dumps(rows, separators=(",", ":"))
 
     @classmethod
-    def _from_plain(cls, plain: list) -> Node:
-        terms = [
-            Term({member[0]: cls._from_plain(member) for member in members}, bool(optional), bool(repeated))
-            for optional, repeated, *members in plain[-1]
-        ]
-        return cls(*plain[:-1], terms)
+    def loads(cls, text: str) -> Node:
+        rows = json.loads(text)
+        nodes = [cls(*row[: len(_STORED_FIELDS)]) for row in rows]
+        for node, row in zip(nodes, rows):
+            for optional, repeated, *places in row[len(_STORED_FIELDS) :]:
+                members = {nodes[place].label: nodes[place] for place in places}
+                node.terms.append(Term(members, bool(optional), bool(repeated)))
+        return nodes[0]
+
+    def _kept_nodes(self) -> list[Node]:
+        if len(nodes := self.walk()) <= MAX_RARE_NODES:
+            return nodes
+        order, kept, room = count(), [], MAX_RARE_NODES
+        reachable = [(0, next(order), self)]
+        while reachable and room:
+            kept.append(node := heapq.heappop(reachable)[-1])
+            room -= 2 * node.count <= self.count
+            for child in node.children():
+                heapq.heappush(reachable, (-child.count, next(order), child))
+        return kept
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Term:
     """One element, or a repeated group ``(a? b? ...)+`` of elements by their labels."""
 
@@ -190,60 +165,119 @@ class Term:
     optional: bool = False
     repeated: bool = False
 
-    def overlaps(self, other: Term) -> bool:
-        return not self.members.keys().isdisjoint(other.members)
-
-    def absorb(self, other: Term) -> Term:
-        for label, node in other.members.items():
-            self.members[label] = self.members[label].absorb(node) if label in self.members else node
-        self.optional |= other.optional
-        self.repeated |= other.repeated
-        return self
-
-    def pattern(self) -> str:
-        parts = [node.pattern() for node in self.members.values()]
+    def affinity(self, other: Term) -> int:
+        """0 if the terms cannot stand for the same elements, 1 if they can, and more if they share an id or a text."""
+        best = 0
+        for label in self.members.keys() & other.members.keys():
+            own, theirs = self.members[label], other.members[label]
+            if _same_anchor(own, theirs) or own.digest == theirs.digest is not None:
+                return 3
+            best |= not (own.is_landmark or theirs.is_landmark)
+        return best
+
+    def pattern(self, parts: Sequence[str]) -> str:
         body = parts[0] if len(parts) == 1 else "".join(f"({part})?" for part in parts)
         if self.repeated:
             return f"({body})*" if self.optional else f"({body})+"
         return f"({body})?" if self.optional else body
 
 
-def catch_all_label(like: Node | Element) -> str:
-    """The label that stands for any element of this kind and tag. No element has it."""
-    return f"{like.kind}{like.tag}>*"
-
+class _Aligner:
+    """Merges nodes at once and their children later, from a list of work. Within one page, texts add up to a digest."""
+
+    def __init__(self, within_page: bool) -> None:
+        self._within_page = within_page
+        self._waiting: list[tuple[Node, list[Term]]] = []
+
+    def merge(self, node: Node, other: Node) -> None:
+        node.count += other.count
+        node.chars += other.chars
+        node.link_chars += other.link_chars
+        node.hinted &= other.hinted
+        if self._within_page:
+            node.digest = chain_digests(node.digest, other.digest)
+        elif node.digest != other.digest:
+            node.digest = None
+        if node.context != other.context:
+            node.context = None
+        if node.anchor != other.anchor:
+            node.anchor = ""
+        if node.terms or other.terms:
+            self._waiting.append((node, other.terms))
+
+    def finish(self) -> None:
+        for node, terms in self._waiting:
+            if len(terms) == len(node.terms) and all(map(_is_same_shape, node.terms, terms)):
+                for own, theirs in zip(node.terms, terms):
+                    self._merge_terms(own, theirs)
+            else:
+                node.terms = _most_frequent(self._resolve_repeats(self._align(node.terms, terms)))
+        self._waiting = []
 
-def _catch_alls(nodes: list[Node]) -> Term:
-    """A repeated group with one node for each kind and tag among ``nodes``, which are used up."""
-    for node in nodes:
-        node.label = catch_all_label(node)
-    return _fuse([Term({node.label: node}, optional=True) for node in nodes])
+    def group_lists(self, siblings: list[Term]) -> list[Term]:
+        """The terms of one page's siblings, with its runs of paragraphs and its long lists as repeated groups."""
+        terms: list[Term] = []
+        for term in siblings:
+            (label,) = term.members
+            if terms and label in _ALWAYS_REPEATABLE and label in terms[-1].members:
+                self._fuse([terms[-1], term])
+            else:
+                terms.append(term)
+        if len(terms) > _LIST_LENGTH:
+            ((commonest, _),) = Counter(label for term in terms for label in term.members).most_common(1)
+            first, *_, last = [place for place, term in enumerate(terms) if commonest in term.members] * 2
+            terms[first : last + 1] = [self._fuse(terms[first : last + 1])]
+        if len(terms) > _LIST_LENGTH:
+            terms = [self._fuse(terms)]
+        self.finish()
+        return terms
+
+    def _align(self, left: list[Term], right: list[Term]) -> list[Term]:
+        """Merge the common subsequence of greatest affinity; whatever else either side has becomes optional."""
+        affinities = [[own.affinity(theirs) for theirs in right] for own in left]
+        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for i in reversed(range(len(left))):
+            for j in reversed(range(len(right))):
+                best[i][j] = max(best[i + 1][j + 1] + affinities[i][j], best[i + 1][j], best[i][j + 1])
+        merged, i, j = [], 0, 0
+        while i < len(left) or j < len(right):
+            if i < len(left) and j < len(right) and 0 < affinities[i][j] == best[i][j] - best[i + 1][j + 1]:
+                merged.append(self._merge_terms(left[i], right[j]))
+                i, j = i + 1, j + 1
+                continue
+            from_left = j == len(right) or (i < len(left) and best[i + 1][j] >= best[i][j + 1])
+            merged.append(left[i] if from_left else right[j])
+            merged[-1].optional = True
+            i, j = i + from_left, j + (not from_left)
+        return merged
+
+    def _resolve_repeats(self, terms: list[Term]) -> list[Term]:
+        while stretch := next(_repeats(terms), None):
+            terms[stretch] = [self._fuse(terms[stretch])]
+        return terms
+
+    def _fuse(self, terms: list[Term]) -> Term:
+        group, optional = terms[0], all(term.optional for term in terms)
+        for term in terms[1:]:
+            self._merge_terms(group, term)
+        group.optional, group.repeated = optional, True
+        return group
+
+    def _merge_terms(self, term: Term, other: Term) -> Term:
+        for label, node in other.members.items():
+            if (own := term.members.setdefault(label, node)) is not node:
+                self.merge(own, node)
+        term.optional |= other.optional
+        term.repeated |= other.repeated
+        return term
 
 
-def _align(left: list[Term], right: list[Term]) -> list[Term]:
-    """Merge the longest common subsequence of the two sides; whatever else either has becomes optional."""
-    common = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in reversed(range(len(left))):
-        for j in reversed(range(len(right))):
-            paired = left[i].overlaps(right[j])
-            common[i][j] = common[i + 1][j + 1] + 1 if paired else max(common[i + 1][j], common[i][j + 1])
-    merged, i, j = [], 0, 0
-    while i < len(left) or j < len(right):
-        if i < len(left) and j < len(right) and left[i].overlaps(right[j]):
-            merged.append(left[i].absorb(right[j]))
-            i, j = i + 1, j + 1
-            continue
-        from_left = j == len(right) or (i < len(left) and common[i + 1][j] >= common[i][j + 1])
-        merged.append(left[i] if from_left else right[j])
-        merged[-1].optional = True
-        i, j = i + from_left, j + (not from_left)
-    return merged
+def _same_anchor(one: Labelled, other: Labelled) -> bool:
+    return bool(one.anchor) and one.anchor == other.anchor
 
 
-def _resolve_repeats(terms: list[Term]) -> list[Term]:
-    while stretch := next(_repeats(terms), None):
-        terms[stretch] = [_fuse(terms[stretch])]
-    return terms
+def _is_same_shape(one: Term, other: Term) -> bool:
+    return one.members.keys() == other.members.keys() and one.affinity(other) > 0
 
 
 def _repeats(terms: list[Term]) -> Iterator[slice]:
@@ -251,27 +285,17 @@ def _repeats(terms: list[Term]) -> Iterator[slice]:
     for start, first in enumerate(terms):
         for size in range(1, min(_MAX_SQUARE, (len(terms) - start) // 2) + 1):
             halves = terms[start : start + size], terms[start + size : start + 2 * size]
-            if all(map(Term.overlaps, *halves)) and any(all(term.optional for term in half) for half in halves):
+            if all(map(Term.affinity, *halves)) and any(all(term.optional for term in half) for half in halves):
                 yield slice(start, start + 2 * size)
         for stop, last in enumerate(terms[start + 1 :], start + 2):
-            if first.overlaps(last) and (first.repeated or last.repeated):
+            if (first.repeated or last.repeated) and first.affinity(last):
                 labels = first.members.keys() | last.members.keys()
                 if all(term.optional or term.members.keys() <= labels for term in terms[start:stop]):
                     yield slice(start, stop)
 
 
-def _shorten(terms: list[Term]) -> list[Term]:
-    """Bound a sequence, and with it the cost of aligning: the widest stretch between like terms becomes one group."""
-    while len(terms) > _MAX_TERMS:
-        alike = ((i, j) for j in range(len(terms)) for i in range(j) if terms[i].overlaps(terms[j]))
-        start, last = max(alike, key=lambda ends: ends[1] - ends[0], default=(0, len(terms) - 1))
-        terms[start : last + 1] = [_fuse(terms[start : last + 1])]
-    return terms
-
-
-def _fuse(terms: list[Term]) -> Term:
-    group, optional = terms[0], all(term.optional for term in terms)
-    for term in terms[1:]:
-        group.absorb(term)
-    group.optional, group.repeated = optional, True
-    return group
+def _most_frequent(terms: list[Term]) -> list[Term]:
+    if len(terms) <= _MAX_TERMS:
+        return terms
+    kept = set(heapq.nlargest(_MAX_TERMS, terms, key=lambda term: sum(node.count for node in term.members.values())))
+    return [term for term in terms if term in kept]

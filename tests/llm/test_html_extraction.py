@@ -18,7 +18,7 @@ from paygauge.llm.articles import ArticleReader
 from paygauge.llm.html_extraction import LANE_WRAPPERS, extract_articles, infer_wrappers, read_page
 from paygauge.llm.html_tokens import Kind, parse_page
 from paygauge.llm.queries import page_articles
-from paygauge.llm.wrappers import MAX_NODES, Node
+from paygauge.llm.wrappers import MAX_RARE_NODES, Node
 from tests.compare import frame, tuples
 from tests.llm.corpus import SCHEMAS, prose, write_table
 
@@ -189,8 +189,9 @@ def test_no_block_of_an_article_is_lost_whatever_its_shape(shapes):
 def test_a_wrapper_stays_bounded_and_still_reads_everything():
     texts = [prose(number, 1 + number % 50) for number in range(2000)]
     source = "<article>" + "".join(f"<p class={prose(n, 3).replace(' ', 'x')}>{text}" for n, text in enumerate(texts))
-    assert len(list(wrapper_of(source).walk())) <= MAX_NODES
-    assert read(source) == texts
+    wrapper = stored_wrapper_of([source, "<article><p>one", "<article><p>another"])
+    assert sum(node.count == 1 for node in Node.loads(wrapper).walk()) <= MAX_RARE_NODES
+    assert read(source) == read_page(source, wrapper).split("\n\n") == texts
 
 
 @pytest.mark.parametrize("size", [20, 5000])
@@ -209,7 +210,7 @@ def test_boxes_with_an_id_each_are_all_read_at_any_size(tag, size):
     assert sum(read_page(source, wrapper) != text for source, text in made) == 0
 
 
-def test_a_catch_all_tells_its_menus_from_its_text():
+def test_a_repeated_group_tells_its_menus_from_its_text():
     menu = f"<div id={{name}}><a href=/>{prose(0, 900, 'ru')}</a></div>"
     made = [page_with_ids(number, "div", menu) for number in range(260)]
     wrapper = stored_wrapper_of(source for source, _ in made)
@@ -217,13 +218,12 @@ def test_a_catch_all_tells_its_menus_from_its_text():
 
 
 @pytest.mark.parametrize(("tags", "depth"), [(["div"] * 2, 11), (["div", "section", "blockquote", "figure"], 6)])
-def test_folding_a_branching_page_keeps_the_sums_of_its_text(tags, depth):
+def test_a_branching_page_keeps_the_sums_of_its_text(tags, depth):
     source = "some <a href=/>words</a>"
     for _ in range(depth):
         source = "".join(f"<{tag}>{source}</{tag}>" for tag in tags)
     nodes, runs = list(wrapper_of(f"<article>{source}").walk()), len(tags) ** depth
     sums = [(node.count, node.chars, node.link_chars) for node in nodes if node.kind == Kind.TEXT]
-    assert len(nodes) <= MAX_NODES
     assert list(map(sum, zip(*sums))) == [runs, 10 * runs, 5 * runs]
     assert read(f"<article>{source}") == ["some words"] * runs
 
@@ -256,6 +256,120 @@ def test_hostile_pages_take_linear_time(unit):
     assert time.process_time() - start < 10
 
 
+def wrong_texts(made):
+    """The texts that differ from the expected blocks, if these pages are one host."""
+    wrapper = stored_wrapper_of(source for source, _ in made)
+    return [text for source, blocks in made if (text := read_page(source, wrapper)) != "\n\n".join(blocks)]
+
+
+def story(number, paragraphs=3):
+    return [prose(number, 5), *(prose(1000 + 10 * number + n, 40) for n in range(paragraphs))]
+
+
+def in_tags(tag, texts):
+    return "".join(f"<{tag}>{text}</{tag}>" for text in texts)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 8, 10, 5000])
+@pytest.mark.parametrize("attribute", ["id", "class"])
+def test_a_flat_page_with_named_paragraphs_reads_the_same_in_a_host_of_any_size(size, attribute):
+    def page(number):
+        title, *texts = blocks = story(number)
+        body = "".join(f"<p {attribute}={text[:30].replace(' ', 'x')}>{text}</p>" for text in texts)
+        advert, teaser = prose(number, 12, "ru"), prose(number, 17, "de")
+        return f"<div class=k>{advert}</div><h1>{title}</h1>{body}<div class=w>{teaser}</div>", blocks
+
+    assert wrong_texts([page(number) for number in range(size)]) == []
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("depth", [5, 61, 200, 3000])
+def test_a_page_reads_the_same_at_any_depth(layout, depth):
+    made = [page_of(layout, number) for number in range(1, 9)]
+    assert wrong_texts([("<div>" * depth + source, blocks) for source, blocks in made]) == []
+
+
+@pytest.mark.parametrize("copies", [2, 3, 4, 300])
+@pytest.mark.parametrize("paragraphs", [1, 3])
+@pytest.mark.parametrize("changing", ["{n} views", "{words}"])
+def test_copies_that_differ_in_a_counter_or_an_advert_keep_their_whole_article(copies, paragraphs, changing):
+    title, *texts = blocks = story(0, paragraphs)
+    extras = (changing.format(n=7 * n, words=prose(n, 6, "de")) for n in range(copies))
+    page = f"<div class=q><h1>{title}</h1><div class=t>{in_tags('p', texts)}</div><div class=v>{{}}</div></div>"
+    assert wrong_texts([(page.format(extra), blocks) for extra in extras]) == []
+
+
+@pytest.mark.parametrize("size", [1, 20])
+@pytest.mark.parametrize("name", ["post tag-social-media", "category-social", "related-work", "comments", "ad"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='{name}'><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article><div>{comments}</div>",
+        "<article class='{name}'><h1>{0}</h1><p>{1}<p>{2}<p>{3}</article><div id=comments>{comments}</div>",
+        "<div class='{name}'><h1>{0}</h1><div class='{name}'><p>{1}<p>{2}<p>{3}</div></div><div>{comments}</div>",
+        "<div class=q><h2>{0}</h2><div class='{name}'><div>{1}</div><div>{2}</div><div>{3}</div></div></div>",
+        "<article><h1>{0}</h1><p>{1}<section id='{name}'><p>{2}</section><p>{3}</article>",
+        "<article><h1>{0}</h1><p>{1}<p class='{name}'>{2}<div class='{name}'><p>{3}</div></article>",
+        "<div><h1 class='{name}'>{0}</h1><p>{1}<p>{2}</p><section id='{name}'>{3}</section></div>",
+    ],
+)
+def test_no_name_removes_the_prose_of_an_article(layout, name, size):
+    def page(number):
+        comments = "".join(f"<div><div>{prose(n, 1)}</div><p>{prose(number + n, 90, 'de')}</div>" for n in range(6 - number % 3))
+        return "<nav><a href=/>home</a></nav>" + layout.format(*story(number), name=name, comments=comments), story(number)
+
+    assert wrong_texts([page(number) for number in range(size)]) == []
+
+
+@pytest.mark.parametrize(
+    ("around", "record"),
+    [
+        ("<section><h2>Comments</h2>{}</section>", "<article><footer>{name}</footer><p>{text}</article>"),
+        ("<h2>Comments</h2>{}", "<article><h3>{name}</h3><p>{text}</article>"),
+        ("{}", "<article><p>{text}</article>"),
+        ("<div class=z>{}</div>", "<div class=y><div class=x>{name}</div><p>{text}</div>"),
+        ("<div id=comments><h3>Comments</h3><ol>{}</ol></div>", "<li class=comment>{name}: {text}"),
+    ],
+)
+def test_comment_records_within_the_article_go_and_its_sections_stay(around, record):
+    def page(number):
+        sections = [(prose(number + n, 3), prose(50 * number + n, 30)) for n in range(number % 3)]
+        records = (record.format(name=prose(n, 2), text=prose(number + n, 60, "de")) for n in range(number % 5))
+        body = "".join(f"<section><h2>{heading}</h2><p>{text}</section>" for heading, text in sections)
+        title, *texts = blocks = story(number)
+        source = f"<article><h1>{title}</h1>{in_tags('p', texts)}{body}{around.format(''.join(records))}</article>"
+        return source, [*blocks, *(part for section in sections for part in section)]
+
+    assert wrong_texts([page(number) for number in range(20)]) == []
+
+
+def test_ids_of_the_template_tell_like_boxes_apart():
+    def page(number):
+        title, *texts = blocks = story(number)
+        side = f"<div id=left><p>{prose(number, 30, 'de')}</div>" * (number % 3 > 0)
+        return f"<header><h1>{title}</h1><p>{number}</header>{side}<div id=middle>{in_tags('p', texts)}</div>", blocks
+
+    assert wrong_texts([page(number) for number in range(20)]) == []
+
+
+def test_long_class_names_stay_apart():
+    def page(number):
+        teaser, text = f"<div class={'n' * 50}a>{prose(number, 30, 'de')}</div>", prose(number, 90)
+        return f"{teaser}<div class={'n' * 50}b>{text}</div>", [text]
+
+    assert wrong_texts([page(number) for number in range(5)]) == []
+
+
+def test_of_two_equal_regions_the_first_is_the_article():
+    assert read("<div class=a><p>one text</div><div class=b><p>two text</div>") == ["one text"]
+
+
+def test_it_is_the_hosts_wrapper_that_tells_a_long_notice_from_the_article():
+    made = [page_of("meaningless names", number) for number in range(1, 15)]
+    assert wrong_texts(made) == wrong_texts(made[:2]) == []
+    assert all(read_page(source, None) != "\n\n".join(blocks) for source, blocks in made)
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for page_id, url, source in tuples(pq.read_table(f"{sample_dir}/pages.parquet")):
