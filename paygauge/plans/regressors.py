@@ -34,15 +34,15 @@ def fit_regressor(
 
     Without train examples nothing can be fitted, and the model is saved as ``untrained``.
     """
-    train = examples.where("split = 'train'")
-    if train.isEmpty():
-        log.warning("no train examples: the %s model at %s is untrained and predicts zero", settings.model, model_path)
-        regressor = Untrained(settings.model, encoder.width)
-    elif settings.model == "linear":
+    if settings.model == "linear":
         train_products, val_products = train_and_val_products(examples, encoder, data.widths)
-        regressor = fit_ridge(train_products, encoder.width, val_products)
+        regressor = fit_ridge(train_products, encoder.width, val_products) if train_products[0, 0] else None
     else:
-        regressor = TreeRegressor.fit(train, encoder, data.widths, settings)
+        train = examples.where("split = 'train'")
+        regressor = None if train.isEmpty() else TreeRegressor.fit(train, encoder, data.widths, settings)
+    if regressor is None:
+        log.warning("no train examples: the %s model at %s is untrained and predicts zero", settings.model, model_path)
+        regressor = Untrained(settings.model, encoder.width)
     folder = Location(examples.sparkSession, model_path)
     SalaryModel(encoder, regressor, data).save(folder)
     return SalaryModel.load(folder)
