@@ -161,7 +161,7 @@ class MeanEncoder(TextEncoder):
         return cls.from_table(Tables(folder.spark, folder.path).read("word_pieces"), max_length)
 
     def save(self, folder: Location) -> None:
-        columns = {"piece_id": self.tokenizer.ids, "piece": self.tokenizer.pieces, "vector": to_lists(self.vectors)}
+        columns = self.tokenizer.columns() | {"vector": to_lists(self.vectors)}
         Tables(folder.spark, folder.path).location("word_pieces").write_parquet(pa.table(columns))
 
     @property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,14 @@ from paygauge.models.encoder import MeanEncoder, TextEncoder
 from paygauge.models.head import Head
 from paygauge.models.linear import LinearRegressor, Untrained
 from paygauge.models.pretrained import MODEL_FILE, PretrainedEncoder
+from paygauge.models.transformer import LAYERS_TABLE, TransformerEncoder
 from paygauge.models.trees import TreeRegressor
 from paygauge.settings import DataSettings
 from paygauge.sources.files import Location
 from paygauge.sources.tables import Tables
 
 DESCRIPTION_FILE = "model.json"
-_ENCODERS = {encoder.kind: encoder for encoder in (MeanEncoder, PretrainedEncoder)}
+_ENCODERS = {encoder.kind: encoder for encoder in (MeanEncoder, PretrainedEncoder, TransformerEncoder)}
 _REGRESSORS = {regressor.kind: regressor for regressor in (Head, LinearRegressor, TreeRegressor, Untrained)}
 
 
@@ -64,11 +66,21 @@ class SalaryModel:
 
 
 def open_encoder(folder: Location, data: DataSettings) -> TextEncoder:
-    """A saved model's own encoder; else the folder's ONNX transformer, or the mean encoder of its ``word_pieces``."""
-    if (folder / DESCRIPTION_FILE).exists():
+    """A saved model's own encoder; else the folder's ONNX graph, its ``word_pieces`` or its transformer tables.
+
+    In a folder that holds several, the path of the ``encoder_layers`` table picks the transformer.
+    """
+    beside = Tables(folder.spark, posixpath.dirname(folder.path) or ".")
+    if folder.uri == beside.location(LAYERS_TABLE).uri:
+        encoder, folder = TransformerEncoder, beside.folder
+    elif (folder / DESCRIPTION_FILE).exists():
         encoder = _ENCODERS[(folder / DESCRIPTION_FILE).read_json()["encoder"]]
+    elif (folder / MODEL_FILE).exists():
+        encoder = PretrainedEncoder
     else:
-        encoder = PretrainedEncoder if (folder / MODEL_FILE).exists() else MeanEncoder
+        tables = Tables(folder.spark, folder.path)
+        has_only_layers = tables.location(LAYERS_TABLE).exists() and not tables.location("word_pieces").exists()
+        encoder = TransformerEncoder if has_only_layers else MeanEncoder
     return encoder.load(folder, data.max_length)
 
 

@@ -40,6 +40,10 @@ class Tokenizer:
     def from_arrow(cls, table: pa.Table) -> Tokenizer:
         return cls(table["piece"].to_pylist(), table["piece_id"].to_numpy())
 
+    def columns(self) -> dict[str, object]:
+        """What ``from_arrow`` reads."""
+        return {"piece_id": self.ids, "piece": self.pieces}
+
     def id_of(self, piece: str) -> int:
         return int(self.ids[self.pieces.index(piece)])
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from paygauge.models.encoder import MeanEncoder
+from paygauge.models.transformer import TransformerEncoder
 from paygauge.operators.cleaning import plausible_salaries
 from paygauge.operators.examples import labelled
 from paygauge.operators.snapshot import published
@@ -34,3 +35,7 @@ def examples(tables: Tables, data: DataSettings = SETTINGS.data) -> DataFrame:
 
 def encoder(tables: Tables) -> MeanEncoder:
     return MeanEncoder.load(tables.folder, SETTINGS.data.max_length)
+
+
+def transformer(tables: Tables) -> TransformerEncoder:
+    return TransformerEncoder.load(tables.folder, SETTINGS.data.max_length)

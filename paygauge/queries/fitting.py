@@ -37,9 +37,13 @@ def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def finetune_piece_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``train_salary_model``, training the piece vectors too; also gives the embeddings under the kept ones."""
     tables = Tables(spark, data_dir)
-    text = TunedText(defaults.encoder(tables))
-    trained = train(defaults.examples(tables), text, _experiment(spark, "finetuning"))
-    return _validation_predictions(trained.model.encoder.embed(trained.examples), trained, "embedding")
+    return _finetuned_predictions(tables, TunedText(defaults.encoder(tables)))
+
+
+def finetune_text_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train every weight of a pretrained transformer with the layers above it; gives val embeddings and predictions."""
+    tables = Tables(spark, data_dir)
+    return _finetuned_predictions(tables, TunedText(defaults.transformer(tables)))
 
 
 def train_with_optimizer_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +158,11 @@ def _experiment(spark: SparkSession, name: str) -> Experiment:
     return Experiment(spark, scratch_folder(spark, "tracking"), name)
 
 
+def _finetuned_predictions(tables: Tables, text: TunedText) -> DataFrame:
+    trained = train(defaults.examples(tables), text, _experiment(tables.spark, "finetuning"))
+    return _validation_predictions(trained.model.encoder.embed(trained.examples), trained, "embedding")
+
+
 def _validation_predictions(examples: DataFrame, trained: TrainedRun, *more: str) -> DataFrame:
     scored = trained.model.score(examples.where("split = 'val'")).select("row_id", "label", *more, "prediction")
     return scored.withColumns({"best_epoch": F.lit(trained.best_epoch), "val_loss": F.lit(trained.val_loss)})

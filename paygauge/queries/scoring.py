@@ -51,6 +51,13 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(embedded.select("row_id", "embedding"), scratch_folder(spark, "embeddings"))
 
 
+def embed_with_pretrained_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each prepared text as a pretrained transformer's last hidden state at the first position."""
+    tables = Tables(spark, data_dir)
+    embedded = defaults.transformer(tables).embed(tables.read_spread("split_rows"))
+    return write_and_read(embedded.select("row_id", "embedding"), scratch_folder(spark, "embeddings"))
+
+
 def score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last checkpoint's prediction and estimate in BYR for every example."""
     tables = Tables(spark, data_dir)

@@ -8,6 +8,9 @@ SPLITS = ("train", "val", "test")
 _POSTING_FIELDS = "description STRING, title STRING, employment STRING, experience STRING, salary STRING"
 _CODES = "experience INT, employment INT, role INT"
 _CLEAN_FIELDS = f"description STRING, title STRING, {_CODES}, salary DOUBLE"
+_PIECES = "piece_id BIGINT, piece STRING, vector ARRAY<FLOAT>"
+_LINEAR_MAP = "{0}_weight ARRAY<ARRAY<FLOAT>>, {0}_bias ARRAY<FLOAT>"
+_NORM = "{0}_norm_scale ARRAY<FLOAT>, {0}_norm_shift ARRAY<FLOAT>"
 
 TABLES = {
     "vacancy": f"id BIGINT, published_at STRING, {_POSTING_FIELDS}",
@@ -19,12 +22,21 @@ TABLES = {
     "feature_labels": "feature STRING, labels ARRAY<STRING>",
     "stop_words": "word STRING, lang STRING",
     "split_rows": f"row_id BIGINT, vacancy_id BIGINT, split STRING, {_CLEAN_FIELDS}",
-    "word_pieces": "piece_id BIGINT, piece STRING, vector ARRAY<FLOAT>",
+    "word_pieces": _PIECES,
     "head_checkpoints": (
         "epoch BIGINT, cat_weight ARRAY<ARRAY<FLOAT>>, cat_bias ARRAY<FLOAT>, norm_mean ARRAY<FLOAT>, "
         "norm_var ARRAY<FLOAT>, norm_scale ARRAY<FLOAT>, norm_shift ARRAY<FLOAT>, "
         "out_weight ARRAY<FLOAT>, out_bias FLOAT"
     ),
+    "encoder_pieces": _PIECES,
+    "encoder_input": f"encoder_id BIGINT, position_vectors ARRAY<ARRAY<FLOAT>>, {_NORM.format('input')}",
+    "encoder_layers": ", ".join(
+        [
+            "layer BIGINT, heads INT",
+            *map(_LINEAR_MAP.format, ("query", "key", "value", "mix", "up", "down")),
+            *map(_NORM.format, ("attention", "output")),
+        ]
+    ),
     "scored_rows": (
         f"run STRING, example_id BIGINT, batch_no BIGINT, {_CODES}, "
         "label DOUBLE, prediction DOUBLE, scored_at TIMESTAMP"

@@ -52,7 +52,7 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 class OddTables:
-    """Builds all twelve tables. In each, one key holds about a third of the rows."""
+    """Builds all the tables. In each, one key holds about a third of the rows."""
 
     def __init__(self, seed: int = 7) -> None:
         self.random = random.Random(seed)
@@ -76,6 +76,9 @@ class OddTables:
             "scored_rows": self._repeated([self._score() for _ in range(900)]) + self._degenerate_runs(),
             "run_metrics": self._repeated([self._metric() for _ in range(900)]),
             "run_params": self._repeated(self._params()),
+            "encoder_pieces": [(7 * place - 20, piece, self._floats(12)) for place, piece in enumerate(_PIECES)],
+            "encoder_input": [(5, self._floats(256, 12), *self._floats(2, 12))],
+            "encoder_layers": [self._layer(*shape) for shape in ((9, 3, 7), (-2, 1, 20), (4, 2, 7))],
         }
 
     def _mostly(self, usual: object, odd: list, share: float = 0.85) -> object:
@@ -128,6 +131,11 @@ class OddTables:
         variance = np.abs(self._floats(64)).tolist()
         return epoch, self._floats(64, 181), bias, mean, variance, scale, shift, self._floats(320, spread=0.02), 7.25
 
+    def _layer(self, number: int, heads: int, inner: int) -> tuple:
+        shapes = [*[(12, 12)] * 4, (inner, 12), (12, inner)]
+        maps = (self._floats(*part) for shape in shapes for part in (shape, shape[:1]))
+        return number, heads, *maps, *self._floats(4, 12, spread=1)
+
     def _score(self) -> tuple:
         run = self._hot(["large", "", "Large", "é", "z", "🚀"])
         label = self._mostly(self.random.randrange(24, 36) / 4, _ODD_NUMBERS, 0.95)

@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql, batch_mean_loss, r2_of
     [
         (fitting.train_salary_model, "true", 0.6),
         (fitting.finetune_piece_vectors, "true", 0.6),
+        (fitting.finetune_text_encoder, "true", 0.6),
         (fitting.training_config_search, "chosen", 0.6),
         (fitting.source_to_evaluated_model, "split = 'test'", 0.55),
         (fitting.fit_linear_regressor, "true", 0.6),

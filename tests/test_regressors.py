@@ -156,6 +156,7 @@ def test_the_backtest_scores_the_valid_rows_from_the_cutoff_on(spark, odd_dir):
         fitting.temporal_backtest,
         fitting.continue_training,
         fitting.finetune_piece_vectors,
+        fitting.finetune_text_encoder,
         fitting.train_with_optimizer_settings,
     ],
 )
