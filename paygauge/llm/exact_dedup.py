@@ -26,6 +26,8 @@ _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _DOCUMENT = (*DOCUMENT_KEY, "n_chars", "digest")
 _IDENTITY = ("level", "name")
 _NAME_BITS_PER_PARTITION = 40
+_SAMPLED_SHARE = 0.01
+_SALTS_PER_PARTITION = 64
 
 
 def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -64,14 +66,15 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each distinct document with the ``level`` and ``name`` at which it became a single value."""
-    values, finished = _blocks(docs, block_bytes), []
+    values, sample, finished = _blocks(docs, block_bytes), _blocks(docs.sample(_SAMPLED_SHARE, 0), block_bytes), []
     for level in count():
-        named = _name_within_ranges(values)
-        names = _unite_borders(named)
+        named = _name_in_parts(values, sample)
+        names = _unite_parts(named)
         finished.append(names.where("last = 0").select(*_DOCUMENT, F.lit(level).alias("level"), "name", "repeats"))
         if named.where("last > 0").isEmpty():
             break
-        values = _pairs(names.where("last > 0"))
+        values = stored(_pairs(names.where("last > 0")), "pairs")
+        sample = values.sample(_SAMPLED_SHARE, 0)
     rows = reduce(DataFrame.union, finished)
     return stored(rows.groupBy(*_DOCUMENT, *_IDENTITY).agg(F.sum("repeats").alias("repeats")), "identities")
 
@@ -107,38 +110,40 @@ def _pairs(names: DataFrame) -> DataFrame:
     )
 
 
-def _name_within_ranges(values: DataFrame) -> DataFrame:
-    """Sort the values and number their runs.
+def _name_in_parts(values: DataFrame, sample: DataFrame) -> DataFrame:
+    """Deal the values to tasks by a hash, sort them there and number their runs.
 
-    A hash leads the order only to keep the range bounds short. The bounds also look at where a value occurs, so a
-    very frequent value spreads over as many ranges as it needs.
+    A value that is frequent in the ``sample`` is salted in proportion, so it spreads over as many tasks as it needs.
     """
-    ordered = (
-        values.withColumn("order", F.xxhash64("value"))
-        .repartitionByRange("order", F.xxhash64(*DOCUMENT_KEY, "position"))
-        .sortWithinPartitions("order", "value")
-    )
+    order = F.xxhash64("value").alias("order")
+    all_salts = _SALTS_PER_PARTITION * int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = stored(sample.groupBy(order).count(), "sampled-values")
+    salts = F.floor(F.col("count") * all_salts / counts.select(F.sum("count")).scalar()).alias("salts")
+    frequent = counts.where("count > 1").select("order", salts).where("salts > 1")
+    salt = F.pmod(F.xxhash64(*DOCUMENT_KEY, "position", F.spark_partition_id()), "salts")
+    salted = values.select("*", order).join(F.broadcast(frequent), "order", "left")
+    ordered = salted.repartition("order", salt).sortWithinPartitions("order", "value")
     schema = values.withColumn("name", F.lit(0).cast("bigint")).schema.toNullable()
     return stored(map_batches(ordered, _name_runs, schema), "names")
 
 
 def _name_runs(batches: Batches) -> Batches:
-    """Add ``name``. The value is kept only on the first row of a run that could go on in another range."""
+    """Add ``name``. The value is kept only on the first row of a run that may go on in another task."""
     name, previous = TaskContext.get().partitionId() << _NAME_BITS_PER_PARTITION, None
     for batch in batches:
-        values, order = batch["value"], batch["order"].to_numpy()
+        values = batch["value"]
         changes = pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
         starts = np.append(values[0].as_py() != previous, changes)
         names = name + np.cumsum(starts)
         name, previous = names[-1], values[-1].as_py()
-        at_border = starts & ((order == order[0]) | (order == order[-1]))
-        border_values = values.take(pa.array(np.arange(len(values)), mask=~at_border))
-        others = batch.drop_columns(["value", "order"])
-        yield others.append_column("value", border_values).append_column("name", pa.array(names))
+        is_shared = starts & batch["salts"].is_valid().to_numpy(zero_copy_only=False)
+        shared_values = values.take(pa.array(np.arange(len(values)), mask=~is_shared))
+        others = batch.drop_columns(["value", "order", "salts"])
+        yield others.append_column("value", shared_values).append_column("name", pa.array(names))
 
 
-def _unite_borders(named: DataFrame) -> DataFrame:
-    """Give a run that spans several ranges its first name. That renames one run per range, so few to broadcast."""
+def _unite_parts(named: DataFrame) -> DataFrame:
+    """Give a salted value its first name. That renames at most one run per salt, so few enough to broadcast."""
     first = F.min("name").over(Window.partitionBy("value")).alias("first")
     renamed = named.where("value IS NOT NULL").select("name", first).where("first < name")
     united = named.drop("value").join(F.broadcast(renamed), "name", "left")
