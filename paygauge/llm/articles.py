@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from paygauge.llm.html_tokens import HEADINGS, Element, Kind
@@ -59,7 +59,7 @@ class _Block:
         """An element that the wrapper does not know is judged by a wrapper of its own."""
         elements, known = self.element.children, self.slot.children
         matched = zip(elements, self.slot.node.match(elements))
-        return [_Block(element, known[node] if node else Slot.of(Node.of(element))) for element, node in matched]
+        return [_Block(own, known[node] if node else replace(Slot.of(Node.of(own)), share=0)) for own, node in matched]
 
 
 class _Line(NamedTuple):
@@ -83,33 +83,50 @@ def _find_region(block: _Block) -> list[_Block]:
         if block.element.tag == "article" or not weighty:
             return opening + children * bool(block.slot.text)
         body, titled = _likeliest_body(weighty), [child for child in children if _is_title(child.slot)]
-        beside = [child for child in weighty if child is not body and _continues(child.slot, body.slot)]
-        least = 0 if body.element.tag == "section" else _FAIR_SHARE * body.slot.typical_text
-        is_one_part = sum(child.slot.typical_text for child in beside) > least
-        is_single = body.element.kind in _CONTAINERS and all(child.slot is not body.slot for child in beside)
-        if not is_single or is_one_part and not body.slot.has_article:
-            ends = {body, *beside, *(() if body in titled else titled)}
+        if opening and not titled and body.element.kind in _FLOWING:
+            return opening + children
+        title_is_apart = body not in titled and bool(opening or titled)
+        beside = [child for child in weighty if child is not body and _continues(child.slot, body.slot, title_is_apart)]
+        if not _holds_all_text(body, beside, title_is_apart):
+            ends = {body, *beside, *(titled if title_is_apart else ())}
             places = [place for place, child in enumerate(children) if child in ends]
             return opening + children[places[0] : places[-1] + 1]
         if body not in titled:
-            for child in children[: children.index(body)]:
-                is_heading = child.slot.headings == child.slot.text > 0
-                if child in titled or is_heading or opening and child in beside:
-                    opening.append(child)
+            opening += _title_and_lead(children[: children.index(body)])
         block = body
 
 
+def _title_and_lead(before_body: Sequence[_Block]) -> Iterator[_Block]:
+    """A box of prose between title and body may be a lead or a side column. Here its name or id breaks the tie."""
+    follows_title = False
+    for block in before_body:
+        slot = block.slot
+        if _is_title(slot) or slot.headings == slot.text > 0:
+            follows_title = True
+            yield block
+        elif follows_title and slot.text and slot.has_prose and not (slot.node.hinted or slot.node.is_landmark):
+            yield block
+
+
+def _holds_all_text(body: _Block, beside: Sequence[_Block], title_is_apart: bool) -> bool:
+    """Whether the body is a single container, with no more than stray lines of the page's frame beside it."""
+    if body.element.kind not in _CONTAINERS or any(child.slot is body.slot for child in beside):
+        return False
+    stray = 0 if title_is_apart or body.element.tag == "section" else _FAIR_SHARE * body.slot.typical_text
+    return body.slot.has_article or sum(child.slot.body / child.slot.node.count for child in beside) <= stray
+
+
 def _likeliest_body(candidates: Sequence[_Block]) -> _Block:
     """One that is marked as an article, or else the heaviest; a headline doubles the weight and a hint halves it."""
     instances = Counter(block.slot for block in candidates)
     weights = {slot: slot.body / slot.node.count * (1 if slot.is_record else own) for slot, own in instances.items()}
     fair = _FAIR_SHARE * max(weights.values())
-    has_titled_body = any(slot.has_headline and weights[slot] > fair for slot in instances)
+    under_title = max(weights[slot] * slot.has_headline for slot in instances)
 
     def promise(block: _Block) -> tuple[bool, bool, float]:
         slot, weight = block.slot, weights[block.slot]
-        is_marked = slot.has_article and (slot.has_headline or weight > fair and not slot.recurs)
-        is_comments = slot.is_comment_list and has_titled_body
+        is_marked = slot.has_article and (slot.has_headline or weight > max(fair, under_title) and not slot.recurs)
+        is_comments = slot.is_comment_list and under_title > fair
         return not is_comments, is_marked, weight * (1 + slot.has_headline) / (1 + slot.node.hinted)
 
     return max(candidates, key=promise)
@@ -120,12 +137,18 @@ def _is_title(slot: Slot) -> bool:
     return slot.has_headline and (slot.node.digest is None or not slot.node.hinted or slot.tag == "h1")
 
 
-def _continues(sibling: Slot, body: Slot) -> bool:
-    """Whether a sibling is more of the same text: prose, a section beside prose, or a container like the body."""
+def _continues(sibling: Slot, body: Slot, title_is_apart: bool) -> bool:
+    """Whether a sibling is more of the same text: prose, a section or exhibit beside prose, or a box like the body."""
     if sibling.node.kind in _FLOWING or sibling is body:
         return True
-    if sibling.tag in ("section", "table") and (body.node.kind not in _CONTAINERS or body.tag == "section"):
-        return not sibling.is_comment_list
+    if sibling.is_comment_list:
+        return False
+    if (sibling.tag == "section" or sibling.is_exhibit) and (body.node.kind in _FLOWING or body.tag == "section"):
+        return True
+    if title_is_apart and any(child.is_paragraph_run for child in sibling.children.values()):
+        return True
+    if sibling.is_peculiar and body.is_peculiar and not body.has_headline:
+        return sibling.tag == body.tag
     return sibling.node.label == body.node.label and not body.node.is_landmark
 
 
@@ -140,13 +163,17 @@ def _lines(region: Sequence[_Block], paragraph_chars: float) -> Iterator[_Line]:
         elif element.kind == Kind.FURNITURE:
             inner = block.children() if slot.has_headline else []
             waiting += [(child, whole, heading, in_comments) for child in reversed(inner) if child.slot.has_headline]
-        elif whole or slot.has_headline or not (_is_menu(block) or _is_notice(slot) or _is_scrap(block, paragraph_chars)):
+        elif whole or slot.has_headline or not _is_left_out(block, paragraph_chars):
             state = whole or element.kind not in _CONTAINERS, element.tag if element.tag in HEADINGS else heading
             in_comments |= slot.is_comment_list
             for child in reversed(block.children()):
                 waiting.append((child, *state, in_comments or slot.comments > 0 and child.element.tag in HEADINGS))
 
 
+def _is_left_out(block: _Block, paragraph_chars: float) -> bool:
+    return _is_menu(block) or _is_notice(block.slot) or _is_scrap(block, paragraph_chars)
+
+
 def _is_menu(block: _Block) -> bool:
     """The members of a repeated group can be unlike, so each is judged by itself."""
     measured = block.element if block.slot.repeats else block.slot.node
@@ -182,7 +209,8 @@ def _without_comments(lines: list[_Line]) -> list[_Line]:
     article, rest = lines[: body[-1] + 1], lines[body[-1] + 1 :]
     if not any(line.in_comments for line in rest):
         return article + [line for line in rest if not line.is_template]
-    return article if 2 * _chars([lines[place] for place in body]) >= min(_SCRAP_CHARS, _chars(rest) / len(rest)) else lines
+    stands_alone = 2 * _chars([lines[place] for place in body]) >= min(_SCRAP_CHARS, _chars(rest) / len(rest))
+    return article if stands_alone else lines
 
 
 def _chars(lines: Sequence[_Line]) -> int:

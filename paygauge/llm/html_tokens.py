@@ -95,7 +95,7 @@ class Labelled:
 class Element(Labelled):
     """A block element or a run of text. ``digest`` and the counts of characters cover all the text within.
 
-    ``content_digest`` leaves out what may differ between copies of a page: furniture, digits and runs that are all link.
+    ``content_digest`` leaves out what may differ between copies of a page: furniture, digits and runs of links.
     """
 
     tag: str = ""
@@ -269,4 +269,5 @@ def _describe(tag: str, source: str, in_article: bool) -> tuple[str, str, bool]:
         kind = Kind.BOX if tag == "header" else kind
     if _is_hidden(source):
         kind = Kind.FURNITURE
-    return kind + tag + (f".{_plain_name(classes[0])}" if classes else ""), _plain_name(anchor), bool(words & _HINT_WORDS)
+    label = kind + tag + (f".{_plain_name(classes[0])}" if classes else "")
+    return label, _plain_name(anchor), bool(words & _HINT_WORDS)

@@ -10,6 +10,7 @@ from paygauge.llm.wrappers import Node
 
 _BYLINE_CHARS = 40
 _RECORD_TAGS = ("article", "div", "li")
+_EXHIBIT_TAGS = ("blockquote", "figure", "pre", "table")
 
 
 @dataclass(slots=True, eq=False)
@@ -39,6 +40,7 @@ class Slot:
     has_article: bool = False
     has_prose: bool = False
     has_byline: bool = False
+    is_exhibit: bool = False
     children: dict[Node, Slot] = field(default_factory=dict)
 
     @classmethod
@@ -54,6 +56,15 @@ class Slot:
     def typical_text(self) -> float:
         return self.text / self.node.count
 
+    @property
+    def is_peculiar(self) -> bool:
+        """Whether only one article of the host has it, as when each block has a class of its own."""
+        return self.share < 1 and self.node.digest is not None
+
+    @property
+    def is_paragraph_run(self) -> bool:
+        return self.tag == "p" and self.turns > 1 and self.text > 0
+
     @property
     def is_comment_list(self) -> bool:
         return 0 < self.comments >= self.text - self.headings
@@ -102,6 +113,7 @@ class Slot:
             self.has_prose |= child.has_prose
         self.has_article |= node.kind == Kind.ARTICLE and self.text > 0
         self.has_prose |= node.kind == Kind.PROSE
+        self.is_exhibit = self.tag in _EXHIBIT_TAGS or len(children) > 0 and all(child.is_exhibit for child in children)
         if self.tag in HEADINGS:
             self.has_heading, self.headings = True, self.text
         if node.kind == Kind.HEADLINE:

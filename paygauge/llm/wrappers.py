@@ -69,7 +69,8 @@ class Node(Labelled):
         for element, node, places in visited:
             for child in element.children:
                 only_wraps = child.content_digest == element.content_digest and element.tag != "article"
-                context, inner = places.setdefault(child.label, (node.context if only_wraps else element.content_digest, {}))
+                around = node.context if only_wraps else element.content_digest
+                context, inner = places.setdefault(child.label, (around, {}))
                 node.terms.append(Term({child.label: (made := cls._leaf(child, context))}))
                 visited.append((child, made, inner))
         aligner = _Aligner(within_page=True)
@@ -106,7 +107,8 @@ class Node(Labelled):
             fitting = [
                 (not _same_anchor(node, element), node.digest != element.digest, place < position, place)
                 for place, term in enumerate(self.terms)
-                if (node := term.members.get(element.label)) and (term.repeated or node.digest in (None, element.digest))
+                if (node := term.members.get(element.label))
+                if term.repeated or node.digest in (None, element.digest)
             ]
             if fitting:
                 term = self.terms[place := min(fitting)[-1]]

@@ -315,8 +315,9 @@ def test_copies_that_differ_in_a_counter_or_an_advert_keep_their_whole_article(c
 )
 def test_no_name_removes_the_prose_of_an_article(layout, name, size):
     def page(number):
-        comments = "".join(f"<div><div>{prose(n, 1)}</div><p>{prose(number + n, 90, 'de')}</div>" for n in range(6 - number % 3))
-        return "<nav><a href=/>home</a></nav>" + layout.format(*story(number), name=name, comments=comments), story(number)
+        records = (f"<div>{prose(n, 1)}</div><p>{prose(number + n, 90, 'de')}" for n in range(6 - number % 3))
+        source = layout.format(*story(number), name=name, comments=in_tags("div", records))
+        return f"<nav><a href=/>home</a></nav>{source}", story(number)
 
     assert wrong_texts([page(number) for number in range(size)]) == []
 
@@ -343,6 +344,29 @@ def test_comment_records_within_the_article_go_and_its_sections_stay(around, rec
     assert wrong_texts([page(number) for number in range(20)]) == []
 
 
+@pytest.mark.parametrize("size", [2, 20, 400])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>{0}</h1><div class=t><div class={name}a>{1}</div><div class={name}b>{2}</div><p>{3}<p>{4}</div>",
+        "<h1>{0}</h1><div class=t><div class={name}a>{1}</div><div class={name}b>{2}</div>"
+        "<div class={name}c>{3}</div><div class={name}d>{4}</div></div>",
+        "<h1>{0}</h1><div class=a><p>{1}</div><div class=b><p>{2}<p>{3}<p>{4}</div><div class=w>{other}</div>",
+        "<h1>{0}</h1><div class=a><p>{1}<p>{2}</div><div class=ad>{name}</div><div class=b><p>{3}<p>{4}</div>",
+        "<div class=q><h1>{0}</h1><p>{1}<p>{2}<p>{3}<div class=c><pre>{4}</pre></div><div class=w>{other}</div></div>",
+        "<div class=s><article><p>{other}</article></div><div class=q><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</div>",
+        "<main><div class=a><h1>{0}</h1><p>{1}</div><article><p>{2}<p>{3}<p>{4}</article></main><div>{other}</div>",
+        "<div class=top><h1>Site</h1></div><div class=q><h2>{0}</h2><div class=t><p>{1}<p>{2}<p>{3}<p>{4}</div></div>",
+    ],
+)
+def test_an_article_in_several_unlike_parts_is_read_whole(layout, size):
+    def page(number):
+        other = prose(number, 30, "de")
+        return layout.format(*story(number, 4), name=other[:36].replace(" ", "x"), other=other), story(number, 4)
+
+    assert wrong_texts([page(number) for number in range(size)]) == []
+
+
 def test_ids_of_the_template_tell_like_boxes_apart():
     def page(number):
         title, *texts = blocks = story(number)
