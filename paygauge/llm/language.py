@@ -32,7 +32,8 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _BACKGROUND_SHARE = 0.01
 # No word rules a language out: names and loan words occur in all of them.
 _LEAST_LIKELIHOOD = 1e-4
-_EM_STEPS = 10
+# EM stops once the log likelihood is proven to be within so much of its maximum, for each word.
+EM_TOLERANCE = 1e-4
 _VERDICT = "lang STRING, share DOUBLE, letters BIGINT, proportions ARRAY<STRUCT<lang: STRING, share: DOUBLE>>"
 
 
@@ -45,7 +46,10 @@ class LanguageProfiles:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> LanguageProfiles:
-        """Count the n-grams of every ``text`` that has a ``lang``. More than ``MAX_LANGUAGES`` are refused."""
+        """Count the n-grams of every ``text`` that has a ``lang``. More than ``MAX_LANGUAGES`` are refused.
+
+        A repeated row counts each time, other columns are ignored, and no labelled rows give no languages.
+        """
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
         found = collect_bounded(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages")
         languages = sorted(found["lang"].to_pylist())
@@ -64,7 +68,8 @@ class LanguageProfiles:
 
         Each further language must raise the log likelihood by ``penalty * ln(1 + words)``. Texts of any length
         are read whole. A text that is null or has no letter is ``und`` with share 0, as is every text if no
-        language was learned. Equal shares go to the language that sorts first.
+        language was learned. Equal shares or likelihoods go to the language that sorts first. The verdict depends on
+        that column alone, so repeated rows get the same.
         """
         prepare_tasks(spark)
         shared = spark.sparkContext.broadcast(self)
@@ -110,7 +115,8 @@ class LanguageProfiles:
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_share: float = MIN_SHARE) -> DataFrame:
     """The rows, with all their columns, of which one language has at least ``min_share``; no shuffle is needed.
 
-    Texts without a letter always go. Profiles that know no language cannot judge the others, which stay.
+    Texts without a letter always go. Profiles that know no language cannot judge the others, which stay. Repeated
+    rows stay or go together, columns may have any names, and no documents give no rows.
     """
     verdict = profiles.identify(docs.sparkSession)
     return docs.where((verdict["letters"] > 0) & (verdict["share"] >= (min_share if profiles.languages else 0)))
@@ -161,13 +167,13 @@ class _Bags:
     lengths: np.ndarray
 
     def select_languages(self, penalty: float) -> np.ndarray:
-        """The proportions over each document's own set of languages, tried in order of their unrestricted share."""
+        """The proportions over each document's own set: its likeliest language, then others by unrestricted share."""
         languages, documents = len(self.likelihoods), len(self.lengths)
         unrestricted = self._fit(np.ones((languages, documents), bool))
-        ceiling = self._log_likelihood(unrestricted)
-        first, *further = np.argsort(-unrestricted, axis=0, kind="stable")
-        proportions = (np.arange(languages)[:, None] == first).astype(np.float32)
-        reached = self._log_likelihood(proportions)
+        ceiling = self._log_likelihood(unrestricted) + EM_TOLERANCE * self._sum(self.counts)
+        alone = self._sum(self.counts * np.log(self.likelihoods))
+        proportions = (np.arange(languages)[:, None] == alone.argmax(axis=0)).astype(np.float32)
+        reached, further = alone.max(axis=0), np.argsort(-unrestricted - proportions, axis=0, kind="stable")[1:]
         cost = penalty * np.log1p(self._sum(self.counts))
         for candidates in further:
             unsettled = np.flatnonzero(ceiling - reached > cost)
@@ -183,15 +189,27 @@ class _Bags:
         return proportions
 
     def shares(self, proportions: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The expected share of each language in the words' ``weights``. With their counts, this is an EM step."""
+        """The expected share of each language in the words' ``weights``."""
         expected = proportions * self._sum(self.likelihoods * (weights / self._mixture(proportions)))
         return expected / expected.sum(axis=0)
 
     def _fit(self, allowed: np.ndarray) -> np.ndarray:
+        """EM for each document until it has converged.
+
+        A step multiplies each proportion by a gain. The likelihood is concave, so it lies below its maximum by no
+        more than the largest gain less one, for each word.
+        """
         proportions = (allowed / allowed.sum(axis=0)).astype(np.float32)
-        for _ in range(_EM_STEPS):
+        moving, bags = np.arange(len(self.lengths)), self
+        while len(moving):
+            current = proportions[:, moving]
+            slopes = bags._sum(bags.likelihoods * (bags.counts / bags._mixture(current))) * allowed[:, moving]
+            gains = slopes / (current * slopes).sum(axis=0)
             # The floor keeps vanishing shares away from subnormal numbers, which are slow to multiply.
-            proportions = np.maximum(self.shares(proportions, self.counts), 1e-12) * allowed
+            proportions[:, moving] = np.maximum(current * gains, 1e-12) * allowed[:, moving]
+            unsettled = np.flatnonzero(gains.max(axis=0) > 1 + EM_TOLERANCE)
+            if len(unsettled) < len(moving):
+                moving, bags = moving[unsettled], bags._take(unsettled)
         return proportions
 
     def _log_likelihood(self, proportions: np.ndarray) -> np.ndarray:

@@ -1,9 +1,15 @@
 """Language identification on held-out, mixed and odd documents."""
 
+import math
+import random
 import zlib
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from paygauge.llm import language
 from paygauge.llm.language import LanguageProfiles, keep_identified
 from paygauge.llm.queries import language_mixtures
 from tests.compare import frame
@@ -51,3 +57,40 @@ def test_only_documents_with_a_main_language_are_kept(spark, profiles):
     assert [row.doc_id for row in keep_identified(docs, profiles).collect()] == [0]
     unlabelled = LanguageProfiles.fit(docs.selectExpr("text", "string(NULL) AS lang"))
     assert [row.doc_id for row in keep_identified(docs, unlabelled).collect()] == [0, 1]
+
+
+def plain_shares(profiles, text, penalty=2.0):
+    """Each language's share of the letters under the best of all sets of languages, each fitted by a long EM."""
+    words = text.split()
+    likelihoods = profiles._likelihoods(language._Ngrams(pa.array(words))).astype(float)
+
+    def fit(chosen):
+        own, proportions = likelihoods[list(chosen)], np.ones(len(chosen))
+        for _ in range(500):
+            responsibilities = proportions[:, None] * own / (proportions @ own)
+            proportions = responsibilities.mean(axis=1)
+        letters = responsibilities @ [len(word) for word in words]
+        penalised = np.log(proportions @ own).sum() - penalty * math.log(1 + len(words)) * len(chosen)
+        return penalised, {profiles.languages[number]: share for number, share in zip(chosen, letters / letters.sum())}
+
+    sets = (chosen for size in range(len(likelihoods)) for chosen in combinations(range(len(likelihoods)), size + 1))
+    return max(map(fit, sets), key=lambda fitted: fitted[0])[1]
+
+
+def test_the_mixtures_equal_a_plain_em_over_every_set_of_languages(spark, profiles):
+    pick, sizes = random.Random(3), [0, 0, 1, 2, 5, 20, 150]
+    texts = [" ".join(prose(n, pick.choice(sizes) + (lang == "de"), lang) for lang in SYLLABLES) for n in range(60)]
+    found = dict(texts_frame(spark, texts).select("doc_id", profiles.identify(spark)["proportions"]).collect())
+    for doc_id, text in enumerate(texts):
+        assert dict(found[doc_id]) == pytest.approx(plain_shares(profiles, text), abs=1e-3)
+
+
+def test_em_runs_on_until_close_languages_are_told_apart():
+    likelihoods = np.array([[1, 0.8], [0.8, 1]], np.float32)
+    bags = language._Bags(likelihoods, np.array([8, 7], np.float32), np.array([2]))
+    assert bags._fit(np.ones((2, 1), bool)).ravel() == pytest.approx([0.8, 0.2], abs=0.02)
+
+
+def test_of_equally_likely_languages_the_first_by_name_wins(spark):
+    docs = frame(spark, [(prose(0, 50), lang) for lang in ("b", "a", "c")], "text STRING, lang STRING")
+    assert {row[0] for row in docs.select(LanguageProfiles.fit(docs).identify(spark)["lang"]).collect()} == {"a"}
