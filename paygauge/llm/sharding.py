@@ -20,8 +20,6 @@ ROW_OVERHEAD_BYTES = 8
 # Tables with a row per cell are broadcast.
 MAX_SHARDS = 1 << 20
 
-_WHOLE_GROUP_SHARE = 0.01
-
 
 def assign_shards(
     docs: DataFrame,
@@ -30,18 +28,20 @@ def assign_shards(
     shards: int | None = None,
     carry: Mapping[str, Column] | None = None,
     seed: int = 0,
+    tolerance: float = 0.2,
 ) -> DataFrame:
     """For every row its ``doc_id``, ``text_hash``, ``size``, ``shard``, ``slot`` and the expressions in ``carry``.
 
     The size is that of the text in UTF-8, none if it is null, plus 8. There are as many shards as ``target_bytes``
     calls for, unless ``shards`` fixes their number. Slots count from 0 without gaps, in an order shuffled by ``seed``.
 
-    Equal texts share a shard if together they are no larger than the largest document or a hundredth of a shard,
-    and a shard differs from the mean size by no more than that. Larger groups lie at one point of the tree, which
-    a cut may divide.
+    Equal texts lie at one point of the tree and share a shard. A shard differs from the mean size by no more than the
+    largest such group, and never by more than that ``tolerance`` of the mean or else the largest document. A group is
+    divided only by a cut that would break this bound if it moved to the group's nearer edge.
 
     A null or non-finite coordinate counts as the lowest. Ties fall by a hash of the text, then by id. Repeated rows
-    each get a slot. Columns that are not named are ignored, and no documents give no rows.
+    each get a slot. A text is never divided, so one longer than a shard leaves its neighbours light or empty. Columns
+    that are not named are ignored, and no documents give no rows.
     """
     carry = carry or {}
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -63,12 +63,11 @@ def assign_shards(
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"expected 1 to {MAX_SHARDS:,} shards, not {shards:,}")
 
-    whole_group_bytes = max(corpus.largest, int(_WHOLE_GROUP_SHARE * corpus.bytes / shards))
-    cells = _weighted_points(rows, list(axes), corpus, whole_group_bytes).withColumns(
-        {"high": F.lit(shards), "bytes_before": F.lit(0).cast("bigint")}
-    )
+    slack = max(corpus.largest, tolerance * corpus.bytes / shards) / 2
+    whole = {"high": F.lit(shards), "bytes_before": F.lit(0).cast("bigint")}
+    cells = _points(rows, list(axes), corpus).withColumns(whole)
     for _ in range((shards - 1).bit_length()):
-        cells = _halve(_sorted_along_widest(cells, len(axes)), corpus.bytes / shards)
+        cells = _halve(_sorted_along_widest(cells, len(axes)), corpus.bytes / shards, slack)
 
     leaves = cells.withColumns({"shard": F.col("low"), "draw": random_draw(seed, *DOCUMENT_KEY)})
     return rank_drawn(leaves, ["draw", "row"], ["shard"]).select(
@@ -101,30 +100,18 @@ def _coordinate(name: str, kind: DataType) -> Column:
     return F.when(F.col(name).isNotNull(), F.xxhash64(name).cast("double"))
 
 
-def _weighted_points(rows: DataFrame, axes: Sequence[str], corpus: Row, whole_group_bytes: int) -> DataFrame:
-    """Give each row a ``point`` in the unit cube, a ``tie`` that orders equal coordinates, and a ``weight``.
-
-    The rows of a group that stays whole have the same point and tie, and its first row bears all its weight.
-    """
-    groups = rows.groupBy("group").agg(
-        F.count("*").alias("members"),
-        F.sum("size").alias("group_bytes"),
-        F.min("row").alias("first_row"),
-        *(F.min(axis).alias(f"group_{axis}") for axis in axes),
-    )
+def _points(rows: DataFrame, axes: Sequence[str], corpus: Row) -> DataFrame:
+    """Give each row a ``point`` in the unit cube, which is the same for all rows of a group."""
+    lowest_of_group = (F.min(axis).alias(f"group_{axis}") for axis in axes)
+    groups = rows.groupBy("group").agg(F.count("*").alias("members"), *lowest_of_group)
     copied = stored(groups.where("members > 1"), "shard-groups")
-    whole = F.coalesce(F.col("group_bytes") <= whole_group_bytes, F.lit(False))
 
     def scaled(axis: str) -> Column:
         lowest, highest = corpus[f"min_{axis}"], corpus[f"max_{axis}"]
         return (F.coalesce(f"group_{axis}", axis, F.lit(lowest)) - lowest) / (highest - lowest or 1)
 
-    columns = {
-        "point": F.array(*map(scaled, axes), F.lit(0.0)),
-        "tie": F.struct("group", F.when(~whole, F.struct(*DOCUMENT_KEY, "row")).alias("member")),
-        "weight": F.when(~whole, F.col("size")).when(F.expr("row = first_row"), F.col("group_bytes")).otherwise(0),
-    }
-    return look_up(rows, copied, ["group"], ["row"], "left").withColumns(columns).drop(*axes, *copied.columns)
+    located = look_up(rows, copied, ["group"], ["row"], "left")
+    return located.select(*rows.drop(*axes).columns, F.array(*map(scaled, axes), F.lit(0.0)).alias("point"))
 
 
 def _sorted_along_widest(cells: DataFrame, axes: int) -> DataFrame:
@@ -132,16 +119,16 @@ def _sorted_along_widest(cells: DataFrame, axes: int) -> DataFrame:
     point = F.col("point")
     widths = F.array(*(F.max(point[axis]) - F.min(point[axis]) for axis in range(axes + 1)))
     widest = cells.groupBy("low").agg((F.array_position(widths, F.array_max(widths)) - 1).cast("int").alias("axis"))
-    key = F.struct(point[F.col("axis")].alias("coordinate"), "tie")
+    key = F.struct(point[F.col("axis")].alias("coordinate"), "group", *DOCUMENT_KEY, "row")
     keyed = cells.join(F.broadcast(widest), "low").withColumn("key", key).drop("axis")
-    ranges = keyed.repartitionByRange("low", "key", "row")
+    ranges = keyed.repartitionByRange("low", "key")
     return stored(ranges.withColumn("block", F.spark_partition_id()), "shard-level")
 
 
-def _halve(blocks: DataFrame, shard_bytes: float) -> DataFrame:
+def _halve(blocks: DataFrame, shard_bytes: float, slack: float) -> DataFrame:
     """Move each row to the half of its cell that it lies in. Cells of one shard have no median and stay."""
-    medians = stored(_weighted_medians(blocks.where("high - low > 1 AND weight > 0"), shard_bytes), "shard-cuts")
-    left = F.expr("key < median OR (key = median AND median_goes_left)")
+    medians = stored(_cuts(blocks, _weighted_medians(blocks.where("high - low > 1"), shard_bytes), slack), "shard-cuts")
+    left = F.expr("IF(key = median OR group = median.group AND stays_whole, goes_left, key < median)")
     moved = {
         "high": F.when(left, F.col("middle")).otherwise(F.col("high")),
         "low": F.when(~left, F.col("middle")).otherwise(F.col("low")),
@@ -158,26 +145,33 @@ def _weighted_medians(blocks: DataFrame, shard_bytes: float) -> DataFrame:
     The totals of the blocks tell which block has the row, and no other block is sorted.
     """
     cell = Window.partitionBy("low")
-    totals = blocks.groupBy("low", "high", "bytes_before", "block").agg(F.sum("weight").alias("weight"))
-    covers_place = F.expr("start <= place AND place < start + weight")
+    totals = blocks.groupBy("low", "high", "bytes_before", "block").agg(F.sum("size").alias("size"))
+    covers_place = F.expr("start <= place AND place < start + size")
     found = (
         totals.withColumn("middle", F.shiftright(F.col("low") + F.col("high"), 1))
         .withColumn("wanted", F.col("middle") * shard_bytes - F.col("bytes_before"))
-        .withColumn("place", F.greatest(F.lit(0), F.least("wanted", F.sum("weight").over(cell) - 1)))
-        .withColumn("start", F.sum("weight").over(cell.orderBy("block")) - F.col("weight"))
+        .withColumn("place", F.greatest(F.lit(0), F.least("wanted", F.sum("size").over(cell) - 1)))
+        .withColumn("start", F.sum("size").over(cell.orderBy("block")) - F.col("size"))
         .where(covers_place)
         .select("low", "block", "middle", "wanted", "place", "start")
     )
     return (
         blocks.join(F.broadcast(found), ["low", "block"])
-        .withColumn("start", F.col("start") + F.sum("weight").over(cell.orderBy("key")) - F.col("weight"))
+        .withColumn("start", F.col("start") + F.sum("size").over(cell.orderBy("key")) - F.col("size"))
         .where(covers_place)
-        .withColumn("median_goes_left", F.expr("start + weight / 2 <= wanted"))
-        .selectExpr(
-            "low",
-            "middle",
-            "key AS median",
-            "median_goes_left",
-            "start + if(median_goes_left, weight, 0) AS left_bytes",
-        )
+        .selectExpr("low", "middle", "wanted", "group", "key AS median", "start", "start + size AS stop")
+    )
+
+
+def _cuts(blocks: DataFrame, medians: DataFrame, slack: float) -> DataFrame:
+    """Cut at the nearer edge of the median's group if that is at most ``slack`` bytes away, else at that of its row."""
+    earlier = F.expr("sum(IF(key < median, size, 0)) AS earlier")
+    groups = blocks.join(F.broadcast(medians), ["low", "group"]).groupBy(medians.columns)
+    return (
+        groups.agg(earlier, F.sum("size").alias("group_bytes"))
+        .selectExpr("*", "start - earlier AS group_start", "start - earlier + group_bytes AS group_stop")
+        .withColumn("stays_whole", F.expr("least(wanted - group_start, group_stop - wanted)") <= slack)
+        .withColumns({edge: F.expr(f"IF(stays_whole, group_{edge}, {edge})") for edge in ("start", "stop")})
+        .withColumn("goes_left", F.expr("start + stop <= 2 * wanted"))
+        .selectExpr("low", "middle", "median", "stays_whole", "goes_left", "IF(goes_left, stop, start) AS left_bytes")
     )

@@ -1,15 +1,18 @@
 """Shards are complete, nearly equal in bytes, and the leaves of a k-d tree."""
 
+import math
+import random
 import re
 import zlib
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
 from paygauge.llm.queries import balanced_shards
 from paygauge.llm.sharding import assign_shards, write_shards
 from tests.compare import frame, tuples
-from tests.llm.corpus import odd_documents
+from tests.llm.corpus import odd_documents, prose
 
 
 def assert_balanced(found, shards):
@@ -40,7 +43,7 @@ def test_the_widest_dimension_is_cut_until_leaves_reach_the_target(spark):
 def test_a_third_of_the_rows_in_one_group_is_divided_and_written(spark, large_corpus_plans, tmp_path):
     rows = [(n // 2, "same" if n < 300 else "x" * (n % 37) + str(n), float("nan") if n % 5 else n) for n in range(900)]
     docs = frame(spark, rows, "doc_id BIGINT, text STRING, shard DOUBLE")
-    assignment = assign_shards(docs, ["shard"], shards=7)
+    assignment = assign_shards(docs, ["shard"], shards=7, tolerance=0.01)
     assert_balanced(assignment.toPandas(), 7)
     write_shards(docs, assignment, f"{tmp_path}/shards")
     written = spark.read.parquet(f"{tmp_path}/shards")
@@ -51,3 +54,35 @@ def test_a_third_of_the_rows_in_one_group_is_divided_and_written(spark, large_co
 def test_the_number_of_shards_is_checked(spark):
     with pytest.raises(ValueError, match="shards"):
         assign_shards(frame(spark, [(1, "x")], "doc_id BIGINT, text STRING"), [], shards=0)
+
+
+def plain_tree(points, low, high, before, shard_bytes):
+    """The shard of each ``(id, size, *coordinates)``, by sorting each cell along its widest axis."""
+    if high - low == 1:
+        return {point[0]: low for point in points}
+    widths = [max(axis) - min(axis) for axis in list(zip(*points))[2:]]
+    points, middle = sorted(points, key=lambda point: point[2 + widths.index(max(widths))]), (low + high) // 2
+    edges = list(accumulate((point[1] for point in points), initial=before))
+    cut = min(range(len(edges)), key=lambda place: (abs(edges[place] - middle * shard_bytes), -place))
+    lower = plain_tree(points[:cut], low, middle, before, shard_bytes)
+    return lower | plain_tree(points[cut:], middle, high, edges[cut], shard_bytes)
+
+
+def test_whole_groups_get_the_shards_of_a_plain_k_d_tree(spark, large_corpus_plans):
+    pick = random.Random(0)
+    texts = [f"{number} {prose(number, pick.randint(1, 60))}" for number in range(400)]
+    axes = [[pick.random() ** power * 1000 for _ in texts] for power in (1, 3, 9)]
+    rows = [(5 * number + copy, *row) for number, row in enumerate(zip(texts, *axes)) for copy in range(5)]
+    docs = frame(spark, rows, "doc_id BIGINT, text STRING, x DOUBLE, y DOUBLE, z DOUBLE")
+    found = {(row.doc_id // 5, row.shard) for row in assign_shards(docs, ["x", "y", "z"], shards=24).collect()}
+
+    logs = [list(map(math.log1p, axis)) for axis in axes]
+    scaled = [[(value - min(axis)) / (max(axis) - min(axis)) for value in axis] for axis in logs]
+    sizes = [5 * (len(text) + 8) for text in texts]
+    assert found == set(plain_tree(list(zip(range(400), sizes, *scaled)), 0, 24, 0, sum(sizes) / 24).items())
+
+
+@pytest.mark.parametrize(("copies", "sizes"), [(54, [54, 46]), (56, [50, 50])])
+def test_a_group_is_divided_only_if_it_would_break_the_tolerance(spark, copies, sizes):
+    docs = spark.range(100).selectExpr("id AS doc_id", f"IF(id < {copies}, 'xx', string(id)) AS text")
+    assert assign_shards(docs, ["doc_id"], shards=2).toPandas().groupby("shard").size().tolist() == sizes
