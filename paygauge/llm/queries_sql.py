@@ -71,7 +71,8 @@ WITH docs AS MATERIALIZED (
     GROUP BY ALL
 ), shares AS MATERIALIZED (
     SELECT *, count(*) OVER own AS v, 1 + 1000000000 * (n + 5) // (sum(n) OVER own + 5 * v) AS p,
-           1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 5) // (sum(n) OVER (PARTITION BY lang) + 5 * v) AS q
+           1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 5)
+               // (sum(n) OVER (PARTITION BY lang) + 5 * v) AS q
     FROM counts
     WINDOW own AS (PARTITION BY lang, source)
 ), items AS (

@@ -25,7 +25,8 @@ class AuditSettings:
     """Of ``V`` frequent terms with ``N`` occurrences, one that occurs ``count`` times has the share
     ``1 + floor(scale * (count + smoothing) / (N + smoothing * V))``.
 
-    A task compares about ``tile_sources`` sources with as many others over ``tile_terms`` terms; this changes no result.
+    A task compares about ``tile_sources`` sources with as many others over ``tile_terms`` terms. That changes no
+    result.
     """
 
     min_documents: int = 30
@@ -65,7 +66,7 @@ def audit_sources(docs: DataFrame, settings: AuditSettings = AuditSettings()) ->
 
 
 def _groups(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each source with its ``total`` of occurrences, and its language's ``lang_total``, ``n_terms`` and ``n_sources``."""
+    """Each source's ``total`` of occurrences, and its language's ``lang_total``, ``n_terms`` and ``n_sources``."""
     present = docs.select(*(whole_text(name).alias(name) for name in _GROUP), F.lit(0).alias("count"))
     totals = present.union(counts.drop("term")).groupBy(_GROUP).agg(F.sum("count").alias("total"))
     sizes = totals.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.count("*").alias("n_sources"))

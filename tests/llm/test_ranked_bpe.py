@@ -78,7 +78,7 @@ def test_every_character_is_split_as_in_tiktoken():
 
 def test_only_pre_tokens_outside_the_vocabulary_are_merged(monkeypatch):
     both, merged = Both(ranks_file([b"ab", b" ab"])), []
-    monkeypatch.setattr(both.own, "_merge", lambda content: merged.append(content) or RankedBpe._merge(both.own, content))
+    monkeypatch.setattr(both.own, "_merge", lambda word: merged.append(word) or RankedBpe._merge(both.own, word))
     for _ in range(2):
         both.assert_agree(["ab ab abab ab abab"])
     assert merged == [b" abab"]

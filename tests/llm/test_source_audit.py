@@ -40,7 +40,7 @@ def plain_audit(rows, settings):
         overall, others = shares(everything)[0], {source: shares(own)[0] for source, own in by_source.items()}
         for source, documents in by_source.items():
             own, counts = shares(documents)
-            pairs = {name.encode(): sum(abs(own[term] - other[term]) for term in kept) for name, other in others.items()}
+            pairs = {name.encode(): sum(abs(own[term] - others[name][term]) for term in kept) for name in others}
             excess = {term: own[term] - overall[term] for term in kept if counts[term] and own[term] > overall[term]}
             del pairs[source.encode()]
             for part, values, limit in (("pair", pairs, None), ("term", excess, settings.top_terms)):
@@ -81,7 +81,8 @@ def test_rare_prefixes_are_not_refined(spark, monkeypatch):
 @pytest.mark.parametrize("tiles", [{}, {"tile_sources": 2, "tile_terms": 30}])
 def test_the_audit_equals_a_plain_count_with_any_tiles(spark, large_corpus_plans, tiles):
     pick, sources = random.Random(2), ["hot"] * 6 + ["a", "B", "é", "𝔃", "ｚ", "", None]
-    rows = [(prose(n, pick.randint(0, 40), lang), lang, pick.choice(sources)) for n, lang in enumerate(["en", "ru"] * 60)]
+    langs = enumerate(["en", "ru"] * 60)
+    rows = [(prose(number, pick.randint(0, 40), lang), lang, pick.choice(sources)) for number, lang in langs]
     rows += [(f"ÄÖ äö Mixed_CASE9{'long' * 40}\x00\x7f\x80 🚀", "en", source) for source in ("a", "a", "B")]
     rows += [(None, "en", "silent"), ("12 34", None, "x"), ("once", "", "y"), (None, None, None), ("alone", "xx", "a")]
     settings = AuditSettings(min_documents=3, top_terms=7, **tiles)
