@@ -31,7 +31,7 @@ class ModelSettings:
     width: int = 16
     hidden: int = 16
     stride: int = 16
-    classes: int = 64
+    classes: int = 96
     batch_windows: int = 160
     learning_rate: float = 0.02
     embedding_rate: float = 0.3
@@ -89,13 +89,9 @@ class AttentionModel:
         self.causal_mask = ((distances >= 0) / (1 + np.abs(distances))).astype(table.dtype)
 
     @classmethod
-    def untrained(cls, settings: ModelSettings, counts: np.ndarray, kinds: np.ndarray) -> AttentionModel:
-        """A model that predicts the smoothed ``counts``. Classes hold tokens of like ``kinds`` and frequency."""
+    def untrained(cls, settings: ModelSettings, counts: np.ndarray, classes: np.ndarray) -> AttentionModel:
+        """A model that predicts the smoothed ``counts``, through the given ``classes`` of the tokens."""
         mass = (counts + 0.1) / (counts + 0.1).sum()
-        order = np.lexsort((-mass, kinds))
-        classes = np.empty(len(counts), np.intp)
-        classes[order] = (np.cumsum(mass[order]) - mass[order] / 2) * settings.classes
-        classes = classes.clip(max=settings.classes - 1)
         class_mass = np.bincount(classes, mass, settings.classes)
 
         other_rows = math.ceil(sum(map(math.prod, settings.shapes().values())) / settings.width)

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.llm.attention import AttentionModel, ModelSettings
-from paygauge.llm.batches import Batches, Ragged, map_batches, slices
+from paygauge.llm.batches import SLICE_BYTES, Batches, Ragged, map_batches, slices
 from paygauge.llm.byte_bpe import load_byte_bpe, share_tokenizer_file
 from paygauge.llm.frames import DOCUMENT_KEY, document_key, stored, whole_text
+from paygauge.llm.token_classes import PairTable
 from paygauge.llm.word_baseline import score_by_word_counts
 from paygauge.models.arrays import sum_over_partitions, to_lists, to_matrix
 
@@ -74,8 +75,7 @@ class SubwordCorpus:
         """The model after one pass over all training tokens. It does not depend on how the rows are partitioned."""
         training = self._rows.where("NOT held_out")
         counts = self._count(training)
-        kinds = np.array([_kind(token) for token in [*self._tokens, ""]])
-        model = AttentionModel.untrained(settings, counts, kinds)
+        model = AttentionModel.untrained(settings, counts, self._learn_classes(training, counts, settings.classes))
         shards = math.ceil(counts.sum() / shard_tokens)
         dealt = training.select(F.xxhash64(*DOCUMENT_KEY).alias("draw"), "ids")
         dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)))
@@ -113,6 +113,16 @@ class SubwordCorpus:
 
         return sum_over_partitions(rows.select("ids"), count, size)
 
+    def _learn_classes(self, rows: DataFrame, counts: np.ndarray, number: int) -> np.ndarray:
+        table = PairTable.for_tokens(counts, np.array([_kind(token) for token in [*self._tokens, ""]]))
+        size, id_type = math.prod(table.shape), self._id_type
+
+        def count(batches: Batches) -> np.ndarray:
+            parts = (Ragged.from_binary(batch["ids"], id_type) for batch in slices(batches, "ids", SLICE_BYTES // 4))
+            return sum(map(table.count, parts), np.zeros(size))
+
+        return table.classes(sum_over_partitions(rows.select("ids"), count, size), number)
+
     def _train_wave(self, model: AttentionModel, shards: DataFrame) -> AttentionModel:
         """Shards send only the rows that they changed, and a row moves by the mean of its changes."""
         shared, id_type = shards.sparkSession.sparkContext.broadcast(model), self._id_type

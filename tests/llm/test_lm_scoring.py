@@ -1,17 +1,22 @@
 """The attention model against a plain version and finite differences, and the scores on held-out documents."""
 
 import math
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from paygauge.llm.attention import AttentionModel, ForwardPass, ModelSettings, Windows
 from paygauge.llm.batches import Ragged
+from paygauge.llm.byte_bpe import ByteBpe
 from paygauge.llm.frames import keyed_texts
 from paygauge.llm.lm_scoring import score_documents
 from paygauge.llm.queries import BYTE_BPE_FILE, language_model_scores, tokenizer_file
 from paygauge.llm.queries_sql import WORD_BASELINE
+from paygauge.llm.token_classes import PairTable
 from paygauge.llm.word_baseline import score_by_word_counts
 from tests.compare import tuples
 from tests.llm.corpus import assert_matches_sql, texts_frame
@@ -22,7 +27,7 @@ END = 7
 
 @pytest.fixture
 def model():
-    untrained = AttentionModel.untrained(SETTINGS, np.arange(END + 1.0), np.arange(END + 1) % 2)
+    untrained = AttentionModel.untrained(SETTINGS, np.arange(END + 1.0), np.arange(END + 1) % SETTINGS.classes)
     return untrained.with_table(np.random.default_rng(0).normal(0, 0.7, untrained.table.shape))
 
 
@@ -68,7 +73,7 @@ def test_gradients_equal_finite_differences(model):
 def test_attention_learns_what_the_last_token_alone_cannot_tell():
     documents = ragged([[first, 4, first] for first in np.random.default_rng(0).integers(4, size=6000).tolist()])
     counts = np.append(np.bincount(documents.values), len(documents))
-    model = AttentionModel.untrained(ModelSettings(stride=4, batch_windows=16), counts, np.zeros(6)).trained(documents)
+    model = AttentionModel.untrained(ModelSettings(stride=4, batch_windows=16), counts, np.arange(6)).trained(documents)
     assert np.exp(model.token_log_probabilities(documents).values[2::4]).mean() > 2 * 0.25
 
 
@@ -100,3 +105,26 @@ def test_with_nothing_to_learn_from_all_subwords_are_equally_likely(spark):
     (row,) = score_documents(texts_frame(spark, ["one two"]), tokenizer_file(BYTE_BPE_FILE), F.lit(True)).collect()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0)
     assert row.score == pytest.approx(-3 * math.log10(50_258), rel=1e-5)
+
+
+def test_tokens_that_follow_the_same_tokens_share_a_class():
+    documents = ragged([[lead, 2 + lead + 2 * choice] for lead in (0, 1) for choice in (0, 1, 1)] * 50 + [[]])
+    table = PairTable.for_tokens(np.append(np.bincount(documents.values), len(documents)), np.zeros(7, int))
+    pairs = table.count(documents)
+    assert pairs.sum() == len(documents.values) + len(documents)
+    classes = table.classes(pairs, 4)
+    assert sorted(np.flatnonzero(classes == number).tolist() for number in range(4)) == [[0, 1], [2, 4], [3, 5], [6]]
+
+
+def test_the_model_beats_counts_of_subword_pairs_on_held_out_text(spark, large_sample_dir):
+    found = language_model_scores(spark, large_sample_dir).where("held_out").toPandas()
+    docs = pq.read_table(f"{large_sample_dir}/documents.parquet")
+    tokenizer = ByteBpe(Path(tokenizer_file(BYTE_BPE_FILE)).read_bytes())
+    held_out, end = np.isin(docs["doc_id"], found["doc_id"]), len(tokenizer.tokens)
+    encoded = (tokenizer.encode(docs["text"].filter(chosen).combine_chunks()) for chosen in (~held_out, held_out))
+    train, test = (np.insert(ids.values.astype(int), ids.offsets, end) for ids in encoded)
+    singles, pairs = np.bincount(train[1:]), pd.Series(train[:-1] << 16 | train[1:]).value_counts()
+    seen = pairs.reindex(test[:-1] << 16 | test[1:], fill_value=0).to_numpy()
+    alone = (singles[test[1:]] + 0.1) / (singles + 0.1).sum()
+    by_pairs = max(np.log10((seen + prior * alone) / (singles[test[:-1]] + prior)).sum() for prior in (1, 10, 100))
+    assert found["n_subwords"].sum() == len(seen) and found["score"].sum() > by_pairs
