@@ -7,27 +7,29 @@ the bytes themselves, so two documents end with the same name exactly if their t
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygauge.llm.batches import Batches, map_batches
 from paygauge.llm.frames import DOCUMENT_KEY, keep_documents, keyed_texts, look_up, stored
 
 BLOCK_BYTES = 1024
+# Every task holds the most frequent values of a level. Any other then has less than this part of all rows.
+MAX_FREQUENT_VALUES = 4096
 
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _DOCUMENT = (*DOCUMENT_KEY, "n_chars", "digest")
 _IDENTITY = ("level", "name")
 _NAME_BITS_PER_PARTITION = 40
 _SAMPLED_SHARE = 0.01
-_SALTS_PER_PARTITION = 64
+_LEAST_SAMPLED = 4
 
 
 def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -68,10 +70,9 @@ def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each distinct document with the ``level`` and ``name`` at which it became a single value."""
     values, sample, finished = _blocks(docs, block_bytes), _blocks(docs.sample(_SAMPLED_SHARE, 0), block_bytes), []
     for level in count():
-        named = _name_in_parts(values, sample)
-        names = _unite_parts(named)
+        names = _name_values(values, _frequent_values(sample))
         finished.append(names.where("last = 0").select(*_DOCUMENT, F.lit(level).alias("level"), "name", "repeats"))
-        if named.where("last > 0").isEmpty():
+        if names.where("last > 0").isEmpty():
             break
         values = stored(_pairs(names.where("last > 0")), "pairs")
         sample = values.sample(_SAMPLED_SHARE, 0)
@@ -110,41 +111,30 @@ def _pairs(names: DataFrame) -> DataFrame:
     )
 
 
-def _name_in_parts(values: DataFrame, sample: DataFrame) -> DataFrame:
+def _frequent_values(sample: DataFrame) -> list[bytes]:
+    """In sorted order. They decide only which task names a value, never whether two names are equal."""
+    counts = sample.groupBy("value").count().where(F.col("count") >= _LEAST_SAMPLED)
+    return sorted(counts.orderBy(F.desc("count"), "value").limit(MAX_FREQUENT_VALUES).toArrow()["value"].to_pylist())
+
+
+def _name_values(values: DataFrame, frequent: list[bytes]) -> DataFrame:
     """Deal the values to tasks by a hash, sort them there and number their runs.
 
-    A value that is frequent in the ``sample`` is salted in proportion, so it spreads over as many tasks as it needs.
+    The ``frequent`` values are named by their place in that list, so their rows can be dealt to all tasks.
     """
-    order = F.xxhash64("value").alias("order")
-    all_salts = _SALTS_PER_PARTITION * int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = stored(sample.groupBy(order).count(), "sampled-values")
-    salts = F.floor(F.col("count") * all_salts / counts.select(F.sum("count")).scalar()).alias("salts")
-    frequent = counts.where("count > 1").select("order", salts).where("salts > 1")
-    salt = F.pmod(F.xxhash64(*DOCUMENT_KEY, "position", F.spark_partition_id()), "salts")
-    salted = values.select("*", order).join(F.broadcast(frequent), "order", "left")
-    ordered = salted.repartition("order", salt).sortWithinPartitions("order", "value")
-    schema = values.withColumn("name", F.lit(0).cast("bigint")).schema.toNullable()
-    return stored(map_batches(ordered, _name_runs, schema), "names")
-
-
-def _name_runs(batches: Batches) -> Batches:
-    """Add ``name``. The value is kept only on the first row of a run that may go on in another task."""
+    salt = F.when(F.col("value").isin(frequent), F.xxhash64(*DOCUMENT_KEY, "position", F.spark_partition_id()))
+    dealt = values.withColumn("order", F.xxhash64("value")).repartition("order", salt)
+    schema = values.drop("value").withColumn("name", F.lit(0).cast("bigint")).schema.toNullable()
+    name_runs = partial(_name_runs, frequent=pa.array(frequent, pa.binary()))
+    return stored(map_batches(dealt.sortWithinPartitions("order", "value").drop("order"), name_runs, schema), "names")
+
+
+def _name_runs(batches: Batches, frequent: pa.Array) -> Batches:
     name, previous = TaskContext.get().partitionId() << _NAME_BITS_PER_PARTITION, None
     for batch in batches:
         values = batch["value"]
         changes = pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
-        starts = np.append(values[0].as_py() != previous, changes)
-        names = name + np.cumsum(starts)
+        names = name + np.cumsum(np.append(values[0].as_py() != previous, changes))
         name, previous = names[-1], values[-1].as_py()
-        is_shared = starts & batch["salts"].is_valid().to_numpy(zero_copy_only=False)
-        shared_values = values.take(pa.array(np.arange(len(values)), mask=~is_shared))
-        others = batch.drop_columns(["value", "order", "salts"])
-        yield others.append_column("value", shared_values).append_column("name", pa.array(names))
-
-
-def _unite_parts(named: DataFrame) -> DataFrame:
-    """Give a salted value its first name. That renames at most one run per salt, so few enough to broadcast."""
-    first = F.min("name").over(Window.partitionBy("value")).alias("first")
-    renamed = named.where("value IS NOT NULL").select("name", first).where("first < name")
-    united = named.drop("value").join(F.broadcast(renamed), "name", "left")
-    return united.withColumn("name", F.coalesce("first", "name")).drop("first")
+        listed = pc.bit_wise_not(pc.index_in(values, frequent)).cast(pa.int64())
+        yield batch.drop_columns("value").append_column("name", pc.coalesce(listed, names))

@@ -34,9 +34,9 @@ def test_a_frequent_block_is_named_by_all_tasks_and_survives_lost_ones(spark, la
 
     docs = texts_frame(spark, ["same"] * 900)
     blocks = exact_dedup._blocks(docs.mapInArrow(lose_first_attempts, docs.schema), 8)
-    named = exact_dedup._name_in_parts(blocks, blocks.sample(0.01, 0))
-    assert max(Counter(row.name for row in named.collect()).values()) < 450
-    assert list(Counter(row.name for row in exact_dedup._unite_parts(named).collect()).values()) == [900]
+    named = exact_dedup._name_values(blocks, exact_dedup._frequent_values(blocks.sample(0.01, 0)))
+    assert max(Counter(named.select("_metadata.file_name").collect()).values()) < 450
+    assert list(Counter(row.name for row in named.collect()).values()) == [900]
 
 
 def test_a_very_long_text_is_cut_in_linear_time(spark):
