@@ -25,7 +25,7 @@ _OPTIONS = {
     "train": {"help": "CSV file or folder of the train set"},
     "val": {"help": "CSV file or folder of the validation set"},
     "test": {"help": "CSV file or folder of the test set"},
-    "encoder": {"help": "folder with word_pieces, with the three encoder tables, or with model.onnx and tokenizer.json"},
+    "encoder": {"help": "folder with word_pieces, the three encoder tables, or model.onnx and tokenizer.json"},
     "model": {"help": "a saved model, or a folder with word_pieces and head_checkpoints tables"},
     "epoch": {"help": "which of the head_checkpoints to use; by default the last", "type": int},
     "start_from": {"help": "folder whose last head checkpoint gives the starting weights"},

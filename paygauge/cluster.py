@@ -96,7 +96,7 @@ def is_one_partition(stored: DataFrame) -> bool:
 
 
 def planned_once(rows: DataFrame) -> DataFrame:
-    """The same rows with the plan that Spark makes for them now. Later steps change neither its splits nor its filters."""
+    """The same rows with the plan that Spark makes for them now. Later steps change neither splits nor filters."""
     spark = rows.sparkSession
     return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
 

@@ -31,7 +31,8 @@ class TransformerPass:
         places = np.arange(len(vectors)) - np.repeat(offsets[:-1], np.diff(offsets))
         self._steps: list[_Norm | _Layer] = [_Norm(weights, "input_norm", vectors + self._positions[places])]
         for number, count in enumerate(heads):
-            self._steps.append(_Layer(weights, number, count, self._steps[-1].output, offsets, number == len(heads) - 1))
+            is_last = number == len(heads) - 1
+            self._steps.append(_Layer(weights, number, count, self._steps[-1].output, offsets, first_only=is_last))
         self.embeddings = self._steps[-1].output
 
     def backward(self, by_embeddings: np.ndarray) -> tuple[np.ndarray, Weights]:
@@ -133,9 +134,11 @@ class _Norm:
         self.output = self._normal * self._scale + weights[f"{name}_shift"]
 
     def backward(self, change: np.ndarray, gradients: Weights) -> np.ndarray:
-        gradients[f"{self._name}_scale"], gradients[f"{self._name}_shift"] = _total(change * self._normal), _total(change)
+        gradients[f"{self._name}_scale"] = _total(change * self._normal)
+        gradients[f"{self._name}_shift"] = _total(change)
         by_normal = change * self._scale
-        return (by_normal - _row_means(by_normal) - self._normal * _row_means(by_normal * self._normal)) / self._deviation
+        through_statistics = _row_means(by_normal) + self._normal * _row_means(by_normal * self._normal)
+        return (by_normal - through_statistics) / self._deviation
 
 
 def _normal_distribution(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

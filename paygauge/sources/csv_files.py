@@ -85,7 +85,8 @@ def read_numbered(spark: SparkSession, path: str, schema: str, optional: Sequenc
     if Location(spark, path).is_folder():
         raise ValueError(f"{path} is a folder; records are numbered within one file")
     layout, columns = _match_header(path, header, schema, skipped=[name for name in optional if name not in header])
-    return _parse(read_records(spark, path), layout, _strict_options(False)).selectExpr("_record_no AS record_no", *columns)
+    rows = _parse(read_records(spark, path), layout, _strict_options(keep_empty_text=False))
+    return rows.selectExpr("_record_no AS record_no", *columns)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -123,6 +124,9 @@ def write_sets(rows: DataFrame, folder: str) -> dict[str, str]:
 
 def _needs_ranges(location: Location) -> bool:
     """A single file always does, and a folder if one of its files has the bytes of more than two tasks."""
+    if not location.exists():
+        # Spark resolves a pattern, and reports a wrong path.
+        return False
     if not location.is_folder():
         return True
     settings, cores = location.spark._jconf, location.spark.sparkContext.defaultParallelism

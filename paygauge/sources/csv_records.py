@@ -41,7 +41,7 @@ _NOTES = pa.schema(
 
 
 class IrregularCsv(ValueError):
-    """Quotes cannot tell where the records of these files begin, or the files differ in their headers."""
+    """Quotes cannot tell where the records of these files begin, or no one header names all their columns."""
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -52,27 +52,31 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     ship_package(spark)
     lines = _lines(spark, path)
-    ranges = _settle(_survey(lines))
+    notes = _survey(lines)
+    ranges = _settle(notes)
     narrow = ranges.select("range", "start", "inside", "first_record", "sound", "is_clipped", "header")
     starts = collect_bounded(narrow, MAX_RANGES, f"byte ranges in {path}; raise spark.sql.files.maxPartitionBytes")
     if unsound := starts.filter(pc.invert(starts["sound"]))["start"].to_pylist():
-        raise IrregularCsv(f"{path} has a stray quote or carriage return, or a quote left open, after byte {min(unsound)}")
+        raise IrregularCsv(f"{path} has a stray or unclosed quote, or a stray return, after byte {min(unsound)}")
     if len(starts["header"].drop_null().unique()) > 1:
         raise IrregularCsv(f"the files in {path} differ in their headers")
     if clipped := set(starts.filter(starts["is_clipped"])["range"].to_pylist()):
-        ranges = _settle(_survey(lines, keep_whole=clipped))
+        notes = _survey(lines, keep_whole=clipped)
 
     shared = spark.sparkContext.broadcast(starts.select(["range", "inside", "first_record"]).combine_chunks())
     records = lines.mapInArrow(lambda batches: _cut_records(batches, shared.value), "number BIGINT, record BINARY")
     if pc.any(starts["inside"]).as_py():
-        records = records.union(_crossing_records(ranges))
+        records = records.union(_crossing_records(ranges.join(notes.select("range", "head", "tail"), "range")))
     text = F.rtrim(F.col("record").cast("string"), F.lit("\r\n"))
     return records.where("number > 0").select(F.expr("number - 1 AS record_no"), text.alias("record"))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines with their line feeds. Spark cuts ranges by the cores it has at the time, so they are cut just once."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+    text = spark.read.text(path, lineSep="\n")
+    if len(text.columns) > 1:
+        raise IrregularCsv(f"{path} has columns in the names of its subfolders")
+    lines = text.selectExpr(
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS range",
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS start",
@@ -93,31 +97,26 @@ def _survey(lines: DataFrame, keep_whole: Collection[int] = ()) -> DataFrame:
 
 
 def _settle(notes: DataFrame) -> DataFrame:
-    """The prefix scan: whether each range begins ``inside`` quotes, and the number of the first record to end in it.
-
-    ``head`` and ``tail`` are left only where they are part of a record that crosses a cut.
-    """
+    """The prefix scan: whether each range begins ``inside`` quotes, and the number of the first record to end in it."""
     in_file = Window.partitionBy("file").orderBy("start")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    header = r"""IF(start = 0, xxhash64(translate(string(first_line), '"\r', '')), NULL) AS header"""
     return (
-        notes.withColumn("inside", F.count_if("odd").over(earlier) % 2 == 1)
+        notes.selectExpr("*", header, "head IS NULL AS lacks_head", "tail IS NULL AS lacks_tail")
+        .drop("first_line", "head", "tail")
+        .withColumn("inside", F.count_if("odd").over(earlier) % 2 == 1)
         .withColumn("is_last", F.lead("start").over(in_file).isNull())
         .withColumn("records", F.expr("records[int(inside)]"))
         .withColumn("first_record", F.zeroifnull(F.sum("records").over(earlier)))
+        .withColumn("sound", F.expr("sound[int(inside)] AND NOT (is_last AND inside != odd)"))
         .withColumn("has_tail", F.expr("inside != odd AND (records > 0 OR NOT inside)"))
-        .selectExpr(
-            *("range", "file", "start", "inside", "first_record", "records"),
-            "sound[int(inside)] AND NOT (is_last AND inside != odd) AS sound",
-            "inside AND head IS NULL OR has_tail AND tail IS NULL AS is_clipped",
-            r"""IF(start = 0, xxhash64(translate(string(first_line), '"\r', '')), NULL) AS header""",
-            "IF(inside, head, NULL) AS head",
-            "IF(has_tail, tail, NULL) AS tail",
-        )
+        .withColumn("is_clipped", F.expr("inside AND lacks_head OR has_tail AND lacks_tail"))
     )
 
 
 def _crossing_records(ranges: DataFrame) -> DataFrame:
-    parts = ranges.selectExpr("file", "start", "stack(2, first_record, head, first_record + records, tail) AS (number, part)")
+    both_ends = "stack(2, first_record, IF(inside, head, NULL), first_record + records, IF(has_tail, tail, NULL))"
+    parts = ranges.selectExpr("file", "start", f"{both_ends} AS (number, part)")
     in_order = F.expr("sort_array(collect_list(struct(start, string(part) AS part))).part")
     joined = parts.where("part IS NOT NULL").groupBy("file", "number").agg(F.array_join(in_order, "").alias("record"))
     return joined.selectExpr("number", "binary(record) AS record")
@@ -138,7 +137,8 @@ def _cut_records(batches: Iterator[pa.RecordBatch], starts: pa.Table) -> Iterato
                 continue
             content = np.concatenate(unfinished)
             offsets = np.append(0, ends + len(content) - len(lines.content))
-            records = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, *map(pa.py_buffer, (offsets, content))])
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+            records = pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
             records = records.filter(pc.invert(pc.is_in(records, _BLANK_LINES))).cast(pa.binary())
             numbers = np.arange(number, number + len(records))
             yield pa.record_batch({"number": numbers, "record": records})[int(number < first_whole) :]

@@ -33,6 +33,8 @@ from paygauge.sources.sqlite_source import HEADER, SqliteSource, fetch, find_tab
 from paygauge.sources.tables import small_table
 
 BYTES_PER_TASK = 64 << 20
+# Files too small to give every core that much are cut into shares down to this size.
+_LEAST_BYTES_PER_TASK = 1 << 20
 # The largest file that Spark can load as one value.
 MAX_REMOTE_BYTES = 2_000_000_000
 
@@ -105,7 +107,8 @@ class _Table:
         # Every executor stores what is shipped, so files that are many enough to keep all cores busy stay in place.
         limit = min(max(self.bytes_per_task, sum(file.size for file in files) // self._cores), MAX_REMOTE_BYTES)
         yield from self._whole([file for file in files if file.size <= limit], limit)
-        yield from self._in_ranges({_ship(file): file.size for file in files if file.size > limit and _is_database(file)})
+        large = (file for file in files if file.size > limit and _is_database(file))
+        yield from self._in_ranges({_ship(file): file.size for file in large})
 
     def _in_ranges(self, sizes: dict[str, int]) -> Iterator[_Opener]:
         spark, names, first_column = self.location.spark, self.names, self.schema.names[0]
@@ -115,7 +118,8 @@ class _Table:
                 ranges = plan_ranges(file["path"], names, first_column, file["parts"])
                 yield pa.record_batch({"range": pa.array([part.to_json() for part in ranges], pa.string())})
 
-        parts = [(path, math.ceil(size / self.bytes_per_task)) for path, size in sizes.items()]
+        share = min(self.bytes_per_task, max(_LEAST_BYTES_PER_TASK, sum(sizes.values()) / self._cores))
+        parts = [(path, math.ceil(size / share)) for path, size in sizes.items()]
         planned = small_table(spark, parts, "path STRING, parts BIGINT").mapInArrow(plan, "range STRING")
         if parts and (ranges := "\n".join(planned.toArrow()["range"].to_pylist())):
             _register_source(spark)

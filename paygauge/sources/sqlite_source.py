@@ -70,7 +70,10 @@ class KeyRange:
 
 
 class SqliteSource(datasource.DataSource):
-    """Deals the option ``ranges``, a ``KeyRange`` per line, to so many ``tasks``. ``pushdown`` lets filters reach SQLite."""
+    """Deals the option ``ranges``, a ``KeyRange`` per line, to so many ``tasks``.
+
+    The option ``pushdown`` lets filters reach SQLite.
+    """
 
     @classmethod
     def name(cls) -> str:

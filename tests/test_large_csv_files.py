@@ -21,7 +21,8 @@ from paygauge.sources.tables import Tables
 from tests.compare import assert_matches_sql, in_order, run_sql, tuples
 
 SCHEMA = "a STRING, id BIGINT, b STRING"
-PARTS = ["\n", "\n\n", "\r", "\r\n", '"', '""', ",", "\\", "#", " ", "яё", "\x00", "\ufeff", "\uffff", "🚀", "\na,id,b\n"]
+LINE_BREAKS = ["\n", "\n\n", "\r", "\r\n"]
+PARTS = [*LINE_BREAKS, '"', '""', ",", "\\", "#", " ", "яё", "\x00", "\ufeff", "\uffff", "🚀", "\na,id,b\n"]
 CLEAN_FIELDS = ["description", "title", "experience", "employment", "role", "salary"]
 
 
@@ -84,7 +85,8 @@ def test_a_cut_may_fall_before_any_byte(spark, tmp_path, range_bytes):
 
 
 def test_a_record_may_be_longer_than_many_ranges(spark, tmp_path, range_bytes, monkeypatch):
-    rows = [("x", 1, "y"), ("no quotes, just lines\n" * 400, 2, "one line " * 900), ('"\n' * 900, 3, None), ("z", 4, "z")]
+    long = [("no quotes, just lines\n" * 400, 2, "one line " * 900), ('"\n' * 900, 3, None)]
+    rows = [("x", 1, "y"), *long, ("z", 4, "z")]
     (tmp_path / "rows.csv").write_text(as_csv(rows))
     monkeypatch.setattr(csv_records, "KEPT_END_BYTES", 100)
     range_bytes(2000)

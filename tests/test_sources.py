@@ -173,3 +173,16 @@ def test_mistakes_in_a_settings_file_are_refused(tmp_path, content):
 def test_a_settings_file_changes_only_what_it_names(tmp_path):
     (tmp_path / "settings.toml").write_text("[training]\nepochs = 3")
     assert Settings.from_toml(tmp_path / "settings.toml") == Settings(training=TrainingSettings(epochs=3))
+
+
+def test_a_scratch_space_removes_what_was_made_in_it_and_nothing_else(spark):
+    def scratch_file():
+        file = Location(spark, cluster.scratch_folder(spark, "stage")) / "rows"
+        file.write_bytes(b"x")
+        return file
+
+    before = scratch_file()
+    with pytest.raises(RuntimeError), cluster.scratch_space(spark):
+        within = scratch_file()
+        raise RuntimeError("stopped by the test")
+    assert before.exists() and scratch_file().exists() and not within.exists()

@@ -39,7 +39,8 @@ def test_a_link_table_without_rowids_is_spread_evenly_even_within_a_hot_posting(
     links = [(7 if number % 3 == 0 else number**4, number) for number in range(18_000)]
     script = "CREATE TABLE vacancy_roles (vacancy_id, role_id, PRIMARY KEY (vacancy_id, role_id)) WITHOUT ROWID"
     database_with(tmp_path / "links.db", script, "vacancy_roles", links)
-    found = tuples(read_sqlite(spark, str(tmp_path), "vacancy_roles", 32_768).withColumn("task", F.spark_partition_id()))
+    rows = read_sqlite(spark, str(tmp_path), "vacancy_roles", 32_768)
+    found = tuples(rows.withColumn("task", F.spark_partition_id()))
     assert sorted(row[:2] for row in found) == sorted(links)
     sizes = Counter(row[2] for row in found)
     assert len(sizes) >= 8 and max(sizes.values()) <= 1.01 * len(links) / len(sizes)
