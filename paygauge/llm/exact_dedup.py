@@ -63,7 +63,7 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    return keep_documents(docs, find_copies(docs).where("kept"))
+    return keep_documents(docs, find_copies(docs), "kept")
 
 
 def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:

@@ -43,10 +43,20 @@ def boxed(docs: DataFrame) -> DataFrame:
     return rows.withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each document key in ``chosen``."""
-    kept = boxed(docs).join(chosen.select(join_key()), "key", "left_semi")
-    return kept.groupBy("key").agg(F.min_by("row", "tie").alias("row")).select("row.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame, kept: str) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each document key that the column ``kept`` marks.
+
+    ``verdicts`` has a row for each row of ``docs``. Only the keys that go or repeat are joined, so while those are few
+    enough to broadcast, no other text is shuffled.
+    """
+    by_key = verdicts.groupBy(join_key()).agg(F.bool_or(kept).alias("stays"), F.count("*").alias("rows"))
+    exceptions = stored(by_key.where("rows > 1 OR NOT stays").drop("rows"), "exceptions")
+    rows, repeated = boxed(docs), exceptions.where("stays")
+    ordinary = rows.join(_broadcast_if_light(exceptions), "key", "left_anti").select("row.*")
+    if repeated.isEmpty():
+        return ordinary
+    repeats = rows.join(_broadcast_if_light(repeated), "key", "left_semi")
+    return ordinary.union(repeats.groupBy("key").agg(F.min_by("row", "tie").alias("row")).select("row.*"))
 
 
 def stored(rows: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
@@ -76,6 +86,10 @@ def look_up(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _broadcast_if_light(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if _bytes_of(table) <= MAX_BROADCAST_BYTES else table
+
+
 def _bytes_of(table: DataFrame) -> int:
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
     return table.agg(F.sum(sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns))))).first()[0] or 0

@@ -74,7 +74,7 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each group of ``find_near_copies``, with all its columns."""
-    return keep_documents(docs, find_near_copies(docs, shingle_words, max_distance).where("representative"))
+    return keep_documents(docs, find_near_copies(docs, shingle_words, max_distance), "representative")
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS) -> DataFrame:
