@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paygauge.cluster import build_session, spread
+from paygauge.cluster import build_session, scratch_space, spread
 from paygauge.llm.exact_dedup import drop_copies
 from paygauge.llm.frames import stored
 from paygauge.llm.language import LanguageProfiles, keep_identified
@@ -23,7 +23,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or have less than half of their letters in any one language.
 
     Languages are learned from the rows with a ``lang``, and rows without one are judged like any other. If no row
-    has one, every text with a letter stays. Repeated rows stay or go together.
+    has one, every text with a letter stays. Repeated rows stay or go together, and exactly half is enough to stay.
     """
     docs = spread(docs, "doc_id")
     return keep_identified(docs, LanguageProfiles.fit(docs))
@@ -50,6 +50,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row, even one with a null text or a null or repeated id, in sequences of 2,048 tokens.
 
     Returns a row per piece with its place and its token ids, from which ``assemble_sequences`` makes padded rows.
+    Pieces of equal length are placed in a fixed order, so the result does not depend on partitioning.
     """
     return pack_documents(spread(docs, "doc_id"), keep_ids=True)
 
@@ -70,7 +71,9 @@ def main() -> None:
     parser.add_argument("--tables", required=True, help="folder with documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the packed pieces")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    spark = build_session()
+    with scratch_space(spark):
+        run(spark, options.tables).write.parquet(options.output)
 
 
 if __name__ == "__main__":
