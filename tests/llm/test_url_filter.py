@@ -2,12 +2,14 @@
 
 import math
 import random
+import re
 
 import pytest
 
+from paygauge.llm import url_filter
 from paygauge.llm.queries import url_verdicts
 from paygauge.llm.queries_sql import RULED_URLS
-from paygauge.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, judge_urls, lexical_features
+from paygauge.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, apply_rules, judge_urls, lexical_features
 from tests.compare import frame
 from tests.llm.corpus import assert_matches_sql, write_table
 
@@ -37,7 +39,7 @@ def test_rules_match_sql_and_every_odd_row_gets_a_verdict(spark, tmp_path):
     ruled = found.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict) AS verdict")
     assert_matches_sql(ruled, RULED_URLS, data_dir, "pages")
     unruled = found.where("rule IS NULL").collect()
-    assert all(row.verdict == (BLOCK if row.block_probability > 0.5 else ALLOW) for row in unruled)
+    assert all(row.verdict == (BLOCK if row.block_probability > row.block_threshold else ALLOW) for row in unruled)
 
 
 def test_the_trees_judge_unseen_urls_by_their_shape_and_their_domain(spark):
@@ -89,3 +91,51 @@ def test_lexical_features(spark):
     entropy = -sum(url.count(c) / len(url) * math.log2(url.count(c) / len(url)) for c in set(url))
     assert (found.length, found.host_depth, found.path_depth, found.parameters) == (len(url), 2, 2, 2)
     assert (found.digit_ratio, found.entropy) == pytest.approx((2 / len(url), entropy))
+
+
+def leaf_value(tree, features):
+    """Follows the printed form of a tree, in which the branches of a node are indented by one more space."""
+    lines, depth = iter(tree.toDebugString.splitlines()[1:]), 2
+    for line in lines:
+        if leaf := re.fullmatch(rf" {{{depth}}}Predict: (.*)", line):
+            return float(leaf[1])
+        if branch := re.fullmatch(rf" {{{depth}}}(If|Else) \(feature (\d+) \S+ (.*)\)", line):
+            depth += branch[1] == "Else" or features[int(branch[2])] <= float(branch[3])
+
+
+def test_suffix_statistics_tree_scores_and_the_threshold_equal_a_plain_calculation(spark):
+    pick, rows = random.Random(1), []
+    for number in range(300):
+        suffixes = pick.choice(["org", "test"]), pick.choice("abcd"), pick.choice(["", ".exe", ".html"])
+        blocked = pick.random() < (0.95 if suffixes[2] == ".exe" else 0.6 if suffixes[1] == "a" else 0.05)
+        url = f"http://www.{suffixes[1]}.{suffixes[0]}/{number}{suffixes[2]}"
+        rows += [(url, blocked, *suffixes)] * (1 + number % 2)
+    labelled = frame(spark, [row[:2] for row in rows], "url STRING, blocked BOOLEAN")
+    classifier, rate = UrlClassifier.fit(labelled, trees=3, depth=2), sum(row[1] for row in rows) / len(rows)
+    described = classifier._with_features(url_filter._with_suffixes(url_filter._with_parts(labelled)))
+    found = {row.url: row for row in described.collect()}
+    chances = dict(classifier.score(labelled.select("url")).collect())
+    for url, _, *own in rows:
+        others, expected = [row for row in rows if found[row[0]].fold != found[url].fold], []
+        for part in (slice(0, 1), slice(0, 2), slice(2, 3)):
+            labels = [blocked for _, blocked, *theirs in others if theirs[part] == own[part]]
+            expected += [math.log1p(len(labels)), (sum(labels) + 10 * rate) / (len(labels) + 10)]
+        assert list(found[url].features[-6:]) == pytest.approx(expected)
+    for url in list(found)[:25]:
+        ensemble = classifier.ensembles[found[url].fold % 2]
+        leaves = [leaf_value(tree, found[url].features) for tree in ensemble.trees]
+        assert chances[url] == pytest.approx(1 / (1 + math.exp(-2 * math.sumprod(leaves, ensemble.treeWeights))))
+
+    point = classifier.operating_point(0.85)
+    alarms = [blocked for url, blocked, *_ in rows if chances[url] > point.threshold]
+    assert (point.precision, point.recall) == pytest.approx((sum(alarms) / len(alarms), sum(alarms) / rate / len(rows)))
+    choices = ([row[1] for row in rows if chances[row[0]] >= bar] for bar in set(chances.values()) if bar > 0.5)
+    assert len(alarms) == max(len(chosen) for chosen in choices if sum(chosen) >= 0.85 * (len(chosen) + 1))
+    assert classifier.operating_point(1.0).threshold == 1
+
+
+def test_a_url_with_a_third_of_the_rows_keeps_its_weight_in_a_small_sample(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS url", "id % 3 = 0 AS blocked")
+    sample = url_filter._weighted_sample(rows, 1000).toPandas()
+    assert len(sample) == 1000
+    assert dict(sample.groupby("blocked")["weight"].sum()) == {True: 10_000, False: pytest.approx(20_000, rel=0.1)}
