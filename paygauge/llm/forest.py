@@ -78,7 +78,7 @@ class Forest:
 
 
 def _lift(vectors: np.ndarray, radius: float) -> np.ndarray:
-    scaled = vectors / radius
+    scaled = vectors / np.float64(radius)
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))]).astype(np.float32)
 
 

@@ -1,14 +1,18 @@
 """Nearest neighbours by inner product: candidates from a forest of random-projection trees, reranked exactly.
 
 The hyperplanes are fitted on a bounded sample, and every vector is indexed. Neighbouring leaves form *cells* of a
-bounded number of vectors. A query travels once to each cell in which it visits leaves, each cell returns its best
-few, and those are merged. How many leaves to visit is measured against brute force, not guessed.
+bounded number of vectors. A query travels once to each cell in which it visits leaves. There it is scored against the
+vectors that no earlier tree has shown it, so no pair is scored twice. Each cell returns its best few, and those are
+merged. How many leaves to visit is measured against brute force, not guessed.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paygauge.cluster import collect_bounded
 from paygauge.llm.batches import Batches, Ragged, map_batches, ranges, run_starts, whole_groups
@@ -25,17 +30,23 @@ from paygauge.models.arrays import sum_over_partitions, to_matrix
 
 MAX_EXACT_QUERIES = 1024
 
-_MAX_FITTED_VALUES = 1 << 23
 _MIN_SAMPLE_PER_LEAF = 4
 _ROUTED_PER_TASK = 10_000
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1024
 _FOUND = "query_id BIGINT, vec_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``sample_rows`` bounds the vectors that the trees are fitted on, ``sample_queries`` those that measure recall."""
+    """``sample_rows`` bounds the vectors that the trees are fitted on, ``sample_queries`` those that measure recall.
+
+    Trees grow until a leaf has about ``leaf_rows`` of all vectors, but to no more leaves than a quarter of
+    ``sample_rows``. Beyond that, leaves are larger and a warning says so. The forest, which every task holds, thus has
+    at most ``trees * sample_rows / 4`` hyperplanes.
+    """
 
     trees: int = 8
     leaf_rows: int = 128
@@ -85,9 +96,7 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
         for batch in batches:
             held = _Vectors.of(batch)
             for asked in filter(len, shared.value.to_batches(_QUERIES_AT_ONCE)):
-                shortlist = _Shortlist(_Vectors.of(asked), held, k)
-                shortlist.compare(np.arange(len(asked)), slice(0, len(batch)))
-                best.append(shortlist.rerank())
+                best.append(_compare_all(_Vectors.of(asked), held, k))
             best = [_merge_found(pa.concat_batches(best), k)] if best else []
         yield from (found for found in best if found.num_rows)
 
@@ -122,10 +131,11 @@ class ForestIndex:
     @classmethod
     def build(cls, vectors: DataFrame, width: int, radius: float, settings: SearchSettings) -> ForestIndex:
         rows = vectors.count()
-        sample_rows = min(settings.sample_rows, _MAX_FITTED_VALUES // width)
-        sample = _matrix(bounded_sample(vectors, rows, sample_rows, "vec_id").toArrow())
-        most_leaves = min(len(sample) / _MIN_SAMPLE_PER_LEAF, _MAX_FITTED_VALUES / (width * settings.trees))
-        depth = int(math.log2(max(1, min(2 * rows / settings.leaf_rows, most_leaves))))
+        sample = to_matrix(bounded_sample(vectors, rows, settings.sample_rows, "vec_id").toArrow()["embedding"])
+        wanted, most = 2 * rows / settings.leaf_rows, min(rows, settings.sample_rows) / _MIN_SAMPLE_PER_LEAF
+        depth = int(math.log2(max(1, min(wanted, most))))
+        if rows >> depth > settings.leaf_rows:
+            log.warning("leaves hold about %d vectors; raise sample_rows for smaller ones", rows >> depth)
         forest = Forest.grow(sample, radius, settings.trees, depth, settings.seed)
 
         def count(batches: Batches) -> np.ndarray:
@@ -172,13 +182,14 @@ class ForestIndex:
         def place(batches: Batches) -> Batches:
             forest, cells = shared.value
             for batch in batches:
-                for leaves in forest.leaves_of(_matrix(batch)).T:
+                homes = forest.leaves_of(_matrix(batch))
+                for tree, leaves in enumerate(homes.T):
                     cell = cells.first[leaves] + batch["draw"].to_numpy() % np.maximum(cells.parts[leaves], 1)
+                    so_far = Ragged(homes[:, : tree + 1].ravel(), np.arange(len(batch) + 1) * (tree + 1))
                     placed = batch.drop_columns("draw").append_column("cell", pa.array(cell))
-                    yield placed.append_column("leaf", pa.array(leaves))
+                    yield placed.append_column("leaves", so_far.to_binary())
 
-        schema = self.vectors.selectExpr("*", "0L AS cell", "0 AS leaf").schema
-        return map_batches(self.vectors.withColumn("draw", F.xxhash64("vec_id")), place, schema)
+        return map_batches(self.vectors.withColumn("draw", F.xxhash64("vec_id")), place, _sent(self.vectors))
 
     def _probes(self, queries: DataFrame, k: int, leaves: int) -> DataFrame:
         shared = self.shared
@@ -186,16 +197,28 @@ class ForestIndex:
         def route(batches: Batches) -> Batches:
             forest, cells = shared.value
             for batch in batches:
-                for row, query in enumerate(_matrix(batch)):
-                    visited = _choose_leaves(forest, cells, query, leaves, k)
-                    cell = ranges(cells.first[visited], cells.parts[visited])
-                    starts = np.flatnonzero(run_starts(cell))
-                    by_cell = Ragged(np.repeat(visited, cells.parts[visited]), np.append(starts, len(cell)))
-                    sent = batch.take(np.full(len(starts), row)).append_column("cell", pa.array(cell[starts]))
-                    yield sent.append_column("leaves", by_cell.to_lists())
+                for start in range(0, len(batch), _QUERIES_AT_ONCE):
+                    yield _route(batch[start : start + _QUERIES_AT_ONCE], forest, cells, leaves, k)
+
+        return map_batches(queries, route, _sent(queries))
+
 
-        schema = queries.selectExpr("*", "0L AS cell", "array(0) AS leaves").schema.toNullable()
-        return map_batches(queries, route, schema)
+def _sent(vectors: DataFrame) -> StructType:
+    """A vector goes to a ``cell`` with its own or visited ``leaves`` in that cell's tree and all earlier ones."""
+    return vectors.selectExpr("*", "0L AS cell", "X'' AS leaves").schema.toNullable()
+
+
+def _route(queries: pa.RecordBatch, forest: Forest, cells: Cells, leaves: int, k: int) -> pa.RecordBatch:
+    rows, targets, visits = [], [], []
+    for row, query in enumerate(_matrix(queries)):
+        visited = _choose_leaves(forest, cells, query, leaves, k)
+        own_cells, firsts = np.unique(ranges(cells.first[visited], cells.parts[visited]), return_index=True)
+        trees = visited // forest.leaves_per_tree
+        stops = np.searchsorted(trees, np.repeat(trees, cells.parts[visited])[firsts], side="right")
+        rows += [row] * len(own_cells)
+        targets += own_cells.tolist()
+        visits += [visited[:stop].tobytes() for stop in stops.tolist()]
+    return queries.take(rows).append_column("cell", pa.array(targets)).append_column("leaves", pa.array(visits))
 
 
 def _measure(vectors: DataFrame) -> tuple[int, int, float]:
@@ -231,18 +254,37 @@ def _choose_leaves(forest: Forest, cells: Cells, query: np.ndarray, leaves: int,
 
 
 def _search_cell(probes: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Multiply each leaf with the queries that visit it."""
-    if not probes.num_rows or not members.num_rows:
-        return pa.table(_best(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), k))
-    members = members.sort_by("leaf")
-    held, member_leaves, found = _Vectors.of(members), members["leaf"].to_numpy(), []
-    for batch in probes.to_batches(_QUERIES_AT_ONCE):
-        asked, visits = _Vectors.of(batch), Ragged.from_lists(batch["leaves"])
-        shortlist, owners = _Shortlist(asked, held, k), visits.owners()
-        for leaf in np.unique(visits.values):
-            shortlist.compare(owners[visits.values == leaf], slice(*np.searchsorted(member_leaves, [leaf, leaf + 1])))
-        found.append(shortlist.rerank())
-    return pa.Table.from_batches(found)
+    """Candidates are scored as they are stored. Those within rounding of the best ``k`` are reranked in double
+    precision and in one fixed order, so equal vectors tie exactly wherever they are."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if probes.num_rows and members.num_rows:
+        asked, ids, held = _Vectors.of(probes), members["vec_id"].to_numpy(), to_matrix(members["embedding"])
+        precision = np.finfo(np.result_type(held, np.float32))
+        rounding = 4 * held.shape[1] * (precision.eps * np.abs(held).max() + precision.tiny)
+        directions = (asked.matrix / np.abs(asked.matrix).sum(axis=1, keepdims=True)).astype(precision.dtype)
+        for number, rows in enumerate(_new_candidates(probes, members)):
+            # One more than k is kept, since the query itself may be among them.
+            if len(rows) > k + 1:
+                rough = held.take(rows, axis=0) @ directions[number]
+                rows = rows[rough >= np.partition(rough, -k - 1)[-k - 1] - rounding]
+            rows = rows[ids[rows] != asked.ids[number]]
+            scores = (held[rows] * asked.matrix[number]).sum(axis=1)
+            found.append((np.full(len(rows), asked.ids[number]), ids[rows], scores))
+    return pa.table(_best(*map(np.concatenate, zip(*found)), k))
+
+
+def _new_candidates(probes: pa.Table, members: pa.Table) -> Iterator[np.ndarray]:
+    """For each probe, the members whose leaf it visits in this cell's tree and in no earlier one."""
+    visits, homes = (Ragged.from_binary(side["leaves"].combine_chunks(), np.int32) for side in (probes, members))
+    *earlier, own = homes.values.reshape(len(homes), -1).T.astype(np.intp, order="C")
+    last_leaf = max(own.max(), visits.values.max())
+    for start, stop in pairwise(visits.offsets):
+        skipped = np.ones(last_leaf + 1, bool)
+        skipped[visits.values[start:stop]] = False
+        rows = np.flatnonzero(~skipped.take(own))
+        for leaves in earlier:
+            rows = rows.compress(skipped.take(leaves.take(rows)))
+        yield rows
 
 
 class _Vectors(NamedTuple):
@@ -256,38 +298,17 @@ class _Vectors(NamedTuple):
         return cls(rows["vec_id"].to_numpy(), matrix, np.abs(matrix).max())
 
 
-class _Shortlist:
-    """The candidates that may be among each query's best ``k``.
-
-    A matrix product rounds differently from place to place. So whatever is within rounding of the best ``k`` is
-    kept and multiplied again in one fixed order, which makes equal vectors tie exactly wherever they are.
-    """
-
-    def __init__(self, asked: _Vectors, held: _Vectors, k: int) -> None:
-        self._asked, self._held, self._k = asked, held, k
-        # One more than k, since the query itself may be among them. The lowest comes first.
-        self._best = np.full((len(asked.ids), k + 1), -np.inf)
-        self._rounding = 1e-12 * np.abs(asked.matrix).sum(axis=1) * held.largest
-        self._kept: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def compare(self, queries: np.ndarray, members: slice) -> None:
-        products = self._asked.matrix[queries] @ self._held.matrix[members].T
-        size = products.shape[1]
-        self._best[queries] = np.partition(np.hstack([self._best[queries], products]), size, axis=1)[:, size:]
-        rows, columns = np.nonzero(products >= self._bar(queries)[:, None])
-        self._kept.append((queries[rows], members.start + columns, products[rows, columns]))
-
-    def rerank(self) -> pa.RecordBatch:
-        rows, columns, products = map(np.concatenate, zip(*self._kept))
-        left = (products >= self._bar(rows)) & (self._asked.ids[rows] != self._held.ids[columns])
-        rows, columns, scores = rows[left], columns[left], products[left]
-        for start in range(0, len(rows), _PAIRS_AT_ONCE):
-            some = slice(start, start + _PAIRS_AT_ONCE)
-            scores[some] = (self._asked.matrix[rows[some]] * self._held.matrix[columns[some]]).sum(axis=1)
-        return _best(self._asked.ids[rows], self._held.ids[columns], scores, self._k)
-
-    def _bar(self, queries: np.ndarray) -> np.ndarray:
-        return self._best[queries, 0] - self._rounding[queries]
+def _compare_all(asked: _Vectors, held: _Vectors, k: int) -> pa.RecordBatch:
+    """A matrix product rounds differently from place to place, so what is near the best ``k`` is reranked."""
+    products = np.where(asked.ids[:, None] == held.ids, -np.inf, asked.matrix @ held.matrix.T)
+    place = max(len(held.ids) - k, 0)
+    bars = np.partition(products, place, axis=1)[:, place] - 1e-12 * np.abs(asked.matrix).sum(axis=1) * held.largest
+    rows, columns = np.nonzero((products >= bars[:, None]) & (products > -np.inf))
+    scores = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        scores[some] = (asked.matrix[rows[some]] * held.matrix[columns[some]]).sum(axis=1)
+    return _best(asked.ids[rows], held.ids[columns], scores, k)
 
 
 def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from paygauge.llm import neighbours
 from paygauge.llm.forest import Forest
-from paygauge.llm.neighbours import SearchSettings, nearest_neighbours
+from paygauge.llm.neighbours import ForestIndex, SearchSettings, nearest_neighbours
 from paygauge.llm.queries import inner_product_neighbours
 from tests.compare import frame, tuples
 from tests.llm.corpus import SCHEMAS, write_table
@@ -67,3 +69,23 @@ def test_the_shared_queue_reaches_every_leaf_once_and_the_near_ones_first():
     assert sorted(visited) == list(range(forest.leaves))
     assert visited[:4] == leaves[0].tolist()
     assert np.isin(leaves[np.argsort(-points @ points[0])[:20]], visited[:16]).any(axis=1).all()
+
+
+def test_no_pair_is_scored_twice_and_a_larger_table_is_compared_in_a_smaller_share(spark):
+    random, shares = np.random.default_rng(0), []
+    for size in (2_000, 20_000):
+        points = random.normal(size=(size // 50, 16)).repeat(50, axis=0) + random.normal(0, 0.2, (size, 16))
+        points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+        rows = frame(spark, enumerate(points.tolist()), SCHEMAS["embeddings"])
+        queries, index = rows.where(f"vec_id % {size // 20} = 0"), ForestIndex.build(rows, 16, 1.0, SearchSettings())
+        leaves = index.leaves_for_recall(queries, 20)
+        probes, members, pairs = index._probes(queries, 20, leaves).toArrow(), index._members().toArrow(), []
+        for cell in probes["cell"].unique():
+            asked, held = (side.filter(pc.field("cell") == cell) for side in (probes, members))
+            for query_id, found in zip(asked["vec_id"].to_pylist(), neighbours._new_candidates(asked, held)):
+                pairs += [(query_id, vec_id) for vec_id in held["vec_id"].take(found).to_pylist()]
+        assert len(set(pairs)) == len(pairs)
+        vectors = dict(enumerate(points.astype(float)))
+        assert recall(index.search(queries, 20, leaves), vectors, range(0, size, size // 20), 20) >= 0.9
+        shares.append(len(pairs) / 20 / size)
+    assert shares[0] < 0.2 and shares[1] < shares[0] / 4
