@@ -16,12 +16,14 @@ from dataclasses import dataclass, replace
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from paygauge.llm.batches import Batches, map_batches
+from paygauge.llm.batches import Batches, Ragged, map_batches, run_starts
 from paygauge.llm.frames import bounded_sample, join_key, look_up, stored, whole_text
 from paygauge.llm.zfast import MARK_BYTES, Edge, ZFastTrie, mark_at
 from paygauge.operators.ranking import rank_sorted
@@ -45,7 +47,7 @@ _DIGESTS = pa.schema([("node", pa.binary()), ("ends_sha256", pa.string())])
 
 @dataclass(frozen=True)
 class PrefixTrie:
-    """``nodes`` has a row for each distinct sequence of first turns, whose *members* are the conversations that begin so.
+    """``nodes`` has a row per distinct sequence of first turns. Its *members* are the conversations that begin so.
 
     ``node`` and ``parent`` are 128-bit fingerprints. ``conv_id`` is the smallest member, whose turn at ``depth`` holds
     the node's text, and ``parent_conv_id`` that of the parent. ``n_convs`` counts the members, ``n_children`` the
@@ -61,9 +63,13 @@ class PrefixTrie:
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the digest of the ids that end there, ascending and joined by commas.
 
-        A digest cannot be computed in parts, so a node's ids stream through one task, which never holds them all.
+        A digest cannot be computed in parts. So all tasks sort and spell out ranges of the ids, and a node's task only
+        hashes those texts one after the other.
         """
-        ordered = self.ends.repartition("node").sortWithinPartitions("node", "conv_id").select("node", "conv_id")
+        ends = self.ends.select("node", "conv_id")
+        ranges = ends.repartitionByRange(*ends.columns).sortWithinPartitions(*ends.columns)
+        texts = map_batches(ranges, _spell_ends, "node BINARY, first BIGINT, ids BINARY")
+        ordered = texts.repartition("node").sortWithinPartitions("node", "first").drop("first")
         digests = map_batches(ordered, _digest_ends, from_arrow_schema(_DIGESTS))
         return self.nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
@@ -85,7 +91,7 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
 
 
 def order_turns(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``depth``, from 1, by ``turn`` with nulls first, then by role and text, and the ``total`` of turns."""
+    """Add the ``total`` of turns and each one's ``depth``, from 1: by ``turn``, nulls first, then by role and text."""
     numbered = turns.withColumn("_copy", F.monotonically_increasing_id())
     ranked = rank_sorted(numbered, ["turn", "role", "text", "_copy"], by=["conv_id"])
     return ranked.withColumn("depth", F.col("position") + 1).drop("position", "_copy")
@@ -260,25 +266,35 @@ def _expand(strands: Iterable[_Strand]) -> Iterator[tuple]:
         for length in range(edge.bottom, edge.top, -1):
             in_limb = length > below.in_trunk
             below.saved_tokens += (below.n_convs - in_limb) * below.chars[length - 1]
-            nodes.append((edge, length, below.n_convs, below.n_children, below.n_leaves, below.saved_tokens, not in_limb))
+            sums = below.n_convs, below.n_children, below.n_leaves, below.saved_tokens
+            nodes.append((edge, length, *sums, not in_limb))
             below.n_children = int(in_limb)
         below.add_to(members, edge.parent)
     for edge, length, *sums in nodes:
         own, above = members[edge], members[edge if length - 1 > edge.top else edge.parent]
         parent = mark_at(own.marks, length - 1) if length > 1 else own.anchor
         parent_conv_id = above.conv_id if length - 1 > own.in_trunk else None
-        yield mark_at(own.marks, length), parent, own.conv_id, own.band * BAND_DEPTHS + length - 1, parent_conv_id, *sums
+        depth = own.band * BAND_DEPTHS + length - 1
+        yield mark_at(own.marks, length), parent, own.conv_id, depth, parent_conv_id, *sums
+
+
+def _spell_ends(batches: Batches) -> Batches:
+    for batch in batches:
+        starts = np.flatnonzero(run_starts(batch["node"].dictionary_encode().indices.to_numpy()))
+        ids = Ragged(batch["conv_id"].to_numpy(), np.append(starts, len(batch))).to_lists().cast(pa.list_(pa.string()))
+        firsts = batch.take(starts).rename_columns(["node", "first"])
+        yield firsts.append_column("ids", pc.binary_join(ids, ",").cast(pa.binary()))
 
 
 def _digest_ends(batches: Batches) -> Batches:
-    def digest_of(ids: Iterable[int]) -> str:
-        digest = hashlib.sha256()
-        for number, some in enumerate(batched(ids, _ROWS_PER_BATCH)):
-            digest.update(b"," * bool(number) + ",".join(map(str, some)).encode())
+    def digest_of(texts: Iterator[bytes]) -> str:
+        digest = hashlib.sha256(next(texts))
+        for text in texts:
+            digest.update(b"," + text)
         return digest.hexdigest()
 
-    ends = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    digests = ((node, digest_of(conv_id for _, conv_id in own)) for node, own in groupby(ends, itemgetter(0)))
+    parts = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    digests = ((node, digest_of(text for _, text in own)) for node, own in groupby(parts, itemgetter(0)))
     return _to_batches(digests, _DIGESTS)
 
 
