@@ -139,3 +139,9 @@ def test_a_common_opening_and_a_common_conversation_make_no_large_limb(spark, la
     assert found_nodes(trie) == plain_nodes(conversations_of(rows))
     limbs = located[0].select("limb").toPandas().value_counts()
     assert limbs.sum() == 2001 and limbs.max() <= 160
+
+
+def test_a_conversation_with_most_of_the_rows_is_ordered_across_tasks(spark, large_corpus_plans):
+    rows = rows_of({key: ["again"] * key + ["bye"] for key in range(0, 200, 25)}) + [(7, None, "user", "again")] * 1500
+    trie = build_prefix_trie(frame(spark, rows, SCHEMAS["conversations"]).repartition(3))
+    assert found_nodes(trie) == plain_nodes(conversations_of(rows))
