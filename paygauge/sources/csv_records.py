@@ -52,7 +52,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     ship_package(spark)
     lines = _lines(spark, path)
-    notes = _survey(lines)
+    notes = _first_pass(lines)
     ranges = _settle(notes)
     narrow = ranges.select("range", "start", "inside", "first_record", "sound", "is_clipped", "header")
     starts = collect_bounded(narrow, MAX_RANGES, f"byte ranges in {path}; raise spark.sql.files.maxPartitionBytes")
@@ -61,7 +61,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     if len(starts["header"].drop_null().unique()) > 1:
         raise IrregularCsv(f"the files in {path} differ in their headers")
     if clipped := set(starts.filter(starts["is_clipped"])["range"].to_pylist()):
-        notes = _survey(lines, keep_whole=clipped)
+        notes = _first_pass(lines, keep_whole=clipped)
 
     shared = spark.sparkContext.broadcast(starts.select(["range", "inside", "first_record"]).combine_chunks())
     records = lines.mapInArrow(lambda batches: _cut_records(batches, shared.value), "number BIGINT, record BINARY")
@@ -85,7 +85,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return planned_once(lines)
 
 
-def _survey(lines: DataFrame, keep_whole: Collection[int] = ()) -> DataFrame:
+def _first_pass(lines: DataFrame, keep_whole: Collection[int] = ()) -> DataFrame:
     def take_notes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, parts in _by_range(batches):
             notes = _Notes(np.inf if key["range"] in keep_whole else KEPT_END_BYTES)
