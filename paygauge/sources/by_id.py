@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from paygauge.cluster import collect_if_few
+from paygauge.cluster import checkpoint, collect_if_few
 from paygauge.sources.stored import AppendTable
 
 ROWS_PER_GROUP = 8_192
@@ -31,7 +31,8 @@ class IdTable(AppendTable):
     """An ``AppendTable`` with a column ``id`` of whole numbers to look rows up by."""
 
     def rows_of(self, ids: Ids) -> DataFrame:
-        return self.read().where(ids.condition).join(ids.rows, "id", "left_semi")
+        """The rows are fetched once, so that later plans neither search the files again nor carry the long filter."""
+        return checkpoint(self.read().where(ids.condition).join(ids.rows, "id", "left_semi"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # The line number lets the rows of a very frequent id lie in several files.
