@@ -32,8 +32,10 @@ WRITE_OPTIONS = _DIALECT | {
 }
 # from_csv takes U+FFFF for the end of a record, so an unquoted field that holds one is put in quotes.
 _GUARDED_RECORD = r"""
-    IF(contains(record, '\uFFFF'), array_join(transform(split(record, '"'), (part, quotes) ->
-        IF(quotes % 2 = 1, part, regexp_replace(part, '(?<![^,])[^,\uFFFF]*+\uFFFF[^,]*+', '"$0"'))), '"'), record)
+    IF(NOT contains(record, '\uFFFF'), record, array_join(
+        transform(regexp_extract_all(',' || record, ',("(?:[^"]++|"")*+"|[^,]*+)'), field -> IF(
+            startswith(field, '"') OR NOT contains(field, '\uFFFF'), field, '"' || replace(field, '"', '""') || '"')),
+        ','))
 """
 
 log = logging.getLogger(__name__)
@@ -149,7 +151,9 @@ def _parse(records: DataFrame, layout: str, options: dict[str, str]) -> DataFram
     The fields come from a generator, since Catalyst would parse a record again for each filter on a projected field.
     """
     numbered = F.concat_ws(",", "record_no", F.expr(_GUARDED_RECORD))
-    return records.select(F.inline(F.array(F.from_csv(numbered, f"_record_no BIGINT, {layout}", options))))
+    # Left to detect the line separator, the parser would take a lone carriage return for one.
+    fields = F.from_csv(numbered, f"_record_no BIGINT, {layout}", options | {"lineSep": "\n"})
+    return records.select(F.inline(F.array(fields)))
 
 
 def _match_header(path: str, header: Sequence[str], schema: str, skipped: Sequence[str]) -> tuple[str, list[str]]:

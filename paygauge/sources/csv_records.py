@@ -1,16 +1,20 @@
 """The records of CSV files of any size, found by many tasks at once.
 
-A quoted field may hold line breaks, so a line alone does not tell whether it begins a record: that depends on whether
-the quotes before it are even in number. Spark's text source cuts a file into byte ranges of whole lines. A first pass
-notes each range's parity, and how many records end in it if it begins outside quotes and if it begins inside. A
-prefix scan over those notes settles how each range begins, after which all ranges are cut into numbered records
-independently. Only the few records that cross a cut are shuffled.
+A quoted field may hold line breaks, so a line alone does not tell whether it begins a record: that depends on the
+quotes before it. Only runs of an odd number of quotes matter. Where a field could begin, such a run *flips* between
+outside and inside quotes. Anywhere else it *resets* to outside: it either closes a field, or is plain text like the
+inch sign in ``5" disk``. So a place is inside quotes if the flips since the last reset are odd in number.
+
+Spark's text source cuts a file into byte ranges of whole lines. A first pass notes how each range ends, and how many
+records end in it, both if it begins outside quotes and if it begins inside. A prefix scan over those notes settles how
+each range begins, after which all ranges are cut into numbered records independently. Only the few records that cross
+a cut are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -27,15 +31,14 @@ MAX_RANGES = 4_000_000
 # The first pass keeps the ends of a range up to this size. Longer ones that prove to be needed take another pass.
 KEPT_END_BYTES = 256 << 10
 
-_QUOTE, _RETURN, _LINE_FEED = b'"\r\n'
+_QUOTE, _COMMA, _RETURN, _LINE_FEED = b'",\r\n'
 _BLANK_LINES = pa.array([b"\n", b"\r\n"], pa.large_binary())
+_READING = pa.struct({"ends_inside": pa.bool_(), "records": pa.int64(), "sound": pa.bool_(), "tail": pa.binary()})
 _NOTES = pa.schema(
     [
         *((name, pa.int64()) for name in ("range", "file", "start")),
-        ("odd", pa.bool_()),
-        ("records", pa.list_(pa.int64())),
-        ("sound", pa.list_(pa.bool_())),
-        *((name, pa.binary()) for name in ("first_line", "head", "tail")),
+        *((name, pa.binary()) for name in ("first_line", "head")),
+        *((name, _READING) for name in ("if_outside", "if_inside")),
     ]
 )
 
@@ -48,7 +51,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` of a file or folder as text, with its ``record_no`` in its file, from 0 after the header.
 
     A record ends at a line feed, with or without a carriage return, outside quotes. Blank lines there are no records.
-    Raises ``IrregularCsv`` for a quote or a lone carriage return in an unquoted field, and for a quote left open.
+    Within an unquoted field, quotes and lone carriage returns are text. Raises ``IrregularCsv`` for text after a
+    field's closing quote, for a quote left open, and for a file whose lines end in carriage returns alone.
     """
     ship_package(spark)
     lines = _lines(spark, path)
@@ -57,7 +61,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     narrow = ranges.select("range", "start", "inside", "first_record", "sound", "is_clipped", "header")
     starts = collect_bounded(narrow, MAX_RANGES, f"byte ranges in {path}; raise spark.sql.files.maxPartitionBytes")
     if unsound := starts.filter(pc.invert(starts["sound"]))["start"].to_pylist():
-        raise IrregularCsv(f"{path} has a stray or unclosed quote, or a stray return, after byte {min(unsound)}")
+        raise IrregularCsv(f"{path} has a badly closed quote or no line feed after byte {min(unsound)}")
     if len(starts["header"].drop_null().unique()) > 1:
         raise IrregularCsv(f"the files in {path} differ in their headers")
     if clipped := set(starts.filter(starts["is_clipped"])["range"].to_pylist()):
@@ -66,9 +70,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(starts.select(["range", "inside", "first_record"]).combine_chunks())
     records = lines.mapInArrow(lambda batches: _cut_records(batches, shared.value), "number BIGINT, record BINARY")
     if pc.any(starts["inside"]).as_py():
-        records = records.union(_crossing_records(ranges.join(notes.select("range", "head", "tail"), "range")))
-    text = F.rtrim(F.col("record").cast("string"), F.lit("\r\n"))
-    return records.where("number > 0").select(F.expr("number - 1 AS record_no"), text.alias("record"))
+        records = records.union(_crossing_records(ranges, notes))
+    text = "string(substring(record, 1, length(record) - IF(endswith(record, X'0D0A'), 2, 1))) AS record"
+    return records.where("number > 0").selectExpr("number - 1 AS record_no", text)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -97,26 +101,36 @@ def _first_pass(lines: DataFrame, keep_whole: Collection[int] = ()) -> DataFrame
 
 
 def _settle(notes: DataFrame) -> DataFrame:
-    """The prefix scan: whether each range begins ``inside`` quotes, and the number of the first record to end in it."""
+    """The prefix scan: whether each range begins ``inside`` quotes, and the number of the first record to end in it.
+
+    A range that ends alike however it begins is a reset, followed by a flip if it ends inside quotes.
+    """
     in_file = Window.partitionBy("file").orderBy("start")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     header = r"""IF(start = 0, xxhash64(translate(string(first_line), '"\r', '')), NULL) AS header"""
+    lacks_feeds = r"start = 0 AND (string(first_line) RLIKE '\r[^\n]') IS TRUE AS lacks_feeds"
+    narrow = "struct({0}.ends_inside, {0}.records, {0}.sound, {0}.tail IS NULL AS lacks_tail) AS {0}"
+    readings = map(narrow.format, ("if_outside", "if_inside"))
     return (
-        notes.selectExpr("*", header, "head IS NULL AS lacks_head", "tail IS NULL AS lacks_tail")
-        .drop("first_line", "head", "tail")
-        .withColumn("inside", F.count_if("odd").over(earlier) % 2 == 1)
+        notes.selectExpr("range", "file", "start", header, lacks_feeds, "head IS NULL AS lacks_head", *readings)
+        .withColumn("flips", F.count_if("if_outside.ends_inside").over(earlier))
+        .withColumn("forgotten", F.expr("IF(if_outside.ends_inside = if_inside.ends_inside, flips, 0)"))
+        .withColumn("inside", (F.col("flips") - F.zeroifnull(F.max("forgotten").over(earlier))) % 2 == 1)
         .withColumn("is_last", F.lead("start").over(in_file).isNull())
-        .withColumn("records", F.expr("records[int(inside)]"))
+        .withColumn("reading", F.expr("IF(inside, if_inside, if_outside)"))
+        .select("*", "reading.*")
         .withColumn("first_record", F.zeroifnull(F.sum("records").over(earlier)))
-        .withColumn("sound", F.expr("sound[int(inside)] AND NOT (is_last AND inside != odd)"))
-        .withColumn("has_tail", F.expr("inside != odd AND (records > 0 OR NOT inside)"))
+        .withColumn("sound", F.expr("sound AND NOT lacks_feeds AND NOT (is_last AND ends_inside)"))
+        .withColumn("has_tail", F.expr("ends_inside AND (records > 0 OR NOT inside)"))
         .withColumn("is_clipped", F.expr("inside AND lacks_head OR has_tail AND lacks_tail"))
     )
 
 
-def _crossing_records(ranges: DataFrame) -> DataFrame:
-    both_ends = "stack(2, first_record, IF(inside, head, NULL), first_record + records, IF(has_tail, tail, NULL))"
-    parts = ranges.selectExpr("file", "start", f"{both_ends} AS (number, part)")
+def _crossing_records(ranges: DataFrame, notes: DataFrame) -> DataFrame:
+    ends = notes.selectExpr("range", "head", "array(if_outside.tail, if_inside.tail) AS tails")
+    head = "first_record, IF(inside, head, NULL)"
+    tail = "first_record + records, IF(has_tail, tails[int(inside)], NULL)"
+    parts = ranges.join(ends, "range").selectExpr("file", "start", f"stack(2, {head}, {tail}) AS (number, part)")
     in_order = F.expr("sort_array(collect_list(struct(start, string(part) AS part))).part")
     joined = parts.where("part IS NOT NULL").groupBy("file", "number").agg(F.array_join(in_order, "").alias("record"))
     return joined.selectExpr("number", "binary(record) AS record")
@@ -130,8 +144,8 @@ def _cut_records(batches: Iterator[pa.RecordBatch], starts: pa.Table) -> Iterato
         first_whole = number + inside
         for part in parts:
             lines = _Lines(part["line"])
-            ends = lines.offsets[1:][lines.odd == inside]
-            inside ^= lines.odd[-1]
+            is_open = lines.end_inside(inside)
+            ends, inside = lines.offsets[1:][~is_open], is_open[-1]
             unfinished.append(lines.content)
             if not len(ends):
                 continue
@@ -157,61 +171,80 @@ def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterato
 
 
 class _Lines:
-    """Consecutive lines as one array of bytes. ``odd`` tells for each whether the quotes up to its end are odd."""
+    """Consecutive lines as one array of bytes. The argument ``inside`` of a method is how the first line begins."""
 
     def __init__(self, lines: pa.Array) -> None:
         self.values = lines.cast(pa.large_binary())
         _, offsets, content = self.values.buffers()
         bounds = np.frombuffer(offsets, np.int64)[self.values.offset :][: len(lines) + 1]
         self.content, self.offsets = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-        self.quotes = np.flatnonzero(self.content == _QUOTE)
-        self.odd = np.searchsorted(self.quotes, self.offsets[1:]) % 2 == 1
+
+        quotes = np.flatnonzero(self.content == _QUOTE)
+        # The content ends with a line feed, which thus also stands before its first byte.
+        starts, self._stops = quotes[self.content[quotes - 1] != _QUOTE], quotes[self.content[quotes + 1] != _QUOTE] + 1
+        self._may_open, odd = np.isin(self.content[starts - 1], [_COMMA, _LINE_FEED]), (self._stops - starts) % 2 == 1
+        flips, resets = np.append(0, np.cumsum(odd & self._may_open)), np.append(False, odd & ~self._may_open)
+        self._flipped = (flips - np.maximum.accumulate(flips * resets)) % 2 == 1
+        self._never_reset = ~np.logical_or.accumulate(resets)
+
+    def end_inside(self, inside: bool) -> np.ndarray:
+        """For each line, whether it ends inside quotes."""
+        return self._between_runs(inside)[np.searchsorted(self._stops, self.offsets[1:])]
 
     def is_sound(self, inside: bool) -> bool:
-        """Whether, if the lines begin so, every quote bounds a field or doubles one, and lone returns are quoted."""
-        opening, closing = self.quotes[int(inside) :: 2], self.quotes[int(not inside) :: 2]
-        returns = np.flatnonzero(self.content == _RETURN)
-        lone_returns = returns[self.content[returns + 1] != _LINE_FEED]
-        return bool(
-            np.isin(self.content[opening - 1], list(b',"\n')).all()
-            and np.isin(self.content[closing + 1], list(b',"\r\n')).all()
-            and (np.searchsorted(self.quotes, lone_returns) % 2 != inside).all()
-        )
+        """Whether a comma or the end of the line follows every run of quotes that closes a field."""
+        states = self._between_runs(inside)
+        after = self._stops[(states[:-1] | self._may_open) & ~states[1:]]
+        at_line_end = self.content[after + (self.content[after] == _RETURN)] == _LINE_FEED
+        return bool((at_line_end | (self.content[after] == _COMMA)).all())
+
+    def _between_runs(self, inside: bool) -> np.ndarray:
+        """Whether the text before the first run of quotes, and that after each run, is inside quotes."""
+        return self._flipped ^ (self._never_reset & inside)
+
+
+@dataclass
+class _Reading:
+    """A range as it reads if it begins in one given way. ``tail`` is what follows its last record."""
+
+    ends_inside: bool
+    records: int = 0
+    sound: bool = True
+    tail: bytearray | None = field(default_factory=bytearray)
 
 
 @dataclass
 class _Notes:
-    """What is known of a range before it is known how it begins. Lists hold the cases outside and inside quotes.
+    """What is known of a range before it is known how it begins.
 
-    ``head`` is what would end a record from before the range: the lines up to the first that is odd. ``tail`` is what
-    would begin a record that goes on after it: the last lines of equal parity. Each is None once it is too long.
+    ``head`` is what would end a record from before the range. Like a tail, it is None once it is too long.
     """
 
     max_bytes: float
-    odd: bool = False
-    records: list[int] = field(default_factory=lambda: [0, 0])
-    sound: list[bool] = field(default_factory=lambda: [True, True])
     first_line: bytes | None = None
     head: bytearray | None = field(default_factory=bytearray)
-    tail: bytearray | None = field(default_factory=bytearray)
+    if_outside: _Reading = field(default_factory=lambda: _Reading(False))
+    if_inside: _Reading = field(default_factory=lambda: _Reading(True))
 
     def add(self, lines: _Lines) -> None:
-        odd, filled = lines.odd ^ self.odd, ~pc.is_in(lines.values, _BLANK_LINES).to_numpy(zero_copy_only=False)
+        filled = ~pc.is_in(lines.values, _BLANK_LINES).to_numpy(zero_copy_only=False)
         if self.first_line is None and filled.any():
             self.first_line = lines.values[filled.argmax()].as_py()
-        if not self.records[True]:
-            self.head = self._extend(self.head, lines.content[: lines.offsets[odd.argmax() + 1 if odd.any() else -1]])
-        if len(changes := np.flatnonzero(np.diff(odd, prepend=self.odd))):
-            self.tail = self._extend(bytearray(), lines.content[lines.offsets[changes[-1]] :])
-        else:
-            self.tail = self._extend(self.tail, lines.content)
-        for inside in (False, True):
-            self.records[inside] += int((filled & (odd == inside)).sum())
-            self.sound[inside] = self.sound[inside] and lines.is_sound(inside != self.odd)
-        self.odd = bool(odd[-1])
+        for reading in (self.if_outside, self.if_inside):
+            is_open = lines.end_inside(reading.ends_inside)
+            ends = lines.offsets[1:][~is_open]
+            if reading is self.if_inside and not reading.records:
+                self.head = self._extend(self.head, lines.content[: ends[0] if len(ends) else None])
+            if len(ends):
+                reading.tail = self._extend(bytearray(), lines.content[ends[-1] :])
+            else:
+                reading.tail = self._extend(reading.tail, lines.content)
+            reading.records += int((filled & ~is_open).sum())
+            reading.sound = reading.sound and lines.is_sound(reading.ends_inside)
+            reading.ends_inside = bool(is_open[-1])
 
     def as_row(self) -> dict[str, object]:
-        return {name: value for name, value in vars(self).items() if name in _NOTES.names}
+        return {name: value for name, value in asdict(self).items() if name in _NOTES.names}
 
     def _extend(self, kept: bytearray | None, more: np.ndarray) -> bytearray | None:
         if kept is None or len(kept) + len(more) > self.max_bytes:

@@ -3,10 +3,14 @@
 import csv
 import io
 import random
+from contextlib import nullcontext
 from dataclasses import replace
 
+import pyarrow as pa
 import pyarrow.csv
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paygauge.cli import main
@@ -106,8 +110,60 @@ def test_a_large_file_in_a_folder_equals_the_one_task_read(spark, tmp_path, rang
     assert tasks_of(shared).max() < 100 and tuples(shared) == tuples(whole)
 
 
+def sparingly_quoted(value):
+    """A field as written by hand: in quotes only if it would otherwise end early or seem to be quoted."""
+    text = "" if value is None else str(value)
+    needs_quotes = "," in text or "\n" in text or text.startswith('"') or text.endswith("\r")
+    return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+
+@pytest.mark.parametrize(("size", "line_end", "kept"), [(53, "\n", 1000), (401, "\r\n", 3)])
+def test_unquoted_fields_may_hold_quotes_and_returns(spark, tmp_path, range_bytes, monkeypatch, size, line_end, kept):
+    pick, parts = random.Random(9), ['5"', '"', '""', " ", "я", "\r", "\uffff", "\x00", "\\", ",", "\n"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 5))) or None for _ in range(600)]
+    rows = list(zip(texts[::2], range(300), texts[1::2]))
+    lines = [",".join(map(sparingly_quoted, row)) + line_end for row in [("a", "id", "b"), *rows]]
+    assert sum(line.count('"') % 2 for line in lines) > 30
+    (tmp_path / "rows.csv").write_bytes("".join(lines).encode())
+    monkeypatch.setattr(csv_records, "KEPT_END_BYTES", kept)
+    range_bytes(size)
+    found = read_numbered(spark, f"{tmp_path}/rows.csv", SCHEMA)
+    assert sorted(tuples(found)) == [(number, *row) for number, row in enumerate(rows)]
+    assert tasks_of(found).max() < len(rows) / 5
+
+
+@pytest.mark.parametrize("line", ['5" disk,1,y\nx,2,y\n3" disk,3,y\n', "x,1,a\rb\n"])
+def test_an_inch_sign_or_a_return_does_not_leave_a_file_to_one_task(spark, tmp_path, range_bytes, line):
+    (tmp_path / "rows.csv").write_bytes((as_csv([("x", 0, "y")] * 50) + line).encode())
+    whole = tuples(read_csv_as_text(spark, str(tmp_path)))
+    range_bytes(100)
+    shared = read_csv_as_text(spark, f"{tmp_path}/rows.csv")
+    assert tuples(shared) == whole and len(tasks_of(shared)) >= 3
+
+
+@given(st.lists(st.text('",x', max_size=6), min_size=1, max_size=8), st.booleans())
+@settings(max_examples=1500)
+def test_lines_end_records_where_a_sequential_parser_ends_them(texts, inside):
+    lines = [f"{text}\n" for text in texts]
+    scanned = csv_records._Lines(pa.array(lines))
+    is_open = scanned.end_inside(inside).tolist()
+    closed = ['"x' * inside + lines[0], *lines[1:], '"' * is_open[-1] + "\n"]
+    parser = csv.reader(closed)
+    assert [parser.line_num for _ in parser] == [n for n, goes_on in enumerate([*is_open, False], 1) if not goes_on]
+    with nullcontext() if scanned.is_sound(inside) else pytest.raises(csv.Error):
+        list(csv.reader(closed, strict=True))
+
+
+def test_a_file_without_line_feeds_is_not_mistaken_for_a_header(spark, tmp_path):
+    rows = [("x", number, "y") for number in range(5)]
+    (tmp_path / "rows.csv").write_bytes(as_csv(rows, "\r").encode())
+    assert tuples(read_csv(spark, f"{tmp_path}/rows.csv", SCHEMA)) == rows
+    with pytest.raises(IrregularCsv, match="no line feed"):
+        read_numbered(spark, f"{tmp_path}/rows.csv", SCHEMA)
+
+
 # Broken on purpose.
-@pytest.mark.parametrize("line", ['5" disk,1,y\nx,2,y\n3" disk,3,y\n', 'x,1,"never closed\n', "x,1,a\rb\n"])
+@pytest.mark.parametrize("line", ['"5" disk",1,y\nx,2,y\n', 'x,1,"never closed\n', 'x,1,"a"\rb\n'])
 def test_irregular_quotes_are_never_guessed_at(spark, tmp_path, range_bytes, line):
     (tmp_path / "rows.csv").write_bytes((as_csv([("x", 0, "y")] * 50) + line).encode())
     whole = tuples(read_csv_as_text(spark, str(tmp_path)))
