@@ -7,8 +7,8 @@ import math
 import sqlite3
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
-from itertools import groupby, islice, pairwise
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
@@ -45,13 +45,18 @@ class Condition(NamedTuple):
 
 @dataclass
 class KeyRange:
-    """The rows of a table in one file from the key ``low`` up to but without ``high``; None leaves an end open."""
+    """The rows of a table in one file from the key ``low`` up to but without ``high``; None leaves an end open.
+
+    With a ``share``, which is a limit and an offset, they are only that part of these rows in the order of their
+    values. Rows that tie in that order are equal, so the shares of a range hold each row once on any executor.
+    """
 
     path: str
     table: str
     key: str = ""
     low: Sequence[object] | None = None
     high: Sequence[object] | None = None
+    share: Sequence[int] = ()
 
     def to_json(self) -> str:
         return json.dumps(list(vars(self).values()), default=lambda blob: {"blob": blob.hex()})
@@ -98,7 +103,7 @@ class RangeReader(datasource.DataSourceReader):
             with _open_read_only(part.path) as database:
                 # In UTF-16, texts sort in another order than Spark's.
                 pushed = self.pushed if database.execute("PRAGMA encoding").fetchone() == ("UTF-8",) else []
-                yield from fetch(database, part.table, self.schema, [*part.conditions(), *pushed])
+                yield from fetch(database, part.table, self.schema, [*part.conditions(), *pushed], part.share)
 
 
 class FilteringReader(RangeReader):
@@ -126,7 +131,7 @@ def plan_ranges(path: str, names: Sequence[str], first_column: str, parts: int)
     """Up to ``parts`` ranges of equally many rows; none if the file is no database or has no table of these ``names``.
 
     A table is cut along the key that it is stored by: its rowid, or else its primary key. A view has neither and is
-    cut along its ``first_column``, whose equal values stay together.
+    cut along its ``first_column``; the rows of a very frequent value there, or of null, are divided into shares.
     """
     with open(unquote(urlparse(_read_only_uri(path)).path), "rb") as content:
         if content.read(len(HEADER)) != HEADER:
@@ -139,12 +144,10 @@ def plan_ranges(path: str, names: Sequence[str], first_column: str, parts: int)
             return [KeyRange(path, table)]
         step = max(1, math.ceil(database.execute(f"SELECT count(*) FROM {table}").fetchone()[0] / parts))
         if is_view:
-            key, ordered = first_column, f"SELECT {first_column} FROM {table} WHERE {first_column} NOT NULL ORDER BY 1"
-            cuts = [cut for cut, _ in groupby(islice(database.execute(ordered), step, None, step))]
-        else:
-            stored_by = database.execute("SELECT printf('\"%w\"', name) FROM pragma_index_info(?)", [table])
-            key = ", ".join(name for (name,) in stored_by) or "_rowid_"
-            cuts = list(_every_nth_key(database, table, key, step))
+            return list(_view_ranges(database, KeyRange(path, table, first_column), step))
+        stored_by = database.execute("SELECT printf('\"%w\"', name) FROM pragma_index_info(?)", [table])
+        key = ", ".join(name for (name,) in stored_by) or "_rowid_"
+        cuts = _every_nth_key(database, table, key, step)
         return [KeyRange(path, table, key, low, high) for low, high in pairwise([None, *cuts, None])]
 
 
@@ -155,15 +158,41 @@ def find_table(database: sqlite3.Connection, names: Sequence[str]) -> tuple[str,
 
 
 def fetch(
-    database: sqlite3.Connection, table: str, schema: pa.Schema, conditions: Sequence[Condition] = ()
+    database: sqlite3.Connection,
+    table: str,
+    schema: pa.Schema,
+    conditions: Sequence[Condition] = (),
+    share: Sequence[int] = (),
 ) -> Iterator[pa.RecordBatch]:
     where = " AND ".join(f"({condition.sql})" for condition in conditions) or "TRUE"
-    parameters = [value for condition in conditions for value in condition.parameters]
-    cursor = database.execute(f"SELECT {', '.join(map(_declared, schema))} FROM {table} WHERE {where}", parameters)
+    query = f"SELECT {', '.join(map(_declared, schema))} FROM {table} WHERE {where}"
+    if share:
+        order = ", ".join(f"{_declared(field)} COLLATE BINARY" for field in schema)
+        query += f" ORDER BY {order} LIMIT ? OFFSET ?"
+    cursor = database.execute(query, [*(value for condition in conditions for value in condition.parameters), *share])
     while fetched := cursor.fetchmany(_ROWS_PER_BATCH):
         yield pa.record_batch(list(zip(*fetched)), schema=schema)
 
 
+def _view_ranges(database: sqlite3.Connection, rest: KeyRange, step: int) -> Iterator[KeyRange]:
+    """A range ends with the value that brings it to ``step`` rows."""
+    rows = 0
+    for value, count in database.execute(f"SELECT {rest.key}, count(*) FROM {rest.table} GROUP BY 1 ORDER BY 1"):
+        if rows >= step:
+            yield from _in_shares(replace(rest, high=[value]), rows, step)
+            rest, rows = replace(rest, low=[value]), 0
+        rows += count
+    yield from _in_shares(rest, rows, step)
+
+
+def _in_shares(whole: KeyRange, rows: int, step: int) -> list[KeyRange]:
+    """The range of so many ``rows`` in parts of fewer than two steps. The last has no limit, which SQLite writes -1."""
+    if rows < 2 * step:
+        return [whole]
+    size = math.ceil(rows / (rows // step))
+    return [replace(whole, share=[size if offset + size < rows else -1, offset]) for offset in range(0, rows, size)]
+
+
 def _every_nth_key(database: sqlite3.Connection, table: str, key: str, step: int) -> Iterator[tuple]:
     """SQLite skips the rows between two cuts without decoding them."""
     cut = database.execute(f"SELECT {key} FROM {table} ORDER BY {key} LIMIT 1 OFFSET {step}").fetchone()

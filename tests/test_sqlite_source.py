@@ -65,6 +65,20 @@ def test_ranges_hold_every_row_once_whatever_the_key(tmp_path, script, count):
     assert max(map(len, parts)) <= max(3, 2 * count / 6)
 
 
+@pytest.mark.parametrize("hot", [None, 0, 301, 10**6])
+@pytest.mark.parametrize("one_in", [1, 3])
+def test_the_most_frequent_value_of_a_view_is_shared_by_several_tasks(tmp_path, hot, one_in):
+    pick = random.Random(1)
+    rows = [(number if number % one_in else hot, pick.choice(["a", "A", None])) for number in range(600)]
+    script = "CREATE TABLE base (id, name COLLATE NOCASE); CREATE VIEW role AS SELECT * FROM base"
+    file = database_with(tmp_path / "x.db", script, "base", rows)
+    parts = read_directly(file, parts=20)
+    assert in_order(sum(parts, [])) == in_order(rows)
+    assert max(map(len, parts)) < 2 * len(rows) / 20
+    filtered = read_directly(file, parts=20, filters=[datasource.EqualTo(("name",), "a")])
+    assert in_order(sum(filtered, [])) == in_order(row for row in rows if row[1] == "a")
+
+
 @pytest.mark.parametrize(
     ("wanted", "ids"),
     [
