@@ -23,6 +23,7 @@ _SCRAP_CHARS = 80
 _CONTAINERS = (Kind.BOX, Kind.ARTICLE)
 _FLOWING = (Kind.PROSE, Kind.LIST, Kind.TEXT)
 _NOTICE_TAGS = ("div", "p", "section")
+_TABLE_PARTS = ("tbody", "td", "tfoot", "thead", "tr")
 
 
 class ArticleReader:
@@ -78,7 +79,7 @@ def _find_region(block: _Block) -> list[_Block]:
     """Follow the body down for as long as it is a single container, taking along the title that stands before it."""
     opening: list[_Block] = []
     while True:
-        children = block.children()
+        children = _without_teasers(block.children())
         weighty = [child for child in children if child.slot.text]
         if block.element.tag == "article" or not weighty:
             return opening + children * bool(block.slot.text)
@@ -96,6 +97,19 @@ def _find_region(block: _Block) -> list[_Block]:
         block = body
 
 
+def _without_teasers(siblings: list[_Block]) -> list[_Block]:
+    """Beside the article that has the headline, those that open with a link only announce other pages."""
+
+    def is_teaser(element: Element) -> bool:
+        if element.tag != "article" or element.holds_headline:
+            return False
+        return element.children[0].link_chars > _MENU_LINK_SHARE * element.children[0].chars
+
+    if any(block.element.tag == "article" and block.element.holds_headline for block in siblings):
+        return [block for block in siblings if not is_teaser(block.element)]
+    return siblings
+
+
 def _title_and_lead(before_body: Sequence[_Block]) -> Iterator[_Block]:
     """A box of prose between title and body may be a lead or a side column. Here its name or id breaks the tie."""
     follows_title = False
@@ -112,6 +126,8 @@ def _holds_all_text(body: _Block, beside: Sequence[_Block], title_is_apart: bool
     """Whether the body is a single container, with no more than stray lines of the page's frame beside it."""
     if body.element.kind not in _CONTAINERS or any(child.slot is body.slot for child in beside):
         return False
+    if title_is_apart and any(child.element.label == body.element.label for child in beside):
+        return False
     stray = 0 if title_is_apart or body.element.tag == "section" else _FAIR_SHARE * body.slot.typical_text
     return body.slot.has_article or sum(child.slot.body / child.slot.node.count for child in beside) <= stray
 
@@ -142,7 +158,7 @@ def _continues(sibling: Slot, body: Slot, title_is_apart: bool) -> bool:
     if sibling.node.kind in _FLOWING or sibling is body:
         return True
     if sibling.is_comment_list:
-        return False
+        return title_is_apart and body.is_comment_list and sibling.node.label == body.node.label
     if (sibling.tag == "section" or sibling.is_exhibit) and (body.node.kind in _FLOWING or body.tag == "section"):
         return True
     if title_is_apart and any(child.is_paragraph_run for child in sibling.children.values()):
@@ -175,7 +191,10 @@ def _is_left_out(block: _Block, paragraph_chars: float) -> bool:
 
 
 def _is_menu(block: _Block) -> bool:
-    """The members of a repeated group can be unlike, so each is judged by itself."""
+    """The members of a repeated group can be unlike, so each is judged by itself. A table is judged as a whole, and an
+    article's header by its parts, since a title often links to its own page."""
+    if block.slot.tag in _TABLE_PARTS or block.slot.tag == "header" and block.slot.has_heading:
+        return False
     measured = block.element if block.slot.repeats else block.slot.node
     share = _MENU_LINK_SHARE / (1 + block.element.hinted)
     return measured.kind in (Kind.BOX, Kind.LIST) and measured.link_chars > share * measured.chars

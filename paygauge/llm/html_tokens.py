@@ -155,7 +155,7 @@ class _Builder:
         elif (tag in _UNREAD or tag not in _VOID and _is_hidden(attributes)) and not attributes.endswith("/"):
             self._unread_tag, self._unread_depth, self._unread_level = tag, 1, len(self._open)
         elif tag == "a":
-            self._in_link = True
+            self._in_link = _leads_away(attributes, self._open[-1].tag in HEADINGS)
 
     def close(self, tag: str) -> None:
         if tag in _KINDS:
@@ -251,6 +251,16 @@ def _is_hidden(source: str) -> bool:
     return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
 
+def _leads_away(source: str, in_heading: bool) -> bool:
+    """An anchor that only names its place is no link, nor is that of a heading which points into its own page."""
+    if "href" in source and not (in_heading and "#" in source):
+        return True
+    attributes = _attributes(source)
+    if "href" in attributes:
+        return not (in_heading and attributes["href"].startswith("#") and attributes["href"] != "#")
+    return not attributes.keys() & {"id", "name"}
+
+
 def _plain_name(name: str) -> str:
     """A name without serial numbers. A long one is replaced by its checksum."""
     name = _SERIAL_NUMBER.sub("", name)

@@ -20,7 +20,8 @@ class Slot:
     ``share`` is the number of its instances for each of its parent's, and ``turns`` that of all with its label.
     ``text`` counts the characters that could be article: those that are neither template nor furniture nor link.
     ``body`` is that without headlines, and with a list of records counted as one record. ``comments`` is the part of
-    ``text`` in records that look like readers' comments, and ``headings`` the part in headings.
+    ``text`` in records that look like readers' comments, and ``headings`` the part in headings. A node
+    ``is_apart`` if neither it nor its list stands among paragraphs.
     """
 
     node: Node
@@ -31,6 +32,7 @@ class Slot:
     may_lack: bool = False
     is_template: bool = False
     in_hinted: bool = False
+    is_apart: bool = False
     text: int = 0
     body: float = 0.0
     comments: int = 0
@@ -82,6 +84,7 @@ class Slot:
         alike: Counter[str] = Counter()
         for node in self.node.children():
             alike[node.label] += node.count
+        has_paragraphs = self.node.kind == Kind.PROSE or any(node.tag == "p" for node in self.node.children())
         for term in self.node.terms:
             for label, node in term.members.items():
                 share, repeats = node.count / self.node.count, term.repeated and node.kind != Kind.HEADLINE
@@ -89,6 +92,7 @@ class Slot:
                 child.may_lack = term.optional or self.share < 1
                 child.is_template = (self.is_template or node.is_fixed) and node.kind != Kind.ARTICLE
                 child.in_hinted = self.node.hinted and self.node.kind != Kind.ARTICLE
+                child.is_apart = self.is_apart if self.node.kind == Kind.LIST else not has_paragraphs
                 self.children[node] = child
         return list(self.children.values())
 
@@ -120,15 +124,27 @@ class Slot:
             self.has_headline, self.body = not self.is_template, 0
         if len(fields := list(children)) > 1 and not self.has_heading:
             self.has_byline = self._is_short(fields[0].node) or self._is_short(fields[-1].node)
-        if self._looks_like_comment():
+        if self._looks_like_comment() or self._awaits_comments():
             self.comments, self.headings = self.text, 0
 
     def _looks_like_comment(self) -> bool:
-        """Two signs must meet, one of which is in the structure: that it recurs, or that it has a byline."""
+        """Two signs must meet, one of which is in the structure: that it recurs, or that it has a byline.
+
+        Unmarked records among paragraphs are the article's own: its list items, questions or listings.
+        """
         if self.tag not in _RECORD_TAGS or self.has_headline:
             return False
-        is_marked = self.tag == "article" or self.node.hinted or self.in_hinted and len(self.children) > 1
-        return is_marked and (self.recurs or self.has_byline) or self.has_byline and self.repeats and self.may_lack
+        if self.tag == "article" or self.node.hinted or self.in_hinted and len(self.children) > 1:
+            return self.recurs or self.has_byline
+        return self.has_byline and self.repeats and self.may_lack and self.is_apart
+
+    def _awaits_comments(self) -> bool:
+        """Whether this is a named box that some pages show with its fixed heading alone, and others with paragraphs."""
+        if not self.node.hinted or self.node.kind != Kind.BOX or len(self.children) != 2 or self.has_headline:
+            return False
+        (heading, entries), last = self.children.values(), self.node.terms[-1]
+        is_frame = heading.has_heading and heading.is_template and heading.share == 1
+        return is_frame and entries.tag == "p" and last.optional and last.repeated
 
     def _is_short(self, part: Node) -> bool:
         return part.chars <= min(_BYLINE_CHARS * part.count, self.node.chars / 2)

@@ -7,7 +7,7 @@ import string
 import time
 from collections import Counter
 from functools import reduce
-from itertools import batched
+from itertools import batched, islice
 
 import pyarrow.parquet as pq
 import pytest
@@ -367,6 +367,59 @@ def test_an_article_in_several_unlike_parts_is_read_whole(layout, size):
     assert wrong_texts([page(number) for number in range(size)]) == []
 
 
+@pytest.mark.parametrize("size", [1, 3, 20, 300])
+@pytest.mark.parametrize(
+    ("around", "record"),
+    [
+        ("<ul>{}</ul>", "<li>{}<ul><li>{}</ul>"),
+        ("<ol>{}</ol>", "<li><b>{}</b><p>{}"),
+        ("{}", "<div class=qa><div>{}</div><div>{}</div></div>"),
+        ("{}", "<div class=code><div>{}</div><pre>{}</pre></div>"),
+        ("<dl>{}</dl>", "<div><dt>{}</dt><dd>{}</dd></div>"),
+        ("<table>{}</table>", "<tr><td><a href=/x>{}</a><td>{}"),
+        ("{}", "<div class=h><h2><a href=#part>{}</a></h2></div><p>{}</p>"),
+        ("{}", "<h2>{}</h2><div><a name=part>{}</a></div>"),
+    ],
+)
+def test_an_article_keeps_the_lists_listings_and_tables_that_it_ends_with(around, record, size):
+    def page(number):
+        fields = [(prose(number + n, 2), prose(50 * number + n, 30)) for n in range((number + 2) % 4)]
+        title, *texts = blocks = story(number)
+        ending = around.format("".join(record.format(*own) for own in fields))
+        return f"<article><h1>{title}</h1>{in_tags('p', texts)}{ending}</article>", [*blocks, *sum(fields, ())]
+
+    assert wrong_texts([page(number) for number in range(size)]) == []
+
+
+@pytest.mark.parametrize("size", [1, 3, 20, 300])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><header><h2><a href=/self>{0}</a></h2></header><div class=c><p>{1}<p>{2}<p>{3}<p>{4}</div></article>",
+        "<main><article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</article>{teasers}</main>",
+        "<main><h1>{0}</h1><article><h2>{1}</h2><p>{2}</article><article><h2>{3}</h2><p>{4}</article></main>",
+    ],
+)
+def test_linked_titles_and_entries_are_read_and_teasers_are_not(layout, size):
+    def page(number):
+        teasers = (f"<h3><a href=/x>{prose(n, 4, 'de')}</a></h3><p>{prose(n, 20, 'de')}" for n in range(number, 99))
+        shown = in_tags("article", islice(teasers, (number + 2) % 4))
+        return layout.format(*story(number, 4), teasers=shown), story(number, 4)
+
+    assert wrong_texts([page(number) for number in range(size)]) == []
+
+
+@pytest.mark.parametrize("fewest", [0, 1])
+def test_a_named_closing_section_goes_only_if_some_pages_show_it_empty(fewest):
+    def page(number):
+        title, *texts = blocks = story(number)
+        entries = [prose(50 * number + n, 30) for n in range(fewest + number % 3)]
+        section = f"<section id=comments><h3>Comments</h3>{in_tags('p', entries)}</section>"
+        return f"<article><h1>{title}</h1>{in_tags('p', texts)}{section}", blocks + ["Comments", *entries] * fewest
+
+    assert wrong_texts([page(number) for number in range(20)]) == []
+
+
 def test_ids_of_the_template_tell_like_boxes_apart():
     def page(number):
         title, *texts = blocks = story(number)
