@@ -81,7 +81,7 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered(spark: SparkSession, path: str, schema: str, optional: Sequence[str] = ()) -> DataFrame:
     """``read_csv_by_name`` for one file, led by each record's place in it: ``record_no``, from 0 without gaps.
 
-    Each of the ``optional`` columns is read if it is there. A file with irregular quotes is refused.
+    Each of the ``optional`` columns is read if it is there. A file with damaged quotes is refused.
     """
     header = read_header(spark, path)
     if Location(spark, path).is_folder():
@@ -139,7 +139,8 @@ def _needs_ranges(location: Location) -> bool:
 def _read(location: Location, layout: str, options: dict[str, str], in_ranges: bool) -> DataFrame:
     if in_ranges:
         try:
-            return _parse(read_records(location.spark, location.path), layout, options).drop("_record_no")
+            records = read_records(location.spark, location.path, allow_damage=True)
+            return _parse(records, layout, options).drop("_record_no")
         except IrregularCsv as error:
             log.warning("%s, so each file is read from its start by one task", error)
     return location.spark.read.schema(layout).options(**options).csv(location.path)

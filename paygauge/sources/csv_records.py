@@ -13,6 +13,8 @@ a cut are shuffled.
 
 from __future__ import annotations
 
+import codecs
+import logging
 from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass, field
 from itertools import groupby, pairwise
@@ -36,32 +38,41 @@ _BLANK_LINES = pa.array([b"\n", b"\r\n"], pa.large_binary())
 _READING = pa.struct({"ends_inside": pa.bool_(), "records": pa.int64(), "sound": pa.bool_(), "tail": pa.binary()})
 _NOTES = pa.schema(
     [
-        *((name, pa.int64()) for name in ("range", "file", "start")),
+        *((name, pa.int64()) for name in ("range", "file", "file_size", "start", "size")),
         *((name, pa.binary()) for name in ("first_line", "head")),
         *((name, _READING) for name in ("if_outside", "if_inside")),
     ]
 )
 
+log = logging.getLogger(__name__)
+
 
 class IrregularCsv(ValueError):
-    """Quotes cannot tell where the records of these files begin, or no one header names all their columns."""
+    """It is not certain where the records of these files begin, or no one header names all their columns."""
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, allow_damage: bool = False) -> DataFrame:
     """Each ``record`` of a file or folder as text, with its ``record_no`` in its file, from 0 after the header.
 
     A record ends at a line feed, with or without a carriage return, outside quotes. Blank lines there are no records.
-    Within an unquoted field, quotes and lone carriage returns are text. Raises ``IrregularCsv`` for text after a
-    field's closing quote, for a quote left open, and for a file whose lines end in carriage returns alone.
+    Within an unquoted field, quotes and lone carriage returns are text. Raises ``IrregularCsv`` for a file whose lines
+    end in carriage returns alone, and for damaged quotes. With ``allow_damage`` those only cause a warning: text after
+    a closing quote goes on as an unquoted field, and a field that is never closed ends with its file.
     """
     ship_package(spark)
     lines = _lines(spark, path)
     notes = _first_pass(lines)
     ranges = _settle(notes)
-    narrow = ranges.select("range", "start", "inside", "first_record", "sound", "is_clipped", "header")
+    flags = ["inside", "ends_inside", "sound", "lacks_feeds", "is_clipped"]
+    narrow = ranges.select("range", "start", "first_record", "header", *flags)
     starts = collect_bounded(narrow, MAX_RANGES, f"byte ranges in {path}; raise spark.sql.files.maxPartitionBytes")
+    if pc.any(starts["lacks_feeds"]).as_py():
+        raise IrregularCsv(f"{path} has no line feed after its header")
     if unsound := starts.filter(pc.invert(starts["sound"]))["start"].to_pylist():
-        raise IrregularCsv(f"{path} has a badly closed quote or no line feed after byte {min(unsound)}")
+        damage = f"{path} has a quote that is closed badly or never, after byte {min(unsound)}"
+        if not allow_damage:
+            raise IrregularCsv(damage)
+        log.warning(damage)
     if len(starts["header"].drop_null().unique()) > 1:
         raise IrregularCsv(f"the files in {path} differ in their headers")
     if clipped := set(starts.filter(starts["is_clipped"])["range"].to_pylist()):
@@ -69,7 +80,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     shared = spark.sparkContext.broadcast(starts.select(["range", "inside", "first_record"]).combine_chunks())
     records = lines.mapInArrow(lambda batches: _cut_records(batches, shared.value), "number BIGINT, record BINARY")
-    if pc.any(starts["inside"]).as_py():
+    if pc.any(starts["ends_inside"]).as_py():
         records = records.union(_crossing_records(ranges, notes))
     text = "string(substring(record, 1, length(record) - IF(endswith(record, X'0D0A'), 2, 1))) AS record"
     return records.where("number > 0").selectExpr("number - 1 AS record_no", text)
@@ -83,6 +94,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     lines = text.selectExpr(
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS range",
         "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_size",
         "_metadata.file_block_start AS start",
         "concat(binary(value), X'0A') AS line",
     )
@@ -109,10 +121,13 @@ def _settle(notes: DataFrame) -> DataFrame:
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     header = r"""IF(start = 0, xxhash64(translate(string(first_line), '"\r', '')), NULL) AS header"""
     lacks_feeds = r"start = 0 AND (string(first_line) RLIKE '\r[^\n]') IS TRUE AS lacks_feeds"
-    narrow = "struct({0}.ends_inside, {0}.records, {0}.sound, {0}.tail IS NULL AS lacks_tail) AS {0}"
-    readings = map(narrow.format, ("if_outside", "if_inside"))
+    narrow = "struct({0}.ends_inside, {0}.records, {0}.sound, {0}.tail IS NULL AS lacks_tail)"
+    # Lines have all the bytes of their file but those of a byte order mark, and one more if the last lacked its feed.
+    has_last_feed = (F.col("file_size") - F.sum("size").over(in_file)).isin(0, len(codecs.BOM_UTF8))
     return (
-        notes.selectExpr("range", "file", "start", header, lacks_feeds, "head IS NULL AS lacks_head", *readings)
+        notes.selectExpr("*", header, lacks_feeds, "head IS NULL AS lacks_head")
+        .withColumns({name: F.expr(narrow.format(name)) for name in ("if_outside", "if_inside")})
+        .drop("first_line", "head")
         .withColumn("flips", F.count_if("if_outside.ends_inside").over(earlier))
         .withColumn("forgotten", F.expr("IF(if_outside.ends_inside = if_inside.ends_inside, flips, 0)"))
         .withColumn("inside", (F.col("flips") - F.zeroifnull(F.max("forgotten").over(earlier))) % 2 == 1)
@@ -120,17 +135,21 @@ def _settle(notes: DataFrame) -> DataFrame:
         .withColumn("reading", F.expr("IF(inside, if_inside, if_outside)"))
         .select("*", "reading.*")
         .withColumn("first_record", F.zeroifnull(F.sum("records").over(earlier)))
-        .withColumn("sound", F.expr("sound AND NOT lacks_feeds AND NOT (is_last AND ends_inside)"))
+        .withColumn("lacks_ending", F.expr("is_last AND ends_inside") & has_last_feed)
         .withColumn("has_tail", F.expr("ends_inside AND (records > 0 OR NOT inside)"))
+        .withColumn("file_records", F.sum("records").over(Window.partitionBy("file")))
+        .withColumn("sound", F.expr("sound AND NOT (has_tail AND first_record + records = file_records)"))
         .withColumn("is_clipped", F.expr("inside AND lacks_head OR has_tail AND lacks_tail"))
     )
 
 
 def _crossing_records(ranges: DataFrame, notes: DataFrame) -> DataFrame:
+    """A line feed that is the last byte of an unclosed field is text, so that record gets another to end it."""
     ends = notes.selectExpr("range", "head", "array(if_outside.tail, if_inside.tail) AS tails")
-    head = "first_record, IF(inside, head, NULL)"
-    tail = "first_record + records, IF(has_tail, tails[int(inside)], NULL)"
-    parts = ranges.join(ends, "range").selectExpr("file", "start", f"stack(2, {head}, {tail}) AS (number, part)")
+    head = "first_record, start, IF(inside, head, NULL)"
+    tail = "first_record + records, start, IF(has_tail, tails[int(inside)], NULL)"
+    ending = "first_record + records, file_size, IF(lacks_ending, X'0A', NULL)"
+    parts = ranges.join(ends, "range").selectExpr("file", f"stack(3, {head}, {tail}, {ending}) (number, start, part)")
     in_order = F.expr("sort_array(collect_list(struct(start, string(part) AS part))).part")
     joined = parts.where("part IS NOT NULL").groupBy("file", "number").agg(F.array_join(in_order, "").alias("record"))
     return joined.selectExpr("number", "binary(record) AS record")
@@ -221,12 +240,14 @@ class _Notes:
     """
 
     max_bytes: float
+    size: int = 0
     first_line: bytes | None = None
     head: bytearray | None = field(default_factory=bytearray)
     if_outside: _Reading = field(default_factory=lambda: _Reading(False))
     if_inside: _Reading = field(default_factory=lambda: _Reading(True))
 
     def add(self, lines: _Lines) -> None:
+        self.size += len(lines.content)
         filled = ~pc.is_in(lines.values, _BLANK_LINES).to_numpy(zero_copy_only=False)
         if self.first_line is None and filled.any():
             self.first_line = lines.values[filled.argmax()].as_py()

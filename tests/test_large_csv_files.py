@@ -163,12 +163,16 @@ def test_a_file_without_line_feeds_is_not_mistaken_for_a_header(spark, tmp_path)
 
 
 # Broken on purpose.
-@pytest.mark.parametrize("line", ['"5" disk",1,y\nx,2,y\n', 'x,1,"never closed\n', 'x,1,"a"\rb\n'])
-def test_irregular_quotes_are_never_guessed_at(spark, tmp_path, range_bytes, line):
+@pytest.mark.parametrize(
+    "line", ['"5" disk",1,y\nx,2,y\n', 'x,1,"never closed\n', 'x,1,"a"\rb\n', 'x,1,"' + "cut\n" * 70 + "off"]
+)
+def test_a_damaged_file_is_read_by_many_tasks_but_never_numbered(spark, tmp_path, range_bytes, caplog, line):
     (tmp_path / "rows.csv").write_bytes((as_csv([("x", 0, "y")] * 50) + line).encode())
     whole = tuples(read_csv_as_text(spark, str(tmp_path)))
     range_bytes(100)
-    assert tuples(read_csv_as_text(spark, f"{tmp_path}/rows.csv")) == whole
+    shared = read_csv_as_text(spark, f"{tmp_path}/rows.csv")
+    assert tuples(shared) == whole and len(tasks_of(shared)) >= 3
+    assert "after byte 300" in caplog.text
     with pytest.raises(IrregularCsv, match="after byte 300"):
         read_numbered(spark, f"{tmp_path}/rows.csv", SCHEMA)
 
