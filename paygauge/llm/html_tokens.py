@@ -136,6 +136,8 @@ class _Builder:
         self._article_levels: list[int] = []
         self._run: list[str] = []
         self._link_chars, self._in_link = 0, False
+        # The element in which the open link began, and how many children it had then.
+        self._link_start: tuple[Element, int] | None = None
         self._unread_tag, self._unread_depth, self._unread_level = "", 0, 0
 
     def add_text(self, raw: str) -> None:
@@ -156,6 +158,7 @@ class _Builder:
             self._unread_tag, self._unread_depth, self._unread_level = tag, 1, len(self._open)
         elif tag == "a":
             self._in_link = _leads_away(attributes, self._open[-1].tag in HEADINGS)
+            self._link_start = (self._open[-1], len(self._open[-1].children)) if self._in_link else None
 
     def close(self, tag: str) -> None:
         if tag in _KINDS:
@@ -164,7 +167,7 @@ class _Builder:
         elif self._unread_depth:
             self._unread_depth -= tag == self._unread_tag
         elif tag == "a":
-            self._in_link = False
+            self._close_link()
 
     def finish(self) -> Element:
         self._end_run()
@@ -194,6 +197,17 @@ class _Builder:
         self._levels[tag].append(len(self._open))
         self._open.append(element)
 
+    def _close_link(self) -> None:
+        """A link covers whole blocks only once its end tag is seen, so one that is left open swallows no article."""
+        if self._link_start and (parent := self._open[-1]) is self._link_start[0]:
+            since = parent.children[self._link_start[1] :]
+            covered = [block for block in since if block.children and not block.holds_headline]
+            parent.link_chars += sum(block.chars - block.link_chars for block in covered)
+            for element in covered:
+                element.link_chars = element.chars
+                covered += element.children
+        self._in_link, self._link_start = False, None
+
     def _close_nearest(self, tags: set[str], barriers: set[str]) -> None:
         level = max([self._levels[tag][-1] for tag in tags])
         if level and not any(self._levels[tag][-1] > level for tag in barriers):

@@ -21,7 +21,7 @@ class Slot:
     ``text`` counts the characters that could be article: those that are neither template nor furniture nor link.
     ``body`` is that without headlines, and with a list of records counted as one record. ``comments`` is the part of
     ``text`` in records that look like readers' comments, and ``headings`` the part in headings. A node
-    ``is_apart`` if neither it nor its list stands among paragraphs.
+    ``is_apart`` if neither it nor its list stands beside a paragraph or the headline.
     """
 
     node: Node
@@ -84,7 +84,7 @@ class Slot:
         alike: Counter[str] = Counter()
         for node in self.node.children():
             alike[node.label] += node.count
-        has_paragraphs = self.node.kind == Kind.PROSE or any(node.tag == "p" for node in self.node.children())
+        is_flow = self.node.kind == Kind.PROSE or any(node.tag in ("h1", "p") for node in self.node.children())
         for term in self.node.terms:
             for label, node in term.members.items():
                 share, repeats = node.count / self.node.count, term.repeated and node.kind != Kind.HEADLINE
@@ -92,7 +92,7 @@ class Slot:
                 child.may_lack = term.optional or self.share < 1
                 child.is_template = (self.is_template or node.is_fixed) and node.kind != Kind.ARTICLE
                 child.in_hinted = self.node.hinted and self.node.kind != Kind.ARTICLE
-                child.is_apart = self.is_apart if self.node.kind == Kind.LIST else not has_paragraphs
+                child.is_apart = self.is_apart if self.node.kind == Kind.LIST else not is_flow
                 self.children[node] = child
         return list(self.children.values())
 
@@ -136,7 +136,8 @@ class Slot:
             return False
         if self.tag == "article" or self.node.hinted or self.in_hinted and len(self.children) > 1:
             return self.recurs or self.has_byline
-        return self.has_byline and self.repeats and self.may_lack and self.is_apart
+        has_caption = self.has_byline and list(self.children.values())[1].is_exhibit
+        return self.has_byline and not has_caption and self.repeats and self.may_lack and self.is_apart
 
     def _awaits_comments(self) -> bool:
         """Whether this is a named box that some pages show with its fixed heading alone, and others with paragraphs."""

@@ -375,6 +375,7 @@ def test_an_article_in_several_unlike_parts_is_read_whole(layout, size):
         ("<ol>{}</ol>", "<li><b>{}</b><p>{}"),
         ("{}", "<div class=qa><div>{}</div><div>{}</div></div>"),
         ("{}", "<div class=code><div>{}</div><pre>{}</pre></div>"),
+        ("<div class=l>{}</div>", "<div class=code><div>{}</div><pre>{}</pre></div>"),
         ("<dl>{}</dl>", "<div><dt>{}</dt><dd>{}</dd></div>"),
         ("<table>{}</table>", "<tr><td><a href=/x>{}</a><td>{}"),
         ("{}", "<div class=h><h2><a href=#part>{}</a></h2></div><p>{}</p>"),
@@ -397,6 +398,9 @@ def test_an_article_keeps_the_lists_listings_and_tables_that_it_ends_with(around
     [
         "<article><header><h2><a href=/self>{0}</a></h2></header><div class=c><p>{1}<p>{2}<p>{3}<p>{4}</div></article>",
         "<main><article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</article>{teasers}</main>",
+        "<div class=m><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</div><div class=k>{cards}</div>",
+        "<article><h1>{0}</h1><p>{1}<p>{2}<div class=k>{cards}</div><p>{3}<p>{4}</article>",
+        "<a href=/><div class=m><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</div>",
         "<main><h1>{0}</h1><article><h2>{1}</h2><p>{2}</article><article><h2>{3}</h2><p>{4}</article></main>",
     ],
 )
@@ -404,7 +408,8 @@ def test_linked_titles_and_entries_are_read_and_teasers_are_not(layout, size):
     def page(number):
         teasers = (f"<h3><a href=/x>{prose(n, 4, 'de')}</a></h3><p>{prose(n, 20, 'de')}" for n in range(number, 99))
         shown = in_tags("article", islice(teasers, (number + 2) % 4))
-        return layout.format(*story(number, 4), teasers=shown), story(number, 4)
+        cards = (f"<a href=/x><h3>{prose(n, 4, 'de')}</h3><p>{prose(number + n, 150, 'de')}</p></a>" for n in range(3))
+        return layout.format(*story(number, 4), teasers=shown, cards="".join(cards)), story(number, 4)
 
     assert wrong_texts([page(number) for number in range(size)]) == []
 
