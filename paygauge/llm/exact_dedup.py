@@ -7,7 +7,7 @@ the bytes themselves, so two documents end with the same name exactly if their t
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from paygauge.llm.batches import Batches, map_batches
 from paygauge.llm.frames import DOCUMENT_KEY, keep_documents, keyed_texts, look_up, stored
+from paygauge.sources.tables import small_table
 
 BLOCK_BYTES = 1024
 # Every task holds the most frequent values of a level. Any other then has less than this part of all rows.
 MAX_FREQUENT_VALUES = 4096
 
-_WHITE_SPACE = r"[\x20\x09-\x0D]+"
+_WHITE_SPACE = " \t\n\x0b\x0c\r"
 _DOCUMENT = (*DOCUMENT_KEY, "n_chars", "digest")
 _IDENTITY = ("level", "name")
 _NAME_BITS_PER_PARTITION = 40
@@ -82,11 +83,9 @@ def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """A row per block, with its ``position`` and the document's ``last`` one. An empty text is one empty block."""
-    texts = keyed_texts(docs).select(
-        *DOCUMENT_KEY,
-        F.length("text").alias("n_chars"),
-        F.regexp_replace("text", _WHITE_SPACE, "").cast("binary").alias("content"),
-    )
+    # Unlike a regular expression, replace works on the bytes without decoding them.
+    content = reduce(F.replace, map(F.lit, _WHITE_SPACE), F.col("text")).cast("binary")
+    texts = keyed_texts(docs).select(*DOCUMENT_KEY, F.length("text").alias("n_chars"), content.alias("content"))
     described = texts.withColumns(
         {
             "digest": F.unhex(F.sha2("content", 256)),
@@ -120,21 +119,23 @@ def _frequent_values(sample: DataFrame) -> list[bytes]:
 def _name_values(values: DataFrame, frequent: list[bytes]) -> DataFrame:
     """Deal the values to tasks by a hash, sort them there and number their runs.
 
-    The ``frequent`` values are named by their place in that list, so their rows can be dealt to all tasks.
+    The ``frequent`` values are named by their place in that list, so their rows can be dealt to all tasks. The list is
+    broadcast: as literals, its megabytes would be part of every plan and task.
     """
-    salt = F.when(F.col("value").isin(frequent), F.xxhash64(*DOCUMENT_KEY, "position", F.spark_partition_id()))
-    dealt = values.withColumn("order", F.xxhash64("value")).repartition("order", salt)
-    schema = values.drop("value").withColumn("name", F.lit(0).cast("bigint")).schema.toNullable()
-    name_runs = partial(_name_runs, frequent=pa.array(frequent, pa.binary()))
-    return stored(map_batches(dealt.sortWithinPartitions("order", "value").drop("order"), name_runs, schema), "names")
+    numbered = ((value, ~place) for place, value in enumerate(frequent))
+    listed = small_table(values.sparkSession, numbered, "value BINARY, name BIGINT")
+    salt = F.when(F.isnotnull("name"), F.xxhash64(*DOCUMENT_KEY, "position", F.spark_partition_id()))
+    marked = values.join(F.broadcast(listed), "value", "left")
+    dealt = marked.withColumn("order", F.xxhash64("value")).repartition("order", salt)
+    runs = dealt.sortWithinPartitions("order", "value").drop("order")
+    return stored(map_batches(runs, _name_runs, runs.drop("value").schema.toNullable()), "names")
 
 
-def _name_runs(batches: Batches, frequent: pa.Array) -> Batches:
+def _name_runs(batches: Batches) -> Batches:
     name, previous = TaskContext.get().partitionId() << _NAME_BITS_PER_PARTITION, None
     for batch in batches:
         values = batch["value"]
         changes = pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
         names = name + np.cumsum(np.append(values[0].as_py() != previous, changes))
         name, previous = names[-1], values[-1].as_py()
-        listed = pc.bit_wise_not(pc.index_in(values, frequent)).cast(pa.int64())
-        yield batch.drop_columns("value").append_column("name", pc.coalesce(listed, names))
+        yield batch.drop_columns(["value", "name"]).append_column("name", pc.coalesce(batch["name"], names))

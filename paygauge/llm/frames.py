@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 MAX_BROADCAST_BYTES = 8 << 20
 _BYTES_PER_FIELD = 16
 _SALTS_PER_PARTITION = 4
+_FILTER_WORDS = 1 << 18
+_FILTER_BITS_PER_KEY = 3
 
 
 def whole_text(column: str = "text") -> Column:
@@ -46,17 +49,21 @@ def boxed(docs: DataFrame) -> DataFrame:
 def keep_documents(docs: DataFrame, verdicts: DataFrame, kept: str) -> DataFrame:
     """One row of ``docs``, with all its columns, for each document key that the column ``kept`` marks.
 
-    ``verdicts`` has a row for each row of ``docs``. Only the keys that go or repeat are joined, so while those are few
-    enough to broadcast, no other text is shuffled.
+    ``verdicts`` has a row for each row of ``docs``. Only the keys that go or repeat are joined. While those are few,
+    they are broadcast. Otherwise only the documents that may be among them are shuffled, and the join sorts none: a
+    sort would hash both texts anew to compare two keys.
     """
     by_key = verdicts.groupBy(join_key()).agg(F.bool_or(kept).alias("stays"), F.count("*").alias("rows"))
     exceptions = stored(by_key.where("rows > 1 OR NOT stays").drop("rows"), "exceptions")
-    rows, repeated = boxed(docs), exceptions.where("stays")
-    ordinary = rows.join(_broadcast_if_light(exceptions), "key", "left_anti").select("row.*")
-    if repeated.isEmpty():
-        return ordinary
-    repeats = rows.join(_broadcast_if_light(repeated), "key", "left_semi")
-    return ordinary.union(repeats.groupBy("key").agg(F.min_by("row", "tie").alias("row")).select("row.*"))
+    rows, repeated, parts = boxed(docs), exceptions.where("stays"), []
+    if _bytes_of(exceptions) > MAX_BROADCAST_BYTES:
+        rows, unlisted = _sift(rows, exceptions)
+        parts.append(unlisted)
+    parts.append(rows.join(_hashed_side(exceptions), "key", "left_anti"))
+    if not repeated.isEmpty():
+        repeats = rows.join(_hashed_side(repeated), "key", "left_semi")
+        parts.append(repeats.groupBy("key").agg(F.min_by("row", "tie").alias("row")))
+    return reduce(DataFrame.union, (part.select("row.*") for part in parts))
 
 
 def stored(rows: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
@@ -86,8 +93,18 @@ def look_up(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _broadcast_if_light(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if _bytes_of(table) <= MAX_BROADCAST_BYTES else table
+def _sift(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be ``listed`` and those whose key is not, by a Bloom filter of fixed size."""
+    word = F.pmod(F.xxhash64("key"), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, key) & 63)" for seed in range(_FILTER_BITS_PER_KEY)))
+    words = stored(listed.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("marks")), "key-filter")
+    marked = rows.withColumns({"word": word, "bits": bits}).join(F.broadcast(words), "word", "left")
+    may_be_listed = F.expr("(marks & bits) <=> bits")
+    return marked.where(may_be_listed).select(rows.columns), marked.where(~may_be_listed).select(rows.columns)
+
+
+def _hashed_side(table: DataFrame) -> DataFrame:
+    return table.hint("broadcast" if _bytes_of(table) <= MAX_BROADCAST_BYTES else "shuffle_hash")
 
 
 def _bytes_of(table: DataFrame) -> int:

@@ -44,3 +44,9 @@ def test_a_very_long_text_is_cut_in_linear_time(spark):
     start = time.monotonic()
     assert exact_dedup._blocks(docs, 1024).groupBy("value").count().first() == (b"word" * 256, 16_000)
     assert time.monotonic() - start < 30
+
+
+def test_frequent_blocks_are_no_literals_of_the_plan(spark, monkeypatch, capsys):
+    monkeypatch.setattr(exact_dedup, "stored", lambda rows, label: rows)
+    exact_dedup._name_values(exact_dedup._blocks(texts_frame(spark, ["a"]), 8), [b"frequent"]).explain()
+    assert b"frequent".hex() not in capsys.readouterr().out.lower()

@@ -6,8 +6,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from paygauge.llm import frames
 from paygauge.llm.batches import slices, whole_groups
-from paygauge.llm.frames import bounded_sample, look_up
+from paygauge.llm.frames import bounded_sample, document_key, keep_documents, look_up
 from paygauge.llm.words import split_words
 
 
@@ -19,6 +20,20 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, large_co
     assert found[found["key"] == 0]["task"].nunique() == 3
 
 
+def test_documents_are_not_sorted_when_the_dropped_keys_are_too_many_to_broadcast(spark, large_corpus_plans, capsys):
+    docs = spark.range(1020).selectExpr("nullif(id % 1000, 7) AS doc_id", "string(id % 1000) AS text")
+    kept = keep_documents(docs, docs.select(*document_key(), F.expr("int(text) % 10 > 0 AS kept")), "kept")
+    kept.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert sorted(int(row.text) for row in kept.collect()) == [number for number in range(1000) if number % 10]
+
+
+def test_only_rows_that_may_be_listed_are_left_to_shuffle(spark):
+    rows = spark.range(1000).selectExpr("string(id) AS key")
+    listed, others = (part.collect() for part in frames._sift(rows, rows.where("int(key) < 100")))
+    assert sorted(int(row.key) for row in listed) == list(range(100)) and len(others) == 900
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     first, second = (bounded_sample(spark.range(1000, numPartitions=n), 1000, 50, "id").collect() for n in (1, 7))
     assert first == second and 30 < len(first) <= 50
