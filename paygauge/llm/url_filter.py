@@ -5,13 +5,13 @@ Features are built-in expressions and the trees are MLlib's, so no URL leaves th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygauge.llm.frames import look_up, stored, whole_text
@@ -19,8 +19,8 @@ from paygauge.llm.frames import look_up, stored, whole_text
 ALLOW, BLOCK = "allow", "block"
 # Rules become part of the query plan.
 MAX_RULES = 2_000
-MAX_TRAINING_URLS = 200_000
 MIN_PRECISION = 0.9
+URLS_PER_TASK = 100_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*+)([^?#]*+)"
@@ -31,6 +31,7 @@ _SUFFIXES = {
 }
 _FOLDS = 4
 _PRIOR_WEIGHT = 10
+_PROBABILITY_BANDS = 16_384
 
 
 @dataclass(frozen=True)
@@ -111,25 +112,27 @@ class UrlClassifier:
     examples: DataFrame | None = None
 
     @classmethod
-    def fit(
-        cls, labelled: DataFrame, trees: int = 12, depth: int = 4, max_urls: int = MAX_TRAINING_URLS
-    ) -> UrlClassifier:
-        """Count suffixes over all labelled URLs, and fit the trees on a weighted sample of at most ``max_urls``."""
+    def fit(cls, labelled: DataFrame, trees: int = 12, depth: int = 4, max_urls: int | None = None) -> UrlClassifier:
+        """Count suffixes and fit the trees on all labelled URLs, each weighted by its repeats.
+
+        For a quick trial, ``max_urls`` fits the trees alone on a weighted sample. ``examples`` always has every URL.
+        """
         rows = stored(_with_suffixes(_with_parts(labelled.select("url", "blocked").dropna(subset="blocked"))), "labels")
         total, blocked = rows.agg(F.count("*"), F.count_if("blocked")).first()
         if not total:
             return cls([], {}, 0.0)
         counted = cls([], {suffix: _count_suffixes(rows, suffix) for suffix in _SUFFIXES}, blocked / total)
-        sample = _weighted_sample(rows, max_urls).repartition(rows.sparkSession.sparkContext.defaultParallelism, "url")
-        label = F.col("blocked").cast("double").alias("label")
-        features = stored(counted._with_features(sample).select("url", "fold", "features", "weight", label), "features")
-        # MLlib's choice of thresholds follows the order of the rows, which is fixed here.
-        examples = stored(features.repartition(1).sortWithinPartitions("url", "label").drop("url"), "url-examples")
+        distinct = rows.groupBy(rows.columns).agg(F.count("*").cast("double").alias("weight"))
+        examples = counted._as_examples(distinct, total)
+        lessons = examples if max_urls is None else counted._as_examples(_weighted_sample(rows, max_urls), max_urls)
+        # MLlib's choice of thresholds follows the partitions and the order of the rows, so the rows alone decide both.
+        tasks = math.ceil(lessons.count() / URLS_PER_TASK)
+        lessons = lessons.repartition(tasks, "url").sortWithinPartitions("url", "label").drop("url")
         booster = GBTClassifier(
             maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0, checkpointInterval=-1, weightCol="weight"
         )
-        other_halves = (examples.where(F.col("fold") % 2 != half) for half in range(2))
-        ensembles = [booster.fit(examples if half.isEmpty() else half) for half in other_halves]
+        other_halves = (lessons.where(F.col("fold") % 2 != half) for half in range(2))
+        ensembles = [booster.fit(lessons if half.isEmpty() else half) for half in other_halves]
         return replace(counted, ensembles=ensembles, examples=examples)
 
     def score(self, urls: DataFrame) -> DataFrame:
@@ -141,21 +144,26 @@ class UrlClassifier:
         return self._with_probability(rows).select(*others, "block_probability")
 
     def operating_point(self, min_precision: float = MIN_PRECISION) -> OperatingPoint:
-        """The lowest threshold from one half up at which the examples, each held out, reach that precision.
+        """The lowest threshold from one half up at which all labelled URLs, each held out, reach that precision.
 
         One more false alarm than was seen is assumed, so that a few lucky hits prove nothing.
         """
         if not self.ensembles:
             return OperatingPoint()
-        sums = F.expr("sum(weight * label) AS hits"), F.expr("sum(weight) AS all")
-        levels = self._with_probability(self.examples).groupBy("block_probability").agg(*sums).toArrow()
-        chances, hits, alarms = (column.to_numpy()[::-1] for column in levels.sort_by("block_probability").columns)
-        hits, alarms = np.cumsum(hits), np.cumsum(alarms)
-        if not len(good := np.flatnonzero((chances > 0.5) & (hits >= min_precision * (alarms + 1)))):
+        by_chance = self._with_probability(self.examples).groupBy(F.col("block_probability").alias("chance"))
+        levels = stored(by_chance.agg(F.expr("sum(weight * label) AS hits"), F.expr("sum(weight) AS alarms")), "levels")
+        is_precise = F.col("hits") >= min_precision * (F.col("alarms") + 1)
+        last = _sum_from_top(levels.where("chance > 0.5"), "hits", "alarms").where(is_precise).orderBy("chance").first()
+        if last is None:
             return OperatingPoint()
-        last = good[-1]
-        threshold = max(0.5, chances[last : last + 2].mean() if last + 1 < len(chances) else 0)
-        return OperatingPoint(float(threshold), float(hits[last] / alarms[last]), float(hits[last] / hits[-1]))
+        below, blocked = levels.agg(F.max(F.when(levels.chance < last.chance, levels.chance)), F.sum("hits")).first()
+        threshold = 0.5 if below is None else max(0.5, (last.chance + below) / 2)
+        return OperatingPoint(threshold, last.hits / last.alarms, last.hits / blocked)
+
+    def _as_examples(self, weighted: DataFrame, most_rows: int) -> DataFrame:
+        tasks = max(weighted.sparkSession.sparkContext.defaultParallelism, most_rows // URLS_PER_TASK)
+        described = self._with_features(weighted.repartition(tasks, "url"))
+        return stored(described.selectExpr("url", "fold", "features", "weight", "double(blocked) AS label"), "features")
 
     def _with_probability(self, rows: DataFrame) -> DataFrame:
         chances = []
@@ -219,6 +227,17 @@ def _with_suffixes(rows: DataFrame) -> DataFrame:
     return rows.withColumns(suffixes | {"fold": F.pmod(F.xxhash64("url"), F.lit(_FOLDS))})
 
 
+def _sum_from_top(levels: DataFrame, *counts: str) -> DataFrame:
+    """For each ``chance``, the ``counts`` of it and all higher ones. Only a row per band passes through one task."""
+    banded = levels.withColumn("band", F.floor(F.col("chance") * _PROBABILITY_BANDS))
+    higher = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = banded.groupBy("band").agg(*(F.sum(name).alias(name) for name in counts))
+    above = totals.select("band", *(F.zeroifnull(F.sum(name).over(higher)).alias(f"{name}_above") for name in counts))
+    within = Window.partitionBy("band").orderBy(F.desc("chance"))
+    sums = ((F.col(f"{name}_above") + F.sum(name).over(within)).alias(name) for name in counts)
+    return banded.join(F.broadcast(above), "band").select("chance", *sums)
+
+
 def _weighted_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows, each with the ``weight`` of the rows that it stands for.
 

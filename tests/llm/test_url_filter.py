@@ -139,3 +139,27 @@ def test_a_url_with_a_third_of_the_rows_keeps_its_weight_in_a_small_sample(spark
     sample = url_filter._weighted_sample(rows, 1000).toPandas()
     assert len(sample) == 1000
     assert dict(sample.groupby("blocked")["weight"].sum()) == {True: 10_000, False: pytest.approx(20_000, rel=0.1)}
+
+
+def mostly_blocked_programs(spark):
+    url = "concat('http://a.test/', id, IF(id % 3 = 0, '.exe', '')) AS url"
+    return spark.range(300).selectExpr(url, "(id % 3 = 0) != (id % 29 = 0) AS blocked")
+
+
+def test_the_threshold_rests_on_all_urls_even_if_the_trees_saw_few(spark):
+    labelled = mostly_blocked_programs(spark)
+    classifier = UrlClassifier.fit(labelled, trees=2, depth=1, max_urls=60)
+    point, rows = classifier.operating_point(0.8), classifier.score(labelled).collect()
+    alarms = [row.blocked for row in rows if row.block_probability > point.threshold]
+    assert point.precision == pytest.approx(sum(alarms) / len(alarms))
+    assert point.recall == pytest.approx(sum(alarms) / sum(row.blocked for row in rows))
+
+
+def test_the_trees_learn_from_all_urls_in_several_tasks(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(url_filter, "URLS_PER_TASK", 100)
+    monkeypatch.delattr(url_filter, "_weighted_sample")
+    monkeypatch.setattr(url_filter.GBTClassifier, "fit", lambda _, rows: seen.append(rows))
+    UrlClassifier.fit(mostly_blocked_programs(spark))
+    assert sum(half.count() for half in seen) == 300
+    assert [half.rdd.getNumPartitions() for half in seen] == [3, 3]
