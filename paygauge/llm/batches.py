@@ -9,28 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from paygauge.cluster import ship_package
+from paygauge.cluster import prepare_tasks
 
 Batches = Iterator[pa.RecordBatch]
 
 # The arrays made from a text take some twenty times its size.
 SLICE_BYTES = 4 << 20
 
-_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def prepare_tasks(spark: SparkSession) -> None:
-    """Send this package to the executors and, unless the session says otherwise, keep Arrow batches small.
-
-    Spark holds several copies of a batch outside its heap, and by default lets a batch of texts grow to 64 MB.
-    """
-    ship_package(spark)
-    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
-        spark.conf.set(_BATCH_BYTES_OPTION, SLICE_BYTES * 7 // 8)
-
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function that needs this package on the executors."""

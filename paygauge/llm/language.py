@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygauge.cluster import collect_bounded
-from paygauge.llm.batches import SLICE_BYTES, Batches, Ragged, prepare_tasks, ranges, slices, stretches
+from paygauge.cluster import collect_bounded, prepare_tasks
+from paygauge.llm.batches import SLICE_BYTES, Batches, Ragged, ranges, slices, stretches
 from paygauge.llm.frames import whole_text
 from paygauge.llm.words import count_words, split_words
 from paygauge.models.arrays import sum_over_partitions

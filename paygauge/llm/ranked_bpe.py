@@ -22,7 +22,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paygauge.llm.batches import Batches, Ragged, map_batches, prepare_tasks, slices
+from paygauge.cluster import prepare_tasks
+from paygauge.llm.batches import Batches, Ragged, map_batches, slices
 from paygauge.llm.byte_bpe import share_tokenizer_file
 from paygauge.llm.frames import keyed_texts
 from paygauge.llm.perfect_hash import PerfectHash

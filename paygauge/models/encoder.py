@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygauge.cluster import collect_bounded, ship_package
+from paygauge.cluster import collect_bounded, prepare_tasks
 from paygauge.functions.text import concat_text
 from paygauge.models.arrays import pack, to_lists, to_matrix, unpack
 from paygauge.models.tokenizer import MAX_PIECES, Tokenizer
@@ -76,7 +76,7 @@ class TextEncoder(ABC):
 
     def source(self, rows: DataFrame) -> tuple[Column, EmbeddingSource]:
         """The column to send to tasks, and how they get embeddings from it. No text is encoded a second time."""
-        ship_package(rows.sparkSession)
+        prepare_tasks(rows.sparkSession)
         if self.has_embedded(rows):
             return F.col("embedding"), EmbeddingSource(None)
         return model_text(), EmbeddingSource(self._broadcast(rows.sparkSession))

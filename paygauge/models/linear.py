@@ -29,6 +29,7 @@ CATEGORY_PENALTY = 1.0
 # Multiples of the embedding's total variance, so that they suit an encoder of any scale.
 TEXT_PENALTIES = (0.1, 1.0, 3.0, 10.0, 30.0, 100.0)
 DEFAULT_TEXT_PENALTY = 10.0
+_ROWS_PER_PRODUCT = 1_024
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,7 @@ def sum_products(
     def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         embed = source.embedder()
         products = np.zeros((groups, size, size))
-        for batch in batches:
+        for batch in (part for whole in batches for part in pa.table(whole).to_batches(_ROWS_PER_PRODUCT)):
             categories = category_inputs(to_slots([batch[feature] for feature in FEATURES], widths))
             rows = np.column_stack([np.ones(len(batch)), embed(batch["text"]), categories, batch["label"]])
             numbers = batch["group"].to_numpy()

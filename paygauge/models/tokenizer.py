@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.models import WordPiece
 
-from paygauge.cluster import collect_bounded, ship_package
+from paygauge.cluster import collect_bounded, prepare_tasks
 from paygauge.functions.text import concat_text
 
 PAD, UNKNOWN, START, END = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 MAX_WORD_LENGTH = 100
 MAX_PIECES = 300_000
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 100_000
+# The words and pieces of a text take about ten times its size.
+_BYTES_AT_ONCE = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -68,11 +71,15 @@ class Tokenizer:
             whole = pa.ListArray.from_arrays(spelt.offsets.take(words.offsets), spelt.values)
             return whole if max_length is None else _frame(whole, max_length, index[START], index[END])
 
-        return cut
+        def cut_in_parts(texts: pa.Array) -> pa.ListArray:
+            cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(texts).fill_null(0)) // _BYTES_AT_ONCE)) + 1
+            return pa.concat_arrays([cut(texts[start:stop]) for start, stop in pairwise([0, *cuts, len(texts)])])
+
+        return cut_in_parts
 
     def with_pieces(self, rows: DataFrame, max_length: int | None = None, as_ids: bool = True) -> DataFrame:
         """Add ``pieces``, the ``cutter`` result for title and description, as ids or as indices."""
-        ship_package(rows.sparkSession)
+        prepare_tasks(rows.sparkSession)
         shared = rows.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("ARRAY<BIGINT>" if as_ids else "ARRAY<INT>")

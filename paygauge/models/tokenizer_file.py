@@ -12,7 +12,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paygauge.cluster import ship_package
+from paygauge.cluster import prepare_tasks
 from paygauge.functions.text import concat_text
 from paygauge.models.arrays import to_lists
 from paygauge.sources.files import Location
@@ -62,7 +62,7 @@ class FileTokenizer:
 
     def tokenize(self, rows: DataFrame, max_length: int) -> DataFrame:
         """Add ``input_ids`` and ``attention_mask``, both padded to ``max_length``."""
-        ship_package(rows.sparkSession)
+        prepare_tasks(rows.sparkSession)
         shared = rows.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("input_ids ARRAY<BIGINT>, attention_mask ARRAY<INT>")

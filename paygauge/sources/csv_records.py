@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from paygauge.cluster import checkpoint, collect_bounded, planned_once, ship_package
+from paygauge.cluster import checkpoint, collect_bounded, planned_once, prepare_tasks
 
 # Every task learns how each range begins. So many ranges are 70 MB of notes, on 500 TB of CSV.
 MAX_RANGES = 4_000_000
@@ -59,7 +59,7 @@ def read_records(spark: SparkSession, path: str, allow_damage: bool = False) ->
     end in carriage returns alone, and for damaged quotes. With ``allow_damage`` those only cause a warning: text after
     a closing quote goes on as an unquoted field, and a field that is never closed ends with its file.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
     lines = _lines(spark, path)
     notes = _first_pass(lines)
     ranges = _settle(notes)
