@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 HEADER = b"SQLite format 3\x00"
 
-_ROWS_PER_BATCH = 5_000
+_ROWS_PER_FETCH = 250
+_BYTES_PER_BATCH = 1 << 20
 # Every build of SQLite takes so many parameters, with room for a range's own.
 _MAX_PARAMETERS = 900
 _TEMPLATES = {
@@ -170,8 +171,14 @@ def fetch(
         order = ", ".join(f"{_declared(field)} COLLATE BINARY" for field in schema)
         query += f" ORDER BY {order} LIMIT ? OFFSET ?"
     cursor = database.execute(query, [*(value for condition in conditions for value in condition.parameters), *share])
-    while fetched := cursor.fetchmany(_ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*fetched)), schema=schema)
+    parts, size = [], 0
+    while fetched := cursor.fetchmany(_ROWS_PER_FETCH):
+        parts.append(pa.record_batch(list(zip(*fetched)), schema=schema))
+        if (size := size + parts[-1].nbytes) >= _BYTES_PER_BATCH:
+            yield pa.concat_batches(parts)
+            parts, size = [], 0
+    if parts:
+        yield pa.concat_batches(parts)
 
 
 def _view_ranges(database: sqlite3.Connection, rest: KeyRange, step: int) -> Iterator[KeyRange]:

@@ -1,10 +1,14 @@
 """A Python worker handles a bounded amount of text at a time, however much its task has."""
 
+import sqlite3
+from contextlib import closing
+
 import pyarrow as pa
 import pytest
 
 from paygauge.models import tokenizer
 from paygauge.queries import defaults
+from paygauge.sources.sqlite_source import fetch
 from paygauge.sources.tables import Tables
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -35,3 +39,12 @@ def test_a_large_batch_is_tokenized_in_parts(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(tokenizer, "_frame", lambda pieces, *rest: parts.append(len(pieces)) or frame(pieces, *rest))
     assert cut(pa.array(texts)).to_pylist() == expected
     assert len(parts) == 3
+
+
+def test_long_database_rows_come_in_small_batches():
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute("CREATE TABLE texts (id INTEGER, text TEXT)")
+        database.executemany("INSERT INTO texts VALUES (?, ?)", ((number, "word" * 1000) for number in range(3001)))
+        batches = list(fetch(database, "texts", pa.schema({"id": pa.int64(), "text": pa.string()})))
+    assert pa.concat_batches(batches)["id"].to_pylist() == list(range(3001))
+    assert max(batch.nbytes for batch in batches) < 4 << 20
