@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from paygauge.models import tokenizer
-from paygauge.queries import defaults
+from paygauge.queries import defaults, fitting
 from paygauge.sources.sqlite_source import fetch
 from paygauge.sources.tables import Tables
 
@@ -48,3 +48,8 @@ def test_long_database_rows_come_in_small_batches():
         batches = list(fetch(database, "texts", pa.schema({"id": pa.int64(), "text": pa.string()})))
     assert pa.concat_batches(batches)["id"].to_pylist() == list(range(3001))
     assert max(batch.nbytes for batch in batches) < 4 << 20
+
+
+def test_a_backtest_works_on_small_batches(spark, odd_dir, largest_batch):
+    fitting.temporal_backtest(spark, odd_dir)
+    assert largest_batch() < 4 << 20
