@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from paygauge.models import tokenizer
-from paygauge.queries import defaults, fitting
+from paygauge.queries import defaults, fitting, scoring
 from paygauge.sources.sqlite_source import fetch
 from paygauge.sources.tables import Tables
 
@@ -53,3 +53,8 @@ def test_long_database_rows_come_in_small_batches():
 def test_a_backtest_works_on_small_batches(spark, odd_dir, largest_batch):
     fitting.temporal_backtest(spark, odd_dir)
     assert largest_batch() < 4 << 20
+
+
+def test_offers_are_compared_in_small_batches(spark, odd_dir, largest_batch):
+    scoring.offer_versus_estimate(spark, odd_dir)
+    assert largest_batch() < 4 << 20
