@@ -58,3 +58,8 @@ def test_a_backtest_works_on_small_batches(spark, odd_dir, largest_batch):
 def test_offers_are_compared_in_small_batches(spark, odd_dir, largest_batch):
     scoring.offer_versus_estimate(spark, odd_dir)
     assert largest_batch() < 4 << 20
+
+
+def test_a_model_is_built_from_the_source_in_small_batches(spark, empty_dir, largest_batch):
+    fitting.source_to_evaluated_model(spark, empty_dir)
+    assert largest_batch() < 4 << 20
