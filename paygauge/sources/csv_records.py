@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import codecs
 import logging
-from collections.abc import Collection, Iterator
+import tempfile
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import asdict, dataclass, field
 from itertools import groupby, pairwise
 
@@ -43,6 +44,7 @@ _NOTES = pa.schema(
         *((name, _READING) for name in ("if_outside", "if_inside")),
     ]
 )
+_RECORDS = pa.schema({"number": pa.int64(), "record": pa.binary()})
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +81,7 @@ def read_records(spark: SparkSession, path: str, allow_damage: bool = False) ->
         notes = _first_pass(lines, keep_whole=clipped)
 
     shared = spark.sparkContext.broadcast(starts.select(["range", "inside", "first_record"]).combine_chunks())
-    records = lines.mapInArrow(lambda batches: _cut_records(batches, shared.value), "number BIGINT, record BINARY")
+    records = _map_after_reading(lines, lambda batches: _cut_records(batches, shared.value), _RECORDS)
     if pc.any(starts["ends_inside"]).as_py():
         records = records.union(_crossing_records(ranges, notes))
     text = "string(substring(record, 1, length(record) - IF(endswith(record, X'0D0A'), 2, 1))) AS record"
@@ -101,6 +103,26 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return planned_once(lines)
 
 
+def _map_after_reading(
+    lines: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema
+) -> DataFrame:
+    """``mapInArrow`` whose results wait on the worker's disk until it has read all the lines of its task.
+
+    Spark sends lines faster than it takes results. A worker that answers as it reads thus fills its connection in both
+    directions, and a packet that is dropped then can leave both sides waiting for good.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with tempfile.TemporaryFile() as results:
+            with pa.ipc.new_stream(results, schema) as writer:
+                for batch in work(batches):
+                    writer.write_batch(batch)
+            results.seek(0)
+            yield from pa.ipc.open_stream(results)
+
+    return lines.mapInArrow(run, from_arrow_schema(schema))
+
+
 def _first_pass(lines: DataFrame, keep_whole: Collection[int] = ()) -> DataFrame:
     def take_notes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, parts in _by_range(batches):
@@ -109,7 +131,7 @@ def _first_pass(lines: DataFrame, keep_whole: Collection[int] = ()) -> DataFrame
                 notes.add(_Lines(part["line"]))
             yield pa.RecordBatch.from_pylist([key | notes.as_row()], _NOTES)
 
-    return checkpoint(lines.mapInArrow(take_notes, from_arrow_schema(_NOTES)).repartition("range"))
+    return checkpoint(_map_after_reading(lines, take_notes, _NOTES).repartition("range"))
 
 
 def _settle(notes: DataFrame) -> DataFrame:

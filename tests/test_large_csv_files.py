@@ -43,6 +43,24 @@ def range_bytes(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+@pytest.fixture
+def no_early_results(spark, monkeypatch):
+    """Fails a Python task that sends a result while it has unread input, which can stall it on a large file."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def map_and_watch(rows, work, schema):
+        def watched(batches):
+            for result in work(batches):
+                if next(batches, None) is not None:
+                    raise RuntimeError("a result was sent before all input was read")
+                yield result
+
+        return map_in_arrow(rows, watched, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_and_watch)
+
+
 def awkward_rows(count):
     pick = random.Random(4)
 
@@ -219,3 +237,11 @@ def test_an_import_numbers_equal_records_and_replaces_the_earlier_one(spark, tmp
     assert tuples(spark.read.parquet(f"{tmp_path}/table")) == [(n, "soup", None, 0, None, 3, 900.0) for n in (0, 1)]
     with pytest.raises(FileExistsError):
         prepare.import_stage(spark, f"{tmp_path}/val.csv", str(tmp_path))
+
+
+def test_an_importing_task_reads_all_its_lines_before_it_sends_records(spark, tmp_path, range_bytes, no_early_results):
+    records = (f'"two\nlines",повар,1,2,3,{number}\n' for number in range(200))
+    (tmp_path / "clean.csv").write_text(",".join(CLEAN_FIELDS) + "\n" + "".join(records))
+    range_bytes(1500)
+    stored = prepare.import_stage(spark, f"{tmp_path}/clean.csv", f"{tmp_path}/table")
+    assert sorted(stored.collect()) == [(number, "two\nlines", "повар", 1, 2, 3, number) for number in range(200)]
