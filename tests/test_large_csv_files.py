@@ -245,3 +245,13 @@ def test_an_importing_task_reads_all_its_lines_before_it_sends_records(spark, tm
     range_bytes(1500)
     stored = prepare.import_stage(spark, f"{tmp_path}/clean.csv", f"{tmp_path}/table")
     assert sorted(stored.collect()) == [(number, "two\nlines", "повар", 1, 2, 3, number) for number in range(200)]
+
+
+def test_no_task_sends_early_results_between_a_raw_file_and_its_sets(
+    spark, odd_dir, tmp_path, range_bytes, no_early_results
+):
+    pyarrow.csv.write_csv(run_sql(preparation_sql.RAW_ROWS, odd_dir).drop_columns("role_id"), tmp_path / "raw.csv")
+    range_bytes((tmp_path / "raw.csv").stat().st_size // 4)
+    source = replace(prepare.Source.from_tables(Tables(spark, odd_dir)), kind="raw", path=f"{tmp_path}/raw.csv")
+    rows = prepare.prepare(source, None, f"{tmp_path}/out").rows.select(CLEAN_FIELDS)
+    assert_matches_sql(rows, f"SELECT {', '.join(CLEAN_FIELDS)} FROM ({preparation_sql.CLEAN_ROWS})", odd_dir)
